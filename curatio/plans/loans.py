@@ -1 +1,469 @@
-"""placeholder"""
+"""Jobs over the yearly library-loans dataset and the raw records fetched for missing years.
+
+Tables: ``library_loans`` (one row per item, branch and year as last exported), ``loan_fetches``
+(raw API records, all text, with shifted fields and mis-decoded accents) and
+``loan_availability`` (what the API answered when each media type and year was probed).
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from curatio.functions.loans import (
+    API_FIELDS,
+    AUDIENCE_CODES,
+    FIELD_NAMES,
+    audience_code,
+    fix_mojibake,
+    needs_repair,
+    repaired_fields,
+)
+from curatio.functions.values import is_blank, is_decimal_text, is_iso_date_text, parse_whole_number, trim_unicode
+from curatio.operators import profile
+from curatio.operators.ranking import global_positions, top_k, top_k_per_group
+from curatio.operators.stats import first_row
+from curatio.sources.tables import read_table
+
+FIRST_DATA_YEAR = 2011
+LOANS_COLUMNS = ["year", "nb_loans", "title", "author", "publisher", "classification", "library",
+                 "spine_label", "audience", "media_subtype", "media_type"]
+MEDIA_TYPES = ["imprimes", "films", "cds"]
+KEY_COLUMNS = ["year", "title", "author", "media_type", "nb_loans"]
+
+
+def loans(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "library_loans")
+
+
+def known_author(c="author"):
+    """Authors that are not null, blank or the ``-`` placeholder."""
+    t = trim_unicode(c)
+    return F.col(c).isNotNull() & (t != F.lit("")) & (t != F.lit("-"))
+
+
+# ---------------------------------------------------------------- planning, cleaning, refresh
+
+
+def missing_years_of(stored: DataFrame, availability: DataFrame, first_year: int = FIRST_DATA_YEAR) -> DataFrame:
+    """Per media type, the unbroken run of available years right after its latest stored year.
+
+    The latest stored year is one grouped aggregate; the run is found among the probed years
+    (a table that does not grow with the data) as the years where ``year - row_number`` stays
+    equal to the latest stored year.
+    """
+    latest = stored.groupBy("media_type").agg(F.max("year").alias("_last"))
+    types = stored.select("media_type").union(availability.select("media_type")).distinct()
+    base = types.join(latest, "media_type", "left").select(
+        "media_type", F.coalesce("_last", F.lit(first_year - 1)).alias("_last")
+    )
+    ok = availability.where(F.col("probe_status") == "ok").select("media_type", "year").distinct()
+    after = ok.join(base, "media_type").where(F.col("year") > F.col("_last"))
+    w = Window.partitionBy("media_type").orderBy("year")
+    run = after.withColumn("_rn", F.row_number().over(w)).where(F.col("year") - F.col("_rn") == F.col("_last"))
+    return run.select("media_type", F.col("year").cast("int").alias("year"))
+
+
+def loans_missing_years(spark: SparkSession, folder: str) -> DataFrame:
+    return missing_years_of(loans(spark, folder), read_table(spark, folder, "loan_availability"))
+
+
+def fetch_clean_of(fetches: DataFrame) -> DataFrame:
+    """Repair shifted fields, drop records without a whole year and count, fix accents, type and rename."""
+    fields, repaired = repaired_fields([F.col(c) for c in API_FIELDS])
+    fixed = fetches.select("record_id", "media_type", *[f.alias(c) for f, c in zip(fields, API_FIELDS)],
+                           repaired.alias("repaired"))
+    typed = fixed.withColumns({"_year": parse_whole_number("annee"), "_count": parse_whole_number("nbre_de_prets")})
+    kept = typed.where(F.col("_year").isNotNull() & F.col("_count").isNotNull())
+    decoded = kept.withColumns({c: fix_mojibake(c) for c in API_FIELDS})
+    return decoded.select(
+        "record_id",
+        F.col("_year").alias("year"),
+        F.col("_count").alias("nb_loans"),
+        *[F.col(api).alias(name) for api, name in zip(API_FIELDS[2:8], FIELD_NAMES[2:8])],
+        audience_code("cat_1").alias("audience"),
+        F.col("cat_2").alias("media_subtype"),
+        "media_type",
+        "repaired",
+    )
+
+
+def loan_fetch_clean(spark: SparkSession, folder: str) -> DataFrame:
+    return fetch_clean_of(read_table(spark, folder, "loan_fetches"))
+
+
+def fetch_repair_report(fetches: DataFrame) -> DataFrame:
+    """Counts of records by repair outcome: ``valid``, ``repaired`` and ``unrepairable``."""
+    cols = [F.col(c) for c in API_FIELDS]
+    _, repaired = repaired_fields(cols)
+    outcome = F.when(repaired, "repaired").when(needs_repair(cols), "unrepairable").otherwise("valid")
+    return fetches.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("records"))
+
+
+def upsert_of(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Stored rows, then cleaned fetched rows by ``record_id``; the last row per loan key wins.
+
+    Keys compare null-safely (grouping treats nulls as equal). The choice is a ``max_by`` over
+    (source, order) in one aggregation, so a hot key is reduced before the shuffle rather than
+    sorted inside a window.
+    """
+    old = stored.select(*LOANS_COLUMNS, F.lit(0).alias("_src"), F.monotonically_increasing_id().alias("_ord"))
+    new = cleaned.select(*LOANS_COLUMNS, F.lit(1).alias("_src"), F.col("record_id").alias("_ord"))
+    both = old.unionByName(new)
+    payload = [c for c in LOANS_COLUMNS if c not in KEY_COLUMNS]
+    merged = both.groupBy(*KEY_COLUMNS).agg(
+        F.max_by(F.struct(*payload), F.struct("_src", "_ord")).alias("_row")
+    )
+    return merged.select(*[F.col(c) if c in KEY_COLUMNS else F.col(f"_row.{c}").alias(c) for c in LOANS_COLUMNS])
+
+
+def loans_upsert_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged loans dataset as a DataFrame (see :func:`run_upsert_refresh` for the written run)."""
+    return upsert_of(loans(spark, folder), loan_fetch_clean(spark, folder))
+
+
+def run_upsert_refresh(spark: SparkSession, loans_path: str, fetches_path: str, availability_path: str,
+                       out_dir: str) -> dict:
+    """Plan missing years; when there are some, clean, merge and write a new version directory.
+
+    Writes snappy Parquet and headered UTF-8 CSV of the merged dataset, sorted by year, media
+    type and title, and the coverage manifest, all under ``out_dir`` (never the input path).
+    """
+    from curatio.sources.files import write_csv, write_json_row, write_parquet
+
+    if out_dir.rstrip("/") == loans_path.rstrip("/"):
+        raise ValueError("the refresh never writes over its input")
+    stored = spark.read.parquet(loans_path)
+    plan = missing_years_of(stored, spark.read.parquet(availability_path))
+    planned = plan.count()
+    if planned == 0:
+        return {"planned_years": 0, "written": False}
+    merged = upsert_of(stored, fetch_clean_of(spark.read.parquet(fetches_path)))
+    ordered = merged.orderBy("year", "media_type", "title")
+    write_parquet(ordered, f"{out_dir}/loans.parquet")
+    write_csv(ordered, f"{out_dir}/loans.csv")
+    write_json_row(coverage_manifest_of(merged), f"{out_dir}/metadata.json")
+    return {"planned_years": planned, "written": True}
+
+
+def coverage_manifest_of(df: DataFrame) -> DataFrame:
+    return df.agg(
+        F.coalesce(F.min("year").cast("string"), F.lit("unknown")).alias("first_year"),
+        F.coalesce(F.max("year").cast("string"), F.lit("unknown")).alias("last_year"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.array_sort(F.collect_set("media_type")).alias("media_types"),
+    )
+
+
+def loans_coverage_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Year coverage of the stored dataset; the media-type list is bounded by the category count."""
+    return coverage_manifest_of(loans(spark, folder))
+
+
+def loan_field_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Type of every raw text field, checked on all of its non-blank values (not a sample)."""
+    df = read_table(spark, folder, "loan_fetches").select(*API_FIELDS)
+    long = df.unpivot([], API_FIELDS, "column_name", "value").where(~is_blank("value"))
+    agg = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("checked"),
+        F.count_if(~is_iso_date_text("value")).alias("_not_date"),
+        F.count_if(~is_decimal_text("value")).alias("_not_num"),
+    )
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(API_FIELDS)], "column_name string, _pos int")
+    return names.join(agg, "column_name", "left").select(
+        "column_name",
+        F.when((F.col("checked") > 0) & (F.col("_not_date") == 0), F.lit("date"))
+        .when((F.col("checked") > 0) & (F.col("_not_num") == 0), F.lit("double"))
+        .otherwise(F.lit("string")).alias("inferred_type"),
+        F.coalesce("checked", F.lit(0)).alias("checked"),
+        "_pos",
+    ).orderBy("_pos").drop("_pos")
+
+
+# ---------------------------------------------------------------- profiles
+
+
+def loans_null_split(spark: SparkSession, folder: str, columns=("author", "year")) -> DataFrame:
+    """Every row with ``kept``: true when none of ``columns`` is null (``None`` checks all columns)."""
+    df = loans(spark, folder)
+    cols = list(df.columns) if columns is None else list(columns)
+    missing = [c for c in cols if c not in df.columns]
+    if missing:
+        raise ValueError(f"unknown columns: {missing}")
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & F.col(c).isNotNull()
+    return df.select(*LOANS_COLUMNS, complete.alias("kept"))
+
+
+def loans_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.null_profile(loans(spark, folder))
+
+
+def loans_null_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Null rate per year (null year its own bucket) and column, the grid of a missing-value map."""
+    df = loans(spark, folder)
+    others = [c for c in df.columns if c != "year"]
+    per_year = df.groupBy("year").agg(*[F.avg(F.col(c).isNull().cast("double")).alias(c) for c in others])
+    return per_year.unpivot(["year"], others, "column_name", "null_rate")
+
+
+def loans_column_duplication(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.column_duplication(loans(spark, folder))
+
+
+def loans_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    df = loans(spark, folder)
+    total = df.count()
+    counts = df.groupBy("media_type", "audience").agg(
+        F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum("nb_loans"), F.lit(0)).cast("long").alias("loans")
+    )
+    return counts.select(
+        "media_type", "audience", "row_count", (F.col("row_count") / F.lit(total)).alias("share"), "loans"
+    )
+
+
+def loans_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total loans per year (null year kept), with the mean and median of those totals on every row."""
+    per_year = loans(spark, folder).groupBy("year").agg(
+        F.coalesce(F.sum("nb_loans"), F.lit(0)).cast("long").alias("total_loans")
+    )
+    everything = Window.partitionBy(F.lit(1))  # one row per year: a few dozen rows at most
+    return per_year.select(
+        "year",
+        "total_loans",
+        F.avg("total_loans").over(everything).alias("mean_of_totals"),
+        F.percentile("total_loans", 0.5).over(everything).alias("median_of_totals"),
+    )
+
+
+def loans_year_media_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    df = loans(spark, folder).where(F.col("year").isNotNull())
+    sums = df.groupBy("year").agg(
+        *[F.coalesce(F.sum(F.when(F.col("media_type") == m, F.col("nb_loans"))), F.lit(0)).cast("long").alias(m)
+          for m in MEDIA_TYPES]
+    )
+    total = sum(F.col(m) for m in MEDIA_TYPES)
+    return sums.select("year", *MEDIA_TYPES, *[F.try_divide(F.col(m), total).alias(f"share_{m}") for m in MEDIA_TYPES])
+
+
+def loans_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking each of the dataset card's column rules, counted in one pass."""
+    df = loans(spark, folder)
+    rules = {
+        "year_required": F.col("year").isNull(),
+        "year_range": F.col("year").isNotNull() & ~F.col("year").between(2011, 2026),
+        "loans_non_negative": F.col("nb_loans") < 0,
+        "title_required": is_blank("title"),
+        "audience_allowed": F.col("audience").isNotNull() & ~F.col("audience").isin(*AUDIENCE_CODES),
+        "library_pattern": F.col("library").isNotNull() & ~F.col("library").rlike("^[A-Z]+$"),
+        "media_type_allowed": ~F.coalesce(F.col("media_type").isin(*MEDIA_TYPES), F.lit(False)),
+    }
+    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()])
+    return counts.unpivot([], list(rules), "rule", "violations")
+
+
+# ---------------------------------------------------------------- distributions and outliers
+
+
+def loans_box_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of loans per row, by media type (null its own group)."""
+    df = loans(spark, folder).where(F.col("nb_loans").isNotNull())
+    q = df.groupBy("media_type").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile("nb_loans", 0.25).alias("q1"),
+        F.percentile("nb_loans", 0.5).alias("median"),
+        F.percentile("nb_loans", 0.75).alias("q3"),
+    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    lo = F.col("q1") - 1.5 * F.col("iqr")
+    hi = F.col("q3") + 1.5 * F.col("iqr")
+    stats_ = q.withColumnRenamed("media_type", "_mt")
+    joined = df.join(stats_, df["media_type"].eqNullSafe(stats_["_mt"]))
+    fences = joined.groupBy("_mt").agg(
+        F.min(F.when(F.col("nb_loans") >= lo, F.col("nb_loans"))).cast("long").alias("lower_whisker"),
+        F.max(F.when(F.col("nb_loans") <= hi, F.col("nb_loans"))).cast("long").alias("upper_whisker"),
+        F.count_if((F.col("nb_loans") < lo) | (F.col("nb_loans") > hi)).alias("outliers"),
+    )
+    return stats_.join(fences, stats_["_mt"].eqNullSafe(fences["_mt"])).select(
+        stats_["_mt"].alias("media_type"), "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers"
+    )
+
+
+def loans_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    df = loans(spark, folder)
+    row = first_row(df.agg(F.percentile("nb_loans", 0.25).alias("q1"), F.percentile("nb_loans", 0.75).alias("q3")))
+    if row["q1"] is None:
+        return df.select("year", "title", "author", "media_type", "nb_loans",
+                         F.lit(None).cast("double").alias("lower_fence"),
+                         F.lit(None).cast("double").alias("upper_fence")).limit(0)
+    iqr = row["q3"] - row["q1"]
+    lo, hi = row["q1"] - 1.5 * iqr, row["q3"] + 1.5 * iqr
+    return df.where((F.col("nb_loans") < lo) | (F.col("nb_loans") > hi)).select(
+        "year", "title", "author", "media_type", "nb_loans",
+        F.lit(lo).alias("lower_fence"), F.lit(hi).alias("upper_fence"),
+    )
+
+
+def loans_log_z_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    df = loans(spark, folder).where(F.col("nb_loans") > 0).withColumn("_l", F.log1p("nb_loans"))
+    row = first_row(df.agg(F.avg("_l").alias("m"), F.stddev_pop("_l").alias("s")))
+    cols = ["year", "title", "author", "media_type", "nb_loans"]
+    if row["s"] is None or row["s"] == 0:
+        return df.select(*cols, F.lit(None).cast("double").alias("z")).limit(0)
+    z = (F.col("_l") - F.lit(row["m"])) / F.lit(row["s"])
+    return df.select(*cols, z.alias("z")).where(F.abs("z") > 3)
+
+
+# ---------------------------------------------------------------- concentration
+
+
+def title_totals(df: DataFrame) -> DataFrame:
+    """Per title (null title an item of its own): the sum of its loans."""
+    return df.groupBy("title").agg(F.coalesce(F.sum("nb_loans"), F.lit(0)).cast("long").alias("total"))
+
+
+def loans_title_gini(spark: SparkSession, folder: str) -> DataFrame:
+    """Gini coefficient of loans across titles, overall (scope ``all``) and per media type.
+
+    Positions in ascending order of totals come from the two-phase global ordering, so no task
+    holds a whole scope; ties need no care because tied totals contribute the same products.
+    """
+    df = loans(spark, folder)
+    overall = title_totals(df).withColumn("scope", F.lit("all"))
+    by_type = df.where(F.col("media_type").isNotNull()).groupBy(F.col("media_type").alias("scope"), "title").agg(
+        F.coalesce(F.sum("nb_loans"), F.lit(0)).cast("long").alias("total")
+    )
+    items = overall.unionByName(by_type)
+    pos = global_positions(items, [F.col("total").asc(), F.col("title").asc_nulls_last()], ["scope"])
+    agg = pos.groupBy("scope").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("total").cast("long").alias("total"),
+        F.sum(F.col("position").cast("double") * F.col("total")).alias("_ix"),
+    )
+    n = F.col("items").cast("double")
+    gini = F.when(F.col("total") == 0, F.lit(0.0)).otherwise(
+        2 * F.col("_ix") / (n * F.col("total")) - (n + 1) / n
+    )
+    return agg.select("scope", "items", "total", gini.alias("gini"))
+
+
+def loans_lorenz_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative share of loans against cumulative share of titles, from (0, 0)."""
+    items = title_totals(loans(spark, folder))
+    row = first_row(items.agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("s")))
+    n, s = row["n"], row["s"]
+    origin = items.sparkSession.createDataFrame([(0, 0.0, 0.0)], "i long, item_share double, value_share double")
+    if not n or not s:
+        return origin
+    pos = global_positions(items, [F.col("total").asc(), F.col("title").asc_nulls_last()], sum_cols=["total"])
+    curve = pos.select(
+        F.col("position").cast("long").alias("i"),
+        (F.col("position") / F.lit(n)).alias("item_share"),
+        (F.col("cum_total") / F.lit(s)).alias("value_share"),
+    )
+    return origin.unionByName(curve)
+
+
+def loans_pareto_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles by total loans, descending, with the cumulative share of all loans and the top-1% flag."""
+    items = title_totals(loans(spark, folder))
+    row = first_row(items.agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("s")))
+    n, s = row["n"] or 0, row["s"] or 0
+    top = math.ceil(0.01 * n)
+    pos = global_positions(items, [F.col("total").desc(), F.col("title").asc_nulls_last()], sum_cols=["total"])
+    return pos.select(
+        F.col("position").cast("long").alias("rank"),
+        "title",
+        "total",
+        (F.col("cum_total") / F.lit(s) if s else F.lit(None).cast("double")).alias("cum_share"),
+        (F.col("position") <= F.lit(top)).alias("in_top_percent"),
+    )
+
+
+def loans_period_movers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per title, loans in the last two observed years, their change, and gain and loss ranks."""
+    df = loans(spark, folder)
+    years = [r["year"] for r in df.where(F.col("year").isNotNull()).select("year").distinct()
+             .orderBy(F.col("year").desc()).limit(2).collect()]
+    if len(years) < 2:
+        return df.sparkSession.createDataFrame(
+            [], "title string, prev_loans long, last_loans long, change long, rel_change double, gain_rank long, loss_rank long"
+        )
+    last, prev = years
+    sums = df.where(F.col("year").isin(prev, last)).groupBy("title").agg(
+        F.coalesce(F.sum(F.when(F.col("year") == prev, F.col("nb_loans"))), F.lit(0)).cast("long").alias("prev_loans"),
+        F.coalesce(F.sum(F.when(F.col("year") == last, F.col("nb_loans"))), F.lit(0)).cast("long").alias("last_loans"),
+    ).withColumn("change", F.col("last_loans") - F.col("prev_loans"))
+    rel = F.when(F.col("prev_loans") == 0,
+                 F.when(F.col("change") > 0, F.lit(float("inf"))).otherwise(F.lit(0.0))).otherwise(
+        F.col("change") / F.col("prev_loans"))
+    sums = sums.withColumn("rel_change", rel)
+    gain = global_positions(sums, [F.col("change").desc(), F.col("title").asc_nulls_last()], position_col="gain_rank")
+    both = global_positions(gain, [F.col("change").asc(), F.col("title").asc_nulls_last()], position_col="loss_rank")
+    return both.select("title", "prev_loans", "last_loans", "change", "rel_change",
+                       F.col("gain_rank").cast("long"), F.col("loss_rank").cast("long"))
+
+
+def loans_yoy_matrix(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
+    """Year-on-year relative change of loans for the ``k`` most borrowed titles, zero-filled."""
+    df = loans(spark, folder)
+    totals = df.where(F.col("title").isNotNull()).groupBy("title").agg(F.sum("nb_loans").alias("_t"))
+    top = totals.orderBy(F.col("_t").desc(), F.col("title").asc()).limit(k).select("title")
+    years = sorted(r["year"] for r in df.where(F.col("year").isNotNull()).select("year").distinct().collect())
+    grid = top.select("title", F.explode(F.array(*[F.lit(y) for y in years]).cast("array<int>")).alias("year"))
+    sums = df.join(top, "title", "left_semi").groupBy("title", "year").agg(F.sum("nb_loans").alias("_s"))
+    cells = grid.join(sums, ["title", "year"], "left").withColumn("loans", F.coalesce("_s", F.lit(0)).cast("long"))
+    prev = F.lag("loans").over(Window.partitionBy("title").orderBy("year"))
+    return cells.select(
+        "title", "year", "loans",
+        F.when(prev != 0, (F.col("loans") - prev) / prev).alias("yoy_change"),
+    )
+
+
+# ---------------------------------------------------------------- rankings
+
+
+def loans_top_authors(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    df = loans(spark, folder).where(known_author())
+    sums = df.groupBy("author").agg(F.sum("nb_loans").cast("long").alias("loans"))
+    return top_k(sums, [F.col("loans").desc(), F.col("author").asc()], k).select(
+        F.col("rank").cast("int"), "author", "loans"
+    )
+
+
+def loans_top_authors_per_audience(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    df = loans(spark, folder).where(F.col("audience").isNotNull() & known_author())
+    sums = df.groupBy("audience", "author").agg(F.sum("nb_loans").cast("long").alias("loans"))
+    return top_k_per_group(sums, ["audience"], [F.col("loans").desc(), F.col("author").asc()], k).select(
+        "audience", F.col("rank").cast("int"), "author", "loans"
+    )
+
+
+def loans_leaderboards(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Top-k authors and titles for each year and for all years, overall and per audience and media type.
+
+    Each row is fanned out to its (period, scope, list) cells with ``explode`` and everything is
+    ranked in one aggregation and one per-cell top-k, instead of one job per cell.
+    """
+    df = loans(spark, folder).where(known_author())
+    periods = F.array(F.col("year"), F.lit(None).cast("int"))
+    scopes = F.array(
+        F.struct(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("segment")),
+        F.struct(F.lit("audience").alias("scope"), F.col("audience").alias("segment")),
+        F.struct(F.lit("media_type").alias("scope"), F.col("media_type").alias("segment")),
+    )
+    lists = F.array(
+        F.struct(F.lit("author").alias("list"), F.col("author").alias("name")),
+        F.struct(F.lit("title").alias("list"), F.col("title").alias("name")),
+    )
+    fanned = (
+        df.select(F.explode(F.array_distinct(periods)).alias("year"), F.inline(scopes), "nb_loans", "author", "title")
+        .where((F.col("scope") == "all") | F.col("segment").isNotNull())
+        .select("year", "scope", "segment", "nb_loans", F.inline(lists))
+        .where(F.col("name").isNotNull())
+    )
+    sums = fanned.groupBy("year", "scope", "segment", "list", "name").agg(F.sum("nb_loans").cast("long").alias("loans"))
+    ranked = top_k_per_group(sums, ["year", "scope", "segment", "list"], [F.col("loans").desc(), F.col("name").asc()], k)
+    return ranked.select("year", "scope", "segment", "list", F.col("rank").cast("int"), "name", "loans")
