@@ -48,27 +48,37 @@ def null_profile(df: DataFrame) -> DataFrame:
 def null_correlation(df: DataFrame, min_abs: float = 0.5) -> DataFrame:
     """Pairs of columns whose null indicators correlate above ``min_abs`` in absolute value.
 
-    One aggregate gathers every indicator sum and pairwise product (k + k(k-1)/2 sums for k
-    columns); correlations follow from them. Constant indicators are left out.
+    Rows are first reduced to their distinct null patterns (a partial aggregation; a table has
+    at most a few hundred patterns in practice and never more than 2^k). Each pattern is then
+    fanned out to the column pairs and the indicator sums are aggregated per pair, from which
+    Pearson's r follows. Columns whose indicator is constant are left out (r is undefined).
     """
     cols = df.columns
-    ind = {c: F.col(c).isNull().cast("long") for c in cols}
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(ind[c]).alias(f"s{i}") for i, c in enumerate(cols)]
-    pairs = list(combinations(range(len(cols)), 2))
-    aggs += [F.sum(ind[cols[i]] * ind[cols[j]]).alias(f"p{i}_{j}") for i, j in pairs]
-    sums = df.agg(*aggs)
-    n = F.col("n").cast("double")
-    entries = []
-    for i, j in pairs:
-        si, sj, sij = F.col(f"s{i}"), F.col(f"s{j}"), F.col(f"p{i}_{j}")
-        cov = n * sij - si * sj
-        var_i = n * si - si * si
-        var_j = n * sj - sj * sj
-        corr = F.when((var_i > 0) & (var_j > 0), cov / F.sqrt(var_i.cast("double") * var_j.cast("double")))
-        entries.append(F.struct(F.lit(cols[i]).alias("column_a"), F.lit(cols[j]).alias("column_b"), corr.alias("correlation")))
-    if not entries:
+    if len(cols) < 2:
         return df.sparkSession.createDataFrame([], "column_a string, column_b string, correlation double")
-    out = sums.select(F.inline(F.array(*entries)))
+    patterns = df.groupBy(F.array(*[F.col(c).isNull().cast("long") for c in cols]).alias("ind")).agg(
+        F.count(F.lit(1)).alias("w")
+    )
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in combinations(range(len(cols)), 2)])
+    fanned = patterns.select("w", "ind", F.explode(pairs).alias("p")).select(
+        F.col("p.i").alias("i"), F.col("p.j").alias("j"), "w",
+        F.element_at("ind", F.col("p.i") + 1).alias("a"), F.element_at("ind", F.col("p.j") + 1).alias("b"),
+    )
+    sums = fanned.groupBy("i", "j").agg(
+        F.sum("w").cast("double").alias("n"),
+        F.sum(F.col("w") * F.col("a")).cast("double").alias("sa"),
+        F.sum(F.col("w") * F.col("b")).cast("double").alias("sb"),
+        F.sum(F.col("w") * F.col("a") * F.col("b")).cast("double").alias("sab"),
+    )
+    var_a = F.col("n") * F.col("sa") - F.col("sa") * F.col("sa")
+    var_b = F.col("n") * F.col("sb") - F.col("sb") * F.col("sb")
+    cov = F.col("n") * F.col("sab") - F.col("sa") * F.col("sb")
+    names = F.array(*[F.lit(c) for c in cols])
+    out = sums.where((var_a > 0) & (var_b > 0)).select(
+        F.element_at(names, F.col("i") + 1).alias("column_a"),
+        F.element_at(names, F.col("j") + 1).alias("column_b"),
+        (cov / F.sqrt(var_a * var_b)).alias("correlation"),
+    )
     return out.where(F.abs("correlation") > min_abs)
 
 

@@ -286,8 +286,9 @@ def loans_box_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.when(F.col("nb_loans") <= hi, F.col("nb_loans"))).cast("long").alias("upper_whisker"),
         F.count_if((F.col("nb_loans") < lo) | (F.col("nb_loans") > hi)).alias("outliers"),
     )
-    return stats_.join(fences, stats_["_mt"].eqNullSafe(fences["_mt"])).select(
-        stats_["_mt"].alias("media_type"), "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers"
+    fences = fences.withColumnRenamed("_mt", "_mt2")
+    return stats_.join(fences, F.col("_mt").eqNullSafe(F.col("_mt2"))).select(
+        F.col("_mt").alias("media_type"), "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers"
     )
 
 
