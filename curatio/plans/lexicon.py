@@ -1 +1,735 @@
-"""placeholder"""
+"""Jobs over the rare-word lexicon: quality checks, distributions, word features and meaning clusters.
+
+Table: ``lexicon_entries`` with ``word``, ``gender`` (m or f, but also dirty variants),
+``base_form`` (lemma), ``phonological_transcription``, ``frequency_index`` and ``definitions``
+(pipe-separated senses in French).
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from curatio.functions import words as W
+from curatio.functions.values import finite_or_null, is_blank, trim_unicode
+from curatio.operators import profile, semantic
+from curatio.operators.ranking import top_k, top_k_per_group
+from curatio.operators.stats import chi2_sf, first_row, student_t_two_sided
+from curatio.sources.tables import read_table
+
+LEXICON_COLUMNS = ["word", "gender", "base_form", "phonological_transcription", "frequency_index", "definitions"]
+TEXT_COLUMNS = ["word", "gender", "base_form", "phonological_transcription", "definitions"]
+GENDERS = ["m", "f"]
+
+# Common French function words, the default stop list for definition tokens.
+FRENCH_STOP_WORDS = [
+    "a", "à", "au", "aux", "avec", "ce", "ces", "cet", "cette", "dans", "de", "des", "du", "elle", "en", "et",
+    "eux", "il", "ils", "je", "la", "le", "les", "leur", "leurs", "lui", "ma", "mais", "me", "même", "mes",
+    "moi", "mon", "ne", "nos", "notre", "nous", "on", "ou", "où", "par", "pas", "pour", "qu", "que", "qui",
+    "sa", "se", "ses", "son", "sur", "ta", "te", "tes", "toi", "ton", "tu", "un", "une", "vos", "votre",
+    "vous", "est", "sont", "été", "être", "avoir", "fait", "dont", "d", "l", "c", "j", "m", "n", "s", "t", "y",
+]
+
+
+def entries(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "lexicon_entries")
+
+
+def with_features(df: DataFrame) -> DataFrame:
+    """Numeric features per entry, nulls kept: word length, senses, frequency, definition length."""
+    return df.select(
+        "*",
+        F.char_length("word").cast("int").alias("word_length"),
+        F.when(F.col("definitions").isNotNull(), W.sense_count("definitions")).alias("senses"),
+        finite_or_null("frequency_index").alias("_freq"),
+        F.char_length("definitions").cast("int").alias("definition_chars"),
+    )
+
+
+# ---------------------------------------------------------------- cleaning and quality
+
+
+def lexicon_sentinels(spark: SparkSession, folder: str) -> DataFrame:
+    """Text trimmed of Unicode white space, empty and ``-`` to null; non-finite frequencies to null."""
+    df = entries(spark, folder)
+    fixed = {c: F.when(trim_unicode(c).isin("", "-"), F.lit(None)).otherwise(trim_unicode(c)) for c in TEXT_COLUMNS}
+    fixed["frequency_index"] = finite_or_null("frequency_index")
+    return df.withColumns(fixed).select(*LEXICON_COLUMNS)
+
+
+def lexicon_sample_rows(spark: SparkSession, folder: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """A repeatable sample of ``n`` rows: the smallest seeded hashes of the row contents.
+
+    Equal rows are interchangeable, so the draw depends only on the table's contents, never on
+    its partitioning; it is a per-partition top-n followed by a merge.
+    """
+    df = entries(spark, folder)
+    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in LEXICON_COLUMNS])
+    order = [key] + [F.col(c).asc_nulls_first() for c in LEXICON_COLUMNS]
+    return df.orderBy(*order).limit(n).select(*LEXICON_COLUMNS)
+
+
+def lexicon_duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:
+    df = entries(spark, folder)
+    return profile.duplicate_counts(df, {"row": df.columns, "word": ["word"]})
+
+
+def lexicon_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    df = entries(spark, folder).where(F.col("word").isNotNull())
+    return df.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
+
+
+def lexicon_text_describe(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.text_describe(entries(spark, folder), TEXT_COLUMNS)
+
+
+def lexicon_quality_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule-violation counts and presence percentages as (metric, value) rows, from one aggregate."""
+    df = entries(spark, folder)
+    present = {c: ~is_blank(c) for c in TEXT_COLUMNS}
+    f = F.col("frequency_index")
+    present["frequency_index"] = f.isNotNull() & ~F.isnan(f)
+    valid_gender = F.coalesce(F.col("gender").isin(*GENDERS), F.lit(False))
+    all_rules = present["word"] & valid_gender & F.coalesce(f.between(0, 1) & ~F.isnan(f), F.lit(False)) & present[
+        "definitions"]
+    base_ok = F.col("base_form").isNotNull() & (F.col("base_form") != "")
+    mismatch = base_ok & (F.lower("base_form") != F.lower("word"))
+    rows = F.count(F.lit(1))
+    pct = lambda cond: (F.lit(100.0) * F.count_if(cond) / rows)
+    agg = df.agg(
+        F.count_if(is_blank("word")).cast("double").alias("empty_words"),
+        (rows - F.count_distinct("word")).cast("double").alias("repeated_words"),
+        F.count_if(F.coalesce(mismatch, F.lit(False))).cast("double").alias("lemma_mismatch"),
+        F.count_if(F.coalesce(F.col("word").rlike(r"[^\p{L}\-' ]"), F.lit(False))).cast("double").alias("non_alphabetic"),
+        *[pct(present[c]).alias(f"pct_present_{c}") for c in LEXICON_COLUMNS],
+        pct(valid_gender).alias("pct_valid_gender"),
+        pct(all_rules).alias("pct_all_rules"),
+    )
+    return agg.unpivot([], agg.columns, "metric", "value")
+
+
+# ---------------------------------------------------------------- distributions and tests
+
+
+def lexicon_variants_per_lemma(spark: SparkSession, folder: str) -> DataFrame:
+    df = entries(spark, folder).where(
+        F.col("base_form").isNotNull() & (F.col("base_form") != "") & F.col("word").isNotNull()
+    )
+    share = first_row(df.agg(F.avg((F.col("word") != F.col("base_form")).cast("double")).alias("s")))["s"]
+    per_lemma = df.groupBy("base_form").agg(F.count_distinct("word").alias("variants"))
+    return per_lemma.groupBy("variants").agg(F.count(F.lit(1)).alias("lemma_count")).withColumn(
+        "differ_share", F.lit(share).cast("double")
+    )
+
+
+def lexicon_gender_sense_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    df = entries(spark, folder).where(F.col("gender").isNotNull())
+    cells = df.groupBy("gender", W.sense_bucket("definitions").alias("sense_bucket")).agg(F.count(F.lit(1)).alias("n"))
+    per_gender = Window.partitionBy("gender")  # at most four buckets per gender
+    return cells.withColumn("row_share", F.col("n") / F.sum("n").over(per_gender))
+
+
+def lexicon_frequency_bins(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """Equal-width, right-closed bins of the frequency index (the first also holds the minimum)."""
+    v = entries(spark, folder).select(finite_or_null("frequency_index").alias("v")).where(F.col("v").isNotNull())
+    row = first_row(v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n")))
+    spark = v.sparkSession
+    if not row["n"]:
+        return spark.createDataFrame([], "bin int, lower double, upper double, count long, percentage double")
+    lo, hi, n = float(row["lo"]), float(row["hi"]), row["n"]
+    w = (hi - lo) / bins
+    edge = lambda k: F.lit(lo) + k * F.lit(w)
+    guess = F.ceil((F.col("v") - F.lit(lo)) / F.lit(w)).cast("int") if w > 0 else F.lit(1)
+    fixed = F.when(F.col("v") <= edge(guess - 1), guess - 1).when(F.col("v") > edge(guess), guess + 1).otherwise(guess)
+    b = F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)) if w > 0 else F.lit(1)
+    counts = v.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    return grid.join(counts, "bin", "left").select(
+        "bin", edge(F.col("bin") - 1).alias("lower"), edge(F.col("bin")).alias("upper"),
+        F.coalesce("count", F.lit(0)).cast("long").alias("count"),
+        (F.lit(100.0) * F.coalesce("count", F.lit(0)) / F.lit(n)).alias("percentage"),
+    )
+
+
+def length_quartile_edges(lengths: DataFrame) -> list[float]:
+    """Distinct 0/25/50/75/100 percentiles of ``length`` (linear interpolation)."""
+    q = first_row(lengths.agg(F.percentile("length", F.array(*[F.lit(p) for p in (0.0, 0.25, 0.5, 0.75, 1.0)])).alias("q")))["q"]
+    return sorted(set(q)) if q else []
+
+
+def quartile_bin(edges: list[float]):
+    """Bin index 1..m of a length over left-closed bins between distinct edges (last bin closed)."""
+    if len(edges) <= 1:
+        return F.lit(1)
+    inner = F.array(*[F.lit(e) for e in edges[:-1]])
+    return F.size(F.filter(inner, lambda e: e <= F.col("length")))
+
+
+def lexicon_length_quartile_bins(spark: SparkSession, folder: str) -> DataFrame:
+    lengths = entries(spark, folder).where(F.col("word").isNotNull()).select(F.char_length("word").alias("length"))
+    edges = length_quartile_edges(lengths)
+    spark = lengths.sparkSession
+    if not edges:
+        return spark.createDataFrame([], "bin int, lower double, upper double, count long")
+    bounds = [(i + 1, edges[i], edges[i + 1]) for i in range(len(edges) - 1)] or [(1, edges[0], edges[0])]
+    grid = spark.createDataFrame(bounds, "bin int, lower double, upper double")
+    counts = lengths.groupBy(quartile_bin(edges).cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    return grid.join(counts, "bin", "left").select("bin", "lower", "upper", F.coalesce("count", F.lit(0)).alias("count"))
+
+
+def lexicon_gender_length_chi_square(spark: SparkSession, folder: str) -> DataFrame:
+    """Chi-square test of length-quartile bin against gender (Yates-corrected at one degree of freedom).
+
+    The contingency table (at most 4 x 2 cells) is the only thing collected; the statistic and
+    its p-value are computed from it.
+    """
+    df = entries(spark, folder).where(F.col("gender").isin(*GENDERS) & F.col("word").isNotNull()).select(
+        "gender", F.char_length("word").alias("length"))
+    edges = length_quartile_edges(df)
+    cells = {(r["bin"], r["gender"]): r["n"] for r in
+             df.groupBy(quartile_bin(edges).alias("bin"), "gender").agg(F.count(F.lit(1)).alias("n")).collect()}
+    schema = "n long, statistic double, dof int, p_value double"
+    bins_ = sorted({b for b, _ in cells})
+    genders = sorted({g for _, g in cells})
+    n = sum(cells.values())
+    if not n:
+        return spark.createDataFrame([(0, None, None, None)], schema)
+    dof = (len(bins_) - 1) * (len(genders) - 1)
+    row_t = {b: sum(cells.get((b, g), 0) for g in genders) for b in bins_}
+    col_t = {g: sum(cells.get((b, g), 0) for b in bins_) for g in genders}
+    c = 0.5 if dof == 1 else 0.0
+    stat = 0.0
+    for b in bins_:
+        for g in genders:
+            e = row_t[b] * col_t[g] / n
+            o = cells.get((b, g), 0)
+            stat += max(abs(o - e) - c, 0.0) ** 2 / e if e > 0 else 0.0
+    p = chi2_sf(stat, dof) if dof > 0 else None
+    return spark.createDataFrame([(n, stat if dof > 0 else None, dof, p)], schema)
+
+
+def lexicon_frequency_density(spark: SparkSession, folder: str, points: int = 200) -> DataFrame:
+    """Gaussian kernel density on a fixed grid, Scott-style bandwidth ``s * n^(-1/5)``.
+
+    Values are reduced to (value, multiplicity) first; each distinct value then contributes to
+    every grid point, and the contributions are summed per grid point with partial aggregation.
+    """
+    v = entries(spark, folder).select(finite_or_null("frequency_index").alias("v")).where(F.col("v").isNotNull())
+    row = first_row(v.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"),
+                          F.max("v").alias("hi")))
+    schema = "grid_index int, x double, density double"
+    if not row["n"] or row["n"] < 2 or not row["s"]:
+        return spark.createDataFrame([], schema)
+    n, s, lo, hi = row["n"], row["s"], row["lo"], row["hi"]
+    h = s * n ** (-0.2)
+    step = (hi - lo) / (points - 1)
+    grid = F.array(*[F.struct(F.lit(g).alias("g"), F.lit(lo + g * step).alias("x")) for g in range(points)])
+    distinct = v.groupBy("v").agg(F.count(F.lit(1)).alias("m"))
+    contrib = distinct.select("v", "m", F.inline(grid)).select(
+        F.col("g").alias("grid_index"), "x",
+        (F.col("m") * F.exp(-F.pow(F.col("x") - F.col("v"), 2) / F.lit(2 * h * h))).alias("k"),
+    )
+    norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
+    return contrib.groupBy("grid_index", "x").agg((F.sum("k") * F.lit(norm)).alias("density"))
+
+
+def lexicon_multi_feature_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance of each entry from typical entries: root of summed squared sample z-scores."""
+    df = entries(spark, folder).select(
+        "word",
+        F.coalesce(F.char_length("word"), F.lit(0)).cast("int").alias("word_length"),
+        W.sense_count("definitions").alias("senses"),
+        F.coalesce("frequency_index", F.lit(0.0)).alias("frequency_index"),
+        F.coalesce(F.char_length("definitions"), F.lit(0)).cast("int").alias("definition_chars"),
+    )
+    feats = ["word_length", "senses", "frequency_index", "definition_chars"]
+    m = first_row(df.agg(*[x for c in feats for x in (F.avg(c).alias(f"m_{c}"), F.stddev_samp(c).alias(f"s_{c}"))]))
+    total = F.lit(0.0)
+    for c in feats:
+        sd = m[f"s_{c}"]
+        sd = 1.0 if not sd else sd
+        mean = m[f"m_{c}"] if m[f"m_{c}"] is not None else 0.0
+        total = total + F.pow((F.col(c) - F.lit(mean)) / F.lit(sd), 2)
+    return df.withColumn("score", F.sqrt(total))
+
+
+FEATURES = ["word_length", "senses", "frequency_index", "definition_chars"]
+
+
+def lexicon_feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson r for every ordered pair of features over rows where both are present."""
+    df = with_features(entries(spark, folder)).withColumn("frequency_index", F.col("_freq"))
+    pairs = F.array(*[
+        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a in FEATURES for b in FEATURES
+    ])
+    long = df.select(F.inline(pairs)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    agg = long.groupBy("feature_a", "feature_b").agg(
+        F.count(F.lit(1)).alias("n"), F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"), F.corr("x", "y").alias("r")
+    )
+    names = spark.createDataFrame([(a, b) for a in FEATURES for b in FEATURES], "feature_a string, feature_b string")
+    out = names.join(agg, ["feature_a", "feature_b"], "left")
+    return out.select(
+        "feature_a", "feature_b", F.coalesce("n", F.lit(0)).alias("n"),
+        F.when((F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0), F.col("r")).alias("correlation"),
+    )
+
+
+def ols_points(df: DataFrame) -> DataFrame:
+    return df.select(
+        finite_or_null("frequency_index").alias("x"),
+        F.log1p(W.sense_count("definitions")).alias("y"),
+    ).where(F.col("x").isNotNull())
+
+
+def lexicon_senses_frequency_ols(spark: SparkSession, folder: str) -> DataFrame:
+    """Least squares of ln(1 + senses) on frequency: slope, intercept, standard error, t, p, R², r."""
+    pts = ols_points(entries(spark, folder))
+    agg = pts.agg(
+        F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
+    )
+    ok = (F.col("n") >= 3) & (F.col("sxx") > 0)
+    slope = F.col("sxy") / F.col("sxx")
+    se = F.sqrt(F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0)) / (F.col("n") - 2) / F.col("sxx"))
+    r = F.when(F.col("syy") > 0, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    out = agg.select(
+        "n",
+        F.when(ok, slope).alias("slope"),
+        F.when(ok, F.col("my") - slope * F.col("mx")).alias("intercept"),
+        F.when(ok, se).alias("std_err"),
+        F.when(ok & (se > 0), slope / se).alias("t"),
+        F.when(ok, r * r).alias("r_squared"),
+        F.when(ok, r).alias("pearson_r"),
+    )
+    row = first_row(out)  # the fit is one row; only its p-value is finished on the driver
+    p = student_t_two_sided(row["t"], row["n"] - 2) if row["t"] is not None else None
+    return out.withColumn("p_value", F.lit(p).cast("double")).select(
+        "n", "slope", "intercept", "std_err", "t", "p_value", "r_squared", "pearson_r")
+
+
+def lexicon_senses_frequency_robust_fit(spark: SparkSession, folder: str, trials: int = 100, seed: int = 0) -> DataFrame:
+    """Robust line of ln(1 + senses) on frequency: random two-point lines, most inliers wins, refit.
+
+    Inliers lie within the median absolute deviation of the target. Each trial draws its two
+    points as the two smallest seeded hashes (a per-trial top-2, limited before the shuffle);
+    the candidate lines (``trials`` rows) are scored against all points in one aggregation,
+    and the winner is refitted by least squares on its inliers.
+    """
+    pts = ols_points(entries(spark, folder)).withColumn("_id", F.monotonically_increasing_id())
+    pts = pts.withColumn("_h", F.xxhash64(F.lit(seed), "x", "y"))
+    med = first_row(pts.agg(F.percentile("y", 0.5).alias("m")))["m"]
+    schema = "trials int, threshold double, inliers long, n long, slope double, intercept double"
+    if med is None:
+        return spark.createDataFrame([(trials, None, 0, 0, None, None)], schema)
+    mad = first_row(pts.agg(F.percentile(F.abs(F.col("y") - F.lit(med)), 0.5).alias("m")))["m"]
+    draws = pts.select("x", "y", "_h", "_id", F.explode(F.sequence(F.lit(1), F.lit(trials))).alias("trial"))
+    draws = draws.withColumn("_k", F.xxhash64(F.lit(seed), "trial", "_h", "_id"))
+    two = top_k_per_group(draws, ["trial"], [F.col("_k").asc(), F.col("_id").asc()], 2, "_r")
+    lines = two.groupBy("trial").agg(
+        F.min_by(F.struct("x", "y"), "_r").alias("p1"), F.max_by(F.struct("x", "y"), "_r").alias("p2"),
+        F.count(F.lit(1)).alias("_c"),
+    ).where((F.col("_c") == 2) & (F.col("p1.x") != F.col("p2.x")))
+    cands = lines.select(
+        "trial",
+        ((F.col("p2.y") - F.col("p1.y")) / (F.col("p2.x") - F.col("p1.x"))).alias("a"),
+    ).withColumn("b", F.lit(0.0)).collect()  # at most `trials` rows
+    cands = [(r["trial"], r["a"]) for r in cands]
+    p1 = {r["trial"]: (r["p1"]["x"], r["p1"]["y"]) for r in lines.collect()}
+    if not cands:
+        return spark.createDataFrame([(trials, float(mad), 0, pts.count(), None, None)], schema)
+    arr = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(a).alias("a"), F.lit(p1[t][1] - a * p1[t][0]).alias("b"))
+                    for t, a in cands])
+    scored = pts.select("x", "y", F.inline(arr)).where(F.abs(F.col("y") - (F.col("a") * F.col("x") + F.col("b"))) <= F.lit(mad))
+    best = scored.groupBy("t").agg(F.count(F.lit(1)).alias("k")).orderBy(F.col("k").desc(), F.col("t").asc()).first()
+    if best is None:
+        return spark.createDataFrame([(trials, float(mad), 0, pts.count(), None, None)], schema)
+    (a, b), = [(a, p1[t][1] - a * p1[t][0]) for t, a in cands if t == best["t"]]
+    inl = pts.where(F.abs(F.col("y") - (F.lit(a) * F.col("x") + F.lit(b))) <= F.lit(mad))
+    return inl.agg(
+        F.lit(trials).alias("trials"), F.lit(float(mad)).alias("threshold"), F.count(F.lit(1)).alias("inliers"),
+        F.lit(pts.count()).cast("long").alias("n"),
+        F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
+    )
+
+
+def lexicon_flow_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Link counts gender → initial → sense bucket, with node ids over all labels in code-point order."""
+    df = entries(spark, folder).select(
+        F.coalesce("gender", F.lit("UNKNOWN")).alias("g"),
+        F.coalesce(F.lower(F.substring("word", 1, 1)), F.lit("UNKNOWN")).alias("i"),
+        W.sense_bucket("definitions").alias("b"),
+    )
+    links = df.select(F.inline(F.array(
+        F.struct(F.col("g").alias("source"), F.col("i").alias("target")),
+        F.struct(F.col("i").alias("source"), F.col("b").alias("target")),
+    ))).groupBy("source", "target").agg(F.count(F.lit(1)).alias("value"))
+    labels = df.select(F.explode(F.array("g", "i", "b")).alias("label")).distinct()
+    ids = labels.select("label", (F.row_number().over(Window.orderBy("label")) - 1).cast("int").alias("id"))
+    src = ids.withColumnRenamed("label", "source").withColumnRenamed("id", "source_id")
+    tgt = ids.withColumnRenamed("label", "target").withColumnRenamed("id", "target_id")
+    return links.join(src, "source").join(tgt, "target").select("source", "target", "value", "source_id", "target_id")
+
+
+# ---------------------------------------------------------------- word features
+
+
+def lexicon_word_shape(spark: SparkSession, folder: str) -> DataFrame:
+    df = entries(spark, folder).where(F.col("word").isNotNull())
+    return df.select(
+        "word", F.char_length("word").cast("int").alias("length"),
+        W.is_alpha_word("word").alias("is_alpha"), F.lower(F.substring("word", 1, 1)).alias("initial"),
+    )
+
+
+def lexicon_split_senses(spark: SparkSession, folder: str) -> DataFrame:
+    df = entries(spark, folder).select("word", W.senses_array("definitions").alias("_s"))
+    return df.select("word", F.size("_s").cast("int").alias("sense_count"), F.posexplode("_s").alias("_p", "sense")).select(
+        "word", "sense_count", (F.col("_p") + 1).cast("int").alias("sense_no"), "sense"
+    )
+
+
+def lexicon_affix_counts(spark: SparkSession, folder: str, max_len: int = 4) -> DataFrame:
+    df = entries(spark, folder).where(F.col("word").isNotNull()).select(F.lower("word").alias("w"))
+    n = F.least(F.char_length("w"), F.lit(max_len))
+    exploded = df.where(F.char_length("w") > 0).select("w", F.explode(F.sequence(F.lit(1), n)).alias("length"))
+    affixes = exploded.select("length", F.inline(F.array(
+        F.struct(F.lit("prefix").alias("side"), F.expr("left(w, length)").alias("affix")),
+        F.struct(F.lit("suffix").alias("side"), F.expr("right(w, length)").alias("affix")),
+    )))
+    return affixes.groupBy("side", F.col("length").cast("int").alias("length"), "affix").agg(
+        F.count(F.lit(1)).alias("count"))
+
+
+def char_counts(df: DataFrame, col: str) -> DataFrame:
+    return df.select(F.explode(W.chars_of(col)).alias("character")).groupBy("character").agg(
+        F.count(F.lit(1)).alias("count"))
+
+
+def lexicon_char_frequency(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
+    counts = char_counts(entries(spark, folder).where(F.col("word").isNotNull()), "word")
+    return top_k(counts, [F.col("count").desc(), F.col("character").asc()], k).select(
+        F.col("rank").cast("int"), "character", "count")
+
+
+# Characters allowed in character n-grams: ASCII letters, Latin-1 letters, digits and hyphen.
+CHAR_NGRAM_PATTERN = r"^[A-Za-z0-9\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}\-]+$"
+
+
+def lexicon_char_ngrams(spark: SparkSession, folder: str, nmin: int = 2, nmax: int = 5, k: int = 100) -> DataFrame:
+    df = entries(spark, folder).where(F.col("word").isNotNull()).select(F.lower("word").alias("w"))
+    grams = []
+    for n in range(nmin, nmax + 1):
+        grams.append(F.when(F.char_length("w") >= n, F.transform(
+            F.sequence(F.lit(1), F.char_length("w") - n + 1), lambda i: F.substring("w", i, F.lit(n)))
+        ).otherwise(F.array().cast("array<string>")))
+    exploded = df.select(F.explode(F.flatten(F.array(*grams))).alias("ngram")).where(F.col("ngram").rlike(CHAR_NGRAM_PATTERN))
+    counts = exploded.groupBy("ngram").agg(F.count(F.lit(1)).alias("count"))
+    return top_k(counts, [F.col("count").desc(), F.col("ngram").asc()], k).select(F.col("rank").cast("int"), "ngram", "count")
+
+
+def lexicon_top_suffixes_by_gender(spark: SparkSession, folder: str, ks=(2, 3, 4), top_n: int = 10) -> DataFrame:
+    df = entries(spark, folder).where(F.col("gender").isin(*GENDERS) & F.col("word").isNotNull())
+    lw = F.lower("word")
+    rows = df.select("gender", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"), lw.alias("w"))
+    sfx = rows.select("gender", "k", F.expr("right(w, k)").alias("suffix"))
+    counts = sfx.groupBy("gender", "k", "suffix").agg(F.count(F.lit(1)).alias("count"))
+    top = top_k_per_group(counts, ["gender", "k"], [F.col("count").desc(), F.col("suffix").asc()], top_n)
+    listed = Window.partitionBy("gender", "k")  # at most top_n rows per group
+    return top.select(
+        "gender", F.col("k").cast("int"), F.col("rank").cast("int"), "suffix", "count",
+        F.bround(F.lit(100.0) * F.col("count") / F.sum("count").over(listed), 2).alias("pct"),
+    )
+
+
+def common_characters(df: DataFrame, k: int = 20) -> list[str]:
+    """The ``k`` most frequent characters of all definitions (ties by character), lower-cased."""
+    counts = char_counts(df.where(F.col("definitions").isNotNull()), "definitions")
+    top = counts.orderBy(F.col("count").desc(), F.col("character").asc()).limit(k).collect()
+    return sorted({r["character"].lower() for r in top})
+
+
+def lexicon_spelling_complexity(spark: SparkSession, folder: str) -> DataFrame:
+    df = entries(spark, folder)
+    common = common_characters(df)
+    uncommon, clusters, score = W.spelling_complexity("word", common)
+    return df.where(F.col("word").isNotNull()).select("word", uncommon.alias("uncommon"), clusters.alias("clusters"),
+                                                      score.alias("complexity"))
+
+
+def lexicon_compound_split(spark: SparkSession, folder: str) -> DataFrame:
+    df = entries(spark, folder)
+    return df.select(
+        "word", W.compound_parts("word").alias("parts"),
+        F.coalesce(F.col("word").contains("-"), F.lit(False)).alias("is_hyphenated"),
+        F.coalesce(F.char_length("word") >= 12, F.lit(False)).alias("is_long"),
+    )
+
+
+def lexicon_irregular_forms(spark: SparkSession, folder: str) -> DataFrame:
+    df = entries(spark, folder).where(F.col("word").isNotNull())
+    return df.select("word", "base_form", W.irregular_distance("word", "base_form").alias("distance"),
+                     W.irregular_flag("word", "base_form").alias("irregular"))
+
+
+def lexicon_phonotactics(spark: SparkSession, folder: str) -> DataFrame:
+    df = entries(spark, folder).where(F.col("word").isNotNull())
+    return df.select("word", W.phonotactic_pattern("word").alias("pattern"), W.syllable_count("word").alias("syllables"),
+                     W.stress_position("word").alias("stress"))
+
+
+def lexicon_hypernyms(spark: SparkSession, folder: str) -> DataFrame:
+    return entries(spark, folder).select("word", W.hypernym("definitions").alias("hypernym"))
+
+
+def lexicon_provenance_score(spark: SparkSession, folder: str) -> DataFrame:
+    return entries(spark, folder).select("word", W.provenance_score(
+        "word", "phonological_transcription", "base_form", "gender", "frequency_index").alias("score"))
+
+
+def lexicon_suffix_search(spark: SparkSession, folder: str, suffix: str = "ette", limit: int = 500) -> DataFrame:
+    """Words ending with ``suffix`` (exact): the match count and the first ``limit`` matches."""
+    df = entries(spark, folder).where(F.col("word").isNotNull() & F.col("word").endswith(F.lit(suffix)))
+    matches = df.count()
+    order = [F.col("word").asc_nulls_last(), F.col("definitions").asc_nulls_last()]
+    return top_k(df.select("word", "definitions"), order, limit, "position").select(
+        F.col("position").cast("int"), "word", "definitions", F.lit(matches).cast("long").alias("matches"))
+
+
+def edit_neighbours_of(words: DataFrame, col: str = "word") -> DataFrame:
+    """For each distinct non-empty word, the number of other words exactly one edit away.
+
+    Two distinct words are one edit apart only if deleting one character from the longer (or
+    the same position from both) gives the same string. Each word emits itself and its one-character
+    deletions as keys; candidate pairs meet in an equi-join on those keys and are confirmed with
+    ``levenshtein(a, b, 1) = 1``. No all-pairs comparison is made, and a key is shared by at most
+    (key length + 1) x alphabet words, so the join fan-out is bounded by the word length.
+    """
+    w = words.where(F.col(col).isNotNull() & (F.col(col) != "")).select(F.col(col).alias("w")).distinct()
+    n = F.char_length("w")
+    dels = F.transform(F.sequence(F.lit(1), n), lambda i: F.concat(F.substring("w", F.lit(1), i - 1), F.substring("w", i + 1, F.lit(1 << 30))))
+    keys = w.select("w", F.explode(F.array_distinct(F.concat(F.array("w"), dels))).alias("key"))
+    a = keys.withColumnRenamed("w", "a")
+    b = keys.withColumnRenamed("w", "b")
+    pairs = a.join(b, "key").where(F.col("a") != F.col("b")).select("a", "b").distinct()
+    close = pairs.where(F.levenshtein("a", "b", 1) == 1)
+    counts = close.groupBy("a").agg(F.count(F.lit(1)).alias("neighbours"))
+    return w.join(counts, w["w"] == counts["a"], "left").select(
+        F.col("w").alias("word"), F.coalesce("neighbours", F.lit(0)).cast("long").alias("neighbours"))
+
+
+def lexicon_edit_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    return edit_neighbours_of(entries(spark, folder))
+
+
+# ---------------------------------------------------------------- definitions as text
+
+
+def lexicon_lexical_diversity(spark: SparkSession, folder: str) -> DataFrame:
+    df = entries(spark, folder).select("word", "definitions", W.letter_tokens("definitions").alias("_t"))
+    return df.select(
+        "word", F.coalesce(F.char_length("definitions"), F.lit(0)).cast("int").alias("def_chars"),
+        F.size("_t").cast("int").alias("def_tokens"),
+        (F.size(F.array_distinct("_t")) / F.greatest(F.lit(1), F.size("_t"))).alias("diversity"),
+    )
+
+
+def ngram_rows(df: DataFrame, ns=(2, 3, 4)) -> DataFrame:
+    """Per row and n: the row's word and its n-grams of definition tokens."""
+    toks = df.select("word", W.word_tokens("definitions").alias("_t"))
+    return toks.select("word", F.inline(F.array(*[
+        F.struct(F.lit(n).alias("n"), W.ngrams(F.col("_t"), n).alias("grams")) for n in ns])))
+
+
+def lexicon_ngram_totals(spark: SparkSession, folder: str) -> DataFrame:
+    rows = ngram_rows(entries(spark, folder))
+    per_n = rows.groupBy("n").agg(
+        F.sum(F.size("grams")).cast("long").alias("total"),
+        F.avg(F.size("grams")).alias("mean_per_row"),
+        F.percentile(F.size("grams"), 0.5).alias("median_per_row"),
+    )
+    unique = rows.select("n", F.explode("grams").alias("g")).groupBy("n").agg(F.count_distinct("g").alias("unique"))
+    return per_n.join(unique, "n", "left").select(
+        F.col("n").cast("int"), "total", F.coalesce("unique", F.lit(0)).alias("unique"), "mean_per_row", "median_per_row")
+
+
+def lexicon_top_ngrams(spark: SparkSession, folder: str, k: int = 10, examples: int = 2) -> DataFrame:
+    """Per n, the ``k`` most frequent n-grams with rows containing them, share of all n-grams and example words.
+
+    Examples are fetched only for the winners, and only the smallest ``examples`` words per
+    n-gram reach the final collect.
+    """
+    rows = ngram_rows(entries(spark, folder))
+    occ = rows.select("n", F.explode("grams").alias("ngram")).groupBy("n", "ngram").agg(F.count(F.lit(1)).alias("count"))
+    per_row = rows.select("n", "word", F.explode(F.array_distinct("grams")).alias("ngram"))
+    ent = per_row.groupBy("n", "ngram").agg(F.count(F.lit(1)).alias("entries"))
+    totals = rows.groupBy("n").agg(F.sum(F.size("grams")).alias("_total"))
+    best = top_k_per_group(occ, ["n"], [F.col("count").desc(), F.col("ngram").asc()], k)
+    ex = per_row.where(F.col("word").isNotNull()).join(best.select("n", "ngram"), ["n", "ngram"], "left_semi").select(
+        "n", "ngram", "word").distinct()
+    ex = top_k_per_group(ex, ["n", "ngram"], [F.col("word").asc()], examples, "_r").groupBy("n", "ngram").agg(
+        F.array_sort(F.collect_list("word")).alias("examples"))
+    return best.join(ent, ["n", "ngram"]).join(totals, "n").join(ex, ["n", "ngram"], "left").select(
+        F.col("n").cast("int"), F.col("rank").cast("int"), "ngram", "count", "entries",
+        (F.col("count") / F.col("_total")).alias("rel_freq"),
+        F.coalesce("examples", F.array().cast("array<string>")).alias("examples"),
+    )
+
+
+def lemma_table(df: DataFrame) -> DataFrame:
+    """Stand-in lemmatiser from the lexicon itself: lower(word) → smallest lower(base_form)."""
+    return df.where(F.col("word").isNotNull() & F.col("base_form").isNotNull() & (F.col("base_form") != "")).groupBy(
+        F.lower("word").alias("form")).agg(F.min(F.lower("base_form")).alias("lemma"))
+
+
+def lexicon_lemma_frequencies(spark: SparkSession, folder: str, stop_words: list[str] | None = None) -> DataFrame:
+    """Lemma counts of definition tokens (letters only, two or more), stop words removed.
+
+    Tokens are counted first and only the distinct tokens are joined to the lemma table, so a
+    frequent token costs one join row however often it occurs.
+    """
+    df = entries(spark, folder)
+    stops = sorted(set(stop_words if stop_words is not None else FRENCH_STOP_WORDS))
+    toks = df.select(F.explode(W.letter_tokens("definitions")).alias("form")).where(F.char_length("form") >= 2)
+    if stops:
+        toks = toks.where(~F.col("form").isin(*stops))
+    counts = toks.groupBy("form").agg(F.count(F.lit(1)).alias("_n"))
+    mapped = counts.join(lemma_table(df), "form", "left").select(F.coalesce("lemma", "form").alias("lemma"), "_n")
+    return mapped.groupBy("lemma").agg(F.sum("_n").cast("long").alias("count"))
+
+
+# Adjective endings of the rule-based stand-in tagger.
+ADJECTIVE_SUFFIXES = ["eux", "euse", "ique", "able", "ible", "al", "ale", "aux", "if", "ive", "aire", "el", "elle",
+                      "ien", "ienne", "ois", "oise", "ant", "ante", "é", "ée", "és", "ées"]
+
+
+def lexicon_pos_collocations(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
+    """Top adjective-noun (either order) and noun-noun pairs of adjacent definition tokens.
+
+    Tags come from a stand-in tagger: stop words are function words, punctuation breaks pairs,
+    lexicon words with a gender are nouns, words with a typical adjective ending are adjectives,
+    and other letter tokens are nouns. Pairs are built inside each row with array functions,
+    so no window or self-join is needed.
+    """
+    df = entries(spark, folder)
+    nouns = df.where(F.lower(trim_unicode("gender")).isin("m", "f", "m.", "f.")).select(
+        F.lower("word").alias("form")).distinct().withColumn("_noun", F.lit(True))
+    toks = df.select(F.monotonically_increasing_id().alias("_row"), F.regexp_extract_all(
+        F.lower(F.coalesce("definitions", F.lit(""))), F.lit(r"\p{L}+|[^\p{L}\s]"), 0).alias("t"))
+    pairs = toks.select(F.explode(F.when(F.size("t") >= 2, F.arrays_zip(
+        F.slice("t", 1, F.greatest(F.size("t") - 1, F.lit(1))).alias("a"),
+        F.slice("t", 2, F.greatest(F.size("t") - 1, F.lit(1))).alias("b"))).otherwise(F.array())).alias("p")).select(
+        F.col("p.a").alias("a"), F.col("p.b").alias("b"))
+    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("count"))
+    stops = sorted(set(FRENCH_STOP_WORDS))
+    adj_re = "(" + "|".join(ADJECTIVE_SUFFIXES) + ")$"
+
+    def tag(side: str):
+        tok = F.col(side)
+        return (F.when(~tok.rlike(r"^\p{L}+$"), F.lit("PUNCT")).when(tok.isin(*stops), F.lit("STOP"))
+                .when(F.col(f"_noun_{side}"), F.lit("NOUN")).when(tok.rlike(adj_re), F.lit("ADJ")).otherwise(F.lit("NOUN")))
+
+    tagged = (counts.join(nouns.withColumnRenamed("form", "a").withColumnRenamed("_noun", "_noun_a"), "a", "left")
+              .join(nouns.withColumnRenamed("form", "b").withColumnRenamed("_noun", "_noun_b"), "b", "left")
+              .withColumns({"_noun_a": F.coalesce("_noun_a", F.lit(False)), "_noun_b": F.coalesce("_noun_b", F.lit(False))}))
+    tagged = tagged.withColumns({"tag_a": tag("a"), "tag_b": tag("b")})
+    kind = (F.when((F.col("tag_a") == "ADJ") & (F.col("tag_b") == "NOUN"), F.lit("ADJ NOUN"))
+            .when((F.col("tag_a") == "NOUN") & (F.col("tag_b") == "ADJ"), F.lit("NOUN ADJ"))
+            .when((F.col("tag_a") == "NOUN") & (F.col("tag_b") == "NOUN"), F.lit("NOUN NOUN")))
+    kept = tagged.withColumn("pattern", kind).where(F.col("pattern").isNotNull()).select(
+        F.concat_ws(" ", "a", "b").alias("bigram"), "pattern", "count")
+    return top_k(kept, [F.col("count").desc(), F.col("bigram").asc()], k).select(
+        F.col("rank").cast("int"), "bigram", "pattern", "count")
+
+
+# ---------------------------------------------------------------- meaning: vectors, clusters, map
+
+
+def definition_vectors(df: DataFrame, encoder: semantic.Encoder | None = None) -> DataFrame:
+    encode = encoder or semantic.hashed_encoder
+    return encode(df.where(semantic.has_text("definitions")), "definitions")
+
+
+def lexicon_definition_embeddings(spark: SparkSession, folder: str, encoder: semantic.Encoder | None = None) -> DataFrame:
+    """One vector per entry with a non-blank definition (equal definitions give equal vectors)."""
+    return definition_vectors(entries(spark, folder), encoder).select("word", "definitions", "embedding")
+
+
+def clusters_of(df: DataFrame, encoder: semantic.Encoder | None = None, seed: int = 0) -> DataFrame:
+    """Every entry with its k-means cluster of definition vectors (null without a definition).
+
+    k-means is fitted on distinct definitions weighted by how often each occurs, which equals
+    fitting on all rows; labels are then attached by definition text.
+    """
+    vec_rows = df.where(semantic.has_text("definitions"))
+    n = vec_rows.count()
+    if n == 0:
+        return df.select("word", "gender", "definitions", F.lit(None).cast("int").alias("cluster"))
+    k = semantic.cluster_count(n)
+    distinct = vec_rows.groupBy("definitions").agg(F.count(F.lit(1)).cast("double").alias("_w"))
+    vectors = definition_vectors(distinct, encoder)
+    labels = semantic.kmeans_labels(vectors, "definitions", k, seed=seed, weight_col="_w")
+    return df.join(labels, "definitions", "left").select("word", "gender", "definitions", "cluster")
+
+
+def lexicon_semantic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return clusters_of(entries(spark, folder)).select("word", "cluster")
+
+
+def normalised_gender(c="gender"):
+    g = F.lower(F.regexp_replace(trim_unicode(c), r"\.$", ""))
+    return F.when(g.isin(*GENDERS), g).otherwise(F.lit("unknown"))
+
+
+def lexicon_cluster_composition(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cluster: masculine, feminine and unknown-gender counts, total and feminine ratio."""
+    labelled = clusters_of(entries(spark, folder)).where(F.col("cluster").isNotNull())
+    g = normalised_gender()
+    out = labelled.groupBy("cluster").agg(
+        *[F.count_if(g == v).alias(v) for v in ("m", "f", "unknown")], F.count(F.lit(1)).alias("total"))
+    return out.withColumn("f_ratio", F.col("f") / F.col("total"))
+
+
+def lexicon_definition_map_2d(spark: SparkSession, folder: str) -> DataFrame:
+    """Two principal-component coordinates per definition vector, joined to entry attributes."""
+    df = entries(spark, folder)
+    distinct = df.where(semantic.has_text("definitions")).select("definitions").distinct()
+    coords = semantic.pca_2d(definition_vectors(distinct), "definitions")
+    return df.join(coords, "definitions", "inner").select("word", "gender", "frequency_index", "x", "y")
+
+
+# ---------------------------------------------------------------- export
+
+
+def feature_export_of(df: DataFrame, common: list[str]) -> DataFrame:
+    _, _, complexity = W.spelling_complexity("word", common)
+    return df.where(F.col("word").isNotNull()).select(
+        *LEXICON_COLUMNS,
+        W.sense_count("definitions").alias("senses"),
+        W.hypernym("definitions").alias("hypernym"),
+        W.irregular_flag("word", "base_form").alias("irregular"),
+        W.phonotactic_pattern("word").alias("pattern"),
+        W.syllable_count("word").alias("syllables"),
+        W.stress_position("word").alias("stress"),
+        complexity.alias("complexity"),
+        W.provenance_score("word", "phonological_transcription", "base_form", "gender", "frequency_index").alias("score"),
+        W.compound_parts("word").alias("parts"),
+    )
+
+
+def lexicon_feature_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The lexicon with its derived features (see :func:`export_features` for the written files)."""
+    df = entries(spark, folder)
+    return feature_export_of(df, common_characters(df))
+
+
+def export_features(spark: SparkSession, folder: str, out_dir: str) -> None:
+    """Write the feature table as snappy Parquet and as headered UTF-8 CSV (arrays as JSON text)."""
+    from curatio.sources.files import write_csv, write_parquet
+
+    out = lexicon_feature_export(spark, folder)
+    write_parquet(out, f"{out_dir}/lexicon_features.parquet")
+    write_csv(out, f"{out_dir}/lexicon_features.csv")
