@@ -1,2 +1,86 @@
-def gauge_stream_refresh(spark, folder):
-    raise NotImplementedError
+"""Incremental gauge refresh on Structured Streaming.
+
+Landed API pages are read as a file stream in landing order. Each micro-batch parses its good
+pages with the explicit record schema, keeps the earliest landed record per (station, day,
+level), drops keys the history table already holds (null-safe, NaN as null), and appends the
+rest in export form. The anti-join against the sink is what makes the job idempotent: a batch
+that is replayed after a crash, or pages landed twice, add nothing. Progress is tracked in a
+durable checkpoint folder, so a stopped job resumes where it left off.
+
+There is deliberately no watermark: a new station arrives with its whole history back to 1900,
+and a watermark would drop it as late data.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from curatio.plans.gauge import first_landed_per_key, new_rows_of, postprocess
+from curatio.session import checkpoint_dir
+from curatio.sources.gauge_pages import READING_COLUMNS, page_records
+from curatio.sources.tables import table_path
+
+
+def seed_history(history: DataFrame, sink_path: str) -> None:
+    """Write the stored history, in export form, as the starting content of the sink table."""
+    postprocess(history).write.mode("append").parquet(sink_path)
+
+
+def append_unseen(batch: DataFrame, sink_path: str) -> int:
+    """Append the batch's unseen readings to the sink; returns how many rows were added."""
+    spark = batch.sparkSession
+    records = page_records(batch, keep=("fetched_at",))
+    fresh = first_landed_per_key(records).select(*READING_COLUMNS)
+    stored = spark.read.parquet(sink_path)
+    unseen = postprocess(new_rows_of(fresh, stored))
+    unseen = unseen.persist()
+    added = unseen.count()
+    if added:
+        unseen.write.mode("append").parquet(sink_path)
+    unseen.unpersist()
+    return added
+
+
+def run_stream_refresh(spark: SparkSession, pages_path: str, sink_path: str, checkpoint_path: str,
+                       max_files_per_trigger: int | None = None) -> None:
+    """Consume every landed page file not yet processed, then stop (``availableNow`` trigger).
+
+    ``pages_path`` is a folder that receives page files, or one landed file (the folder holding it
+    is then watched for that file name only).
+    """
+    schema = spark.read.parquet(pages_path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(pages_path):
+        reader = reader.option("pathGlobFilter", os.path.basename(pages_path))
+        pages_path = os.path.dirname(pages_path)
+    pages = reader.parquet(pages_path)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        append_unseen(batch, sink_path)
+
+    query = (
+        pages.writeStream.foreachBatch(each_batch)
+        .option("checkpointLocation", checkpoint_path)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def gauge_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the streaming refresh over the folder's pages into a fresh sink seeded with its history.
+
+    The sink and the stream checkpoint live in a new subfolder of the shared checkpoint folder;
+    the result is the sink table after the stream has consumed every landed page.
+    """
+    base = os.path.join(checkpoint_dir(spark), "gauge_stream_refresh", uuid.uuid4().hex)
+    sink = os.path.join(base, "history")
+    seed_history(spark.read.parquet(table_path(folder, "gauge_readings")), sink)
+    run_stream_refresh(spark, table_path(folder, "gauge_pages"), sink, os.path.join(base, "checkpoint"))
+    return spark.read.parquet(sink)
