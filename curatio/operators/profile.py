@@ -37,11 +37,12 @@ def null_profile(df: DataFrame) -> DataFrame:
     agg = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(F.col(c).isNull()).alias(c) for c in cols],
-        F.count_if(any_null).alias("*"),
+        F.count_if(any_null).alias("_any_null"),
     )
-    long = agg.unpivot(["_rows"], [*cols, "*"], "column_name", "null_count")
+    long = agg.unpivot(["_rows"], [*cols, "_any_null"], "column_name", "null_count")
     return long.select(
-        "column_name", "null_count", F.try_divide(F.col("null_count").cast("double"), F.col("_rows")).alias("null_fraction")
+        F.when(F.col("column_name") == "_any_null", F.lit("*")).otherwise(F.col("column_name")).alias("column_name"),
+        "null_count", F.try_divide(F.col("null_count").cast("double"), F.col("_rows")).alias("null_fraction")
     )
 
 

@@ -20,6 +20,7 @@ from curatio.functions.loans import (
     fix_mojibake,
     needs_repair,
     repaired_fields,
+    trimmed_fields,
 )
 from curatio.functions.values import is_blank, is_decimal_text, is_iso_date_text, parse_whole_number, trim_unicode
 from curatio.operators import profile
@@ -72,9 +73,11 @@ def loans_missing_years(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_clean_of(fetches: DataFrame) -> DataFrame:
     """Repair shifted fields, drop records without a whole year and count, fix accents, type and rename."""
-    fields, repaired = repaired_fields([F.col(c) for c in API_FIELDS])
-    fixed = fetches.select("record_id", "media_type", *[f.alias(c) for f, c in zip(fields, API_FIELDS)],
-                           repaired.alias("repaired"))
+    cols = [F.col(c) for c in API_FIELDS]
+    staged = fetches.withColumns(trimmed_fields(cols))
+    fields, repaired = repaired_fields(cols)
+    flagged = staged.withColumn("repaired", repaired)
+    fixed = flagged.select("record_id", "media_type", *[f.alias(c) for f, c in zip(fields, API_FIELDS)], "repaired")
     typed = fixed.withColumns({"_year": parse_whole_number("annee"), "_count": parse_whole_number("nbre_de_prets")})
     kept = typed.where(F.col("_year").isNotNull() & F.col("_count").isNotNull())
     decoded = kept.withColumns({c: fix_mojibake(c) for c in API_FIELDS})
@@ -98,8 +101,9 @@ def fetch_repair_report(fetches: DataFrame) -> DataFrame:
     """Counts of records by repair outcome: ``valid``, ``repaired`` and ``unrepairable``."""
     cols = [F.col(c) for c in API_FIELDS]
     _, repaired = repaired_fields(cols)
-    outcome = F.when(repaired, "repaired").when(needs_repair(cols), "unrepairable").otherwise("valid")
-    return fetches.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("records"))
+    outcome = F.when(repaired, "repaired").when(needs_repair(), "unrepairable").otherwise("valid")
+    staged = fetches.withColumns(trimmed_fields(cols))
+    return staged.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("records"))
 
 
 def upsert_of(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
