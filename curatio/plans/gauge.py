@@ -297,7 +297,10 @@ def distinct_profile_of(df: DataFrame, max_listed: int = 10) -> DataFrame:
     """
     cols = df.columns
     pos = {c: i for i, c in enumerate(cols)}
-    as_text = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
+    floating = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    # -0.0 and 0.0 are one value; NaN stays a value of its own.
+    as_value = {c: F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if c in floating else F.col(c) for c in cols}
+    as_text = df.select(*[as_value[c].cast("string").alias(c) for c in cols])
     long = as_text.unpivot([], cols, "column_name", "value").distinct()
     counts = long.groupBy("column_name").agg(
         F.count("value").alias("distinct_non_null"),
