@@ -20,7 +20,7 @@ from curatio.functions.labels import map_gauge_labels
 from curatio.functions.values import nan_to_null, shortest_decimal_text
 from curatio.operators import stats, timeseries
 from curatio.operators.ranking import top_k
-from curatio.sources.gauge_pages import READING_COLUMNS, page_records
+from curatio.sources.gauge_pages import READING_COLUMNS, page_records, page_report
 from curatio.sources.tables import read_table
 
 FLOOD_THRESHOLD_MM = 6000.0
@@ -72,6 +72,11 @@ def gauge_page_records(spark: SparkSession, folder: str) -> DataFrame:
     return page_records_of(read_table(spark, folder, "gauge_pages"))
 
 
+def gauge_page_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed pages by outcome (parsed, error status, malformed body) with their record counts."""
+    return page_report(read_table(spark, folder, "gauge_pages"))
+
+
 def update_start_of(history: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Whether a refresh is due and from which day: one whole-table row (station null) plus one per station."""
     last_day = F.date_sub(F.lit(as_of), 1)

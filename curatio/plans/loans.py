@@ -106,6 +106,11 @@ def fetch_repair_report(fetches: DataFrame) -> DataFrame:
     return staged.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("records"))
 
 
+def loan_fetch_repair_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetched records by repair outcome: valid as fetched, repaired, or beyond repair."""
+    return fetch_repair_report(read_table(spark, folder, "loan_fetches"))
+
+
 def upsert_of(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Stored rows, then cleaned fetched rows by ``record_id``; the last row per loan key wins.
 

@@ -288,3 +288,17 @@ scoped AS (
 r AS (SELECT *, row_number() OVER (PARTITION BY p, scope, segment, list ORDER BY loans DESC, name) AS rank FROM s)
 SELECT p AS year, scope, segment, list, CAST(rank AS INTEGER) AS rank, name, loans FROM r WHERE rank <= 3
 """
+
+FETCH_REPAIR_REPORT = f"""
+WITH k AS (
+  SELECT list_transform([{', '.join(_FIELDS)}], lambda x: trim(x)) AS tv FROM loan_fetches
+), r AS (
+  SELECT coalesce(tv[9] IN {_CODES}, false) AS anchor_ok,
+    NOT coalesce(tv[9] IN {_CODES}, false) AND coalesce(tv[10] IN {_CODES}, false)
+      AND coalesce(list_position(tv[1:9], '-'), 0) > 0 AS repaired
+  FROM k
+)
+SELECT CASE WHEN repaired THEN 'repaired' WHEN NOT anchor_ok THEN 'unrepairable' ELSE 'valid' END AS outcome,
+       count(*) AS records
+FROM r GROUP BY 1
+"""

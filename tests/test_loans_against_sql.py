@@ -35,6 +35,7 @@ CASES = [
     (loans.loans_top_authors, sql.TOP_AUTHORS),
     (loans.loans_top_authors_per_audience, sql.TOP_AUTHORS_PER_AUDIENCE),
     (loans.loans_leaderboards, sql.LEADERBOARDS),
+    (loans.loan_fetch_repair_report, sql.FETCH_REPAIR_REPORT),
 ]
 
 
