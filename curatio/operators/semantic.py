@@ -19,15 +19,34 @@ Encoder = Callable[[DataFrame, str], DataFrame]
 DEFAULT_DIMENSIONS = 256
 
 
-def hashed_encoder(df: DataFrame, text_col: str, dimensions: int = DEFAULT_DIMENSIONS) -> DataFrame:
-    """Adds ``embedding`` (array<float>): L2-normalised hashed counts of the text's letter tokens."""
+def hashed_features(df: DataFrame, text_col: str, dimensions: int = DEFAULT_DIMENSIONS,
+                    output_col: str = "_features") -> DataFrame:
+    """Adds ``output_col`` (an ML vector): L2-normalised hashed counts of the text's letter tokens.
+
+    The vectors stay sparse, which keeps k-means and PCA inputs small.
+    """
     from pyspark.ml.feature import HashingTF, Normalizer
-    from pyspark.ml.functions import vector_to_array
 
     toks = df.withColumn("_tokens", F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"\p{L}+"), 0))
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dimensions).transform(toks)
-    normed = Normalizer(inputCol="_tf", outputCol="_vec", p=2.0).transform(tf)
-    return normed.withColumn("embedding", vector_to_array("_vec", "float32")).drop("_tokens", "_tf", "_vec")
+    return Normalizer(inputCol="_tf", outputCol=output_col, p=2.0).transform(tf).drop("_tokens", "_tf")
+
+
+def hashed_encoder(df: DataFrame, text_col: str, dimensions: int = DEFAULT_DIMENSIONS) -> DataFrame:
+    """Adds ``embedding`` (array<float>) from :func:`hashed_features`."""
+    from pyspark.ml.functions import vector_to_array
+
+    vec = hashed_features(df, text_col, dimensions, "_vec")
+    return vec.withColumn("embedding", vector_to_array("_vec", "float32")).drop("_vec")
+
+
+def as_features(vectors: DataFrame) -> DataFrame:
+    """Ensure an ML vector column ``_features``, converting an ``embedding`` array when needed."""
+    from pyspark.ml.functions import array_to_vector
+
+    if "_features" in vectors.columns:
+        return vectors
+    return vectors.withColumn("_features", array_to_vector("embedding"))
 
 
 def has_text(c: str):
@@ -41,15 +60,14 @@ def cluster_count(n: int, max_k: int = 20, per_cluster: int = 200) -> int:
 
 def kmeans_labels(vectors: DataFrame, key_col: str, k: int, seed: int = 0, weight_col: str | None = None,
                   max_iter: int = 20) -> DataFrame:
-    """Fits k-means on ``embedding`` and returns ``key_col, cluster`` with labels renumbered densely.
+    """Fits k-means on ``embedding`` (or ready ``_features``) and returns ``key_col, cluster`` with labels renumbered densely.
 
     Renumbering by first appearance of the fitted centre index keeps every label in use even
     when the fit leaves a centre empty.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
 
-    data = vectors.withColumn("_features", array_to_vector("embedding"))
+    data = as_features(vectors)
     km = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="_c", maxIter=max_iter)
     if weight_col:
         km = km.setWeightCol(weight_col)
@@ -63,9 +81,9 @@ def kmeans_labels(vectors: DataFrame, key_col: str, k: int, seed: int = 0, weigh
 def pca_2d(vectors: DataFrame, key_col: str) -> DataFrame:
     """Two principal-component coordinates (``x``, ``y``) per vector."""
     from pyspark.ml.feature import PCA
-    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.functions import vector_to_array
 
-    data = vectors.withColumn("_features", array_to_vector("embedding"))
+    data = as_features(vectors)
     model = PCA(k=2, inputCol="_features", outputCol="_pc").fit(data)
     out = model.transform(data).withColumn("_xy", vector_to_array("_pc"))
     return out.select(key_col, F.col("_xy")[0].alias("x"), F.col("_xy")[1].alias("y"))

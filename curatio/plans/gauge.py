@@ -60,6 +60,18 @@ def flood_flag(c, threshold: float = FLOOD_THRESHOLD_MM):
     return F.coalesce(nan_to_null(c) > F.lit(threshold), F.lit(False))
 
 
+def alert_rows(df: DataFrame, threshold: float = FLOOD_THRESHOLD_MM) -> DataFrame:
+    """Rows flagged as alerts with a known day.
+
+    The plain comparison ``level > threshold`` goes first because it reaches the Parquet scan and
+    skips row groups whose maximum is below the threshold (alerts are rare); the exact rule then
+    removes NaN levels, which compare above every number.
+    """
+    return df.where(
+        (F.col("water_level_mm") > F.lit(threshold)) & F.col("record_date").isNotNull() & flood_flag("water_level_mm", threshold)
+    )
+
+
 # ---------------------------------------------------------------- ingestion and refresh
 
 
@@ -470,7 +482,7 @@ def gauge_missing_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_episodes_of(df: DataFrame, threshold: float = FLOOD_THRESHOLD_MM) -> DataFrame:
-    alerts = df.where(F.col("record_date").isNotNull() & flood_flag("water_level_mm", threshold))
+    alerts = alert_rows(df, threshold)
     return timeseries.consecutive_runs(alerts, ["location_code"], "record_date")
 
 
@@ -503,7 +515,7 @@ def gauge_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gauge_alert_seasonality(spark: SparkSession, folder: str) -> DataFrame:
-    df = readings(spark, folder).where(F.col("record_date").isNotNull() & flood_flag("water_level_mm"))
+    df = alert_rows(readings(spark, folder))
     by_month = df.groupBy(F.month("record_date").alias("month")).agg(
         F.count(F.lit(1)).alias("alerts"), F.min("record_date").alias("_d")
     )

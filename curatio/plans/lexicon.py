@@ -537,15 +537,15 @@ def lexicon_lexical_diversity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ngram_rows(df: DataFrame, ns=(2, 3, 4)) -> DataFrame:
-    """Per row and n: the row's word and its n-grams of definition tokens."""
-    toks = df.select("word", W.word_tokens("definitions").alias("_t"))
-    return toks.select("word", F.inline(F.array(*[
+def ngram_rows(df: DataFrame, ns=(2, 3, 4), keep=("word",)) -> DataFrame:
+    """Per row and n: the row's ``keep`` columns and its n-grams of definition tokens."""
+    toks = df.select(*keep, W.word_tokens("definitions").alias("_t"))
+    return toks.select(*keep, F.inline(F.array(*[
         F.struct(F.lit(n).alias("n"), W.ngrams(F.col("_t"), n).alias("grams")) for n in ns])))
 
 
 def lexicon_ngram_totals(spark: SparkSession, folder: str) -> DataFrame:
-    rows = ngram_rows(entries(spark, folder))
+    rows = ngram_rows(entries(spark, folder), keep=())
     per_n = rows.groupBy("n").agg(
         F.sum(F.size("grams")).cast("long").alias("total"),
         F.avg(F.size("grams")).alias("mean_per_row"),
@@ -559,21 +559,26 @@ def lexicon_ngram_totals(spark: SparkSession, folder: str) -> DataFrame:
 def lexicon_top_ngrams(spark: SparkSession, folder: str, k: int = 10, examples: int = 2) -> DataFrame:
     """Per n, the ``k`` most frequent n-grams with rows containing them, share of all n-grams and example words.
 
-    Examples are fetched only for the winners, and only the smallest ``examples`` words per
-    n-gram reach the final collect.
+    Occurrences and containing rows are two partial aggregations (over all n-grams and over each
+    row's distinct n-grams). Examples are fetched only for the winners (a broadcast semi-join
+    against at most ``3 k`` rows), and only the smallest ``examples`` words per n-gram reach the
+    final collect.
     """
-    rows = ngram_rows(entries(spark, folder))
-    occ = rows.select("n", F.explode("grams").alias("ngram")).groupBy("n", "ngram").agg(F.count(F.lit(1)).alias("count"))
+    rows = ngram_rows(entries(spark, folder), keep=("word",))
+    occ = rows.select("n", F.explode("grams").alias("ngram")).groupBy("n", "ngram").agg(
+        F.count(F.lit(1)).alias("count"))
     per_row = rows.select("n", "word", F.explode(F.array_distinct("grams")).alias("ngram"))
     ent = per_row.groupBy("n", "ngram").agg(F.count(F.lit(1)).alias("entries"))
     totals = rows.groupBy("n").agg(F.sum(F.size("grams")).alias("_total"))
     best = top_k_per_group(occ, ["n"], [F.col("count").desc(), F.col("ngram").asc()], k)
-    ex = per_row.where(F.col("word").isNotNull()).join(best.select("n", "ngram"), ["n", "ngram"], "left_semi").select(
+    winners = F.broadcast(best.select("n", "ngram"))
+    ex = per_row.where(F.col("word").isNotNull()).join(winners, ["n", "ngram"], "left_semi").select(
         "n", "ngram", "word").distinct()
     ex = top_k_per_group(ex, ["n", "ngram"], [F.col("word").asc()], examples, "_r").groupBy("n", "ngram").agg(
         F.array_sort(F.collect_list("word")).alias("examples"))
-    return best.join(ent, ["n", "ngram"]).join(totals, "n").join(ex, ["n", "ngram"], "left").select(
-        F.col("n").cast("int"), F.col("rank").cast("int"), "ngram", "count", "entries",
+    return best.join(ent.join(winners, ["n", "ngram"], "left_semi"), ["n", "ngram"]).join(totals, "n").join(
+        ex, ["n", "ngram"], "left").select(
+        F.col("n").cast("int"), F.col("rank").cast("int"), "ngram", F.col("count").cast("long"), "entries",
         (F.col("count") / F.col("_total")).alias("rel_freq"),
         F.coalesce("examples", F.array().cast("array<string>")).alias("examples"),
     )
@@ -653,6 +658,13 @@ def definition_vectors(df: DataFrame, encoder: semantic.Encoder | None = None) -
     return encode(df.where(semantic.has_text("definitions")), "definitions")
 
 
+def definition_features(df: DataFrame, encoder: semantic.Encoder | None = None) -> DataFrame:
+    """ML vectors for model fitting: the sparse hashed vectors directly, or a caller's encoder output."""
+    if encoder is None:
+        return semantic.hashed_features(df.where(semantic.has_text("definitions")), "definitions")
+    return semantic.as_features(definition_vectors(df, encoder))
+
+
 def lexicon_definition_embeddings(spark: SparkSession, folder: str, encoder: semantic.Encoder | None = None) -> DataFrame:
     """One vector per entry with a non-blank definition (equal definitions give equal vectors)."""
     return definition_vectors(entries(spark, folder), encoder).select("word", "definitions", "embedding")
@@ -670,7 +682,7 @@ def clusters_of(df: DataFrame, encoder: semantic.Encoder | None = None, seed: in
         return df.select("word", "gender", "definitions", F.lit(None).cast("int").alias("cluster"))
     k = semantic.cluster_count(n)
     distinct = vec_rows.groupBy("definitions").agg(F.count(F.lit(1)).cast("double").alias("_w"))
-    vectors = definition_vectors(distinct, encoder)
+    vectors = definition_features(distinct, encoder)
     labels = semantic.kmeans_labels(vectors, "definitions", k, seed=seed, weight_col="_w")
     return df.join(labels, "definitions", "left").select("word", "gender", "definitions", "cluster")
 
@@ -697,7 +709,7 @@ def lexicon_definition_map_2d(spark: SparkSession, folder: str) -> DataFrame:
     """Two principal-component coordinates per definition vector, joined to entry attributes."""
     df = entries(spark, folder)
     distinct = df.where(semantic.has_text("definitions")).select("definitions").distinct()
-    coords = semantic.pca_2d(definition_vectors(distinct), "definitions")
+    coords = semantic.pca_2d(definition_features(distinct), "definitions")
     return df.join(coords, "definitions", "inner").select("word", "gender", "frequency_index", "x", "y")
 
 
