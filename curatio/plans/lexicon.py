@@ -502,23 +502,33 @@ def lexicon_suffix_search(spark: SparkSession, folder: str, suffix: str = "ette"
 def edit_neighbours_of(words: DataFrame, col: str = "word") -> DataFrame:
     """For each distinct non-empty word, the number of other words exactly one edit away.
 
-    Two distinct words are one edit apart only if deleting one character from the longer (or
-    the same position from both) gives the same string. Each word emits itself and its one-character
-    deletions as keys; candidate pairs meet in an equi-join on those keys and are confirmed with
-    ``levenshtein(a, b, 1) = 1``. No all-pairs comparison is made, and a key is shared by at most
-    (key length + 1) x alphabet words, so the join fan-out is bounded by the word length.
+    Two distinct words are one edit apart in exactly one of two ways, and both are counted with
+    aggregations, never by listing pairs inside a group:
+
+    * **substitution** (same length): the words agree everywhere but at one position ``i``, i.e.
+      they share the deletion key ``(word without position i, i)``. All words in such a group are
+      mutual neighbours, and two distinct words share at most one group, so a word gains
+      ``group size - 1`` from each of its keys.
+    * **insertion or deletion** (lengths differ by one): deleting one character of the longer word
+      gives the shorter one. Each word's distinct one-character deletions are joined to the set
+      of words; every hit is one pair, counted once for each side.
+
+    The work is linear in the total word length, and no key's group is ever expanded into pairs.
     """
     w = words.where(F.col(col).isNotNull() & (F.col(col) != "")).select(F.col(col).alias("w")).distinct()
     n = F.char_length("w")
-    dels = F.transform(F.sequence(F.lit(1), n), lambda i: F.concat(F.substring("w", F.lit(1), i - 1), F.substring("w", i + 1, F.lit(1 << 30))))
-    keys = w.select("w", F.explode(F.array_distinct(F.concat(F.array("w"), dels))).alias("key"))
-    a = keys.withColumnRenamed("w", "a")
-    b = keys.withColumnRenamed("w", "b")
-    pairs = a.join(b, "key").where(F.col("a") != F.col("b")).select("a", "b").distinct()
-    close = pairs.where(F.levenshtein("a", "b", 1) == 1)
-    counts = close.groupBy("a").agg(F.count(F.lit(1)).alias("neighbours"))
-    return w.join(counts, w["w"] == counts["a"], "left").select(
-        F.col("w").alias("word"), F.coalesce("neighbours", F.lit(0)).cast("long").alias("neighbours"))
+    deletions = F.transform(
+        F.sequence(F.lit(1), n), lambda i: F.concat(F.substring("w", F.lit(1), i - 1), F.substring("w", i + 1, F.lit(1 << 30)))
+    )
+    dels = w.select("w", F.posexplode(deletions).alias("pos", "d"))
+    groups = dels.groupBy("d", "pos").agg(F.count(F.lit(1)).alias("_g"))
+    substitution = dels.join(groups, ["d", "pos"]).select("w", (F.col("_g") - 1).alias("_k"))
+    hits = dels.select("w", "d").distinct().join(w.select(F.col("w").alias("d")), "d")
+    contributions = substitution.unionByName(hits.select("w", F.lit(1).cast("long").alias("_k"))).unionByName(
+        hits.select(F.col("d").alias("w"), F.lit(1).cast("long").alias("_k")))
+    counts = contributions.groupBy("w").agg(F.sum("_k").alias("_n"))
+    return w.join(counts, "w", "left").select(
+        F.col("w").alias("word"), F.coalesce("_n", F.lit(0)).cast("long").alias("neighbours"))
 
 
 def lexicon_edit_neighbours(spark: SparkSession, folder: str) -> DataFrame:
