@@ -197,3 +197,17 @@ def export_clean_corpus(spark: SparkSession, folder: str, out_path: str) -> Data
     df = dialogue_clean_export(spark, folder)
     write_csv(df, out_path)
     return read_csv_export(spark, out_path, df.schema)
+
+
+def dialogue_speaker_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per known speaker: tokens, distinct tokens and type-token ratio of their cleaned lines."""
+    df = cleaned_of(lines(spark, folder).where(F.col("speaker").isNotNull()))
+    toks = df.select("speaker", F.explode(space_tokens("clean_text")).alias("token"))
+    per_type = toks.groupBy("speaker", "token").agg(F.count(F.lit(1)).alias("_n"))
+    out = per_type.groupBy("speaker").agg(F.sum("_n").cast("long").alias("tokens"), F.count(F.lit(1)).alias("types"))
+    speakers = df.select("speaker").distinct()
+    return speakers.join(out, "speaker", "left").select(
+        "speaker", F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"),
+        F.coalesce("types", F.lit(0)).cast("long").alias("types"),
+        F.try_divide(F.col("types").cast("double"), F.col("tokens")).alias("ttr"),
+    )

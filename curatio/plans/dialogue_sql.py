@@ -119,3 +119,11 @@ SELECT t.speaker, CAST(top.speaker_rank AS INTEGER) AS speaker_rank, topic, CAST
        rows, rows / top.total AS share
 FROM t JOIN top USING (speaker) WHERE topic_rank <= 5
 """
+
+SPEAKER_VOCABULARY = f"""
+WITH c AS (SELECT speaker, clean_text FROM ({_CLEANED}) WHERE speaker IS NOT NULL),
+t AS (SELECT speaker, unnest(string_split(clean_text, ' ')) AS token FROM c WHERE clean_text <> '')
+SELECT s.speaker, coalesce(count(t.token), 0) AS tokens, count(DISTINCT t.token) AS types,
+       count(DISTINCT t.token) / nullif(count(t.token), 0) AS ttr
+FROM (SELECT DISTINCT speaker FROM c) s LEFT JOIN t USING (speaker) GROUP BY s.speaker
+"""

@@ -632,3 +632,41 @@ def gauge_outliers_in_alert_episodes(spark: SparkSession, folder: str) -> DataFr
     return outliers.join(days, ["location_code", "record_date"], "inner").select(
         "location_code", "station_code", "record_date", "water_level_mm", "z", "start_date", "end_date"
     )
+
+
+# ---------------------------------------------------------------- refresh audits
+
+
+def gauge_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Station days stored with more than one distinct level, from the first and the latest production.
+
+    ``versions`` counts distinct non-null levels of the day; ``first_level`` is the level of the
+    earliest production date (ties: the smaller level) and ``last_level`` that of the latest (ties:
+    the greater level).
+    One aggregation per (station, day), reduced map-side.
+    """
+    df = level(readings(spark, folder)).where(F.col("record_date").isNotNull() & F.col("water_level_mm").isNotNull())
+    agg = df.groupBy("station_code", "record_date").agg(
+        F.count_distinct("water_level_mm").alias("versions"),
+        F.min(F.struct("data_production_date", "water_level_mm")).alias("_first"),
+        F.max(F.struct("data_production_date", "water_level_mm")).alias("_last"),
+    )
+    return agg.where(F.col("versions") > 1).select(
+        "station_code", "record_date", "versions",
+        F.col("_first.water_level_mm").alias("first_level"), F.col("_first.data_production_date").alias("first_produced"),
+        F.col("_last.water_level_mm").alias("last_level"), F.col("_last.data_production_date").alias("last_produced"),
+    )
+
+
+def gauge_station_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: its last stored day, its site's last stored day, and how many days it lags behind.
+
+    A lagging station loses days when a refresh starts from the site's (or table's) last day.
+    """
+    df = readings(spark, folder).where(F.col("record_date").isNotNull())
+    per_station = df.groupBy("location_code", "station_code").agg(F.max("record_date").alias("last_date"))
+    per_site = per_station.groupBy("location_code").agg(F.max("last_date").alias("site_last_date"))
+    return per_station.join(per_site, "location_code").select(
+        "location_code", "station_code", "last_date", "site_last_date",
+        F.datediff("site_last_date", "last_date").alias("lag_days"),
+    )

@@ -380,3 +380,26 @@ SELECT * FROM pr WHERE NOT EXISTS (
     AND (CASE WHEN isnan(g.water_level_mm) THEN NULL ELSE g.water_level_mm END) IS NOT DISTINCT FROM pr.water_level_mm
 )
 """
+
+REVISIONS = f"""
+WITH v AS (
+  SELECT station_code, record_date, {_LEVEL} AS l, data_production_date AS p FROM gauge_readings
+  WHERE record_date IS NOT NULL AND {_LEVEL} IS NOT NULL
+), g AS (SELECT station_code, record_date, count(DISTINCT l) AS versions FROM v GROUP BY 1, 2 HAVING count(DISTINCT l) > 1),
+f AS (SELECT *, row_number() OVER (PARTITION BY station_code, record_date ORDER BY p, l) AS a,
+             row_number() OVER (PARTITION BY station_code, record_date ORDER BY p DESC, l DESC) AS b FROM v)
+SELECT g.station_code, g.record_date, versions, f1.l AS first_level, f1.p AS first_produced, f2.l AS last_level,
+       f2.p AS last_produced
+FROM g JOIN f f1 ON f1.station_code = g.station_code AND f1.record_date = g.record_date AND f1.a = 1
+JOIN f f2 ON f2.station_code = g.station_code AND f2.record_date = g.record_date AND f2.b = 1
+"""
+
+STATION_LAG = """
+WITH s AS (
+  SELECT location_code, station_code, max(record_date) AS last_date FROM gauge_readings
+  WHERE record_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT location_code, station_code, last_date, max(last_date) OVER (PARTITION BY location_code) AS site_last_date,
+       CAST(max(last_date) OVER (PARTITION BY location_code) - last_date AS INTEGER) AS lag_days
+FROM s
+"""

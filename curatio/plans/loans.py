@@ -477,3 +477,13 @@ def loans_leaderboards(spark: SparkSession, folder: str, k: int = 3) -> DataFram
     sums = fanned.groupBy("year", "scope", "segment", "list", "name").agg(F.sum("nb_loans").cast("long").alias("loans"))
     ranked = top_k_per_group(sums, ["year", "scope", "segment", "list"], [F.col("loans").desc(), F.col("name").asc()], k)
     return ranked.select("year", "scope", "segment", "list", F.col("rank").cast("int"), "name", "loans")
+
+
+def loans_branch_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per branch and year: rows, loans, and the branch's share of that year's loans (null year its own)."""
+    df = loans(spark, folder)
+    per = df.groupBy("library", "year").agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("nb_loans"), F.lit(0)).cast("long").alias("loans"))
+    per_year = per.groupBy("year").agg(F.sum("loans").alias("_year_total")).withColumnRenamed("year", "_y")
+    return per.join(per_year, per["year"].eqNullSafe(per_year["_y"])).select(
+        "library", "year", "rows", "loans", F.try_divide(F.col("loans").cast("double"), F.col("_year_total")).alias("share"))

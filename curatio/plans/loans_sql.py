@@ -302,3 +302,8 @@ SELECT CASE WHEN repaired THEN 'repaired' WHEN NOT anchor_ok THEN 'unrepairable'
        count(*) AS records
 FROM r GROUP BY 1
 """
+
+BRANCH_PROFILE = """
+WITH p AS (SELECT library, year, count(*) AS rows, coalesce(sum(nb_loans), 0) AS loans FROM library_loans GROUP BY 1, 2)
+SELECT library, year, rows, loans, loans / nullif(sum(loans) OVER (PARTITION BY year), 0) AS share FROM p
+"""

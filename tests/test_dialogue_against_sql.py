@@ -23,6 +23,7 @@ CASES = [
     (dialogue.dialogue_vocabulary_stats, sql.VOCABULARY_STATS),
     (dialogue.dialogue_zipf_ranks, sql.ZIPF_RANKS),
     (dialogue.dialogue_top_mix, sql.TOP_MIX),
+    (dialogue.dialogue_speaker_vocabulary, sql.SPEAKER_VOCABULARY),
 ]
 
 

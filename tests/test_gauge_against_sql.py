@@ -39,6 +39,8 @@ CASES = [
     (gauge.gauge_validation_report, sql.VALIDATION_REPORT),
     (gauge.gauge_page_records, sql.PAGE_RECORDS),
     (gauge.gauge_new_rows, sql.NEW_ROWS),
+    (gauge.gauge_revisions, sql.REVISIONS),
+    (gauge.gauge_station_lag, sql.STATION_LAG),
 ]
 
 

@@ -36,6 +36,7 @@ CASES = [
     (loans.loans_top_authors_per_audience, sql.TOP_AUTHORS_PER_AUDIENCE),
     (loans.loans_leaderboards, sql.LEADERBOARDS),
     (loans.loan_fetch_repair_report, sql.FETCH_REPAIR_REPORT),
+    (loans.loans_branch_profile, sql.BRANCH_PROFILE),
 ]
 
 
