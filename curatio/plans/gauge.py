@@ -670,3 +670,27 @@ def gauge_station_lag(spark: SparkSession, folder: str) -> DataFrame:
         "location_code", "station_code", "last_date", "site_last_date",
         F.datediff("site_last_date", "last_date").alias("lag_days"),
     )
+
+
+def gauge_year_day_matrix(spark: SparkSession, folder: str, years: list[int] | None = None) -> DataFrame:
+    """Per station and year, the daily maxima as 366 slots by day of year (null when missing), with
+    the year's minimum and maximum; newest years first. The data of a year-by-day chart.
+
+    ``years`` selects years; naming a year that no station has is an error. Each (station, year)
+    group holds at most 366 values, so collecting its slots into one array is bounded.
+    """
+    dense = dense_series_of(readings(spark, folder))
+    if years:
+        present = {r["year"] for r in dense.select("year").distinct().collect()}  # one row per calendar year
+        unknown = sorted(set(years) - present)
+        if unknown:
+            raise ValueError(f"unknown years: {unknown}")
+        dense = dense.where(F.col("year").isin(*years))
+    per = dense.groupBy("station_code", "year").agg(
+        F.map_from_entries(F.collect_list(F.struct("day_of_year", "level"))).alias("_m"),
+        F.min("level").alias("min_level"),
+        F.max("level").alias("max_level"),
+    )
+    slots = F.transform(F.sequence(F.lit(1), F.lit(366)), lambda d: F.try_element_at(F.col("_m"), d))
+    return per.select("station_code", "year", slots.alias("levels"), "min_level", "max_level").orderBy(
+        F.col("station_code").asc(), F.col("year").desc())

@@ -403,3 +403,12 @@ SELECT location_code, station_code, last_date, max(last_date) OVER (PARTITION BY
        CAST(max(last_date) OVER (PARTITION BY location_code) - last_date AS INTEGER) AS lag_days
 FROM s
 """
+
+YEAR_DAY_MATRIX = f"""
+WITH d AS ({DENSE_DAILY_SERIES})
+SELECT station_code, year,
+  CASE WHEN count(*) = 365 THEN list_append(list(level ORDER BY day_of_year), NULL)
+       ELSE list(level ORDER BY day_of_year) END AS levels,
+  min(level) AS min_level, max(level) AS max_level
+FROM d GROUP BY station_code, year
+"""

@@ -41,6 +41,7 @@ CASES = [
     (gauge.gauge_new_rows, sql.NEW_ROWS),
     (gauge.gauge_revisions, sql.REVISIONS),
     (gauge.gauge_station_lag, sql.STATION_LAG),
+    (gauge.gauge_year_day_matrix, sql.YEAR_DAY_MATRIX),
 ]
 
 
