@@ -17,6 +17,22 @@ from pyspark.sql import functions as F
 from curatio.session import checkpoint_dir
 
 
+def sort_rows(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool] | None = None) -> DataFrame:
+    """Multi-key sort with mixed directions, nulls last in every direction."""
+    ascending = list(ascending) if ascending is not None else [True] * len(keys)
+    return df.orderBy(*[F.col(k).asc_nulls_last() if a else F.col(k).desc_nulls_last() for k, a in zip(keys, ascending)])
+
+
+def head_tail(df: DataFrame, keys: Sequence[str], n: int) -> tuple[DataFrame, DataFrame]:
+    """The first and the last ``n`` rows by ascending ``keys`` (two per-partition top-n's, no full sort).
+
+    The tail is returned in descending order, last row first.
+    """
+    head = df.orderBy(*[F.col(k).asc() for k in keys]).limit(n)
+    tail = df.orderBy(*[F.col(k).desc() for k in keys]).limit(n)
+    return head, tail
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank (a per-partition top-k, then a merge)."""
     head = df.orderBy(*order).limit(k)

@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curatio.functions.values import col_of
-
 
 def first_row(df: DataFrame):
     """Collect the single row of a global aggregate (a bounded, one-row result)."""
@@ -234,3 +232,29 @@ def student_t_two_sided(t: float, dof: float) -> float | None:
     if math.isinf(t):
         return 0.0
     return beta_inc(dof / 2.0, 0.5, dof / (dof + t * t))
+
+
+def group_summary(df: DataFrame, keys: Sequence[str], value_col: str, include_empty: bool = False) -> DataFrame:
+    """Count, sum, mean, median, min, max and sample deviation of ``value_col`` by ``keys``.
+
+    With ``include_empty``, every combination of the keys' observed values is listed, empty ones
+    with count 0 and null statistics; the combinations come from the distinct values of each key,
+    so the grid is as large as the product of their cardinalities (meant for a few categories).
+    """
+    v = F.col(value_col)
+    stats_ = df.groupBy(*keys).agg(
+        F.count(v).alias("count"), F.sum(v).alias("sum"), F.avg(v).alias("mean"), F.percentile(v, 0.5).alias("median"),
+        F.min(v).alias("min"), F.max(v).alias("max"), F.stddev_samp(v).alias("std"),
+    )
+    if not include_empty or len(keys) < 2:
+        return stats_
+    grid = df.select(keys[0]).distinct()
+    for k in keys[1:]:
+        values = [r[0] for r in df.select(k).distinct().collect()]  # a category's values, bounded by design
+        grid = grid.withColumn(k, F.explode(F.array(*[F.lit(x) for x in values])))
+    cond = None
+    for k in keys:
+        c = grid[k].eqNullSafe(stats_[k])
+        cond = c if cond is None else cond & c
+    out = grid.join(stats_, cond, "left").select(*[grid[k] for k in keys], *[stats_[c] for c in stats_.columns if c not in keys])
+    return out.withColumn("count", F.coalesce("count", F.lit(0)))

@@ -52,14 +52,11 @@ def missing_periods(df: DataFrame, key: str, day_col: str) -> DataFrame:
     span = present.groupBy(key).agg(F.min("day").alias("first"), F.max("day").alias("last"))
 
     out = []
-    grains = [
-        ("day", F.col("day"), "first", "last", "1 day", "yyyy-MM-dd"),
-        ("month", F.trunc("day", "month"), None, None, "1 month", "yyyy-MM"),
-        ("year", F.trunc("day", "year"), None, None, "1 year", "yyyy"),
-    ]
-    for grain, period_expr, _, _, step, fmt in grains:
+    grains = [("day", None, "1 day", "yyyy-MM-dd"), ("month", "month", "1 month", "yyyy-MM"),
+              ("year", "year", "1 year", "yyyy")]
+    for grain, unit, step, fmt in grains:
+        period_expr = F.trunc("day", unit) if unit else F.col("day")
         have = present.select(key, period_expr.alias("period")).distinct()
-        unit = "month" if grain == "month" else ("year" if grain == "year" else None)
         lo = F.trunc("first", unit) if unit else F.col("first")
         hi = F.trunc("last", unit) if unit else F.col("last")
         calendar = span.select(key, F.explode(F.sequence(lo, hi, F.expr(f"interval {step}"))).alias("period"))

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from curatio.functions.labels import map_gauge_labels
 from curatio.functions.values import nan_to_null, shortest_decimal_text
 from curatio.operators import stats, timeseries
-from curatio.operators.ranking import top_k
 from curatio.sources.gauge_pages import READING_COLUMNS, page_records, page_report
 from curatio.sources.tables import read_table
 
@@ -114,10 +113,6 @@ def gauge_update_start(spark: SparkSession, folder: str, as_of: dt.date = DEFAUL
     return update_start_of(readings(spark, folder), as_of)
 
 
-def _key_cols(df: DataFrame):
-    return [F.col("station_code"), F.col("record_date"), nan_to_null("water_level_mm")]
-
-
 def new_rows_of(records: DataFrame, history: DataFrame) -> DataFrame:
     """Incoming rows whose (station, day, level) is absent from the history, compared null-safely.
 

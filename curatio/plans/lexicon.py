@@ -632,7 +632,7 @@ def lexicon_pos_collocations(spark: SparkSession, folder: str, k: int = 50) -> D
     df = entries(spark, folder)
     nouns = df.where(F.lower(trim_unicode("gender")).isin("m", "f", "m.", "f.")).select(
         F.lower("word").alias("form")).distinct().withColumn("_noun", F.lit(True))
-    toks = df.select(F.monotonically_increasing_id().alias("_row"), F.regexp_extract_all(
+    toks = df.select(F.regexp_extract_all(
         F.lower(F.coalesce("definitions", F.lit(""))), F.lit(r"\p{L}+|[^\p{L}\s]"), 0).alias("t"))
     pairs = toks.select(F.explode(F.when(F.size("t") >= 2, F.arrays_zip(
         F.slice("t", 1, F.greatest(F.size("t") - 1, F.lit(1))).alias("a"),

@@ -54,7 +54,11 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = False, mode: str = "errorifexists") -> None:
-    """Headered UTF-8 CSV; fields holding the separator, quotes or newlines are quoted (quotes doubled)."""
+    """Headered UTF-8 CSV; fields holding the separator, quotes or newlines are quoted (quotes doubled).
+
+    White space and control characters at the ends of a field are kept, so the file reads back
+    to the same rows with :func:`read_csv_export`.
+    """
     (
         _csv_ready(df).write.mode(mode)
         .option("header", True)
@@ -62,13 +66,22 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False, mode: str = "er
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", quote_all)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
+# Null marker for reading exports back. The writer leaves nulls unquoted-empty and writes empty
+# strings as "", and this marker (which no field holds) lets the reader keep the two apart.
+_EXPORT_NULL_MARKER = "\u0000\u0001null\u0001\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read back a directory written by :func:`write_csv`."""
-    return csv_scan(spark, path, schema)
+    """Read back a directory written by :func:`write_csv`: nulls stay null and empty text stays empty."""
+    reader = spark.read.option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    return reader.option("nullValue", _EXPORT_NULL_MARKER).option("encoding", "UTF-8").schema(schema).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:

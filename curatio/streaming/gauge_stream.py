@@ -17,7 +17,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curatio.plans.gauge import first_landed_per_key, new_rows_of, postprocess
 from curatio.session import checkpoint_dir

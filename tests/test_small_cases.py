@@ -194,8 +194,7 @@ def test_csv_scan_or_empty_and_round_trip(spark, scratch_dir):
     path = os.path.join(scratch_dir, "out.csv")
     files.write_csv(df, path)
     back = sorted((tuple(r) for r in files.read_csv_export(spark, path, df.schema).collect()), key=lambda r: r[1])
-    assert back[0] == rows[0]
-    assert back[2] == rows[2]
+    assert back == rows
 
 
 def test_chi_square_and_t_tails():
@@ -203,3 +202,50 @@ def test_chi_square_and_t_tails():
     assert stats.chi2_sf(7.814727903251178, 3) == pytest.approx(0.05, abs=1e-9)
     assert stats.student_t_two_sided(2.228138851986274, 10) == pytest.approx(0.05, abs=1e-9)
     assert math.isclose(stats.student_t_two_sided(0.0, 5), 1.0)
+
+
+def test_group_summary_lists_empty_combinations(spark):
+    from curatio.operators.stats import group_summary
+
+    df = spark.createDataFrame([("a", "x", 1.0), ("a", "y", 3.0), ("b", "x", 5.0), ("b", "x", None)], "g string, h string, v double")
+    out = {(r["g"], r["h"]): (r["count"], r["mean"]) for r in group_summary(df, ["g", "h"], "v", include_empty=True).collect()}
+    assert out == {("a", "x"): (1, 1.0), ("a", "y"): (1, 3.0), ("b", "x"): (1, 5.0), ("b", "y"): (0, None)}
+
+
+def test_head_tail_and_sort(spark):
+    from curatio.operators.ranking import head_tail, sort_rows
+
+    df = spark.createDataFrame([(i, None if i == 3 else i % 2) for i in range(6)], "k int, p int")
+    head, tail = head_tail(df, ["k"], 2)
+    assert [r["k"] for r in head.collect()] == [0, 1] and [r["k"] for r in tail.collect()] == [5, 4]
+    assert [r["k"] for r in sort_rows(df, ["p", "k"], [False, True]).collect()] == [1, 5, 0, 2, 4, 3]
+
+
+def test_run_upsert_refresh_writes_a_version(spark, scratch_dir):
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "odd")
+    out = os.path.join(scratch_dir, "v2")
+    report = loans.run_upsert_refresh(spark, os.path.join(folder, "library_loans.parquet"),
+                                      os.path.join(folder, "loan_fetches.parquet"),
+                                      os.path.join(folder, "loan_availability.parquet"), out)
+    assert report["written"]
+    written = spark.read.parquet(os.path.join(out, "loans.parquet"))
+    assert written.count() == loans.loans_upsert_refresh(spark, folder).count()
+    csv = files.read_csv_export(spark, os.path.join(out, "loans.csv"), written.schema)
+    assert csv.count() == written.count()
+    assert spark.read.json(os.path.join(out, "metadata.json")).first()["row_count"] == written.count()
+
+
+def test_feature_and_corpus_exports(spark, scratch_dir):
+    from curatio.plans import dialogue
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "odd")
+    lexicon.export_features(spark, folder, scratch_dir)
+    parquet = spark.read.parquet(os.path.join(scratch_dir, "lexicon_features.parquet"))
+    assert parquet.count() == lexicon.lexicon_feature_export(spark, folder).count()
+    back = dialogue.export_clean_corpus(spark, folder, os.path.join(scratch_dir, "corpus.csv"))
+    original = dialogue.dialogue_clean_export(spark, folder)
+    assert back.count() == original.count()
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
