@@ -17,6 +17,7 @@ from curatio.functions.values import finite_or_null, is_blank, trim_unicode
 from curatio.operators import profile, semantic
 from curatio.operators.ranking import top_k, top_k_per_group
 from curatio.operators.stats import chi2_sf, first_row, student_t_two_sided
+from curatio.session import checkpoint_dir
 from curatio.sources.tables import read_table
 
 LEXICON_COLUMNS = ["word", "gender", "base_form", "phonological_transcription", "frequency_index", "definitions"]
@@ -549,9 +550,9 @@ def lexicon_lexical_diversity(spark: SparkSession, folder: str) -> DataFrame:
 
 def ngram_rows(df: DataFrame, ns=(2, 3, 4), keep=("word",)) -> DataFrame:
     """Per row and n: the row's ``keep`` columns and its n-grams of definition tokens."""
-    toks = df.select(*keep, W.word_tokens("definitions").alias("_t"))
+    toks = df.select(*keep, W.word_token_text("definitions").alias("_t"))
     return toks.select(*keep, F.inline(F.array(*[
-        F.struct(F.lit(n).alias("n"), W.ngrams(F.col("_t"), n).alias("grams")) for n in ns])))
+        F.struct(F.lit(n).alias("n"), W.text_ngrams(F.col("_t"), n).alias("grams")) for n in ns])))
 
 
 def lexicon_ngram_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -574,7 +575,9 @@ def lexicon_top_ngrams(spark: SparkSession, folder: str, k: int = 10, examples:
     against at most ``3 k`` rows), and only the smallest ``examples`` words per n-gram reach the
     final collect.
     """
-    rows = ngram_rows(entries(spark, folder), keep=("word",))
+    checkpoint_dir(spark)
+    # Tokenising is the costly part and three branches read the n-grams, so they are built once.
+    rows = ngram_rows(entries(spark, folder), keep=("word",)).checkpoint(eager=True)
     occ = rows.select("n", F.explode("grams").alias("ngram")).groupBy("n", "ngram").agg(
         F.count(F.lit(1)).alias("count"))
     per_row = rows.select("n", "word", F.explode(F.array_distinct("grams")).alias("ngram"))

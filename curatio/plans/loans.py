@@ -76,8 +76,9 @@ def fetch_clean_of(fetches: DataFrame) -> DataFrame:
     cols = [F.col(c) for c in API_FIELDS]
     staged = fetches.withColumns(trimmed_fields(cols))
     fields, repaired = repaired_fields(cols)
-    flagged = staged.withColumn("repaired", repaired)
-    fixed = flagged.select("record_id", "media_type", *[f.alias(c) for f, c in zip(fields, API_FIELDS)], "repaired")
+    flagged = staged.select("record_id", "media_type", fields.alias("_f"), repaired.alias("repaired"))
+    fixed = flagged.select(
+        "record_id", "media_type", *[F.col("_f")[i].alias(c) for i, c in enumerate(API_FIELDS)], "repaired")
     typed = fixed.withColumns({"_year": parse_whole_number("annee"), "_count": parse_whole_number("nbre_de_prets")})
     kept = typed.where(F.col("_year").isNotNull() & F.col("_count").isNotNull())
     decoded = kept.withColumns({c: fix_mojibake(c) for c in API_FIELDS})
