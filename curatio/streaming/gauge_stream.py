@@ -17,30 +17,47 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curatio.plans.gauge import first_landed_per_key, new_rows_of, postprocess
+from curatio.plans.gauge import EXPORT_COLUMNS, first_landed_per_key, new_rows_of, postprocess
 from curatio.session import checkpoint_dir
 from curatio.sources.gauge_pages import READING_COLUMNS, page_records
 from curatio.sources.tables import table_path
 
 
+def _append(df: DataFrame, sink_path: str) -> None:
+    # Partitioned by station so a batch's anti-join reads only the stations it touches.
+    df.write.mode("append").partitionBy("station_code").parquet(sink_path)
+
+
+def read_sink(spark, sink_path: str) -> DataFrame:
+    """The sink table with its columns in export order."""
+    return spark.read.parquet(sink_path).select(*EXPORT_COLUMNS)
+
+
 def seed_history(history: DataFrame, sink_path: str) -> None:
     """Write the stored history, in export form, as the starting content of the sink table."""
-    postprocess(history).write.mode("append").parquet(sink_path)
+    _append(postprocess(history), sink_path)
 
 
 def append_unseen(batch: DataFrame, sink_path: str) -> int:
     """Append the batch's unseen readings to the sink; returns how many rows were added."""
     spark = batch.sparkSession
     records = page_records(batch, keep=("fetched_at",))
-    fresh = first_landed_per_key(records).select(*READING_COLUMNS)
-    stored = spark.read.parquet(sink_path)
-    unseen = postprocess(new_rows_of(fresh, stored))
-    unseen = unseen.persist()
+    fresh = first_landed_per_key(records).select(*READING_COLUMNS).persist()
+    # The batch's stations (bounded by the station count) prune the sink's station folders.
+    touched = [r[0] for r in fresh.select("station_code").distinct().collect()]
+    stored = read_sink(spark, sink_path)
+    known = [s for s in touched if s is not None]
+    keep = F.col("station_code").isin(*known) if known else F.lit(False)
+    if any(s is None for s in touched):
+        keep = keep | F.col("station_code").isNull()
+    unseen = postprocess(new_rows_of(fresh, stored.where(keep))).persist()
     added = unseen.count()
     if added:
-        unseen.write.mode("append").parquet(sink_path)
+        _append(unseen, sink_path)
     unseen.unpersist()
+    fresh.unpersist()
     return added
 
 
@@ -82,4 +99,4 @@ def gauge_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
     sink = os.path.join(base, "history")
     seed_history(spark.read.parquet(table_path(folder, "gauge_readings")), sink)
     run_stream_refresh(spark, table_path(folder, "gauge_pages"), sink, os.path.join(base, "checkpoint"))
-    return spark.read.parquet(sink)
+    return read_sink(spark, sink)

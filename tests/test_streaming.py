@@ -31,15 +31,15 @@ def test_stream_equals_batch_refresh_in_several_batches(spark, scratch_dir):
     gauge_stream.seed_history(spark.read.parquet(os.path.join(folder, "gauge_readings.parquet")), sink)
     gauge_stream.run_stream_refresh(spark, landing, sink, ckpt, max_files_per_trigger=1)
     want = rows_of(gauge.gauge_append_refresh(spark, folder))
-    assert rows_of(spark.read.parquet(sink)) == want
+    assert rows_of(gauge_stream.read_sink(spark, sink)) == want
 
     # Restart on the same checkpoint: nothing new is consumed or added.
     gauge_stream.run_stream_refresh(spark, landing, sink, ckpt, max_files_per_trigger=1)
-    assert rows_of(spark.read.parquet(sink)) == want
+    assert rows_of(gauge_stream.read_sink(spark, sink)) == want
 
     # Replaying already-processed pages under a fresh checkpoint adds no row either.
     gauge_stream.run_stream_refresh(spark, landing, sink, os.path.join(scratch_dir, "checkpoint2"))
-    assert rows_of(spark.read.parquet(sink)) == want
+    assert rows_of(gauge_stream.read_sink(spark, sink)) == want
 
 
 def test_registered_stream_query_matches_batch(spark):
