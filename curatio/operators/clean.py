@@ -162,3 +162,21 @@ def rows_in_intervals(rows: DataFrame, intervals: DataFrame, day_col: str, start
     keys = [group_col] if group_col else []
     days = intervals.select(*keys, F.explode(F.sequence(start_col, end_col)).alias(day_col)).distinct()
     return rows.join(days, [*keys, day_col], "left_semi")
+
+
+def sample_rows(df: DataFrame, n: int, seed: int = 42, group_cols: Sequence[str] = ()) -> DataFrame:
+    """A repeatable sample of ``n`` rows overall, or of ``n`` rows per group.
+
+    Rows are ranked by a seeded hash of their contents (ties broken by the contents), so the draw
+    depends only on the data, never on partitioning; per group it is a top-n that Spark limits
+    before the shuffle.
+    """
+    cols = [F.col(c) for c in df.columns]
+    key = F.xxhash64(F.lit(seed), *cols)
+    order = [key] + [c.asc_nulls_first() for c in cols]
+    if not group_cols:
+        return df.orderBy(*order).limit(n)
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*group_cols).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")

@@ -148,3 +148,20 @@ def scalar_counts(df: DataFrame, **conditions) -> dict:
     """Evaluate several ``count_if`` conditions in one pass and return them as a dict."""
     row = first_row(df.agg(*[F.count_if(c).alias(k) for k, c in conditions.items()]))
     return row.asDict()
+
+
+def value_counts(df: DataFrame, keys: list[str], dropna: bool = False, top: int | None = None) -> DataFrame:
+    """Rows and share of rows per combination of ``keys``; nulls form a group unless ``dropna``.
+
+    With ``top``, only the ``top`` most frequent combinations (ties by key) are kept; the share is
+    still of all rows counted.
+    """
+    rows = df
+    if dropna:
+        for k in keys:
+            rows = rows.where(F.col(k).isNotNull())
+    total = rows.count()
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    if top is not None:
+        counts = counts.orderBy(F.col("count").desc(), *[F.col(k).asc_nulls_first() for k in keys]).limit(top)
+    return counts.withColumn("share", F.col("count") / F.lit(total) if total else F.lit(None).cast("double"))

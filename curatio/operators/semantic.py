@@ -40,6 +40,31 @@ def hashed_encoder(df: DataFrame, text_col: str, dimensions: int = DEFAULT_DIMEN
     return vec.withColumn("embedding", vector_to_array("_vec", "float32")).drop("_vec")
 
 
+def batch_encoder(load_model: Callable[[], Callable[[list[str]], list]]) -> Encoder:
+    """An encoder that runs a caller's text model over Arrow batches with ``mapInPandas``.
+
+    ``load_model`` is called once per task (not per row) and returns a function from a list of
+    texts to a list of vectors; the result is an ``embedding`` array column. Rows keep their
+    partitioning, so the model runs where the data is.
+    """
+
+    def encode(df: DataFrame, text_col: str) -> DataFrame:
+        from pyspark.sql import types as T
+
+        schema = T.StructType(df.schema.fields + [T.StructField("embedding", T.ArrayType(T.FloatType()), True)])
+
+        def run(batches):
+            model = load_model()
+            for pdf in batches:
+                vectors = model(pdf[text_col].tolist())
+                pdf["embedding"] = [[float(x) for x in v] for v in vectors]
+                yield pdf
+
+        return df.mapInPandas(run, schema)
+
+    return encode
+
+
 def as_features(vectors: DataFrame) -> DataFrame:
     """Ensure an ML vector column ``_features``, converting an ``embedding`` array when needed."""
     from pyspark.ml.functions import array_to_vector

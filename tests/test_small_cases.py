@@ -249,3 +249,32 @@ def test_feature_and_corpus_exports(spark, scratch_dir):
     original = dialogue.dialogue_clean_export(spark, folder)
     assert back.count() == original.count()
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_value_counts_and_group_sample(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), ("a", 5)], "k string, v int")
+    vc = {r["k"]: (r["count"], r["share"]) for r in profile.value_counts(df, ["k"]).collect()}
+    assert vc == {"a": (3, 0.6), "b": (1, 0.2), None: (1, 0.2)}
+    top = [r["k"] for r in profile.value_counts(df, ["k"], dropna=True, top=1).collect()]
+    assert top == ["a"]
+    per = clean.sample_rows(df, 1, group_cols=["k"]).collect()
+    assert sorted(r["k"] or "" for r in per) == ["", "a", "b"]
+    again = clean.sample_rows(df.repartition(3), 1, group_cols=["k"]).collect()
+    assert sorted(map(tuple, per), key=str) == sorted(map(tuple, again), key=str)
+
+
+def test_batch_encoder_runs_once_per_task(spark, scratch_dir):
+    from curatio.operators import semantic
+
+    def load_model():
+        # A made-up stand-in for a sentence model: vowel and consonant counts.
+        def encode(texts):
+            return [[sum(c in "aeiou" for c in t), sum(c.isalpha() and c not in "aeiou" for c in t)] for t in texts]
+
+        return encode
+
+    df = spark.createDataFrame([("x", "m", "chat noir"), ("y", "f", "arbre")], "word string, gender string, definitions string")
+    out = {r["word"]: r["embedding"] for r in semantic.batch_encoder(load_model)(df, "definitions").collect()}
+    assert out == {"x": [3.0, 5.0], "y": [2.0, 3.0]}
+    labelled = lexicon.clusters_of(df, encoder=semantic.batch_encoder(load_model)).collect()
+    assert {r["cluster"] for r in labelled} == {0, 1}
