@@ -40,10 +40,18 @@ def is_decimal_text(c) -> Column:
     return F.coalesce(trim_unicode(c).rlike(DECIMAL_PATTERN), F.lit(False))
 
 
+# The decimal number inside optional surrounding white space, captured in one regex pass.
+_PADDED_DECIMAL = rf"(?U)^{WS_CLASS}*({DECIMAL_PATTERN[1:-1]}){WS_CLASS}*$"
+
+
 def parse_decimal(c) -> Column:
-    """Double from decimal text (surrounding white space allowed); anything else is null."""
-    t = trim_unicode(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    """Double from decimal text (surrounding white space allowed); anything else is null.
+
+    One ``regexp_extract`` both validates and trims, so the expression stays small when it is
+    applied to many fields.
+    """
+    digits = F.regexp_extract(col_of(c), _PADDED_DECIMAL, 1)
+    return F.nullif(digits, F.lit("")).try_cast("double")
 
 
 def parse_whole_number(c) -> Column:
