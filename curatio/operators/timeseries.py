@@ -105,14 +105,17 @@ def interpolate_within(dense: DataFrame, keys: Sequence[str], day_col: str, valu
     """
     keys = list(keys)
     obs_day = F.when(F.col(value_col).isNotNull(), F.col(day_col))
-    before = Window.partitionBy(*keys).orderBy(day_col).rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(*keys).orderBy(day_col).rowsBetween(0, Window.unboundedFollowing)
+    # Both neighbours come from running frames (one ascending, one descending), which Spark
+    # evaluates incrementally; a frame reaching to the end of the partition would be re-aggregated
+    # for every row.
+    before = Window.partitionBy(*keys).orderBy(F.col(day_col).asc()).rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy(*keys).orderBy(F.col(day_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
     w = dense.select(
         "*",
         F.last(value_col, ignorenulls=True).over(before).alias("_pv"),
         F.last(obs_day, ignorenulls=True).over(before).alias("_pd"),
-        F.first(value_col, ignorenulls=True).over(after).alias("_nv"),
-        F.first(obs_day, ignorenulls=True).over(after).alias("_nd"),
+        F.last(value_col, ignorenulls=True).over(after).alias("_nv"),
+        F.last(obs_day, ignorenulls=True).over(after).alias("_nd"),
     )
     span = F.datediff("_nd", "_pd")
     line = F.col("_pv") + (F.col("_nv") - F.col("_pv")) * F.datediff(F.col(day_col), F.col("_pd")) / span
