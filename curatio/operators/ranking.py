@@ -58,15 +58,23 @@ def global_positions(
     sum_cols: Sequence[str] = (),
     position_col: str = "position",
     slices: int | None = None,
+    split_copies: bool = False,
 ) -> DataFrame:
     """Adds a 1-based ``position_col`` in ``order`` (within ``partition_cols``) and ``cum_<c>`` running sums.
 
     The range-partitioned slices are checkpointed to the shared checkpoint folder so that slice
     numbers stay fixed if a task is retried; everything after that is ordinary partitioned work.
+    With ``split_copies``, rows with identical sort keys are told apart by a row id so that
+    copies can land in different slices (their relative order is then arbitrary).
     """
     checkpoint_dir(df.sparkSession)
     partition_cols = list(partition_cols)
     n = slices or _slices(df)
+    if split_copies:
+        # Identical sort keys cannot be split by range; a row id makes every key unique, so even a
+        # group of copies holding a large share of the rows spreads over several slices.
+        df = df.withColumn("_copy", F.monotonically_increasing_id())
+        order = [*order, F.col("_copy").asc()]
     ranged = (
         df.repartitionByRange(n, *[F.col(c) for c in partition_cols], *order)
         .withColumn("_slice", F.spark_partition_id())
@@ -86,7 +94,7 @@ def global_positions(
     local = Window.partitionBy("_slice", *partition_cols).orderBy(*order)
     running = local.rowsBetween(Window.unboundedPreceding, 0)
     return joined.select(
-        *df.columns,
+        *[c for c in df.columns if c != "_copy"],
         (F.row_number().over(local) + F.col("_off_cnt")).alias(position_col),
         *[(F.sum(c).over(running) + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sum_cols],
     )

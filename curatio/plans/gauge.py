@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from curatio.functions.labels import map_gauge_labels
 from curatio.functions.values import nan_to_null, shortest_decimal_text
 from curatio.operators import stats, timeseries
+from curatio.operators.ranking import global_positions
 from curatio.sources.gauge_pages import READING_COLUMNS, page_records, page_report
 from curatio.sources.tables import read_table
 
@@ -281,23 +282,34 @@ def gauge_preferred_source(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- profiles and reports
 
 
+# Above this many candidate rows the ranking uses the two-phase global ordering.
+TOP_LEVELS_SINGLE_TASK_LIMIT = 1_000_000
+
+
 def gauge_top_levels(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """The ``n`` highest readings, plus every further reading tied at the overall maximum."""
+    """The ``n`` highest readings, plus every further reading tied at the overall maximum.
+
+    Candidates are the rows at or above the ``n``-th highest level (found with a per-partition
+    top-n). They are ranked in one task when there are few of them; when ties at the top are
+    massive, the two-phase global ordering ranks them without gathering them in one place.
+    """
     df = level(readings(spark, folder)).where(F.col("water_level_mm").isNotNull())
     order = [F.col("water_level_mm").desc(), F.col("station_code").asc(), F.col("record_date").asc()]
     cutoff = df.orderBy(*order).limit(n).agg(F.min("water_level_mm").alias("c"), F.max("water_level_mm").alias("m"))
     row = cutoff.first()
+    columns = ["rank", "station_code", "record_date", "water_level_mm", "at_max"]
     if row["c"] is None:
-        return df.select(
-            F.lit(0).alias("rank"), "station_code", "record_date", "water_level_mm", F.lit(True).alias("at_max")
-        ).limit(0)
+        return df.select(F.lit(0).alias("rank"), "station_code", "record_date", "water_level_mm",
+                         F.lit(True).alias("at_max")).limit(0)
     lo, top = row["c"], row["m"]
     candidates = df.where(F.col("water_level_mm") >= F.lit(lo)).select("station_code", "record_date", "water_level_mm")
-    ranked = candidates.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     at_max = F.col("water_level_mm") == F.lit(top)
+    if candidates.count() <= TOP_LEVELS_SINGLE_TASK_LIMIT:
+        ranked = candidates.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    else:
+        ranked = global_positions(candidates, order, position_col="rank", split_copies=True)
     return ranked.where((F.col("rank") <= n) | at_max).select(
-        "rank", "station_code", "record_date", "water_level_mm", at_max.alias("at_max")
-    )
+        F.col("rank").cast("int"), "station_code", "record_date", "water_level_mm", at_max.alias("at_max"))
 
 
 def distinct_profile_of(df: DataFrame, max_listed: int = 10) -> DataFrame:

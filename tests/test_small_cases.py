@@ -278,3 +278,19 @@ def test_batch_encoder_runs_once_per_task(spark, scratch_dir):
     assert out == {"x": [3.0, 5.0], "y": [2.0, 3.0]}
     labelled = lexicon.clusters_of(df, encoder=semantic.batch_encoder(load_model)).collect()
     assert {r["cluster"] for r in labelled} == {0, 1}
+
+
+def test_global_positions_split_copies(spark):
+    from curatio.operators.ranking import global_positions
+
+    # A group of identical rows holding most of the table still gets distinct consecutive positions.
+    rows = [(5, "x")] * 300 + [(i, f"r{i}") for i in range(40)]
+    df = spark.createDataFrame(rows, "v int, k string")
+    out = global_positions(df, [F.col("v").desc(), F.col("k").asc()], slices=6, split_copies=True, sum_cols=["v"]).collect()
+    assert sorted(r["position"] for r in out) == list(range(1, len(rows) + 1))
+    by_pos = sorted(out, key=lambda r: r["position"])
+    running = 0
+    for r in by_pos:
+        running += r["v"]
+        assert r["cum_v"] == running
+    assert [r["v"] for r in by_pos] == sorted((v for v, _ in rows), reverse=True)
