@@ -315,44 +315,39 @@ def lexicon_senses_frequency_ols(spark: SparkSession, folder: str) -> DataFrame:
 def lexicon_senses_frequency_robust_fit(spark: SparkSession, folder: str, trials: int = 100, seed: int = 0) -> DataFrame:
     """Robust line of ln(1 + senses) on frequency: random two-point lines, most inliers wins, refit.
 
-    Inliers lie within the median absolute deviation of the target. Each trial draws its two
-    points as the two smallest seeded hashes (a per-trial top-2, limited before the shuffle);
-    the candidate lines (``trials`` rows) are scored against all points in one aggregation,
-    and the winner is refitted by least squares on its inliers.
+    The ``2 * trials`` points of the trials are the rows with the smallest seeded hashes (one
+    per-partition top-n, so the draw does not depend on partitioning); consecutive pairs make the
+    candidate lines, at most ``trials`` of them. Inliers lie within the median absolute deviation
+    of the target. Every candidate is scored against all points in one partial aggregation over
+    (candidate, inlier) pairs, and the winner is refitted by least squares on its inliers.
     """
-    pts = ols_points(entries(spark, folder)).withColumn("_id", F.monotonically_increasing_id())
-    pts = pts.withColumn("_h", F.xxhash64(F.lit(seed), "x", "y"))
-    med = first_row(pts.agg(F.percentile("y", 0.5).alias("m")))["m"]
+    pts = ols_points(entries(spark, folder))
     schema = "trials int, threshold double, inliers long, n long, slope double, intercept double"
-    if med is None:
+    stats_ = first_row(pts.agg(F.count(F.lit(1)).alias("n"), F.percentile("y", 0.5).alias("m")))
+    n, med = stats_["n"], stats_["m"]
+    if not n:
         return spark.createDataFrame([(trials, None, 0, 0, None, None)], schema)
     mad = first_row(pts.agg(F.percentile(F.abs(F.col("y") - F.lit(med)), 0.5).alias("m")))["m"]
-    draws = pts.select("x", "y", "_h", "_id", F.explode(F.sequence(F.lit(1), F.lit(trials))).alias("trial"))
-    draws = draws.withColumn("_k", F.xxhash64(F.lit(seed), "trial", "_h", "_id"))
-    two = top_k_per_group(draws, ["trial"], [F.col("_k").asc(), F.col("_id").asc()], 2, "_r")
-    lines = two.groupBy("trial").agg(
-        F.min_by(F.struct("x", "y"), "_r").alias("p1"), F.max_by(F.struct("x", "y"), "_r").alias("p2"),
-        F.count(F.lit(1)).alias("_c"),
-    ).where((F.col("_c") == 2) & (F.col("p1.x") != F.col("p2.x")))
-    cands = lines.select(
-        "trial",
-        ((F.col("p2.y") - F.col("p1.y")) / (F.col("p2.x") - F.col("p1.x"))).alias("a"),
-    ).withColumn("b", F.lit(0.0)).collect()  # at most `trials` rows
-    cands = [(r["trial"], r["a"]) for r in cands]
-    p1 = {r["trial"]: (r["p1"]["x"], r["p1"]["y"]) for r in lines.collect()}
-    if not cands:
-        return spark.createDataFrame([(trials, float(mad), 0, pts.count(), None, None)], schema)
-    arr = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(a).alias("a"), F.lit(p1[t][1] - a * p1[t][0]).alias("b"))
-                    for t, a in cands])
-    scored = pts.select("x", "y", F.inline(arr)).where(F.abs(F.col("y") - (F.col("a") * F.col("x") + F.col("b"))) <= F.lit(mad))
-    best = scored.groupBy("t").agg(F.count(F.lit(1)).alias("k")).orderBy(F.col("k").desc(), F.col("t").asc()).first()
+    drawn = pts.orderBy(F.xxhash64(F.lit(seed), "x", "y"), "x", "y").limit(2 * trials).collect()
+    lines = []
+    for t in range(len(drawn) // 2):
+        (x1, y1), (x2, y2) = (drawn[2 * t]["x"], drawn[2 * t]["y"]), (drawn[2 * t + 1]["x"], drawn[2 * t + 1]["y"])
+        if x1 != x2:
+            a = (y2 - y1) / (x2 - x1)
+            lines.append((t, a, y1 - a * x1))
+    if not lines:
+        return spark.createDataFrame([(trials, float(mad), 0, n, None, None)], schema)
+    cands = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(a).alias("a"), F.lit(b).alias("b")) for t, a, b in lines])
+    inside = F.abs(F.col("y") - (F.col("a") * F.col("x") + F.col("b"))) <= F.lit(mad)
+    scores = pts.select("x", "y", F.inline(cands)).where(inside).groupBy("t").agg(F.count(F.lit(1)).alias("k"))
+    best = scores.orderBy(F.col("k").desc(), F.col("t").asc()).first()
     if best is None:
-        return spark.createDataFrame([(trials, float(mad), 0, pts.count(), None, None)], schema)
-    (a, b), = [(a, p1[t][1] - a * p1[t][0]) for t, a in cands if t == best["t"]]
+        return spark.createDataFrame([(trials, float(mad), 0, n, None, None)], schema)
+    _, a, b = next(line for line in lines if line[0] == best["t"])
     inl = pts.where(F.abs(F.col("y") - (F.lit(a) * F.col("x") + F.lit(b))) <= F.lit(mad))
     return inl.agg(
         F.lit(trials).alias("trials"), F.lit(float(mad)).alias("threshold"), F.count(F.lit(1)).alias("inliers"),
-        F.lit(pts.count()).cast("long").alias("n"),
+        F.lit(n).cast("long").alias("n"),
         F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
     )
 

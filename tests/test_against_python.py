@@ -290,3 +290,25 @@ def test_semantic_cluster_laws(spark):
     assert used == set(range(len(used))) and len(used) <= k
     again = {r["definitions"]: r["cluster"] for r in lexicon.clusters_of(df).collect() if r["cluster"] is not None}
     assert all(again[d] in v for d, v in by_def.items())
+
+
+def test_robust_fit_finds_a_planted_line(spark, scratch_dir):
+    import random
+
+    # Made-up lexicon rows for the test: sense counts follow a planted line in frequency, plus outliers.
+    rnd = random.Random(1)
+    rows = []
+    for i in range(400):
+        x = rnd.uniform(0.002, 0.4)
+        senses = round(math.expm1(0.5 + 5.0 * x))
+        rows.append((f"w{i}", "m", None, None, x, "|".join(["s"] * max(senses, 0)) if senses > 0 else None))
+    for i in range(60):
+        rows.append((f"o{i}", "f", None, None, rnd.uniform(0.002, 0.4), "|".join(["s"] * rnd.randint(30, 80))))
+    schema = ("word string, gender string, base_form string, phonological_transcription string, "
+              "frequency_index double, definitions string")
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch_dir, "lexicon_entries.parquet"))
+    fit = lexicon.lexicon_senses_frequency_robust_fit(spark, scratch_dir).first()
+    assert fit["n"] == 460 and fit["inliers"] >= 350
+    assert fit["slope"] == pytest.approx(5.0, abs=0.6)
+    again = lexicon.lexicon_senses_frequency_robust_fit(spark, scratch_dir).first()
+    assert again == fit
