@@ -35,7 +35,7 @@ WITH v AS (
 )
 SELECT signature, count(*) AS lines, avg(chars) AS mean_chars, quantile_cont(chars, 0.5) AS median_chars,
        min(chars) AS min_chars, max(chars) AS max_chars, stddev_samp(chars) AS std_chars,
-       avg(words) AS mean_words, sum(words) AS total_words
+       avg(words) AS mean_words, CAST(sum(words) AS BIGINT) AS total_words
 FROM v GROUP BY signature
 """
 
@@ -53,10 +53,10 @@ c AS (
          len(regexp_extract_all(t, '<[^>]*>')) AS an, len(regexp_extract_all(t, '[\\[{<][^\\]}>]*[\\]}>]')) AS an2
   FROM t
 )
-SELECT 'square' AS kind, count(*) FILTER (WHERE sq > 0) AS rows, sum(sq) AS occurrences FROM c
-UNION ALL SELECT 'curly', count(*) FILTER (WHERE cu > 0), sum(cu) FROM c
-UNION ALL SELECT 'angle', count(*) FILTER (WHERE an > 0), sum(an) FROM c
-UNION ALL SELECT 'any', count(*) FILTER (WHERE an2 > 0), sum(an2) FROM c
+SELECT 'square' AS kind, count(*) FILTER (WHERE sq > 0) AS rows, CAST(sum(sq) AS BIGINT) AS occurrences FROM c
+UNION ALL SELECT 'curly', count(*) FILTER (WHERE cu > 0), CAST(sum(cu) AS BIGINT) FROM c
+UNION ALL SELECT 'angle', count(*) FILTER (WHERE an > 0), CAST(sum(an) AS BIGINT) FROM c
+UNION ALL SELECT 'any', count(*) FILTER (WHERE an2 > 0), CAST(sum(an2) AS BIGINT) FROM c
 """
 
 _CLEANED = f"""
@@ -71,8 +71,8 @@ FROM (SELECT *, replace(nfc_normalize(coalesce(text_content, '')), '�', '') AS
 CLEAN_TEXT = f"SELECT formID, signature, clean_text, paratext FROM ({_CLEANED})"
 
 CLEAN_EXPORT = f"""
-SELECT {', '.join(_COLUMNS)}, clean_text, paratext, length(clean_text) AS chars,
-  CASE WHEN clean_text = '' THEN 0 ELSE len(string_split(clean_text, ' ')) END AS words
+SELECT {', '.join(_COLUMNS)}, clean_text, paratext, CAST(length(clean_text) AS INTEGER) AS chars,
+  CAST(CASE WHEN clean_text = '' THEN 0 ELSE len(string_split(clean_text, ' ')) END AS INTEGER) AS words
 FROM ({_CLEANED})
 """
 
@@ -84,7 +84,8 @@ s AS (
       len(list_filter(regexp_split_to_array(clean_text, '[.!?]+'), lambda x: regexp_matches(x, '[\\pL\\pN]'))) END AS sentences
   FROM c
 )
-SELECT formID, sentences, words, CASE WHEN sentences = 0 THEN words ELSE words / sentences END AS words_per_sentence FROM s
+SELECT formID, CAST(sentences AS INTEGER) AS sentences, CAST(words AS INTEGER) AS words,
+  CASE WHEN sentences = 0 THEN words ELSE words / sentences END AS words_per_sentence FROM s
 """
 
 _TOKENS = f"""
@@ -93,7 +94,7 @@ SELECT unnest(string_split(clean_text, ' ')) AS token FROM ({CLEAN_TEXT}) WHERE
 
 VOCABULARY_STATS = f"""
 WITH c AS (SELECT token, count(*) AS f FROM ({_TOKENS}) GROUP BY token)
-SELECT coalesce(sum(f), 0) AS tokens, count(*) AS types, count(*) / nullif(sum(f), 0) AS ttr,
+SELECT CAST(coalesce(sum(f), 0) AS BIGINT) AS tokens, count(*) AS types, count(*) / nullif(sum(f), 0) AS ttr,
        count(*) FILTER (WHERE f = 1) AS hapax, count(*) FILTER (WHERE f = 1) / nullif(count(*), 0) AS hapax_share
 FROM c
 """

@@ -39,9 +39,9 @@ FROM s LEFT JOIN lr USING (location_code)
 """
 
 ALERT_SEASONALITY = f"""
-SELECT month(record_date) AS month, strftime(make_date(2000, month(record_date), 1), '%B') AS month_name,
+SELECT CAST(month(record_date) AS INTEGER) AS month, strftime(make_date(2000, month(record_date), 1), '%B') AS month_name,
        count(*) AS alerts,
-       CAST(row_number() OVER (ORDER BY count(*) DESC, month(record_date)) AS INTEGER) AS rank
+       CAST(row_number() OVER (ORDER BY count(*) DESC, CAST(month(record_date) AS INTEGER)) AS INTEGER) AS rank
 FROM gauge_readings WHERE record_date IS NOT NULL AND {_LEVEL} > 6000
 GROUP BY 1, 2
 """
@@ -212,7 +212,8 @@ cal AS (
   SELECT station_code, CAST(unnest(generate_series(make_date(year(f), 1, 1), make_date(year(t), 12, 31), INTERVAL 1 DAY)) AS DATE) AS day
   FROM b
 )
-SELECT station_code, day, year(day) AS year, dayofyear(day) AS day_of_year, level, level IS NULL AS is_missing
+SELECT station_code, day, CAST(year(day) AS INTEGER) AS year, CAST(dayofyear(day) AS INTEGER) AS day_of_year, level,
+       level IS NULL AS is_missing
 FROM cal LEFT JOIN daily USING (station_code, day)
 """
 
@@ -269,7 +270,7 @@ WITH d AS (
   WHERE record_date IS NOT NULL GROUP BY 1, 2 HAVING max({_LEVEL}) IS NOT NULL
 ), r AS (SELECT location_code, min(v) AS lo, max(v) AS hi FROM d GROUP BY 1),
 b AS (
-  SELECT d.location_code, year(record_date) AS year, v, lo, (hi - lo) / 80 AS w FROM d JOIN r USING (location_code)
+  SELECT d.location_code, CAST(year(record_date) AS INTEGER) AS year, v, lo, (hi - lo) / 80 AS w FROM d JOIN r USING (location_code)
 ), k AS (
   SELECT location_code, year, v, lo, w, CAST(floor((v - lo) / nullif(w, 0)) AS INTEGER) AS g FROM b
 )

@@ -32,9 +32,10 @@ SENTINELS = "SELECT " + ", ".join(
 DUPLICATE_COUNTS = f"""
 WITH r AS (SELECT count(*) AS n FROM lexicon_entries GROUP BY {', '.join(_ALL)}),
 w AS (SELECT count(*) AS n FROM lexicon_entries GROUP BY word)
-SELECT 'row' AS subset, coalesce(sum(n - 1), 0) AS surplus, coalesce(sum(n) FILTER (WHERE n > 1), 0) AS rows_in_repeats FROM r
+SELECT 'row' AS subset, CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS surplus,
+       CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS rows_in_repeats FROM r
 UNION ALL
-SELECT 'word', coalesce(sum(n - 1), 0), coalesce(sum(n) FILTER (WHERE n > 1), 0) FROM w
+SELECT 'word', CAST(coalesce(sum(n - 1), 0) AS BIGINT), CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) FROM w
 """
 
 DUPLICATE_GROUPS = """
@@ -109,8 +110,8 @@ FROM edges
 
 MULTI_FEATURE_OUTLIERS = f"""
 WITH f AS (
-  SELECT word, coalesce(length(word), 0) AS word_length, {_senses('definitions')} AS senses,
-         coalesce(frequency_index, 0.0) AS frequency_index, coalesce(length(definitions), 0) AS definition_chars
+  SELECT word, CAST(coalesce(length(word), 0) AS INTEGER) AS word_length, CAST({_senses('definitions')} AS INTEGER) AS senses,
+         coalesce(frequency_index, 0.0) AS frequency_index, CAST(coalesce(length(definitions), 0) AS INTEGER) AS definition_chars
   FROM lexicon_entries
 ), m AS (
   SELECT avg(word_length) AS m1, coalesce(nullif(stddev_samp(word_length), 0), 1) AS s1,
@@ -150,13 +151,13 @@ WITH d AS (
   SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS id
   FROM (SELECT g AS label FROM d UNION SELECT i FROM d UNION SELECT b FROM d)
 )
-SELECT source, target, sum(value) AS value, s.id AS source_id, t.id AS target_id
+SELECT source, target, CAST(sum(value) AS BIGINT) AS value, s.id AS source_id, t.id AS target_id
 FROM links JOIN labels s ON s.label = source JOIN labels t ON t.label = target
 GROUP BY source, target, s.id, t.id
 """
 
 WORD_SHAPE = """
-SELECT word, length(word) AS length,
+SELECT word, CAST(length(word) AS INTEGER) AS length,
   replace(word, '-', '') <> '' AND regexp_matches(replace(word, '-', ''), '^\\pL+$') AS is_alpha,
   lower(left(word, 1)) AS initial
 FROM lexicon_entries WHERE word IS NOT NULL
@@ -209,11 +210,11 @@ FROM r WHERE rank <= 10
 
 PROVENANCE_SCORE = """
 SELECT word,
-  CAST(phonological_transcription IS NOT NULL AND phonological_transcription <> '' AS INTEGER)
+  CAST(CAST(phonological_transcription IS NOT NULL AND phonological_transcription <> '' AS INTEGER)
   + CAST(base_form IS NOT NULL AND base_form <> '' AS INTEGER)
   + CAST(coalesce(gender IN ('m', 'f'), false) AS INTEGER)
   + CAST(frequency_index IS NOT NULL AND NOT isnan(frequency_index) AS INTEGER)
-  - CASE WHEN coalesce(regexp_matches(word, '[^\\pL\\pN_ \\-]'), false) THEN 0.5 ELSE 0.0 END AS score
+  - CASE WHEN coalesce(regexp_matches(word, '[^\\pL\\pN_ \\-]'), false) THEN 0.5 ELSE 0.0 END AS DOUBLE) AS score
 FROM lexicon_entries
 """
 
@@ -226,7 +227,7 @@ FROM m ORDER BY word ASC NULLS LAST, definitions ASC NULLS LAST LIMIT 500
 
 LEXICAL_DIVERSITY = """
 WITH t AS (SELECT word, definitions, regexp_extract_all(lower(coalesce(definitions, '')), '\\pL+') AS t FROM lexicon_entries)
-SELECT word, coalesce(length(definitions), 0) AS def_chars, len(t) AS def_tokens,
+SELECT word, CAST(coalesce(length(definitions), 0) AS INTEGER) AS def_chars, CAST(len(t) AS INTEGER) AS def_tokens,
        len(list_distinct(t)) / greatest(1, len(t)) AS diversity
 FROM t
 """
@@ -241,7 +242,7 @@ g AS (
 """
 
 NGRAM_TOTALS = _NGRAM_ROWS + """
-SELECT CAST(n AS INTEGER) AS n, sum(len(grams)) AS total,
+SELECT CAST(n AS INTEGER) AS n, CAST(sum(len(grams)) AS BIGINT) AS total,
   (SELECT count(DISTINCT x) FROM (SELECT unnest(grams) AS x FROM g g2 WHERE g2.n = g.n)) AS unique,
   avg(len(grams)) AS mean_per_row, quantile_cont(len(grams), 0.5) AS median_per_row
 FROM g GROUP BY n

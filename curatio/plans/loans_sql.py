@@ -131,12 +131,12 @@ FROM (SELECT CAST({c} AS VARCHAR) AS v, count(*) AS n FROM library_loans GROUP B
 
 VALUE_COUNTS = """
 SELECT media_type, audience, count(*) AS row_count, count(*) / (SELECT count(*) FROM library_loans) AS share,
-       coalesce(sum(nb_loans), 0) AS loans
+       CAST(coalesce(sum(nb_loans), 0) AS BIGINT) AS loans
 FROM library_loans GROUP BY 1, 2
 """
 
 YEARLY_TOTALS = """
-WITH t AS (SELECT year, coalesce(sum(nb_loans), 0) AS total_loans FROM library_loans GROUP BY year)
+WITH t AS (SELECT year, CAST(coalesce(sum(nb_loans), 0) AS BIGINT) AS total_loans FROM library_loans GROUP BY year)
 SELECT year, total_loans, avg(total_loans) OVER () AS mean_of_totals,
        (SELECT quantile_cont(total_loans, 0.5) FROM t) AS median_of_totals
 FROM t
@@ -145,9 +145,9 @@ FROM t
 YEAR_MEDIA_PIVOT = """
 WITH s AS (
   SELECT year,
-    coalesce(sum(nb_loans) FILTER (WHERE media_type = 'imprimes'), 0) AS imprimes,
-    coalesce(sum(nb_loans) FILTER (WHERE media_type = 'films'), 0) AS films,
-    coalesce(sum(nb_loans) FILTER (WHERE media_type = 'cds'), 0) AS cds
+    CAST(coalesce(sum(nb_loans) FILTER (WHERE media_type = 'imprimes'), 0) AS BIGINT) AS imprimes,
+    CAST(coalesce(sum(nb_loans) FILTER (WHERE media_type = 'films'), 0) AS BIGINT) AS films,
+    CAST(coalesce(sum(nb_loans) FILTER (WHERE media_type = 'cds'), 0) AS BIGINT) AS cds
   FROM library_loans WHERE year IS NOT NULL GROUP BY year
 )
 SELECT year, imprimes, films, cds,
@@ -198,15 +198,15 @@ m AS (SELECT avg(l) AS mu, stddev_pop(l) AS sd FROM p)
 SELECT year, title, author, media_type, nb_loans, (l - mu) / sd AS z FROM p, m WHERE sd > 0 AND abs((l - mu) / sd) > 3
 """
 
-_ITEMS = "SELECT title, coalesce(sum(nb_loans), 0) AS total FROM library_loans GROUP BY title"
+_ITEMS = "SELECT title, CAST(coalesce(sum(nb_loans), 0) AS BIGINT) AS total FROM library_loans GROUP BY title"
 
 TITLE_GINI = f"""
 WITH items AS (
-  SELECT 'all' AS scope, title, coalesce(sum(nb_loans), 0) AS total FROM library_loans GROUP BY title
+  SELECT 'all' AS scope, title, CAST(coalesce(sum(nb_loans), 0) AS BIGINT) AS total FROM library_loans GROUP BY title
   UNION ALL
-  SELECT media_type, title, coalesce(sum(nb_loans), 0) FROM library_loans WHERE media_type IS NOT NULL GROUP BY 1, 2
+  SELECT media_type, title, CAST(coalesce(sum(nb_loans), 0) AS BIGINT) FROM library_loans WHERE media_type IS NOT NULL GROUP BY 1, 2
 ), r AS (SELECT *, row_number() OVER (PARTITION BY scope ORDER BY total) AS i FROM items)
-SELECT scope, count(*) AS items, sum(total) AS total,
+SELECT scope, count(*) AS items, CAST(sum(total) AS BIGINT) AS total,
   CASE WHEN sum(total) = 0 THEN 0.0
        ELSE 2.0 * sum(i * total) / (count(*) * sum(total)) - (count(*) + 1.0) / count(*) END AS gini
 FROM r GROUP BY scope
@@ -236,8 +236,8 @@ WITH y AS (SELECT DISTINCT year FROM library_loans WHERE year IS NOT NULL ORDER
 ly AS (SELECT max(year) AS last, min(year) AS prev FROM y),
 s AS (
   SELECT title,
-    coalesce(sum(nb_loans) FILTER (WHERE year = prev), 0) AS prev_loans,
-    coalesce(sum(nb_loans) FILTER (WHERE year = last), 0) AS last_loans
+    CAST(coalesce(sum(nb_loans) FILTER (WHERE year = prev), 0) AS BIGINT) AS prev_loans,
+    CAST(coalesce(sum(nb_loans) FILTER (WHERE year = last), 0) AS BIGINT) AS last_loans
   FROM library_loans, ly WHERE year IN (prev, last) GROUP BY title
 )
 SELECT title, prev_loans, last_loans, last_loans - prev_loans AS change,
@@ -253,7 +253,7 @@ WITH top AS (
   SELECT title FROM library_loans WHERE title IS NOT NULL GROUP BY title ORDER BY sum(nb_loans) DESC, title LIMIT 50
 ), years AS (SELECT DISTINCT year FROM library_loans WHERE year IS NOT NULL),
 cells AS (
-  SELECT t.title, y.year, coalesce((SELECT sum(nb_loans) FROM library_loans l WHERE l.title = t.title AND l.year = y.year), 0) AS loans
+  SELECT t.title, y.year, CAST(coalesce((SELECT sum(nb_loans) FROM library_loans l WHERE l.title = t.title AND l.year = y.year), 0) AS BIGINT) AS loans
   FROM top t, years y
 )
 SELECT title, year, loans,
@@ -262,13 +262,13 @@ FROM cells WINDOW w AS (PARTITION BY title ORDER BY year)
 """
 
 TOP_AUTHORS = f"""
-SELECT CAST(row_number() OVER (ORDER BY sum(nb_loans) DESC, author) AS INTEGER) AS rank, author, sum(nb_loans) AS loans
+SELECT CAST(row_number() OVER (ORDER BY sum(nb_loans) DESC, author) AS INTEGER) AS rank, author, CAST(sum(nb_loans) AS BIGINT) AS loans
 FROM library_loans WHERE {_KNOWN_AUTHOR} GROUP BY author ORDER BY loans DESC, author LIMIT 20
 """
 
 TOP_AUTHORS_PER_AUDIENCE = f"""
 WITH s AS (
-  SELECT audience, author, sum(nb_loans) AS loans FROM library_loans
+  SELECT audience, author, CAST(sum(nb_loans) AS BIGINT) AS loans FROM library_loans
   WHERE audience IS NOT NULL AND {_KNOWN_AUTHOR} GROUP BY 1, 2
 ), r AS (SELECT *, row_number() OVER (PARTITION BY audience ORDER BY loans DESC, author) AS rank FROM s)
 SELECT audience, CAST(rank AS INTEGER) AS rank, author, loans FROM r WHERE rank <= 5
@@ -284,7 +284,7 @@ scoped AS (
 ), listed AS (
   SELECT p, scope, segment, 'author' AS list, author AS name, nb_loans FROM scoped
   UNION ALL SELECT p, scope, segment, 'title', title, nb_loans FROM scoped WHERE title IS NOT NULL
-), s AS (SELECT p, scope, segment, list, name, sum(nb_loans) AS loans FROM listed GROUP BY ALL),
+), s AS (SELECT p, scope, segment, list, name, CAST(sum(nb_loans) AS BIGINT) AS loans FROM listed GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY p, scope, segment, list ORDER BY loans DESC, name) AS rank FROM s)
 SELECT p AS year, scope, segment, list, CAST(rank AS INTEGER) AS rank, name, loans FROM r WHERE rank <= 3
 """
@@ -304,6 +304,6 @@ FROM r GROUP BY 1
 """
 
 BRANCH_PROFILE = """
-WITH p AS (SELECT library, year, count(*) AS rows, coalesce(sum(nb_loans), 0) AS loans FROM library_loans GROUP BY 1, 2)
+WITH p AS (SELECT library, year, count(*) AS rows, CAST(coalesce(sum(nb_loans), 0) AS BIGINT) AS loans FROM library_loans GROUP BY 1, 2)
 SELECT library, year, rows, loans, loans / nullif(sum(loans) OVER (PARTITION BY year), 0) AS share FROM p
 """
