@@ -312,3 +312,50 @@ def test_robust_fit_finds_a_planted_line(spark, scratch_dir):
     assert fit["slope"] == pytest.approx(5.0, abs=0.6)
     again = lexicon.lexicon_senses_frequency_robust_fit(spark, scratch_dir).first()
     assert again == fit
+
+
+def test_frequency_density_matches_numpy(spark):
+    folder = folder_of("sf0.01")
+    x = lexicon_rows(folder)["frequency_index"].to_numpy(dtype=float)
+    x = x[np.isfinite(x)]
+    n, s = len(x), x.std(ddof=1)
+    h = s * n ** (-0.2)
+    grid = np.linspace(x.min(), x.max(), 200)
+    want = np.exp(-((grid[:, None] - x[None, :]) ** 2) / (2 * h * h)).sum(axis=1) / (n * h * math.sqrt(2 * math.pi))
+    got = sorted(lexicon.lexicon_frequency_density(spark, folder).collect(), key=lambda r: r["grid_index"])
+    assert [r["grid_index"] for r in got] == list(range(200))
+    assert np.allclose([r["x"] for r in got], grid, rtol=1e-9, atol=1e-12)
+    assert np.allclose([r["density"] for r in got], want, rtol=1e-7)
+
+
+def test_chi_square_matches_python(spark):
+    from curatio.operators.stats import chi2_sf
+
+    folder = folder_of("sf0.01")
+    rows = lexicon_rows(folder)
+    rows = rows[rows["gender"].isin(["m", "f"]) & rows["word"].notna()]
+    lengths = rows["word"].str.len().to_numpy()
+    edges = sorted(set(np.quantile(lengths, [0, 0.25, 0.5, 0.75, 1.0])))
+    inner = edges[:-1]
+    bins = [sum(1 for e in inner if e <= v) for v in lengths]
+    table = pd.crosstab(pd.Series(bins, name="b"), rows["gender"].to_numpy())
+    obs = table.to_numpy(dtype=float)
+    exp = obs.sum(1, keepdims=True) * obs.sum(0, keepdims=True) / obs.sum()
+    dof = (obs.shape[0] - 1) * (obs.shape[1] - 1)
+    c = 0.5 if dof == 1 else 0.0
+    stat = float((np.maximum(np.abs(obs - exp) - c, 0) ** 2 / exp).sum())
+    got = lexicon.lexicon_gender_length_chi_square(spark, folder).first()
+    assert got["n"] == len(lengths) and got["dof"] == dof
+    assert got["statistic"] == pytest.approx(stat, rel=1e-9)
+    assert got["p_value"] == pytest.approx(chi2_sf(stat, dof), rel=1e-9)
+
+
+def test_map_and_composition_cover_every_vector(spark):
+    folder = folder_of("sf0.01")
+    rows = lexicon_rows(folder)
+    with_text = int(rows["definitions"].map(lambda d: isinstance(d, str) and d.strip() != "").sum())
+    coords = lexicon.lexicon_definition_map_2d(spark, folder).collect()
+    assert len(coords) == with_text and all(r["x"] is not None and r["y"] is not None for r in coords)
+    comp = lexicon.lexicon_cluster_composition(spark, folder).collect()
+    assert sum(r["total"] for r in comp) == with_text
+    assert all(r["m"] + r["f"] + r["unknown"] == r["total"] for r in comp)
