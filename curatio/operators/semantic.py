@@ -3,7 +3,7 @@
 The default encoder is a fixed text-to-vector map: lower-cased letter tokens hashed into a
 fixed number of slots and L2-normalised. It runs as JVM feature transformers row by row, so
 equal texts always get equal vectors. A caller can pass any other encoder with the same
-contract (a function adding an ``embedding`` array column), for instance a ``mapInPandas`` step
+interface (a function adding an ``embedding`` array column), for instance a ``mapInPandas`` step
 that loads a sentence model once per task.
 """
 
