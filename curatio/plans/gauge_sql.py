@@ -413,3 +413,36 @@ SELECT station_code, year,
   min(level) AS min_level, max(level) AS max_level
 FROM d GROUP BY station_code, year
 """
+
+_EXPORT = (
+    "location_code, station_code, record_date, {lvl} AS water_level_mm, coalesce({lvl} > 6000, false) AS flood_alert, "
+    "data_production_date, validation_status_code, {vs}, production_method_code, {pm}, quality_code, {qa}, "
+    "longitude, latitude, measure_code"
+).format(
+    lvl=_LEVEL,
+    vs=_label_case('validation_status', {'Donnée validée': 'validated', 'Donnée brute': 'raw', 'Donnée pré-validée': 'pre-validated'}),
+    pm=_label_case('production_method', {'Mesurée': 'measured', 'Calculée': 'calculated', 'Expertisée': 'expert-reviewed'}),
+    qa=_label_case('quality_assessment', {'Bonne': 'good', 'Non qualifiée': 'unqualified', 'Douteuse': 'dubious'}),
+)
+
+APPEND_REFRESH = f"""
+WITH n AS ({NEW_ROWS}),
+landed AS (
+  SELECT n.*, row_number() OVER (
+      PARTITION BY n.station_code, n.record_date, n.water_level_mm
+      ORDER BY p.fetched_at, n.page_id, n.record_pos) AS rn
+  FROM n JOIN gauge_pages p USING (page_id)
+),
+merged AS (
+  SELECT location_code, station_code, record_date, water_level_mm, data_production_date, validation_status_code,
+         validation_status, production_method_code, production_method, quality_code, quality_assessment,
+         longitude, latitude, measure_code
+  FROM gauge_readings
+  UNION ALL
+  SELECT location_code, station_code, record_date, water_level_mm, data_production_date, validation_status_code,
+         validation_status, production_method_code, production_method, quality_code, quality_assessment,
+         longitude, latitude, measure_code
+  FROM landed WHERE rn = 1
+)
+SELECT {_EXPORT} FROM merged
+"""

@@ -359,3 +359,41 @@ def test_map_and_composition_cover_every_vector(spark):
     comp = lexicon.lexicon_cluster_composition(spark, folder).collect()
     assert sum(r["total"] for r in comp) == with_text
     assert all(r["m"] + r["f"] + r["unknown"] == r["total"] for r in comp)
+
+
+def test_definition_embeddings_are_unit_vectors_keyed_by_text(spark):
+    folder = folder_of("odd")
+    rows = lexicon.lexicon_definition_embeddings(spark, folder).collect()
+    defs = lexicon_rows(folder)["definitions"]
+    assert len(rows) == int(defs.map(lambda d: isinstance(d, str) and d.strip() != "").sum())
+    seen = {}
+    for r in rows:
+        v = np.array(r["embedding"], dtype=float)
+        assert len(v) == 256
+        norm = float(np.linalg.norm(v))
+        assert norm == pytest.approx(1.0, rel=1e-6) or norm == 0.0
+        if r["definitions"] in seen:
+            assert seen[r["definitions"]] == r["embedding"]
+        seen[r["definitions"]] = r["embedding"]
+
+
+def test_page_report_matches_python(spark):
+    import json
+
+    folder = folder_of("sf0.1")
+    pages = pd.read_parquet(os.path.join(folder, "gauge_pages.parquet"))
+    want = Counter()
+    recs = Counter()
+    for status, body in pages[["http_status", "body"]].itertuples(index=False):
+        if status != 200:
+            outcome = "error_status"
+        else:
+            try:
+                data = json.loads(body).get("data")
+                outcome = "ok" if isinstance(data, list) else "malformed"
+            except (ValueError, AttributeError):
+                outcome = "malformed"
+        want[outcome] += 1
+        recs[outcome] += len(data) if outcome == "ok" else 0
+    got = {r["outcome"]: (r["pages"], r["records"]) for r in gauge.gauge_page_report(spark, folder).collect()}
+    assert got == {k: (want[k], recs[k]) for k in want}

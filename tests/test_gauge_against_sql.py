@@ -42,6 +42,7 @@ CASES = [
     (gauge.gauge_revisions, sql.REVISIONS),
     (gauge.gauge_station_lag, sql.STATION_LAG),
     (gauge.gauge_year_day_matrix, sql.YEAR_DAY_MATRIX),
+    (gauge.gauge_append_refresh, sql.APPEND_REFRESH),
 ]
 
 
