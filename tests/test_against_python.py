@@ -397,3 +397,57 @@ def test_page_report_matches_python(spark):
         recs[outcome] += len(data) if outcome == "ok" else 0
     got = {r["outcome"]: (r["pages"], r["records"]) for r in gauge.gauge_page_report(spark, folder).collect()}
     assert got == {k: (want[k], recs[k]) for k in want}
+
+
+def test_pos_collocations_match_python(spark):
+    import regex
+
+    folder = folder_of("sf0.01")
+    rows = lexicon_rows(folder)
+    nouns = {w.lower() for w, g in rows[["word", "gender"]].itertuples(index=False)
+             if isinstance(w, str) and isinstance(g, str) and g.strip().lower() in ("m", "f", "m.", "f.")}
+    stops = set(lexicon.FRENCH_STOP_WORDS)
+    adj = regex.compile("(" + "|".join(lexicon.ADJECTIVE_SUFFIXES) + ")$")
+
+    def tag(t):
+        if not regex.fullmatch(r"\p{L}+", t):
+            return "PUNCT"
+        if t in stops:
+            return "STOP"
+        if t in nouns:
+            return "NOUN"
+        return "ADJ" if adj.search(t) else "NOUN"
+
+    counts = Counter()
+    for d in rows["definitions"]:
+        toks = regex.findall(r"\p{L}+|[^\p{L}\s]", (d if isinstance(d, str) else "").lower())
+        for a, b in zip(toks, toks[1:]):
+            pattern = {("ADJ", "NOUN"): "ADJ NOUN", ("NOUN", "ADJ"): "NOUN ADJ", ("NOUN", "NOUN"): "NOUN NOUN"}.get(
+                (tag(a), tag(b)))
+            if pattern:
+                counts[(f"{a} {b}", pattern)] += 1
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0][0]))[:50]
+    want = [(i + 1, k[0], k[1], n) for i, (k, n) in enumerate(want)]
+    got = [tuple(r) for r in lexicon.lexicon_pos_collocations(spark, folder).orderBy("rank").collect()]
+    assert got == want
+
+
+def test_feature_export_agrees_with_each_feature_job(spark):
+    folder = folder_of("odd")
+    export = lexicon.lexicon_feature_export(spark, folder).collect()
+    assert len(export) == int(lexicon_rows(folder)["word"].notna().sum())
+    checks = {
+        "hypernym": (lexicon.lexicon_hypernyms, "hypernym"),
+        "irregular": (lexicon.lexicon_irregular_forms, "irregular"),
+        "pattern": (lexicon.lexicon_phonotactics, "pattern"),
+        "stress": (lexicon.lexicon_phonotactics, "stress"),
+        "complexity": (lexicon.lexicon_spelling_complexity, "complexity"),
+        "score": (lexicon.lexicon_provenance_score, "score"),
+    }
+    for col, (job, name) in checks.items():
+        want = Counter((r["word"], r[name]) for r in job(spark, folder).collect() if r["word"] is not None)
+        got = Counter((r["word"], r[col]) for r in export)
+        assert got == want, col
+    parts = Counter((r["word"], tuple(r["parts"])) for r in lexicon.lexicon_compound_split(spark, folder).collect()
+                    if r["word"] is not None)
+    assert Counter((r["word"], tuple(r["parts"])) for r in export) == parts
