@@ -717,6 +717,8 @@ def lexicon_definition_map_2d(spark: SparkSession, folder: str) -> DataFrame:
     """Two principal-component coordinates per definition vector, joined to entry attributes."""
     df = entries(spark, folder)
     distinct = df.where(semantic.has_text("definitions")).select("definitions").distinct()
+    if distinct.isEmpty():
+        return spark.createDataFrame([], "word string, gender string, frequency_index double, x double, y double")
     coords = semantic.pca_2d(definition_features(distinct), "definitions")
     return df.join(coords, "definitions", "inner").select("word", "gender", "frequency_index", "x", "y")
 

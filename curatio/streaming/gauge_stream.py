@@ -18,10 +18,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curatio.plans.gauge import EXPORT_COLUMNS, first_landed_per_key, new_rows_of, postprocess
 from curatio.session import checkpoint_dir
-from curatio.sources.gauge_pages import READING_COLUMNS, page_records
+from curatio.sources.gauge_pages import READING_COLUMNS, RECORD_SCHEMA, page_records, typed_record_columns
 from curatio.sources.tables import table_path
 
 
@@ -30,9 +31,16 @@ def _append(df: DataFrame, sink_path: str) -> None:
     df.write.mode("append").partitionBy("station_code").parquet(sink_path)
 
 
+def export_schema(spark) -> T.StructType:
+    """Schema of the sink table: a parsed reading in export form."""
+    record = T.StructType([T.StructField("r", RECORD_SCHEMA)])
+    readings = spark.createDataFrame([], record).select(*typed_record_columns(F.col("r")))
+    return postprocess(readings).schema
+
+
 def read_sink(spark, sink_path: str) -> DataFrame:
-    """The sink table with its columns in export order."""
-    return spark.read.parquet(sink_path).select(*EXPORT_COLUMNS)
+    """The sink table with its columns in export order (an empty sink reads as no rows)."""
+    return spark.read.schema(export_schema(spark)).parquet(sink_path).select(*EXPORT_COLUMNS)
 
 
 def seed_history(history: DataFrame, sink_path: str) -> None:
