@@ -98,7 +98,7 @@ def lexicon_quality_coverage(spark: SparkSession, folder: str) -> DataFrame:
     base_ok = F.col("base_form").isNotNull() & (F.col("base_form") != "")
     mismatch = base_ok & (F.lower("base_form") != F.lower("word"))
     rows = F.count(F.lit(1))
-    pct = lambda cond: (F.lit(100.0) * F.count_if(cond) / rows)
+    pct = lambda cond: F.try_divide(F.lit(100.0) * F.count_if(cond), rows)
     agg = df.agg(
         F.count_if(is_blank("word")).cast("double").alias("empty_words"),
         (rows - F.count_distinct("word")).cast("double").alias("repeated_words"),
