@@ -449,9 +449,13 @@ def gauge_level_moments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gauge_level_top_tail(spark: SparkSession, folder: str, q: float = 0.99) -> DataFrame:
-    """Readings at or above the ``q`` percentile of all levels, with that threshold."""
+    """Readings at or above the ``q`` percentile of all levels, with that threshold.
+
+    The threshold is exact (linear interpolation) and found in bounded memory by narrowing a
+    quantile sketch's window, whatever the number of distinct levels.
+    """
     df = level(readings(spark, folder))
-    threshold = df.agg(F.percentile("water_level_mm", q).alias("t")).first()["t"]
+    threshold = stats.exact_quantile(df, "water_level_mm", q)
     if threshold is None:
         return df.select("station_code", "record_date", "water_level_mm", F.lit(None).cast("double").alias("threshold")).limit(0)
     return df.where(F.col("water_level_mm") >= F.lit(threshold)).select(

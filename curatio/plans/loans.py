@@ -25,7 +25,7 @@ from curatio.functions.loans import (
 from curatio.functions.values import is_blank, is_decimal_text, is_iso_date_text, parse_whole_number, trim_unicode
 from curatio.operators import profile
 from curatio.operators.ranking import global_positions, top_k, top_k_per_group
-from curatio.operators.stats import first_row
+from curatio.operators.stats import exact_quantile, first_row
 from curatio.sources.tables import read_table
 
 FIRST_DATA_YEAR = 2011
@@ -304,7 +304,8 @@ def loans_box_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def loans_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
     df = loans(spark, folder)
-    row = first_row(df.agg(F.percentile("nb_loans", 0.25).alias("q1"), F.percentile("nb_loans", 0.75).alias("q3")))
+    counts = df.select(F.col("nb_loans").cast("double").alias("v"))
+    row = {"q1": exact_quantile(counts, "v", 0.25), "q3": exact_quantile(counts, "v", 0.75)}
     if row["q1"] is None:
         return df.select("year", "title", "author", "media_type", "nb_loans",
                          F.lit(None).cast("double").alias("lower_fence"),

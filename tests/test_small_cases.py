@@ -294,3 +294,17 @@ def test_global_positions_split_copies(spark):
         running += r["v"]
         assert r["cum_v"] == running
     assert [r["v"] for r in by_pos] == sorted((v for v, _ in rows), reverse=True)
+
+
+def test_exact_quantile_in_bounded_memory(spark):
+    import numpy as np
+
+    from curatio.operators.stats import exact_quantile
+
+    # Made-up values with a heavy tie and a long tail, to force several narrowing rounds.
+    rng = np.random.default_rng(3)
+    vals = np.concatenate([rng.lognormal(7, 0.6, 30000), np.full(20000, 1200.0), rng.normal(0, 5, 2000)])
+    df = spark.createDataFrame([(float(x),) for x in vals], "v double").repartition(7)
+    for q in (0.0, 0.01, 0.25, 0.5, 0.7, 0.99, 1.0):
+        got = exact_quantile(df, "v", q, collect_limit=500, accuracy=100)
+        assert got == pytest.approx(float(np.quantile(vals, q)), rel=1e-12, abs=1e-9), q
