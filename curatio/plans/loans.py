@@ -489,3 +489,30 @@ def loans_branch_profile(spark: SparkSession, folder: str) -> DataFrame:
     per_year = per.groupBy("year").agg(F.sum("loans").alias("_year_total")).withColumnRenamed("year", "_y")
     return per.join(per_year, per["year"].eqNullSafe(per_year["_y"])).select(
         "library", "year", "rows", "loans", F.try_divide(F.col("loans").cast("double"), F.col("_year_total")).alias("share"))
+
+
+def loans_title_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per non-null title, the least-squares slope of its yearly loans over all observed years.
+
+    Years without loans count as 0, so a title that stopped circulating trends down. The years
+    are the table's distinct non-null years (one row per calendar year, so a bounded list); each
+    title's zero-filled series is built with ``explode`` and fitted by least squares from exact sums.
+    ``rising_rank`` orders titles by slope descending, ties by title, with the two-phase global
+    ordering (no task holds every title).
+    """
+    df = loans(spark, folder).where(F.col("title").isNotNull() & F.col("year").isNotNull())
+    years = sorted(r["year"] for r in df.select("year").distinct().collect())
+    sums = df.groupBy("title", "year").agg(F.sum("nb_loans").alias("_s"))
+    titles = sums.select("title").distinct()
+    grid = titles.select("title", F.explode(F.array(*[F.lit(y) for y in years]).cast("array<int>")).alias("year"))
+    series = grid.join(sums, ["title", "year"], "left").withColumn("loans", F.coalesce("_s", F.lit(0)).cast("long"))
+    fit = series.groupBy("title").agg(
+        F.count(F.lit(1)).alias("years"),
+        F.sum("loans").cast("long").alias("total"),
+        # Least squares from integer sums: every title shares the same years, so the denominator is
+        # common and slopes order exactly like the integer numerator.
+        (F.count(F.lit(1)) * F.sum(F.col("year") * F.col("loans")) - F.sum("year") * F.sum("loans")).alias("_num"),
+        (F.count(F.lit(1)) * F.sum(F.col("year") * F.col("year")) - F.sum("year") * F.sum("year")).alias("_den"),
+    ).withColumn("slope", F.when(F.col("_den") != 0, F.col("_num").cast("double") / F.col("_den")))
+    ranked = global_positions(fit, [F.col("_num").desc(), F.col("title").asc()], position_col="rising_rank")
+    return ranked.select("title", "years", "total", "slope", F.col("rising_rank").cast("long"))

@@ -307,3 +307,23 @@ BRANCH_PROFILE = """
 WITH p AS (SELECT library, year, count(*) AS rows, CAST(coalesce(sum(nb_loans), 0) AS BIGINT) AS loans FROM library_loans GROUP BY 1, 2)
 SELECT library, year, rows, loans, loans / nullif(sum(loans) OVER (PARTITION BY year), 0) AS share FROM p
 """
+
+TITLE_TREND = """
+WITH d AS (SELECT * FROM library_loans WHERE title IS NOT NULL AND year IS NOT NULL),
+years AS (SELECT DISTINCT year FROM d),
+titles AS (SELECT DISTINCT title FROM d),
+sums AS (SELECT title, year, sum(nb_loans) AS s FROM d GROUP BY 1, 2),
+series AS (
+  SELECT t.title, y.year, CAST(coalesce(s.s, 0) AS DOUBLE) AS loans
+  FROM titles t CROSS JOIN years y LEFT JOIN sums s ON s.title = t.title AND s.year = y.year
+),
+fit AS (
+  SELECT title, count(*) AS years, CAST(sum(loans) AS BIGINT) AS total,
+         count(*) * sum(CAST(year AS HUGEINT) * CAST(loans AS HUGEINT)) - sum(year) * sum(CAST(loans AS HUGEINT)) AS num,
+         count(*) * sum(CAST(year AS HUGEINT) * year) - sum(year) * sum(year) AS den
+  FROM series GROUP BY title
+)
+SELECT title, years, total, CASE WHEN den <> 0 THEN CAST(num AS DOUBLE) / CAST(den AS DOUBLE) END AS slope,
+       row_number() OVER (ORDER BY num DESC, title) AS rising_rank
+FROM fit
+"""

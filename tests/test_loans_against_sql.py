@@ -37,6 +37,7 @@ CASES = [
     (loans.loans_leaderboards, sql.LEADERBOARDS),
     (loans.loan_fetch_repair_report, sql.FETCH_REPAIR_REPORT),
     (loans.loans_branch_profile, sql.BRANCH_PROFILE),
+    (loans.loans_title_trend, sql.TITLE_TREND),
 ]
 
 
