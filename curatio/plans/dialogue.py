@@ -37,14 +37,17 @@ def cleaned_of(df: DataFrame) -> DataFrame:
 
 
 def dialogue_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each column's position, type, the row count and its non-null count: the first look at an export."""
     return profile.schema_profile(lines(spark, folder))
 
 
 def dialogue_null_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Column pairs whose missing values go together (|r| of null indicators above 0.5), to spot fields filled as a block."""
     return profile.null_correlation(lines(spark, folder))
 
 
 def dialogue_null_by_signature(spark: SparkSession, folder: str) -> DataFrame:
+    """Per record signature: lines, how often the speaker is known, and how many distinct topics it spans."""
     df = lines(spark, folder)
     return df.groupBy("signature").agg(
         F.count(F.lit(1)).alias("line_count"),
@@ -74,6 +77,7 @@ def dialogue_length_by_signature(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dialogue_text_hygiene(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows holding control characters and rows starting with white space, the dirt that cleaning must remove."""
     df = lines(spark, folder)
     t = F.col("text_content")
     return df.agg(
@@ -95,10 +99,12 @@ def dialogue_bracket_census(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dialogue_clean_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned, lower-cased text per line, with bracketed stage directions moved to ``paratext``."""
     return cleaned_of(lines(spark, folder)).select("formID", "signature", "clean_text", "paratext")
 
 
 def dialogue_sentence_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentences per line and words per sentence on the cleaned text (0 sentences for empty text)."""
     df = cleaned_of(lines(spark, folder))
     words = F.size(space_tokens("clean_text"))
     sentences = F.when(F.col("clean_text") == "", F.lit(0)).otherwise(sentence_count("clean_text"))
@@ -119,6 +125,7 @@ def token_counts_of(df: DataFrame) -> DataFrame:
 
 
 def dialogue_vocabulary_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus vocabulary: tokens, types, type-token ratio and words seen once, on cleaned text."""
     counts = token_counts_of(lines(spark, folder))
     agg = counts.agg(
         F.coalesce(F.sum("frequency"), F.lit(0)).cast("long").alias("tokens"),
@@ -134,6 +141,7 @@ def dialogue_vocabulary_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dialogue_zipf_ranks(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
+    """The ``k`` most frequent cleaned tokens with rank and frequency, for a Zipf plot."""
     counts = token_counts_of(lines(spark, folder))
     return top_k(counts, [F.col("frequency").desc(), F.col("token").asc()], k).select(
         F.col("rank").cast("int"), "token", "frequency"

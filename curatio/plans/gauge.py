@@ -111,6 +111,7 @@ def update_start_of(history: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataF
 
 
 def gauge_update_start(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Whether a refresh is due and from which day, for the whole table and for each station."""
     return update_start_of(readings(spark, folder), as_of)
 
 
@@ -133,6 +134,7 @@ def new_rows_of(records: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def gauge_new_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed page records whose (station, day, level) is not stored yet, compared null-safely."""
     return new_rows_of(gauge_page_records(spark, folder), readings(spark, folder))
 
 
@@ -210,6 +212,7 @@ def coverage_manifest_of(history: DataFrame) -> DataFrame:
 
 
 def gauge_coverage_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last stored day, row and station counts: the coverage line of the published metadata."""
     return coverage_manifest_of(readings(spark, folder))
 
 
@@ -222,6 +225,7 @@ def gauge_label_mapping(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gauge_flood_flag(spark: SparkSession, folder: str, threshold: float = FLOOD_THRESHOLD_MM) -> DataFrame:
+    """Each stored reading with its level (NaN as null) and whether it is above the flood threshold."""
     return readings(spark, folder).select(
         "station_code",
         "record_date",
@@ -276,6 +280,7 @@ def preferred_source_of(history: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def gauge_preferred_source(spark: SparkSession, folder: str) -> DataFrame:
+    """One reading per site and day, from the preferred station, with how many stations reported."""
     return preferred_source_of(readings(spark, folder), read_table(spark, folder, "gauge_stations"))
 
 
@@ -355,6 +360,7 @@ def distinct_profile_of(df: DataFrame, max_listed: int = 10) -> DataFrame:
 
 
 def gauge_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct counts of every history column (with and without null) and the values of small columns."""
     return distinct_profile_of(readings(spark, folder))
 
 
@@ -404,6 +410,7 @@ def validation_report_of(df: DataFrame, threshold: float = FLOOD_THRESHOLD_MM) -
 
 
 def gauge_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The post-refresh checks of the history as (metric, key, value) rows."""
     return validation_report_of(readings(spark, folder))
 
 
@@ -411,6 +418,7 @@ def gauge_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gauge_level_histogram(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
+    """Equal-width histogram of all stored levels, empty bins included."""
     return stats.equal_width_histogram(readings(spark, folder), "water_level_mm", bins)
 
 
@@ -444,6 +452,7 @@ def gauge_level_normal_qq(spark: SparkSession, folder: str, m: int = 99) -> Data
 
 
 def gauge_level_moments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: centre, smallest mode, sample spread, bias-corrected skew and excess kurtosis of levels."""
     df = level(readings(spark, folder))
     return df.groupBy("station_code").agg(*stats.moment_aggs(F.col("water_level_mm")))
 
@@ -489,6 +498,7 @@ def gauge_level_quantiles_approx(spark: SparkSession, folder: str, accuracy: int
 
 
 def gauge_missing_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Years, months and days with no reading inside each site's observed span."""
     return timeseries.missing_periods(readings(spark, folder), "location_code", "record_date")
 
 
@@ -503,6 +513,7 @@ def gauge_alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gauge_longest_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every alert episode, at any site, tied for the greatest length."""
     return timeseries.longest_runs(alert_episodes_of(readings(spark, folder)))
 
 
@@ -526,6 +537,7 @@ def gauge_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gauge_alert_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert readings per calendar month with the month's name and rank: when floods happen."""
     df = alert_rows(readings(spark, folder))
     by_month = df.groupBy(F.month("record_date").alias("month")).agg(
         F.count(F.lit(1)).alias("alerts"), F.min("record_date").alias("_d")
@@ -539,6 +551,7 @@ def gauge_alert_seasonality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gauge_series_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: first and last day, rows, distinct days and days with a level."""
     df = readings(spark, folder)
     lvl_day = F.when(nan_to_null("water_level_mm").isNotNull(), F.col("record_date"))
     return df.groupBy("station_code").agg(
@@ -551,6 +564,7 @@ def gauge_series_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gauge_monthly_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean level and number of levels per station and calendar month."""
     df = level(readings(spark, folder)).where(F.col("record_date").isNotNull())
     return df.groupBy("station_code", F.trunc("record_date", "month").alias("month")).agg(
         F.avg("water_level_mm").alias("mean_level"), F.count("water_level_mm").alias("readings")
@@ -567,6 +581,7 @@ def gauge_dense_daily_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gauge_interpolated_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The dense daily series with missing days filled linearly within each station and year."""
     dense = dense_series_of(readings(spark, folder))
     filled = timeseries.interpolate_within(dense, ["station_code", "year"], "day", "level")
     return filled.select("station_code", "day", "level", "is_missing")

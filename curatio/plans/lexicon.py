@@ -73,16 +73,19 @@ def lexicon_sample_rows(spark: SparkSession, folder: str, n: int = 1000, seed: i
 
 
 def lexicon_duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Surplus copies and rows in repeated groups, for whole rows and by word."""
     df = entries(spark, folder)
     return profile.duplicate_counts(df, {"row": df.columns, "word": ["word"]})
 
 
 def lexicon_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that occur in more than one row, with their number of occurrences."""
     df = entries(spark, folder).where(F.col("word").isNotNull())
     return df.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
 
 
 def lexicon_text_describe(spark: SparkSession, folder: str) -> DataFrame:
+    """Per text column: count, distinct count, most frequent value and its frequency."""
     return profile.text_describe(entries(spark, folder), TEXT_COLUMNS)
 
 
@@ -115,6 +118,7 @@ def lexicon_quality_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lexicon_variants_per_lemma(spark: SparkSession, folder: str) -> DataFrame:
+    """How many distinct words share a lemma, as a distribution, and how often a word differs from it."""
     df = entries(spark, folder).where(
         F.col("base_form").isNotNull() & (F.col("base_form") != "") & F.col("word").isNotNull()
     )
@@ -126,6 +130,7 @@ def lexicon_variants_per_lemma(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lexicon_gender_sense_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """Gender against a capped sense count (0, 1, 2, 3+), with row shares."""
     df = entries(spark, folder).where(F.col("gender").isNotNull())
     cells = df.groupBy("gender", W.sense_bucket("definitions").alias("sense_bucket")).agg(F.count(F.lit(1)).alias("n"))
     per_gender = Window.partitionBy("gender")  # at most four buckets per gender
@@ -169,6 +174,7 @@ def quartile_bin(edges: list[float]):
 
 
 def lexicon_length_quartile_bins(spark: SparkSession, folder: str) -> DataFrame:
+    """Word-length bins between the length quartiles (left-closed, equal edges merged), with counts."""
     lengths = entries(spark, folder).where(F.col("word").isNotNull()).select(F.char_length("word").alias("length"))
     edges = length_quartile_edges(lengths)
     spark = lengths.sparkSession
@@ -374,6 +380,7 @@ def lexicon_flow_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lexicon_word_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Per word: length, whether it is alphabetic once hyphens are removed, and its initial."""
     df = entries(spark, folder).where(F.col("word").isNotNull())
     return df.select(
         "word", F.char_length("word").cast("int").alias("length"),
@@ -382,6 +389,7 @@ def lexicon_word_shape(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lexicon_split_senses(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per non-blank sense of each definition, numbered, with the entry's sense count."""
     df = entries(spark, folder).select("word", W.senses_array("definitions").alias("_s"))
     return df.select("word", F.size("_s").cast("int").alias("sense_count"), F.posexplode("_s").alias("_p", "sense")).select(
         "word", "sense_count", (F.col("_p") + 1).cast("int").alias("sense_no"), "sense"
@@ -389,6 +397,7 @@ def lexicon_split_senses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lexicon_affix_counts(spark: SparkSession, folder: str, max_len: int = 4) -> DataFrame:
+    """Counts of lower-cased prefixes and suffixes of lengths 1 to 4."""
     df = entries(spark, folder).where(F.col("word").isNotNull()).select(F.lower("word").alias("w"))
     n = F.least(F.char_length("w"), F.lit(max_len))
     exploded = df.where(F.char_length("w") > 0).select("w", F.explode(F.sequence(F.lit(1), n)).alias("length"))
@@ -406,6 +415,7 @@ def char_counts(df: DataFrame, col: str) -> DataFrame:
 
 
 def lexicon_char_frequency(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
+    """The ``k`` most frequent characters of the words, case and accents kept, spaces included."""
     counts = char_counts(entries(spark, folder).where(F.col("word").isNotNull()), "word")
     return top_k(counts, [F.col("count").desc(), F.col("character").asc()], k).select(
         F.col("rank").cast("int"), "character", "count")
@@ -416,6 +426,7 @@ CHAR_NGRAM_PATTERN = r"^[A-Za-z0-9\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}\-]+$"
 
 
 def lexicon_char_ngrams(spark: SparkSession, folder: str, nmin: int = 2, nmax: int = 5, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent overlapping character n-grams (2 to 5) made of letters, digits and hyphens."""
     df = entries(spark, folder).where(F.col("word").isNotNull()).select(F.lower("word").alias("w"))
     grams = []
     for n in range(nmin, nmax + 1):
@@ -428,6 +439,7 @@ def lexicon_char_ngrams(spark: SparkSession, folder: str, nmin: int = 2, nmax: i
 
 
 def lexicon_top_suffixes_by_gender(spark: SparkSession, folder: str, ks=(2, 3, 4), top_n: int = 10) -> DataFrame:
+    """For masculine and feminine words, the ten commonest endings of lengths 2, 3 and 4."""
     df = entries(spark, folder).where(F.col("gender").isin(*GENDERS) & F.col("word").isNotNull())
     lw = F.lower("word")
     rows = df.select("gender", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"), lw.alias("w"))
@@ -449,6 +461,7 @@ def common_characters(df: DataFrame, k: int = 20) -> list[str]:
 
 
 def lexicon_spelling_complexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per word: letters outside the commonest characters, consonant clusters, and their combined score."""
     df = entries(spark, folder)
     common = common_characters(df)
     uncommon, clusters, score = W.spelling_complexity("word", common)
@@ -457,6 +470,7 @@ def lexicon_spelling_complexity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lexicon_compound_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Proposed compound parts of each word, and whether it is hyphenated or long."""
     df = entries(spark, folder)
     return df.select(
         "word", W.compound_parts("word").alias("parts"),
@@ -466,22 +480,26 @@ def lexicon_compound_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lexicon_irregular_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Per word: edit distance to its lemma and whether the form departs irregularly from it."""
     df = entries(spark, folder).where(F.col("word").isNotNull())
     return df.select("word", "base_form", W.irregular_distance("word", "base_form").alias("distance"),
                      W.irregular_flag("word", "base_form").alias("irregular"))
 
 
 def lexicon_phonotactics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per word: vowel-consonant pattern, syllable estimate and stress position."""
     df = entries(spark, folder).where(F.col("word").isNotNull())
     return df.select("word", W.phonotactic_pattern("word").alias("pattern"), W.syllable_count("word").alias("syllables"),
                      W.stress_position("word").alias("stress"))
 
 
 def lexicon_hypernyms(spark: SparkSession, folder: str) -> DataFrame:
+    """A guessed head noun (hypernym) from the first sense of each definition."""
     return entries(spark, folder).select("word", W.hypernym("definitions").alias("hypernym"))
 
 
 def lexicon_provenance_score(spark: SparkSession, folder: str) -> DataFrame:
+    """A completeness score per entry: transcription, lemma, valid gender and frequency, minus odd characters."""
     return entries(spark, folder).select("word", W.provenance_score(
         "word", "phonological_transcription", "base_form", "gender", "frequency_index").alias("score"))
 
@@ -528,6 +546,7 @@ def edit_neighbours_of(words: DataFrame, col: str = "word") -> DataFrame:
 
 
 def lexicon_edit_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For each distinct word, how many other words are exactly one edit away."""
     return edit_neighbours_of(entries(spark, folder))
 
 
@@ -535,6 +554,7 @@ def lexicon_edit_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lexicon_lexical_diversity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entry: definition length in characters and letter tokens, and the share of distinct tokens."""
     df = entries(spark, folder).select("word", "definitions", W.letter_tokens("definitions").alias("_t"))
     return df.select(
         "word", F.coalesce(F.char_length("definitions"), F.lit(0)).cast("int").alias("def_chars"),
@@ -551,6 +571,7 @@ def ngram_rows(df: DataFrame, ns=(2, 3, 4), keep=("word",)) -> DataFrame:
 
 
 def lexicon_ngram_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per n from 2 to 4: total and distinct word n-grams of the definitions and their spread over entries."""
     rows = ngram_rows(entries(spark, folder), keep=())
     per_n = rows.groupBy("n").agg(
         F.sum(F.size("grams")).cast("long").alias("total"),
@@ -696,6 +717,7 @@ def clusters_of(df: DataFrame, encoder: semantic.Encoder | None = None, seed: in
 
 
 def lexicon_semantic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The k-means cluster of each entry's definition vector (null without a definition)."""
     return clusters_of(entries(spark, folder)).select("word", "cluster")
 
 

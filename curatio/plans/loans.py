@@ -68,6 +68,7 @@ def missing_years_of(stored: DataFrame, availability: DataFrame, first_year: int
 
 
 def loans_missing_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The refresh plan: per media type, the run of available years right after the latest stored one."""
     return missing_years_of(loans(spark, folder), read_table(spark, folder, "loan_availability"))
 
 
@@ -95,6 +96,7 @@ def fetch_clean_of(fetches: DataFrame) -> DataFrame:
 
 
 def loan_fetch_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetched records repaired (shifted fields), decoded (accents), typed and renamed to the loans schema."""
     return fetch_clean_of(read_table(spark, folder, "loan_fetches"))
 
 
@@ -209,6 +211,7 @@ def loans_null_split(spark: SparkSession, folder: str, columns=("author", "year"
 
 
 def loans_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """SQL nulls per column and rows with any null; empty text and '-' count as values."""
     return profile.null_profile(loans(spark, folder))
 
 
@@ -221,10 +224,12 @@ def loans_null_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loans_column_duplication(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column: rows repeating an earlier value, that share, and values seen more than once."""
     return profile.column_duplication(loans(spark, folder))
 
 
 def loans_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, share of rows and loans per (media type, audience), missing values kept as a group."""
     df = loans(spark, folder)
     total = df.count()
     counts = df.groupBy("media_type", "audience").agg(
@@ -250,6 +255,7 @@ def loans_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loans_year_media_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans per year split by media type, zero-filled, with each type's share of the year."""
     df = loans(spark, folder).where(F.col("year").isNotNull())
     sums = df.groupBy("year").agg(
         *[F.coalesce(F.sum(F.when(F.col("media_type") == m, F.col("nb_loans"))), F.lit(0)).cast("long").alias(m)
@@ -303,6 +309,7 @@ def loans_box_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loans_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan rows outside the interquartile fences of all counts, with the fences."""
     df = loans(spark, folder)
     counts = df.select(F.col("nb_loans").cast("double").alias("v"))
     row = {"q1": exact_quantile(counts, "v", 0.25), "q3": exact_quantile(counts, "v", 0.75)}
@@ -319,6 +326,7 @@ def loans_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loans_log_z_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan rows whose log count lies more than three population deviations from the mean."""
     df = loans(spark, folder).where(F.col("nb_loans") > 0).withColumn("_l", F.log1p("nb_loans"))
     row = first_row(df.agg(F.avg("_l").alias("m"), F.stddev_pop("_l").alias("s")))
     cols = ["year", "title", "author", "media_type", "nb_loans"]
@@ -438,6 +446,7 @@ def loans_yoy_matrix(spark: SparkSession, folder: str, k: int = 50) -> DataFrame
 
 
 def loans_top_authors(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` authors with the most loans, leaving out unknown-author placeholders."""
     df = loans(spark, folder).where(known_author())
     sums = df.groupBy("author").agg(F.sum("nb_loans").cast("long").alias("loans"))
     return top_k(sums, [F.col("loans").desc(), F.col("author").asc()], k).select(
@@ -446,6 +455,7 @@ def loans_top_authors(spark: SparkSession, folder: str, k: int = 20) -> DataFram
 
 
 def loans_top_authors_per_audience(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Within each audience, the ``k`` authors with the most loans."""
     df = loans(spark, folder).where(F.col("audience").isNotNull() & known_author())
     sums = df.groupBy("audience", "author").agg(F.sum("nb_loans").cast("long").alias("loans"))
     return top_k_per_group(sums, ["audience"], [F.col("loans").desc(), F.col("author").asc()], k).select(
