@@ -308,3 +308,34 @@ def test_exact_quantile_in_bounded_memory(spark):
     for q in (0.0, 0.01, 0.25, 0.5, 0.7, 0.99, 1.0):
         got = exact_quantile(df, "v", q, collect_limit=500, accuracy=100)
         assert got == pytest.approx(float(np.quantile(vals, q)), rel=1e-12, abs=1e-9), q
+
+
+def test_generic_cleaning_operators(spark):
+    df = spark.createDataFrame(
+        [(" 2024-01-02 ", "1.5", " x ", 1), ("2024-01-03", "2", "-", 2), (None, "", "", 3)],
+        "d string, n string, t string, k int")
+    typed = clean.infer_types(df)
+    assert dict(typed.dtypes)["d"] == "date" and dict(typed.dtypes)["n"] == "double" and dict(typed.dtypes)["t"] == "string"
+    kept, dropped = clean.split_on_nulls(df, ["d"])
+    assert kept.count() == 2 and dropped.count() == 1
+    with pytest.raises(ValueError):
+        clean.split_on_nulls(df, ["nope"])
+    sent = [r["t"] for r in clean.normalize_sentinels(df, ["t"]).orderBy("k").collect()]
+    assert sent == ["x", None, None]
+    ordered = clean.order_columns(df, ["k", "missing", "t"], keep_rest=False, constants={"src": "api"})
+    assert ordered.columns == ["k", "t"]
+    tagged = clean.order_columns(df, ["k"], constants={"src": "api"})
+    assert tagged.columns[0] == "k" and "src" in tagged.columns
+
+
+def test_top_keys_and_intervals(spark):
+    rows = spark.createDataFrame([("a", D(2020, 1, d)) for d in (1, 2, 3, 10)] + [("b", D(2020, 1, 2))],
+                                 "g string, day date")
+    top = clean.restrict_to_top_keys(rows, "g", 1)
+    assert {r["g"] for r in top.collect()} == {"a"} and top.count() == 4
+    spans = spark.createDataFrame([("a", D(2020, 1, 2), D(2020, 1, 3)), ("b", D(2020, 1, 5), D(2020, 1, 6))],
+                                  "g string, start_date date, end_date date")
+    inside = clean.rows_in_intervals(rows, spans, "day", group_col="g")
+    assert sorted((r["g"], r["day"].day) for r in inside.collect()) == [("a", 2), ("a", 3)]
+    anywhere = clean.rows_in_intervals(rows, spans, "day")
+    assert sorted((r["g"], r["day"].day) for r in anywhere.collect()) == [("a", 2), ("a", 3), ("b", 2)]
