@@ -60,22 +60,24 @@ def parse_whole_number(c) -> Column:
     return F.when((d == F.floor(d)) & (F.abs(d) <= F.lit(2147483647.0)), d.cast("int"))
 
 
+# A yyyy-MM-dd date, captured (surrounding white space allowed where stated).
+_ISO_DATE = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
+
+
 def parse_iso_date(c) -> Column:
-    """Date from the first ten characters when they form a valid ``yyyy-MM-dd`` date."""
+    """Date from the first ten characters when they form a valid ``yyyy-MM-dd`` date.
+
+    The text is captured by one regex and cast once, so no sub-expression is repeated (which
+    also keeps generated code simple inside aggregations).
+    """
     head = F.substring(col_of(c), 1, 10)
-    return F.when(
-        head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-        F.try_to_timestamp(head, F.lit("yyyy-MM-dd")).cast("date"),
-    )
+    return F.regexp_extract(head, rf"^{_ISO_DATE}$", 1).try_cast("date")
 
 
 def is_iso_date_text(c) -> Column:
     """True when the trimmed text is exactly a valid ``yyyy-MM-dd`` date."""
-    t = trim_unicode(c)
-    return F.coalesce(
-        t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_timestamp(t, F.lit("yyyy-MM-dd")).isNotNull(),
-        F.lit(False),
-    )
+    captured = F.regexp_extract(col_of(c), rf"(?U)^{WS_CLASS}*{_ISO_DATE}{WS_CLASS}*$", 1)
+    return F.coalesce(captured.try_cast("date").isNotNull(), F.lit(False))
 
 
 def parse_instant(c) -> Column:
