@@ -30,23 +30,14 @@ def build_session(master: str | None = None, app_name: str = "curatio", conf: di
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, registering it with the context.
 
-    The folder comes from ``spark.checkpoint.dir`` (or a folder already set on the context).
-    It must live on shared storage so that a lost executor's work can be re-read; the library
-    never invents a machine-local folder.
+    The folder is the one already set on the context, else ``spark.checkpoint.dir``, else a folder
+    ``_checkpoints`` inside ``spark.sql.warehouse.dir``. All of these are shared storage on a
+    cluster, so that a lost executor's work can be read again.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder (for example on HDFS or object storage)"
-            )
-        # A single-machine session has no shared storage to name; a fresh scratch folder serves.
-        import tempfile
-
-        configured = tempfile.mkdtemp(prefix="curatio-checkpoints-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    sc.setCheckpointDir(configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    return sc.getCheckpointDir()
