@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curatio.llm import packing, token_files
+from curatio.llm import language, packing, token_files, vectors
 from curatio.llm.shared import new_folder
 from curatio.sources.tables import read_table
 
@@ -29,3 +30,16 @@ def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def document_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Places every document in a training batch of documents of similar length."""
     return packing.pack_batches(read_table(spark, folder, "documents"), tokenizer_path())
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector id, among all vectors."""
+    return vectors.top_matches(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    held = language.held_out(F.col("doc_id"))
+    model = language.learn(docs.where(~held))
+    return language.identify(docs.select("doc_id", held.alias("held_out"), "text"), model).drop("text")
