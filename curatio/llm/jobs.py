@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curatio.llm import language, packing, token_files, vectors
+from curatio.llm import language, packing, personal_data, token_files, vectors
 from curatio.llm.shared import new_folder
 from curatio.sources.tables import read_table
 
@@ -43,3 +43,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held = language.held_out(F.col("doc_id"))
     model = language.learn(docs.where(~held))
     return language.identify(docs.select("doc_id", held.alias("held_out"), "text"), model).drop("text")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and secrets in every document."""
+    return personal_data.find_personal_data(read_table(spark, folder, "documents"))
