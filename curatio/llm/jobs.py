@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curatio.llm import language, packing, personal_data, token_files, vectors
+from curatio.llm import decontamination, language, packing, personal_data, token_files, vectors
 from curatio.llm.shared import new_folder
 from curatio.sources.tables import read_table
 
@@ -48,3 +48,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data and secrets in every document."""
     return personal_data.find_personal_data(read_table(spark, folder, "documents"))
+
+
+def documents_with_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark question, with the question."""
+    return decontamination.find_questions(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
