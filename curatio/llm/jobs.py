@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curatio.llm import decontamination, language, packing, personal_data, token_files, vectors
+from curatio.llm import boilerplate, decontamination, language, packing, personal_data, token_files, vectors
 from curatio.llm.shared import new_folder
 from curatio.sources.tables import read_table
 
@@ -53,3 +53,10 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def documents_with_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark question, with the question."""
     return decontamination.find_questions(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that many sites share."""
+    kept = boilerplate.remove_boilerplate(read_table(spark, folder, "documents"))
+    text = F.coalesce("text", F.lit(""))
+    return kept.select("doc_id", "lines_removed", F.length(text).cast("long").alias("kept_chars"), F.sha2(text, 256).alias("kept_sha256"))
