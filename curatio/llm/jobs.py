@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curatio.llm import boilerplate, decontamination, language, packing, personal_data, token_files, vectors
+from curatio.llm import boilerplate, decontamination, language, near_duplicates, packing, personal_data, token_files, vectors
 from curatio.llm.shared import new_folder
 from curatio.sources.tables import read_table
 
@@ -60,3 +60,8 @@ def document_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     kept = boilerplate.remove_boilerplate(read_table(spark, folder, "documents"))
     text = F.coalesce("text", F.lit(""))
     return kept.select("doc_id", "lines_removed", F.length(text).cast("long").alias("kept_chars"), F.sha2(text, 256).alias("kept_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by links between those that share 85 % of their four-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), size=4, percent=85)
