@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curatio.llm import boilerplate, decontamination, language, near_duplicates, packing, personal_data, token_files, vectors
+from curatio.llm import (
+    boilerplate,
+    decontamination,
+    language,
+    near_duplicates,
+    packing,
+    personal_data,
+    repeated_passages,
+    token_files,
+    vectors,
+)
 from curatio.llm.shared import new_folder
 from curatio.sources.tables import read_table
 
@@ -65,3 +75,9 @@ def document_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by links between those that share 85 % of their four-word shingles."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), size=4, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 200-byte strings that occur more than once in the corpus."""
+    kept = repeated_passages.remove_repeated(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

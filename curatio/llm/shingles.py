@@ -29,25 +29,35 @@ def _values() -> np.ndarray:
 
 
 VALUES = _values()
+IS_STOP = np.isin(np.arange(256), (ord("."), ord(",")))
+IS_LETTER = np.isin(np.arange(256) | 32, range(ord("a"), ord("z") + 1)) & (np.arange(256) < 128)
 IS_SPACE = np.isin(np.arange(256), SPACES)
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
-    powers = np.full(n, base, "uint64")
-    powers[:1] = 1
-    return np.multiply.accumulate(powers)
+    factors = np.full(n, base, "uint64")
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
 
 
-POWERS, INVERSES = _powers(BASE, BYTES_AT_ONCE), _powers(INVERSE, BYTES_AT_ONCE)
+KEPT_POWERS = {int(base): _powers(base, BYTES_AT_ONCE + 1) for base in (BASE, INVERSE)}
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the words in UTF-8 bytes, A-Z taken as a-z.
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers of BASE or INVERSE modulo 2 ** 64."""
+    kept = KEPT_POWERS[int(base)]
+    return kept[:n] if n <= len(kept) else _powers(base, n)
+
+
+def word_hashes(data: np.ndarray, stops: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the words in UTF-8 bytes, A-Z taken as a-z.
+
+    With ``stops``, a full stop or comma that ends a word after a letter a-z is a word of its own.
 
     A word's hash is its stretch of one running polynomial sum over all bytes, shifted to start at
     the power zero, so that all words are hashed by a few array operations.
     """
-    starts, hashes, done = [], [], 0
+    starts, ends, hashes, done = [], [], [], 0
     while done < len(data):
         end = min(done + BYTES_AT_ONCE, len(data))
         spaces = IS_SPACE[data[done:end]]
@@ -57,16 +67,21 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             following = np.flatnonzero(IS_SPACE[data[end:]])
             end = end + int(following[0]) if len(following) else len(data)
         part, n = data[done:end], end - done
-        powers, inverses = (POWERS, INVERSES) if n <= len(POWERS) else (_powers(BASE, n), _powers(INVERSE, n))
+        inverses = powers(INVERSE, n)
         edges = np.flatnonzero(np.diff(~IS_SPACE[part], prepend=False, append=False))
         first, last = edges[::2], edges[1::2]
-        running = np.concatenate([np.zeros(1, "uint64"), np.cumsum(VALUES[part] * powers[:n], dtype="uint64")])
+        if stops:
+            long = last[last - first > 1]
+            cuts = long[IS_STOP[part[long - 1]] & IS_LETTER[part[long - 2]]] - 1
+            first, last = np.sort(np.concatenate([first, cuts])), np.sort(np.concatenate([last, cuts]))
+        running = np.concatenate([np.zeros(1, "uint64"), np.cumsum(VALUES[part] * powers(BASE, n), dtype="uint64")])
         hashes.append(mixed((running[last] - running[first]) * inverses[first]))
         starts.append(first + done)
+        ends.append(last + done)
         done = end
     if not starts:
-        return np.empty(0, "int64"), np.empty(0, "uint64")
-    return np.concatenate(starts), np.concatenate(hashes)
+        return np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0, "uint64")
+    return np.concatenate(starts), np.concatenate(ends), np.concatenate(hashes)
 
 
 def shingle_sets(texts: Sequence[str | None], size: int) -> Iterator[np.ndarray]:
@@ -75,9 +90,9 @@ def shingle_sets(texts: Sequence[str | None], size: int) -> Iterator[np.ndarray]
     A text of fewer words has one shingle of all of them; a null text or one without words has none.
     """
     raw = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
-    starts, words = word_hashes(np.frombuffer(b" ".join(raw), "uint8"))
+    starts, _, words = word_hashes(np.frombuffer(b" ".join(raw), "uint8"))
     bounds = np.searchsorted(starts, np.cumsum([0] + [len(r) + 1 for r in raw]))
-    order = _powers(INVERSE, size + 1)[1:]
+    order = powers(INVERSE, size + 1)[1:]
     joined = np.zeros(max(0, len(words) - size + 1), "uint64")
     for k in range(size):
         joined += words[k : k + len(joined)] * order[k]
