@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import chain
+from functools import cache
 
 import numpy as np
 
+from curatio.llm.shingles import word_hashes
+
 # Words that a worker keeps; beyond it the memory starts anew. It changes speed, never results.
-MAX_WORDS = 1 << 20
-# Texts whose new words are encoded together.
-TEXTS_AT_ONCE = 256
+MAX_WORDS = 1_000_000
+# Texts whose words are looked up together.
+TEXTS_AT_ONCE = 1000
+# How a BPE with word ends marks the last token of a word.
+END_OF_WORD = "</w>"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, such as a BPE with word ends.
+    """Encodes texts with a lower-casing tokenizer that drops white space, such as a BPE with word ends.
 
-    No token of such a tokenizer spans a space or a line feed, so a text's ids are those of its
-    space-separated words in order, and a word needs to be encoded only once. Ids equal those of
+    No token of such a tokenizer spans white space, or a letter and a full stop after it, so a
+    text's ids are those of its words in order and each distinct word is encoded only once. Words
+    are told apart by a 64-bit hash that takes A-Z as a-z. Ids equal those of
     ``tokenizer.encode(text, add_special_tokens=False)``.
     """
 
@@ -26,49 +31,73 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
-        self.known: dict[str, tuple[int, ...]] = {"": ()}
+        self.known: dict[int, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(END_OF_WORD)]] = True
+        # Special tokens are the tokenizer's to find: they are case-sensitive and may join words.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
-    def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null gives none."""
-        found: list[np.ndarray] = []
+        found: list[bytes] = []
         for at in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [(text or "").replace("\n", " ").split(" ") for text in texts[at : at + TEXTS_AT_ONCE]]
-            ids = [list(map(self.known.get, words)) for words in split]
-            short = [k for k, parts in enumerate(ids) if None in parts]
-            missing = {word for k in short for word, part in zip(split[k], ids[k]) if part is None}
-            if len(self.known) + len(missing) > self.max_words:
-                self.known, short = {"": ()}, range(len(split))
-                missing = set(chain.from_iterable(split)) - {""}
-            if missing:
-                self._learn(missing)
-                for k in short:
-                    ids[k] = map(self.known.__getitem__, split[k])
-            found += [np.array(list(chain.from_iterable(parts)), dtype="<u4") for parts in ids]
+            some = [text or "" for text in texts[at : at + TEXTS_AT_ONCE]]
+            whole = [k for k, text in enumerate(some) if any(s in text for s in self.special)]
+            encoded = self.tokenizer.encode_batch_fast([some[k] for k in whole], add_special_tokens=False)
+            for k in whole:
+                some[k] = ""
+            ids = self._encode_words(some)
+            for k, one in zip(whole, encoded):
+                ids[k] = np.array(one.ids, "<u4").tobytes()
+            found += ids
+        return found
+
+    def _encode_words(self, texts: list[str]) -> list[bytes]:
+        raw = [text.encode("utf-8", "replace") for text in texts]
+        data = b" ".join(raw)
+        starts, ends, hashes = word_hashes(np.frombuffer(data, "uint8"), stops=True)
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        keys = distinct.tolist()
+        parts = list(map(self.known.get, keys))
+        missing = [k for k, part in enumerate(parts) if part is None]
+        if len(self.known) + len(missing) > self.max_words:
+            self.known, missing = {}, range(len(keys))
+        if missing:
+            spans = zip(starts[first[missing]].tolist(), ends[first[missing]].tolist())
+            for k, ids in zip(missing, self._learn([data[a:b].decode() for a, b in spans])):
+                self.known[keys[k]] = parts[k] = ids
+        # Each word's ids, copied from those of the distinct words in one go.
+        sizes = np.array([len(part) // 4 for part in parts], "int64")
+        pool, begins = np.frombuffer(b"".join(parts), "<u4"), np.cumsum(sizes) - sizes
+        lengths = sizes[which]
+        after = np.cumsum(lengths)
+        ids = pool[np.repeat(begins[which] - after + lengths, lengths) + np.arange(after[-1] if len(after) else 0)]
+        bounds = np.searchsorted(starts, np.cumsum([0] + [len(r) + 1 for r in raw]))
+        cuts = np.concatenate([np.zeros(1, "int64"), after])[bounds].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """Ids of each word; words of letters, one word to the tokenizer too, go in a single call."""
+        found = [b""] * len(words)
+        letters = [k for k, word in enumerate(words) if word.isalpha()]
+        if letters:
+            (encoded,) = self.tokenizer.encode_batch_fast([" ".join([words[k] for k in letters])], add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4")
+            ends, joined = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes()
+            if len(ends) == len(letters):
+                for k, start, end in zip(letters, [0, *ends], ends):
+                    found[k] = joined[start:end]
+            else:  # a tokenizer that cuts inside letters
+                letters = []
+        done = set(letters)
+        others = [k for k in range(len(words)) if k not in done]
+        for k, one in zip(others, self.tokenizer.encode_batch_fast([words[k] for k in others], add_special_tokens=False)):
+            found[k] = np.array(one.ids, "<u4").tobytes()
         return found
 
-    def _learn(self, words: set[str]) -> None:
-        # A full stop or comma after letters is a token of its own, so only the letters need encoding.
-        stopped = [w for w in words if w[-1] in ".," and w[:-1].isalpha()]
-        letters = {w for w in words if w.isalpha()}.union(w[:-1] for w in stopped)
-        self._learn_letters(sorted(letters.difference(self.known)))
-        others = list(words.difference(letters, stopped)) + [m for m in ".," if m not in self.known]
-        for word, encoded in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False)):
-            self.known[word] = tuple(encoded.ids)
-        for word in stopped:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
 
-    def _learn_letters(self, words: list[str]) -> None:
-        """Encodes words of letters in one call; each is one word to the tokenizer too."""
-        if not words:
-            return
-        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids, owner = encoded.ids, np.array(encoded.word_ids)
-        ends = np.flatnonzero(np.diff(owner, append=-1)) + 1
-        if len(ends) != len(words):  # a tokenizer that cuts inside letters
-            for word, one in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False)):
-                self.known[word] = tuple(one.ids)
-            return
-        start = 0
-        for word, end in zip(words, ends.tolist()):
-            self.known[word] = tuple(ids[start:end])
-            start = end
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this worker process, which keeps its words from one task to the next."""
+    return WordEncoder(path)

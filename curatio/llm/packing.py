@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curatio.llm.encoding import WordEncoder
+from curatio.llm.encoding import word_encoder
 from curatio.llm.shared import written
 
 BUCKETS = 16
@@ -26,9 +26,9 @@ def token_lengths(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: st
     """Number of tokens of every whole text (null: 0), as columns ``key`` and ``n_tokens``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
-            lengths = [len(ids) for ids in encoder.encode(batch.column(1).to_pylist())]
+            lengths = [len(ids) // 4 for ids in encoder.encode(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lengths, pa.int64())], names=[key, "n_tokens"])
 
     return docs.select(F.col(key).cast("long"), text).mapInArrow(count, f"{key} long, n_tokens long")

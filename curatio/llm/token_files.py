@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curatio.llm.encoding import WordEncoder
+from curatio.llm.encoding import WordEncoder, word_encoder
 from curatio.llm.shared import open_store
 
 DOCUMENT_IDS_MAGIC = 0x184D2A50
@@ -56,7 +56,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, output: str, end_id: int,
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         store, folder = open_store(output)
         name = f"tokens-{uuid.uuid4().hex}.zst"
         first = next((b for b in batches if b.num_rows), None)
@@ -83,7 +83,7 @@ def encoded(encoder: WordEncoder, first: pa.RecordBatch, rest: Iterable[pa.Recor
         for at in range(0, part.num_rows, 1000):
             some = part.slice(at, 1000)
             for doc, ids in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist())):
-                yield doc, ids.tobytes() + end
+                yield doc, ids + end
 
 
 def write_frames(out, rows: Iterable[tuple[int, bytes]]) -> tuple[int, int]:
