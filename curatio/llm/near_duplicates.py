@@ -33,6 +33,10 @@ MOST_MATCHES = 6
 VERIFY_COST = 30
 
 TEXTS_AT_ONCE = 500
+# Size of a set's bitmap: sets that differ in more bits than they may differ in shingles aren't similar.
+BITS = 1024
+# Holders of one shingle that are compared in one block.
+HOLDERS_PER_BLOCK = 1000
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
@@ -42,23 +46,44 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list[i
             yield part.column(0).to_pylist(), list(shingle_sets(part.column(1).to_pylist(), size))
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Parity of the number of shingles in each of some classes, packed in 64-bit integers.
+
+    There are BITS classes or, for large sets, the power of two from twice the set's size on. The
+    halves of a bitmap combine to the one with half the classes.
+    """
+    bits = max(BITS, 1 << (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles >> 7) & (bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view("int64")
+
+
+def shortest(bits: np.ndarray) -> np.ndarray:
+    """The bitmap combined to BITS classes."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, BITS // 64), axis=0)
+
+
 def _digest(size: int):
-    """Per document the size and two checksums of its set; frequent shingles as rows without a document."""
+    """Per document the size, two checksums and the bitmap of its set; frequent shingles as rows without a document."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc", "n", "sum", "check"]
+        names = ["doc", "n", "sum", "check", "bits", "short"]
         waiting, n_waiting = [], 0
 
         def frequent() -> pa.RecordBatch:
             found, counts = np.unique(np.concatenate(waiting), return_counts=True)
             often = counts >= LEAST_COUNT
             nothing = pa.nulls(int(often.sum()), pa.int64())
-            return pa.RecordBatch.from_arrays([nothing, pa.array(counts[often]), pa.array(found[often]), nothing], names=names)
+            return pa.RecordBatch.from_arrays(
+                [nothing, pa.array(counts[often]), pa.array(found[often]), nothing, *2 * [pa.nulls(len(nothing), pa.list_(pa.int64()))]],
+                names=names,
+            )
 
         for docs, sets in _sets(batches, size):
             sums = [(int(s.sum()), int(mixed(s.view("uint64")).view("int64").sum())) for s in sets]
             columns = (docs, [len(s) for s in sets], [a for a, _ in sums], [b for _, b in sums])
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
+            bits = [bitmap(s) for s in sets]
+            maps = [pa.array(b, pa.list_(pa.int64())) for b in (bits, [shortest(b) for b in bits])]
+            yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in columns], *maps], names=names)
             waiting += sets
             n_waiting += sum(map(len, sets))
             if n_waiting > COUNTED_AT_ONCE:
@@ -106,6 +131,52 @@ def _prefixes(size: int, percent: int, frequent: np.ndarray, counts: np.ndarray)
     return prefixes
 
 
+def _crossing(percent: int):
+    """Pairs of documents in different components that share a shingle and may be similar by size and bitmap.
+
+    Rows come sorted by token, first and second block; further columns: block, doc, n, matches,
+    label, short bitmap.
+    """
+
+    def pairs(cell: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        block, doc, n, matches, label, short = cell
+        second = block != block[0] if (block != block[0]).any() else np.ones(len(block), bool)
+        for k in np.flatnonzero(~second if not second.all() else second):
+            rest = np.flatnonzero(second & (label != label[k]) & ((doc > doc[k]) | ~second[k]))
+            fits = np.minimum(n[rest], n[k]) * 100 >= np.maximum(n[rest], n[k]) * percent
+            rest = rest[fits]
+            if not len(rest):
+                continue
+            apart = np.bitwise_count(short[rest] ^ short[k]).sum(axis=1, dtype="int64")
+            most = (n[rest] + n[k] - apart) // 2
+            rest = rest[most * 100 >= (n[rest] + n[k] - most) * percent]
+            low, high = np.minimum(doc[rest], doc[k]), np.maximum(doc[rest], doc[k])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(low), pa.array(high), pa.array(np.minimum(matches[rest], matches[k]))], names=["a", "b", "asked"]
+            )
+
+    def crossing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[list[np.ndarray]] = []
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            columns = [c.to_numpy() for c in batch.columns[:-1]]
+            short = batch.column(8).flatten().to_numpy().view("uint64").reshape(batch.num_rows, -1)
+            keys = np.stack([c.astype("int64") for c in columns[:3]], axis=1)
+            bounds = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(bounds, bounds[1:]):
+                if last is not None and (keys[start] != last).any():
+                    yield from pairs([np.concatenate(c) for c in zip(*waiting)])
+                    waiting = []
+                last = keys[start]
+                waiting.append([c[start:end] for c in (*columns[3:], short)])
+        if waiting:
+            yield from pairs([np.concatenate(c) for c in zip(*waiting)])
+
+    return crossing
+
+
 def _full_sets(size: int):
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs, sets in _sets(batches, size):
@@ -124,7 +195,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     whole numbers; rows that repeat one are one document whose texts all count.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("body"))
-    digests = written(texts.mapInArrow(_digest(size), "doc long, n long, sum long, `check` long"), "digests")
+    digests = written(texts.mapInArrow(_digest(size), "doc long, n long, sum long, `check` long, bits array<long>, short array<long>"), "digests")
     known = digests.where(F.col("doc").isNotNull())
     copies = known.where("n > 0").groupBy("n", "sum", "check").agg(F.min("doc").alias("first"))
 
@@ -154,30 +225,35 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
         .select(F.col("leader.doc").alias("a"), F.col("doc").alias("b"))
         .distinct()
     )
-    links = _verified(texts, stars, size, percent)
+    links = _verified(texts, known, stars, size, percent)
     labels = connected_components(links)
     labelled = shared.join(labels, shared["doc"] == labels["node"], "left").select(
         "token", "doc", "n", "matches", F.coalesce("component", "doc").alias("label")
     )
+    # Only shingles that documents of different components share are left. Their holders meet in
+    # blocks, so that a shingle held by most documents is spread over many groups.
+    spread = labelled.groupBy("token").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.ceil(F.count(F.lit(1)) / HOLDERS_PER_BLOCK).cast("int").alias("blocks")
+    )
     apart = written(
-        labelled.join(labelled.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high"), "token")
-        .select("token", "doc", "n", "matches", "label"),
+        labelled.join(spread.where("low != high").select("token", "blocks"), "token")
+        .select("token", "doc", "matches", "label", F.pmod(F.xxhash64("doc"), "blocks").cast("int").alias("block"), "blocks"),
         "apart",
     )
-    sides = apart.select("token", "label").distinct()
-    left = apart.select("token", F.col("label").alias("low"), F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("matches").alias("m_a"))
-    right = apart.select("token", F.col("label").alias("high"), F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("matches").alias("m_b"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    held = apart.join(known.select("doc", "n", "short"), "doc").select("token", "doc", "n", "matches", "label", "block", other, "short")
+    cell = [F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")]
     crossing = (
-        sides.withColumnRenamed("label", "low").join(sides.withColumnRenamed("label", "high"), "token").where("low < high")
-        .join(left, ["token", "low"])
-        .join(right, ["token", "high"])
-        .where(fits(F.col("n_a"), F.col("n_b")))
+        held.select("token", *cell, "block", "doc", "n", "matches", "label", "short")
+        .repartition("token", "first", "second")
+        .sortWithinPartitions("token", "first", "second")
+        .mapInArrow(_crossing(percent), "a long, b long, asked int")
         .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("held"), F.min(F.least("m_a", "m_b")).alias("asked"))
+        .agg(F.count(F.lit(1)).alias("held"), F.min("asked").alias("asked"))
         .where("held >= asked")
         .select("a", "b")
     )
-    others = _verified(texts, crossing, size, percent)
+    others = _verified(texts, known, crossing, size, percent)
     grouped = connected_components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(others))
 
     first = known.join(copies, ["n", "sum", "check"], "left").select("doc", "n", F.coalesce("first", "doc").alias("first"))
@@ -187,16 +263,44 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     return found
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    pairs = written(pairs, "pairs")
-    involved = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
+def _similar(overlap: Column, n: Column, other: Column, percent: int) -> Column:
+    return overlap * 100 >= (n + other - overlap) * percent
+
+
+def _verified(texts: DataFrame, known: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough.
+
+    Bitmaps rule most pairs out: two sets differ in at least as many shingles as bits, which bounds
+    their overlap from above. Only documents of the pairs left are read in full.
+    """
+    width = F.least(F.size("bits_a"), F.size("bits_b"))
+
+    def narrowed(bits: str) -> Column:
+        """A bitmap of twice the width combined to the other's; sizes that differ more never link."""
+        halves = F.zip_with(F.slice(bits, F.lit(1), width), F.slice(bits, width + 1, width), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bits) > width, halves).otherwise(F.col(bits))
+
+    apart = F.aggregate(
+        F.zip_with(narrowed("bits_a"), narrowed("bits_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y)).cast("long")),
+        F.lit(0).cast("long"),
+        lambda x, y: x + y,
+    )
+    most = F.floor((F.col("n_a") + F.col("n_b") - apart) / 2)
+    possible = written(
+        pairs.join(known.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a")), "a")
+        .join(known.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b")), "b")
+        .where(_similar(most, F.col("n_a"), F.col("n_b"), percent))
+        .select("a", "b")
+        .distinct(),
+        "pairs",
+    )
+    involved = written(possible.select(F.col("a").alias("doc")).union(possible.select("b")).distinct(), "involved")
     sets = written(texts.join(involved, "doc", "left_semi").mapInArrow(_full_sets(size), "doc long, tokens array<long>"), "sets")
     overlap = F.size(F.array_intersect("left", "right"))
     return written(
-        pairs.join(sets.select(F.col("doc").alias("a"), F.col("tokens").alias("left")), "a")
+        possible.join(sets.select(F.col("doc").alias("a"), F.col("tokens").alias("left")), "a")
         .join(sets.select(F.col("doc").alias("b"), F.col("tokens").alias("right")), "b")
-        .where(overlap * 100 >= (F.size("left") + F.size("right") - overlap) * percent)
+        .where(_similar(overlap, F.size("left"), F.size("right"), percent))
         .select("a", "b"),
         "similar",
     )

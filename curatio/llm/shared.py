@@ -18,10 +18,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read again.
 
-    Later steps then neither compute it anew nor depend on the executors that made it.
+    Later steps then neither compute it anew nor depend on the executors that made it. Spark deletes
+    the shuffle files of finished work when the driver collects garbage, so that is asked for here:
+    the disk then holds one step's shuffles instead of all.
     """
     folder = new_folder(df.sparkSession, name)
     df.write.parquet(folder)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
