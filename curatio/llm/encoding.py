@@ -10,7 +10,7 @@ import numpy as np
 from curatio.llm.shingles import word_hashes
 
 # Words that a worker keeps; beyond it the memory starts anew. It changes speed, never results.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 400_000
 # Texts whose words are looked up together.
 TEXTS_AT_ONCE = 1000
 # How a BPE with word ends marks the last token of a word.

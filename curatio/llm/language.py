@@ -30,7 +30,7 @@ LENGTHS = (1, 2, 3)
 SYMBOL_BITS = 7
 # Bytes and texts whose presence matrix is built at once.
 BYTES_AT_ONCE = 1 << 20
-TEXTS_AT_ONCE = 128
+TEXTS_AT_ONCE = 64
 
 
 def _symbols() -> np.ndarray:

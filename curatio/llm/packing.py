@@ -28,8 +28,10 @@ def token_lengths(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: st
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            lengths = [len(ids) // 4 for ids in encoder.encode(batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lengths, pa.int64())], names=[key, "n_tokens"])
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                lengths = [len(ids) // 4 for ids in encoder.encode(part.column(1).to_pylist())]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(lengths, pa.int64())], names=[key, "n_tokens"])
 
     return docs.select(F.col(key).cast("long"), text).mapInArrow(count, f"{key} long, n_tokens long")
 

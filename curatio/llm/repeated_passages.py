@@ -24,12 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curatio.llm.shared import written
+from curatio.llm.shared import passing, written
 from curatio.llm.shingles import BASE, INVERSE, mixed, powers
 
 GRAM = 50
 # Parts into which the strings through a sample are divided.
-PARTS = 12
+PARTS = 8
 # Bytes of texts handled together; a longer text is handled alone.
 BYTES_AT_ONCE = 1 << 20
 
@@ -211,27 +211,26 @@ def remove_repeated(docs: DataFrame, length: int = 200, key: str = "doc_id", tex
     character). ``key`` tells documents apart and is a whole number. ``length`` is more than GRAM + PARTS.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("body"))
-    sampled = written(texts.mapInArrow(_find_samples(length), "doc long, place long, gram long, context long, `from` long, `to` long"), "samples")
-    settled, contexts = _settle(sampled.withColumn("single", F.lit(True)), "gram", "context", ["doc", "place", "from", "to"])
+    samples_of_texts = texts.mapInArrow(_find_samples(length), "doc long, place long, gram long, context long, `from` long, `to` long")
+    with passing(samples_of_texts, "samples") as sampled:
+        settled, contexts = _settle(sampled.withColumn("single", F.lit(True)), "gram", "context", ["doc", "place", "from", "to"])
     wanted = contexts.groupBy("doc").agg(F.collect_list(F.struct("place", "from", "to", "single")).alias("contexts"))
-    cut = written(
+    contexts_cut = (
         wanted.join(texts, "doc").select("doc", "contexts", "body")
-        .mapInArrow(_cut_contexts, "doc long, place long, `from` long, single boolean, bytes binary"),
-        "cut",
+        .mapInArrow(_cut_contexts, "doc long, place long, `from` long, single boolean, bytes binary")
     )
-    parts = written(
-        cut.mapInArrow(
+    with passing(contexts_cut, "cut") as cut:
+        parts_of_contexts = cut.mapInArrow(
             _hash_parts(length, False),
             "doc long, place long, part int, shared long, reached long, `from` long, `to` long, single boolean",
-        ),
-        "parts",
-    )
-    settled_parts, open_parts = _settle(parts, "shared", "reached", ["doc", "place", "part"])
-    strings = written(
-        cut.drop("single").join(open_parts, ["doc", "place"]).select("doc", "place", "from", "single", "bytes", "part")
-        .mapInArrow(_hash_parts(length, True), "doc long, start long, hash long, single boolean"),
-        "strings",
-    )
+        )
+        with passing(parts_of_contexts, "parts") as parts:
+            settled_parts, open_parts = _settle(parts, "shared", "reached", ["doc", "place", "part"])
+        strings = written(
+            cut.drop("single").join(open_parts, ["doc", "place"]).select("doc", "place", "from", "single", "bytes", "part")
+            .mapInArrow(_hash_parts(length, True), "doc long, start long, hash long, single boolean"),
+            "strings",
+        )
     spot = F.struct("doc", "start")
     twice = strings.groupBy("hash").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).where("low != high").select("hash")
     found = strings.where("single").join(twice, "hash", "left_semi").select("doc", F.col("start").alias("from"), (F.col("start") + length).alias("to"))

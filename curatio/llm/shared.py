@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def passing(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """As :func:`written`, for the length of a ``with`` block, which then deletes the files.
+
+    For tables that are large and only lead to other written tables.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, name)
+    df.write.parquet(folder)
+    spark.sparkContext._jvm.System.gc()
+    try:
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a URI (``file:/x``, ``s3://...``, ``hdfs://...``) or a plain local path."""
     if uri.startswith("file:"):
