@@ -84,15 +84,16 @@ def cluster_count(n: int, max_k: int = 20, per_cluster: int = 200) -> int:
 
 
 def kmeans_labels(vectors: DataFrame, key_col: str, k: int, seed: int = 0, weight_col: str | None = None,
-                  max_iter: int = 20) -> DataFrame:
+                  max_iter: int = 20, slices: int = 32) -> DataFrame:
     """Fits k-means on ``embedding`` (or ready ``_features``) and returns ``key_col, cluster`` with labels renumbered densely.
 
     Renumbering by first appearance of the fitted centre index keeps every label in use even
-    when the fit leaves a centre empty.
+    when the fit leaves a centre empty. Rows are dealt by ``key_col`` to ``slices`` sorted partitions
+    first, so that labels depend on the data and the seed, not on how the session partitions.
     """
     from pyspark.ml.clustering import KMeans
 
-    data = as_features(vectors)
+    data = as_features(vectors).repartition(slices, key_col).sortWithinPartitions(key_col)
     km = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="_c", maxIter=max_iter)
     if weight_col:
         km = km.setWeightCol(weight_col)

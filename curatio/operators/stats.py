@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curatio.operators.ranking import global_positions
+
 
 def first_row(df: DataFrame):
     """Collect the single row of a global aggregate (a bounded, one-row result)."""
@@ -260,56 +262,22 @@ def group_summary(df: DataFrame, keys: Sequence[str], value_col: str, include_em
     return out.withColumn("count", F.coalesce("count", F.lit(0)))
 
 
-def exact_order_statistic(values: DataFrame, col: str, k: int, n: int, collect_limit: int = 100_000,
-                          accuracy: int = 10_000) -> float:
-    """The value of 0-based rank ``k`` among the ``n`` non-null values of ``col``, exactly.
+def exact_quantiles(values: DataFrame, col: str, qs: Sequence[float]) -> list[float | None]:
+    """The ``qs`` percentiles of non-null, non-NaN ``col`` with linear interpolation.
 
-    Memory stays bounded whatever the number of distinct values: each round asks a quantile
-    sketch for a narrow value window around the target rank, counts (in one pass) the values
-    below and inside it, and narrows again, until the window holds at most ``collect_limit``
-    values, which are then collected and sorted. A window whose bounds are equal is answered
-    directly. Each round shrinks the window by about ``accuracy / 4``.
+    Values are counted first, then one running total over the sorted distinct values finds every
+    rank that is needed: no value but these few reaches the driver, however many there are.
     """
-    v = F.col(col)
-    lo, hi = None, None  # current window [lo, hi]; None is unbounded
-    below = 0  # values strictly below lo
-    inside = n
-    while True:
-        window = values
-        if lo is not None:
-            window = window.where(v >= F.lit(lo))
-        if hi is not None:
-            window = window.where(v <= F.lit(hi))
-        if inside <= collect_limit:
-            ordered = sorted(r[0] for r in window.select(v).collect())
-            return float(ordered[k - below])
-        if lo is not None and lo == hi:
-            return float(lo)
-        r = (k - below) / max(inside - 1, 1)
-        delta = 4.0 / accuracy
-        qs = [max(0.0, r - delta), min(1.0, r + delta)]
-        a, b = window.agg(F.percentile_approx(v, F.array(*[F.lit(x) for x in qs]), accuracy).alias("q")).first()["q"]
-        counts = window.agg(
-            F.count_if(v < F.lit(a)).alias("under"), F.count_if((v >= F.lit(a)) & (v <= F.lit(b))).alias("within")
-        ).first()
-        if not (below + counts["under"] <= k < below + counts["under"] + counts["within"]):
-            # The sketch's rank error exceeded the margin; retry this round with a finer sketch.
-            accuracy *= 10
-            continue
-        below += counts["under"]
-        lo, hi, inside = a, b, counts["within"]
-
-
-def exact_quantile(values: DataFrame, col: str, q: float, **kwargs) -> float | None:
-    """The ``q`` percentile of non-null, non-NaN ``col`` with linear interpolation, in bounded memory."""
-    clean = values.select(F.col(col)).where(F.col(col).isNotNull() & ~F.isnan(col))
-    n = clean.count()
-    if n == 0:
-        return None
-    pos = q * (n - 1)
-    k = math.floor(pos)
-    low = exact_order_statistic(clean, col, k, n, **kwargs)
-    if pos == k:
-        return low
-    high = exact_order_statistic(clean, col, k + 1, n, **kwargs)
-    return low + (high - low) * (pos - k)
+    counted = (
+        values.select(F.col(col).cast("double").alias("value")).where(F.col("value").isNotNull() & ~F.isnan("value"))
+        .groupBy("value").agg(F.count(F.lit(1)).alias("held"))
+    )
+    running = global_positions(counted, [F.col("value").asc()], sum_cols=["held"])
+    total = running.agg(F.sum("held")).first()[0]
+    if not total:
+        return [None] * len(qs)
+    places = [q * (total - 1) for q in qs]
+    ranks = sorted({r for p in places for r in (math.floor(p), math.ceil(p))})
+    holds = F.filter(F.array(*[F.lit(r).cast("long") for r in ranks]), lambda r: (r < F.col("cum_held")) & (r >= F.col("cum_held") - F.col("held")))
+    at = {r: row["value"] for row in running.select("value", holds.alias("ranks")).where(F.size("ranks") > 0).collect() for r in row["ranks"]}
+    return [at[math.floor(p)] + (at[math.ceil(p)] - at[math.floor(p)]) * (p - math.floor(p)) for p in places]

@@ -287,16 +287,12 @@ def gauge_preferred_source(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- profiles and reports
 
 
-# Above this many candidate rows the ranking uses the two-phase global ordering.
-TOP_LEVELS_SINGLE_TASK_LIMIT = 1_000_000
-
-
 def gauge_top_levels(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` highest readings, plus every further reading tied at the overall maximum.
 
     Candidates are the rows at or above the ``n``-th highest level (found with a per-partition
-    top-n). They are ranked in one task when there are few of them; when ties at the top are
-    massive, the two-phase global ordering ranks them without gathering them in one place.
+    top-n). The two-phase global ordering ranks them, so that massive ties at the top never
+    gather in one place.
     """
     df = level(readings(spark, folder)).where(F.col("water_level_mm").isNotNull())
     order = [F.col("water_level_mm").desc(), F.col("station_code").asc(), F.col("record_date").asc()]
@@ -309,10 +305,7 @@ def gauge_top_levels(spark: SparkSession, folder: str, n: int = 10) -> DataFrame
     lo, top = row["c"], row["m"]
     candidates = df.where(F.col("water_level_mm") >= F.lit(lo)).select("station_code", "record_date", "water_level_mm")
     at_max = F.col("water_level_mm") == F.lit(top)
-    if candidates.count() <= TOP_LEVELS_SINGLE_TASK_LIMIT:
-        ranked = candidates.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    else:
-        ranked = global_positions(candidates, order, position_col="rank", split_copies=True)
+    ranked = global_positions(candidates, order, position_col="rank", split_copies=True)
     return ranked.where((F.col("rank") <= n) | at_max).select(
         F.col("rank").cast("int"), "station_code", "record_date", "water_level_mm", at_max.alias("at_max"))
 
@@ -460,11 +453,10 @@ def gauge_level_moments(spark: SparkSession, folder: str) -> DataFrame:
 def gauge_level_top_tail(spark: SparkSession, folder: str, q: float = 0.99) -> DataFrame:
     """Readings at or above the ``q`` percentile of all levels, with that threshold.
 
-    The threshold is exact (linear interpolation) and found in bounded memory by narrowing a
-    quantile sketch's window, whatever the number of distinct levels.
+    The threshold is exact (linear interpolation), from a running count over the distinct levels.
     """
     df = level(readings(spark, folder))
-    threshold = stats.exact_quantile(df, "water_level_mm", q)
+    (threshold,) = stats.exact_quantiles(df, "water_level_mm", [q])
     if threshold is None:
         return df.select("station_code", "record_date", "water_level_mm", F.lit(None).cast("double").alias("threshold")).limit(0)
     return df.where(F.col("water_level_mm") >= F.lit(threshold)).select(

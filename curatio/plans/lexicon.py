@@ -248,7 +248,7 @@ def lexicon_multi_feature_outliers(spark: SparkSession, folder: str) -> DataFram
         "word",
         F.coalesce(F.char_length("word"), F.lit(0)).cast("int").alias("word_length"),
         W.sense_count("definitions").alias("senses"),
-        F.coalesce("frequency_index", F.lit(0.0)).alias("frequency_index"),
+        F.coalesce(finite_or_null("frequency_index"), F.lit(0.0)).alias("frequency_index"),
         F.coalesce(F.char_length("definitions"), F.lit(0)).cast("int").alias("definition_chars"),
     )
     feats = ["word_length", "senses", "frequency_index", "definition_chars"]
@@ -422,7 +422,7 @@ def lexicon_char_frequency(spark: SparkSession, folder: str, k: int = 50) -> Dat
 
 
 # Characters allowed in character n-grams: ASCII letters, Latin-1 letters, digits and hyphen.
-CHAR_NGRAM_PATTERN = r"^[A-Za-z0-9\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}\-]+$"
+CHAR_NGRAM_PATTERN = r"\A[A-Za-z0-9\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}\-]+\z"
 
 
 def lexicon_char_ngrams(spark: SparkSession, folder: str, nmin: int = 2, nmax: int = 5, k: int = 100) -> DataFrame:

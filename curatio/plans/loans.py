@@ -25,7 +25,7 @@ from curatio.functions.loans import (
 from curatio.functions.values import is_blank, is_decimal_text, is_iso_date_text, parse_whole_number, trim_unicode
 from curatio.operators import profile
 from curatio.operators.ranking import global_positions, top_k, top_k_per_group
-from curatio.operators.stats import exact_quantile, first_row
+from curatio.operators.stats import exact_quantiles, first_row
 from curatio.sources.tables import read_table
 
 FIRST_DATA_YEAR = 2011
@@ -115,14 +115,18 @@ def loan_fetch_repair_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_of(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Stored rows, then cleaned fetched rows by ``record_id``; the last row per loan key wins.
+    """Stored rows in file order, then cleaned fetched rows by ``record_id``; the last row per loan key wins.
+
+    ``stored`` is read straight from files.
 
     Keys compare null-safely (grouping treats nulls as equal). The choice is a ``max_by`` over
     (source, order) in one aggregation, so a hot key is reduced before the shuffle rather than
     sorted inside a window.
     """
-    old = stored.select(*LOANS_COLUMNS, F.lit(0).alias("_src"), F.monotonically_increasing_id().alias("_ord"))
-    new = cleaned.select(*LOANS_COLUMNS, F.lit(1).alias("_src"), F.col("record_id").alias("_ord"))
+    # Files follow each other by name, whatever the order in which Spark reads them.
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    old = stored.select(*LOANS_COLUMNS, F.lit(0).alias("_src"), place.alias("_ord"))
+    new = cleaned.select(*LOANS_COLUMNS, F.lit(1).alias("_src"), F.struct(F.lit("").alias("file"), F.col("record_id").alias("row")).alias("_ord"))
     both = old.unionByName(new)
     payload = [c for c in LOANS_COLUMNS if c not in KEY_COLUMNS]
     merged = both.groupBy(*KEY_COLUMNS).agg(
@@ -132,8 +136,14 @@ def upsert_of(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 
 def loans_upsert_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The merged loans dataset as a DataFrame (see :func:`run_upsert_refresh` for the written run)."""
-    return upsert_of(loans(spark, folder), loan_fetch_clean(spark, folder))
+    """The merged loans dataset as a DataFrame (see :func:`run_upsert_refresh` for the written run).
+
+    When the plan names no missing year, the stored rows are returned as they are.
+    """
+    stored = loans(spark, folder)
+    if missing_years_of(stored, read_table(spark, folder, "loan_availability")).isEmpty():
+        return stored.select(*LOANS_COLUMNS)
+    return upsert_of(stored, loan_fetch_clean(spark, folder))
 
 
 def run_upsert_refresh(spark: SparkSession, loans_path: str, fetches_path: str, availability_path: str,
@@ -274,7 +284,7 @@ def loans_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
         "loans_non_negative": F.col("nb_loans") < 0,
         "title_required": is_blank("title"),
         "audience_allowed": F.col("audience").isNotNull() & ~F.col("audience").isin(*AUDIENCE_CODES),
-        "library_pattern": F.col("library").isNotNull() & ~F.col("library").rlike("^[A-Z]+$"),
+        "library_pattern": F.col("library").isNotNull() & ~F.col("library").rlike(r"\A[A-Z]+\z"),
         "media_type_allowed": ~F.coalesce(F.col("media_type").isin(*MEDIA_TYPES), F.lit(False)),
     }
     counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()])
@@ -312,13 +322,12 @@ def loans_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Loan rows outside the interquartile fences of all counts, with the fences."""
     df = loans(spark, folder)
     counts = df.select(F.col("nb_loans").cast("double").alias("v"))
-    row = {"q1": exact_quantile(counts, "v", 0.25), "q3": exact_quantile(counts, "v", 0.75)}
-    if row["q1"] is None:
+    q1, q3 = exact_quantiles(counts, "v", (0.25, 0.75))
+    if q1 is None:
         return df.select("year", "title", "author", "media_type", "nb_loans",
                          F.lit(None).cast("double").alias("lower_fence"),
                          F.lit(None).cast("double").alias("upper_fence")).limit(0)
-    iqr = row["q3"] - row["q1"]
-    lo, hi = row["q1"] - 1.5 * iqr, row["q3"] + 1.5 * iqr
+    lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
     return df.where((F.col("nb_loans") < lo) | (F.col("nb_loans") > hi)).select(
         "year", "title", "author", "media_type", "nb_loans",
         F.lit(lo).alias("lower_fence"), F.lit(hi).alias("upper_fence"),

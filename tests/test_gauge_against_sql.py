@@ -53,12 +53,3 @@ def test_job_matches_sql(spark, folder_name, job, query):
 
     folder = os.path.join(data_root(), folder_name)
     assert_same(job(spark, folder), duckdb_over(folder), query)
-
-
-def test_top_levels_two_phase_branch_matches_sql(spark, monkeypatch):
-    from tests.conftest import data_root
-
-    monkeypatch.setattr(gauge, "TOP_LEVELS_SINGLE_TASK_LIMIT", 0)
-    for name in ("sf0.01", "odd"):
-        folder = os.path.join(data_root(), name)
-        assert_same(gauge.gauge_top_levels(spark, folder), duckdb_over(folder), sql.TOP_LEVELS)

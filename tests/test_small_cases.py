@@ -296,18 +296,47 @@ def test_global_positions_split_copies(spark):
     assert [r["v"] for r in by_pos] == sorted((v for v, _ in rows), reverse=True)
 
 
-def test_exact_quantile_in_bounded_memory(spark):
+def test_exact_quantiles(spark):
     import numpy as np
 
-    from curatio.operators.stats import exact_quantile
+    from curatio.operators.stats import exact_quantiles
 
-    # Made-up values with a heavy tie and a long tail, to force several narrowing rounds.
+    # Made-up values with a heavy tie and a long tail.
     rng = np.random.default_rng(3)
     vals = np.concatenate([rng.lognormal(7, 0.6, 30000), np.full(20000, 1200.0), rng.normal(0, 5, 2000)])
     df = spark.createDataFrame([(float(x),) for x in vals], "v double").repartition(7)
-    for q in (0.0, 0.01, 0.25, 0.5, 0.7, 0.99, 1.0):
-        got = exact_quantile(df, "v", q, collect_limit=500, accuracy=100)
-        assert got == pytest.approx(float(np.quantile(vals, q)), rel=1e-12, abs=1e-9), q
+    qs = (0.0, 0.01, 0.25, 0.5, 0.7, 0.99, 1.0)
+    assert exact_quantiles(df, "v", qs) == pytest.approx([float(x) for x in np.quantile(vals, qs)], rel=1e-12, abs=1e-9)
+    halves = spark.range(120_000).selectExpr("double(id % 2) AS v")
+    assert exact_quantiles(halves, "v", (0.25, 0.5, 0.75)) == [0.0, 0.5, 1.0]
+    assert exact_quantiles(halves.limit(0), "v", (0.5,)) == [None]
+
+
+def test_later_file_wins_in_upsert(spark, scratch_dir):
+    from curatio.plans import loans
+
+    row = "SELECT 2020 AS year, 5 AS nb_loans, 'T' AS title, 'A' AS author, '{}' AS publisher, '1' AS classification, 'CEN' AS library, 'S' AS spine_label, 'A' AS audience, CAST(NULL AS STRING) AS media_subtype, 'cds' AS media_type"
+    many = " UNION ALL ".join([row.format(9)] * 400)
+    path = f"{scratch_dir}/library_loans.parquet"
+    spark.sql(row.format(1)).coalesce(1).write.parquet(path)
+    # The larger second file is read first, yet its row is the last one stored.
+    import glob
+    import os
+
+    first = glob.glob(f"{path}/part-*")[0]
+    os.rename(first, f"{path}/part-00000.parquet")
+    spark.sql(many).coalesce(1).write.parquet(f"{scratch_dir}/more")
+    os.rename(glob.glob(f"{scratch_dir}/more/part-*")[0], f"{path}/part-00001.parquet")
+    stored = spark.read.parquet(path)
+    nothing = stored.withColumn("record_id", F.lit(1).cast("long")).limit(0)
+    assert [r["publisher"] for r in loans.upsert_of(stored, nothing).collect()] == ["9"]
+
+
+def test_patterns_refuse_a_final_newline(spark):
+    from curatio.functions.words import is_alpha_word
+
+    df = spark.createDataFrame([("abc",), ("abc\n",)], "w string")
+    assert [r[0] for r in df.select(is_alpha_word("w")).collect()] == [True, False]
 
 
 def test_generic_cleaning_operators(spark):
