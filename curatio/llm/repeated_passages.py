@@ -29,7 +29,7 @@ from curatio.llm.shingles import BASE, INVERSE, mixed, powers
 
 GRAM = 50
 # Parts into which the strings through a sample are divided.
-PARTS = 8
+PARTS = 12
 # Bytes of texts handled together; a longer text is handled alone.
 BYTES_AT_ONCE = 1 << 20
 
@@ -226,15 +226,18 @@ def remove_repeated(docs: DataFrame, length: int = 200, key: str = "doc_id", tex
         )
         with passing(parts_of_contexts, "parts") as parts:
             settled_parts, open_parts = _settle(parts, "shared", "reached", ["doc", "place", "part"])
-        strings = written(
+        strings_of_parts = (
             cut.drop("single").join(open_parts, ["doc", "place"]).select("doc", "place", "from", "single", "bytes", "part")
-            .mapInArrow(_hash_parts(length, True), "doc long, start long, hash long, single boolean"),
-            "strings",
+            .mapInArrow(_hash_parts(length, True), "doc long, start long, hash long, single boolean")
         )
-    spot = F.struct("doc", "start")
-    twice = strings.groupBy("hash").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).where("low != high").select("hash")
-    found = strings.where("single").join(twice, "hash", "left_semi").select("doc", F.col("start").alias("from"), (F.col("start") + length).alias("to"))
-    stretches = settled.union(settled_parts).union(found).groupBy("doc").agg(F.collect_set(F.struct("from", "to")).alias("stretches"))
+        with passing(strings_of_parts, "strings") as strings:
+            spot = F.struct("doc", "start")
+            twice = strings.groupBy("hash").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).where("low != high").select("hash")
+            found = written(strings.where("single").join(twice, "hash", "left_semi").select("doc", "start"), "found")
+    found = found.select("doc", F.col("start").alias("from"), (F.col("start") + length).alias("to"))
+    stretches = written(
+        settled.union(settled_parts).union(found).groupBy("doc").agg(F.collect_set(F.struct("from", "to")).alias("stretches")), "stretches"
+    )
     return (
         texts.join(stretches, "doc", "left").select("doc", "body", "stretches")
         .mapInArrow(_remove, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
