@@ -26,8 +26,8 @@ from curatio.llm.shingles import mixed, shingle_sets
 # Frequent shingles whose counts set the order; all others count as rare. Order never changes results.
 ORDERED = 1 << 18
 # Shingles counted together, and how often one must occur among them to be reported.
-COUNTED_AT_ONCE = 1 << 22
-LEAST_COUNT = 4
+COUNTED_AT_ONCE = 1 << 20
+LEAST_COUNT = 3
 # Matches that a prefix can ask for, and the cost of verifying a pair in postings read.
 MOST_MATCHES = 6
 VERIFY_COST = 30
