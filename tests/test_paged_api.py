@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from curatio.plans import gauge, loans
@@ -32,12 +33,7 @@ def test_cursor_paging_reads_every_record_once(spark):
         F.col("record_date").isNotNull() & F.col("water_level_mm").isNotNull() & ~F.isnan("water_level_mm"))
     rows = hist.select("station_code", "record_date", "water_level_mm").distinct().orderBy("station_code", "record_date").collect()
     served: dict[str, list[dict]] = {}
-    seen_day: set = set()
     for r in rows:
-        key = (r[0], r[1])
-        if key in seen_day:
-            continue
-        seen_day.add(key)
         served.setdefault(r[0], []).append({"code_station": r[0], "date_obs_elab": r[1].isoformat(),
                                             "resultat_obs_elab": r[2]})
     plan = spark.createDataFrame([(s, True, dt.date(1900, 1, 1)) for s in served],
@@ -46,9 +42,59 @@ def test_cursor_paging_reads_every_record_once(spark):
     got = sorted((r["station_code"], r["record_date"]) for r in page_records(pages).collect())
     want = sorted((s, dt.date.fromisoformat(rec["date_obs_elab"])) for s, recs in served.items() for rec in recs)
     assert got == want
-    # Every full page is followed by one more request; the short or empty page ends the station.
+    # A full page leaves its last day, at least one record, to the next; a page that is not full ends the station.
     per_station = {r["station_code"]: r["n"] for r in pages.groupBy("station_code").agg(F.count("*").alias("n")).collect()}
-    assert all(per_station[s] == len(recs) // 50 + 1 for s, recs in served.items())
+    assert all(per_station[s] >= (len(recs) - 1) // 49 + 1 for s, recs in served.items())
+
+
+def test_full_page_that_ends_inside_a_day():
+    days = ["2026-01-01", "2026-01-02", "2026-01-02", "2026-01-02", "2026-01-03"]
+    served = {"A": [{"date_obs_elab": d, "resultat_obs_elab": i} for i, d in enumerate(days)]}
+
+    def read(size):
+        pages = paged_api.cursor_pages(fake_gauge_api(served), "A", dt.date(2026, 1, 1), dt.date(2026, 2, 1), size)
+        return [r["resultat_obs_elab"] for page in pages for r in json.loads(page[-1])["data"]]
+
+    assert read(4) == read(5) == read(6) == [0, 1, 2, 3, 4]
+    with pytest.raises(RuntimeError, match="one day"):
+        read(3)
+
+
+def fake_loans_api(records: list[dict], with_total: bool = True, max_offset: int = 10000):
+    """A stand-in for the loans API, made up for the test: refuses offsets past its limit."""
+
+    def fetch(params):
+        recs = [r for r in records if all(r.get(f) == v for f, v in params["equals"].items())]
+        if "group_by" in params:
+            return 200, json.dumps({"results": [{params["group_by"]: v} for v in {r.get(params["group_by"]) for r in recs}]})
+        if params["offset"] + params["limit"] > max_offset:
+            return 400, ""
+        page = {"results": recs[params["offset"]: params["offset"] + params["limit"]]}
+        return 200, json.dumps(page | ({"total_count": len(recs)} if with_total else {}))
+
+    return fetch
+
+
+@pytest.mark.parametrize("with_total", [True, False])
+def test_every_loan_record_comes_once(with_total):
+    # Made up for the test: more records than the API's offsets reach, most of them in one branch.
+    records = [{"titre": str(i), "bib": None if i % 50 == 0 else "AB" if i % 10 == 0 else "CD", "cat_1": "AE"[i % 2]}
+               for i in range(12000)]
+    for some in ([], records[:250], records[:300], records):
+        rows = list(paged_api.offset_records(fake_loans_api(some, with_total), "imprimes", 2024))
+        title = len(rows[0]) - len(paged_api.LOAN_FIELDS) + paged_api.LOAN_FIELDS.index("titre") if rows else 0
+        assert sorted(int(r[title]) for r in rows) == list(range(len(some)))
+        assert len({r[0] for r in rows}) == len(some)
+
+
+def test_key_that_cannot_be_read_in_full_fails():
+    same = [{"titre": "A"}] * 300
+    with pytest.raises(RuntimeError, match="offset limit"):
+        list(paged_api.offset_records(fake_loans_api(same, max_offset=200), "imprimes", 2024, max_offset=200))
+    with pytest.raises(RuntimeError, match="answered 500"):
+        list(paged_api.offset_records(lambda params: (500, ""), "imprimes", 2024))
+    with pytest.raises(RuntimeError, match="answered 500"):
+        list(paged_api.cursor_pages(lambda params: (500, ""), "A", dt.date(2026, 1, 1), dt.date(2026, 2, 1)))
 
 
 def test_offset_paging_and_clean(spark):
