@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curatio.operators.ranking import global_positions
@@ -149,10 +150,25 @@ def normal_quantiles(probs: Sequence[float]) -> list[float]:
     return [nd.inv_cdf(p) for p in probs]
 
 
-def ranked(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Adds a 1-based ``row_number`` named ``name`` within ``partition`` by ``order``."""
-    w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
+def box_summary(counted: DataFrame, group: str, value: str, tolerance: float = 0.0) -> DataFrame:
+    """Quartiles, whiskers and outliers of ``value`` per ``group``, from distinct values counted in ``held``.
+
+    Whiskers are the least and greatest value within 1.5 interquartile ranges of the quartiles
+    (``tolerance`` widens that range against rounding). A null group is a group of its own. Only
+    counted values are joined, so a group with most of the rows is no larger than any other.
+    """
+    quartiles = counted.groupBy(F.col(group).alias("_group")).agg(
+        F.sum("held").alias("n"),
+        *[F.percentile(value, q, F.col("held")).alias(name) for name, q in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))],
+    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    reach = 1.5 * F.col("iqr") + tolerance
+    inside = F.col(value).between(F.col("q1") - reach, F.col("q3") + reach)
+    return counted.join(quartiles, F.col(group).eqNullSafe(F.col("_group"))).groupBy(
+        F.col("_group").alias(group), "n", "q1", "median", "q3", "iqr").agg(
+        F.min(F.when(inside, F.col(value))).alias("lower_whisker"),
+        F.max(F.when(inside, F.col(value))).alias("upper_whisker"),
+        F.coalesce(F.sum(F.when(~inside, F.col("held"))), F.lit(0)).alias("outliers"),
+    )
 
 
 def chi2_sf(x: float, dof: int) -> float | None:
@@ -262,7 +278,7 @@ def group_summary(df: DataFrame, keys: Sequence[str], value_col: str, include_em
     return out.withColumn("count", F.coalesce("count", F.lit(0)))
 
 
-def exact_quantiles(values: DataFrame, col: str, qs: Sequence[float]) -> list[float | None]:
+def exact_quantiles(values: DataFrame, col: str, qs: Sequence[float | Fraction]) -> list[float | None]:
     """The ``qs`` percentiles of non-null, non-NaN ``col`` with linear interpolation.
 
     Values are counted first, then one running total over the sorted distinct values finds every
@@ -276,8 +292,8 @@ def exact_quantiles(values: DataFrame, col: str, qs: Sequence[float]) -> list[fl
     total = running.agg(F.sum("held")).first()[0]
     if not total:
         return [None] * len(qs)
-    places = [q * (total - 1) for q in qs]
+    places = [Fraction(str(q)) * (total - 1) for q in qs]  # no rounding: 0.1 is one tenth
     ranks = sorted({r for p in places for r in (math.floor(p), math.ceil(p))})
     holds = F.filter(F.array(*[F.lit(r).cast("long") for r in ranks]), lambda r: (r < F.col("cum_held")) & (r >= F.col("cum_held") - F.col("held")))
     at = {r: row["value"] for row in running.select("value", holds.alias("ranks")).where(F.size("ranks") > 0).collect() for r in row["ranks"]}
-    return [at[math.floor(p)] + (at[math.ceil(p)] - at[math.floor(p)]) * (p - math.floor(p)) for p in places]
+    return [at[math.floor(p)] + (at[math.ceil(p)] - at[math.floor(p)]) * float(p - math.floor(p)) for p in places]

@@ -14,10 +14,12 @@ from curatio.functions.text import (
     CONTROL_CHARS,
     WHITESPACE,
     clean_dialogue_text,
+    nfc,
     sentence_count,
     space_tokens,
     word_count,
 )
+from curatio.functions.words import senses_array
 from curatio.operators import profile
 from curatio.operators.ranking import top_k, top_k_per_group
 from curatio.sources.tables import read_table
@@ -32,8 +34,8 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaned_of(df: DataFrame) -> DataFrame:
     """Adds ``clean_text`` and ``paratext`` to every row."""
-    text, para = clean_dialogue_text("text_content")
-    return df.withColumns({"clean_text": text, "paratext": para})
+    text, para = clean_dialogue_text("_composed")  # a column of its own: composed once for both results
+    return df.withColumn("_composed", nfc("text_content")).withColumns({"clean_text": text, "paratext": para}).drop("_composed")
 
 
 def dialogue_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,3 +221,20 @@ def dialogue_speaker_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("types", F.lit(0)).cast("long").alias("types"),
         F.try_divide(F.col("types").cast("double"), F.col("tokens")).alias("ttr"),
     )
+
+
+def branches_of(df: DataFrame) -> DataFrame:
+    """Numbered branches of the rows of ``df``, repeated rows counted once."""
+    text = F.when(F.col("signature") == "INFO", F.col("text_content")).when(
+        F.col("signature") == "MESG", F.col("additional_content"))
+    kind = F.when(F.col("signature") == "INFO", "response").otherwise("button")
+    kept = df.select(*DIALOGUE_COLUMNS).distinct().select("quest", "topic", "formID", "speaker", kind.alias("kind"),
+                                                          senses_array(text).alias("_parts"))
+    return kept.select("quest", "topic", "formID", "speaker", "kind", F.size("_parts").alias("branches"),
+                       F.posexplode("_parts").alias("_at", "branch_text")).select(
+        "quest", "topic", "formID", "speaker", "kind", (F.col("_at") + 1).alias("branch_no"), "branches", "branch_text")
+
+
+def dialogue_branches(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses and menu buttons, stored joined by ``|``, as numbered branches with their quest and topic."""
+    return branches_of(lines(spark, folder))

@@ -119,12 +119,13 @@ def new_rows_of(records: DataFrame, history: DataFrame) -> DataFrame:
     """Incoming rows whose (station, day, level) is absent from the history, compared null-safely.
 
     NaN counts as null. Repeats inside the incoming rows survive, and a revised level for a
-    stored day is a new row. This is one anti-join; the history side is reduced to its distinct
-    keys first, so repeated stored rows do not inflate the shuffle.
+    stored day is a new row. Only stored rows of stations and days that come in are compared, so
+    a week's records do not shuffle the whole history.
     """
+    incoming = records.select(F.col("station_code").alias("_in_s"), F.col("record_date").alias("_in_d")).distinct()
     stored = history.select(
         F.col("station_code").alias("_s"), F.col("record_date").alias("_d"), nan_to_null("water_level_mm").alias("_l")
-    ).distinct()
+    ).join(incoming, F.col("_s").eqNullSafe(F.col("_in_s")) & F.col("_d").eqNullSafe(F.col("_in_d")), "left_semi")
     cond = (
         F.col("station_code").eqNullSafe(F.col("_s"))
         & F.col("record_date").eqNullSafe(F.col("_d"))
@@ -477,6 +478,56 @@ def gauge_group_z_outliers(spark: SparkSession, folder: str, z_thresh: float = 5
     return group_z_outliers_of(readings(spark, folder), z_thresh, min_std)
 
 
+def gauge_site_z_outliers(spark: SparkSession, folder: str, z_thresh: float = 5.1, min_std: float = 1e-6) -> DataFrame:
+    """Levels more than ``z_thresh`` sample deviations from their site's mean over all its stations and years."""
+    scored = stats.group_zscores(level(readings(spark, folder)), "water_level_mm", ["location_code"], min_std)
+    return scored.where(F.abs("z") > z_thresh).select(
+        "location_code", "station_code", "record_date", "water_level_mm", "n", "mean", "std", "z")
+
+
+def gauge_site_flood_return_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and year, how often the year's highest level is reached or exceeded.
+
+    With m of a site's n yearly peaks at or above a level, its return period is (n + 1) / m years.
+    ``observed_days`` tells years with few readings apart; they count all the same.
+    """
+    rows = level(readings(spark, folder)).where(F.col("water_level_mm").isNotNull() & F.col("record_date").isNotNull())
+    first_highest = F.struct("water_level_mm", -F.unix_date("record_date"))
+    peaks = rows.groupBy("location_code", F.year("record_date").alias("year")).agg(
+        F.max("water_level_mm").alias("peak_mm"),
+        F.max_by("record_date", first_highest).alias("peak_day"),
+        F.count_distinct("record_date").alias("observed_days"),
+    )
+    site = Window.partitionBy("location_code")  # one row per year
+    return peaks.withColumns({
+        "years": F.count(F.lit(1)).over(site),
+        "exceed_years": F.count(F.lit(1)).over(site.orderBy(F.col("peak_mm").desc())),  # equal peaks included
+    }).withColumns({
+        "exceedance_probability": F.col("exceed_years") / (F.col("years") + 1),
+        "return_period_years": (F.col("years") + 1) / F.col("exceed_years"),
+    })
+
+
+def gauge_seasonal_normals(spark: SparkSession, folder: str) -> DataFrame:
+    """Usual and extreme levels of each site for every calendar day, over all its years.
+
+    A site's level on a day is the highest of its stations. The statistics of a calendar day hold
+    one value per year; ``record_year`` is the first year that reached the highest.
+    """
+    rows = level(readings(spark, folder)).where(F.col("water_level_mm").isNotNull() & F.col("record_date").isNotNull())
+    daily = rows.groupBy("location_code", "record_date").agg(F.max("water_level_mm").alias("_v"))
+    year = F.year("record_date")
+    return daily.groupBy(
+        "location_code", F.month("record_date").alias("month"), F.dayofmonth("record_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("years"),
+        F.avg("_v").alias("mean_level"),
+        F.min("_v").alias("min_level"),
+        *[F.percentile("_v", q).alias(name) for name, q in (("p10", 0.1), ("median", 0.5), ("p90", 0.9))],
+        F.max("_v").alias("max_level"),
+        F.max_by(year, F.struct("_v", -year)).alias("record_year"),
+    )
+
+
 QUANTILE_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 

@@ -446,3 +446,36 @@ merged AS (
 )
 SELECT {_EXPORT} FROM merged
 """
+
+SITE_Z_OUTLIERS = """
+WITH r AS (SELECT *, CASE WHEN NOT isnan(water_level_mm) THEN water_level_mm END AS l FROM gauge_readings),
+s AS (SELECT location_code, count(*) AS n, avg(l) AS mean, stddev_samp(l) AS std FROM r GROUP BY 1)
+SELECT location_code, station_code, record_date, l AS water_level_mm, n, mean, std, (l - mean) / std AS z
+FROM r JOIN s USING (location_code) WHERE n > 1 AND std >= 1e-6 AND abs((l - mean) / std) > 5.1
+"""
+
+SITE_FLOOD_RETURN_PERIODS = """
+WITH r AS (
+  SELECT location_code, year(record_date) AS year, record_date, water_level_mm AS l,
+         max(water_level_mm) OVER (PARTITION BY location_code, year(record_date)) AS peak
+  FROM gauge_readings WHERE NOT isnan(water_level_mm) AND record_date IS NOT NULL
+), p AS (
+  SELECT location_code, year, max(peak) AS peak_mm, min(record_date) FILTER (WHERE l = peak) AS peak_day,
+         count(DISTINCT record_date) AS observed_days FROM r GROUP BY 1, 2
+), e AS (
+  SELECT a.location_code, a.year, count(*) AS years, count(*) FILTER (WHERE b.peak_mm >= a.peak_mm) AS exceed_years
+  FROM p a JOIN p b ON a.location_code IS NOT DISTINCT FROM b.location_code GROUP BY 1, 2
+)
+SELECT p.*, years, exceed_years, exceed_years / (years + 1), (years + 1) / exceed_years
+FROM p JOIN e ON p.location_code IS NOT DISTINCT FROM e.location_code AND p.year = e.year
+"""
+
+SEASONAL_NORMALS = """
+WITH d AS (
+  SELECT location_code, record_date, max(water_level_mm) AS v FROM gauge_readings
+  WHERE NOT isnan(water_level_mm) AND record_date IS NOT NULL GROUP BY 1, 2
+), m AS (SELECT *, max(v) OVER (PARTITION BY location_code, month(record_date), day(record_date)) AS top FROM d)
+SELECT location_code, month(record_date) AS month, day(record_date) AS day, count(*) AS years, avg(v), min(v),
+       quantile_cont(v, 0.1), quantile_cont(v, 0.5), quantile_cont(v, 0.9), max(v), min(year(record_date)) FILTER (WHERE v = top)
+FROM m GROUP BY 1, 2, 3
+"""

@@ -8,6 +8,7 @@ Table: ``lexicon_entries`` with ``word``, ``gender`` (m or f, but also dirty var
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,13 +17,14 @@ from curatio.functions import words as W
 from curatio.functions.values import finite_or_null, is_blank, trim_unicode
 from curatio.operators import profile, semantic
 from curatio.operators.ranking import top_k, top_k_per_group
-from curatio.operators.stats import chi2_sf, first_row, student_t_two_sided
-from curatio.session import checkpoint_dir
+from curatio.operators.stats import box_summary, chi2_sf, exact_quantiles, first_row, student_t_two_sided
 from curatio.sources.tables import read_table
 
 LEXICON_COLUMNS = ["word", "gender", "base_form", "phonological_transcription", "frequency_index", "definitions"]
 TEXT_COLUMNS = ["word", "gender", "base_form", "phonological_transcription", "definitions"]
 GENDERS = ["m", "f"]
+# From the least frequent on.
+RARITY_CLASSES = ["very rare", "rare", "scarce", "uncommon"]
 
 # Common French function words, the default stop list for definition tokens.
 FRENCH_STOP_WORDS = [
@@ -159,6 +161,50 @@ def lexicon_frequency_bins(spark: SparkSession, folder: str, bins: int = 10) ->
     )
 
 
+def lexicon_senses_by_rarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Four named classes of equal width over the frequency index, with a box summary of ln(1 + senses) for each."""
+    df = entries(spark, folder).select(finite_or_null("frequency_index").alias("v"), F.log1p(W.sense_count("definitions")).alias("y"))
+    df = df.where(F.col("v").isNotNull())
+    ends = first_row(df.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n")))
+    lo, hi = (ends["lo"], ends["hi"]) if ends["n"] else (0.0, 0.0)
+    edges = [lo + k * (hi - lo) / 4 for k in range(4)] + [hi]
+    classes = [(i, name, edges[i], edges[i + 1]) for i, name in enumerate(RARITY_CLASSES)] if ends["n"] else []
+    at = sum((F.col("v") >= e).cast("int") for e in edges[1:4])
+    boxes = box_summary(df.groupBy(at.alias("class"), "y").agg(F.count(F.lit(1)).alias("held")), "class", "y", 1e-9)
+    entries_ = F.coalesce("n", F.lit(0))
+    return spark.createDataFrame(classes, "class int, rarity string, lower double, upper double").join(boxes, "class", "left").select(
+        "rarity", "lower", "upper", entries_.alias("entries"), (100.0 * entries_ / F.lit(ends["n"] or None)).alias("percentage"),
+        "q1", "median", "q3", "lower_whisker", "upper_whisker", F.coalesce("outliers", F.lit(0)).alias("outliers"))
+
+
+def lexicon_frequency_quintiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency quintiles by gender, with each gender's share in them.
+
+    Words without a frequency count as the rarest. Equal frequencies always share a quintile, so
+    there are fewer than five where one value fills several.
+    """
+    df = entries(spark, folder).select(F.coalesce("gender", F.lit("UNKNOWN")).alias("gender"),
+                                       finite_or_null("frequency_index").alias("v"))
+    least = first_row(df.agg(F.min("v").alias("least")))["least"]
+    df = df.withColumn("v", F.coalesce("v", F.lit(None if least is None else least - 1.0).cast("double")))
+    edges = sorted({e for e in exact_quantiles(df, "v", [Fraction(k, 5) for k in range(6)]) if e is not None})
+    bounds = [(i + 1, *b) for i, b in enumerate(zip(edges, edges[1:]))] or [(1, e, e) for e in edges]
+    at = sum(((F.col("v") > e).cast("int") for e in edges[1:-1]), F.lit(1))
+    counts = df.groupBy(at.alias("quintile"), "gender").agg(F.count(F.lit(1)).alias("entries"))
+    per_gender = Window.partitionBy("gender")  # at most five rows
+    return counts.withColumn("gender_share", F.col("entries") / F.sum("entries").over(per_gender)).join(
+        F.broadcast(spark.createDataFrame(bounds, "quintile int, lower double, upper double")), "quintile").select(
+        "quintile", "gender", "lower", "upper", "entries", "gender_share")
+
+
+def lexicon_rarest_words(spark: SparkSession, folder: str, q: float = 0.1) -> DataFrame:
+    """Entries at or below the ``q`` percentile of the frequency index, ties at the cutoff included."""
+    df = entries(spark, folder).withColumn("_v", finite_or_null("frequency_index"))
+    (cutoff,) = exact_quantiles(df, "_v", [q])
+    cutoff = F.lit(cutoff).cast("double")
+    return df.where(F.col("_v") <= cutoff).select("word", "gender", "frequency_index", "definitions", cutoff.alias("cutoff"))
+
+
 def length_quartile_edges(lengths: DataFrame) -> list[float]:
     """Distinct 0/25/50/75/100 percentiles of ``length`` (linear interpolation)."""
     q = first_row(lengths.agg(F.percentile("length", F.array(*[F.lit(p) for p in (0.0, 0.25, 0.5, 0.75, 1.0)])).alias("q")))["q"]
@@ -586,26 +632,22 @@ def lexicon_ngram_totals(spark: SparkSession, folder: str) -> DataFrame:
 def lexicon_top_ngrams(spark: SparkSession, folder: str, k: int = 10, examples: int = 2) -> DataFrame:
     """Per n, the ``k`` most frequent n-grams with rows containing them, share of all n-grams and example words.
 
-    Occurrences and containing rows are two partial aggregations (over all n-grams and over each
-    row's distinct n-grams). Examples are fetched only for the winners (a broadcast semi-join
-    against at most ``3 k`` rows), and only the smallest ``examples`` words per n-gram reach the
-    final collect.
+    The winners are found first. Rows holding them and their example words are then looked up for
+    these few n-grams only (a broadcast semi-join against at most ``3 k`` rows).
     """
-    checkpoint_dir(spark)
-    # Tokenising is the costly part and three branches read the n-grams, so they are built once.
-    rows = ngram_rows(entries(spark, folder), keep=("word",)).checkpoint(eager=True)
+    rows = ngram_rows(entries(spark, folder), keep=("word",))
     occ = rows.select("n", F.explode("grams").alias("ngram")).groupBy("n", "ngram").agg(
         F.count(F.lit(1)).alias("count"))
-    per_row = rows.select("n", "word", F.explode(F.array_distinct("grams")).alias("ngram"))
-    ent = per_row.groupBy("n", "ngram").agg(F.count(F.lit(1)).alias("entries"))
-    totals = rows.groupBy("n").agg(F.sum(F.size("grams")).alias("_total"))
+    totals = occ.groupBy("n").agg(F.sum("count").alias("_total"))
     best = top_k_per_group(occ, ["n"], [F.col("count").desc(), F.col("ngram").asc()], k)
-    winners = F.broadcast(best.select("n", "ngram"))
-    ex = per_row.where(F.col("word").isNotNull()).join(winners, ["n", "ngram"], "left_semi").select(
-        "n", "ngram", "word").distinct()
+    held = rows.select("n", "word", F.explode(F.array_distinct("grams")).alias("ngram")).join(
+        F.broadcast(best.select("n", "ngram")), ["n", "ngram"], "left_semi")
+    per_word = held.groupBy("n", "ngram", "word").agg(F.count(F.lit(1)).alias("_rows"))
+    ent = per_word.groupBy("n", "ngram").agg(F.sum("_rows").alias("entries"))
+    ex = per_word.where(F.col("word").isNotNull())
     ex = top_k_per_group(ex, ["n", "ngram"], [F.col("word").asc()], examples, "_r").groupBy("n", "ngram").agg(
         F.array_sort(F.collect_list("word")).alias("examples"))
-    return best.join(ent.join(winners, ["n", "ngram"], "left_semi"), ["n", "ngram"]).join(totals, "n").join(
+    return best.join(ent, ["n", "ngram"]).join(totals, "n").join(
         ex, ["n", "ngram"], "left").select(
         F.col("n").cast("int"), F.col("rank").cast("int"), "ngram", F.col("count").cast("long"), "entries",
         (F.col("count") / F.col("_total")).alias("rel_freq"),

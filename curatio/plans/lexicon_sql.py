@@ -277,3 +277,29 @@ FROM t LEFT JOIN forms USING (form)
 WHERE length(t.form) >= 2 AND t.form NOT IN ({', '.join("'" + w.replace("'", "''") + "'" for w in FRENCH_STOP_WORDS)})
 GROUP BY 1
 """
+
+FREQUENCY_QUINTILES = """
+WITH f AS (SELECT coalesce(gender, 'UNKNOWN') AS gender, CASE WHEN isfinite(frequency_index) THEN frequency_index END AS v FROM lexicon_entries),
+a AS (SELECT gender, coalesce(v, (SELECT min(v) - 1 FROM f)) AS v FROM f),
+o AS (SELECT list(v ORDER BY v) AS vs, count(v) AS n FROM a),
+c AS (
+  SELECT DISTINCT vs[k * (n - 1) // 5 + 1]
+    + (vs[least(k * (n - 1) // 5 + 2, n)] - vs[k * (n - 1) // 5 + 1]) * (k * (n - 1) % 5) / 5.0::DOUBLE AS edge
+  FROM o, range(6) r(k) WHERE n > 0
+), b AS (
+  SELECT row_number() OVER (ORDER BY edge) AS quintile, edge AS lower, lead(edge) OVER (ORDER BY edge) AS upper FROM c
+  QUALIFY upper IS NOT NULL OR count(*) OVER () = 1
+)
+SELECT quintile, gender, lower, coalesce(upper, lower), count(*) AS entries, count(*) / sum(count(*)) OVER (PARTITION BY gender)
+FROM a JOIN b ON v <= coalesce(upper, lower) AND (v > lower OR quintile = 1) GROUP BY 1, 2, 3, 4
+"""
+
+RAREST_WORDS = """
+WITH f AS (SELECT * FROM lexicon_entries WHERE isfinite(frequency_index)),
+o AS (SELECT list(frequency_index ORDER BY frequency_index) AS vs, count(*) AS n FROM f),
+c AS (
+  SELECT vs[(n - 1) // 10 + 1] + (vs[least((n - 1) // 10 + 2, n)] - vs[(n - 1) // 10 + 1]) * ((n - 1) % 10) / 10.0::DOUBLE AS cutoff
+  FROM o WHERE n > 0
+)
+SELECT word, gender, frequency_index, definitions, cutoff FROM f, c WHERE frequency_index <= cutoff
+"""

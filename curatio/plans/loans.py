@@ -25,7 +25,7 @@ from curatio.functions.loans import (
 from curatio.functions.values import is_blank, is_decimal_text, is_iso_date_text, parse_whole_number, trim_unicode
 from curatio.operators import profile
 from curatio.operators.ranking import global_positions, top_k, top_k_per_group
-from curatio.operators.stats import exact_quantiles, first_row
+from curatio.operators.stats import box_summary, exact_quantiles, first_row
 from curatio.sources.tables import read_table
 
 FIRST_DATA_YEAR = 2011
@@ -291,31 +291,32 @@ def loans_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     return counts.unpivot([], list(rules), "rule", "violations")
 
 
+def loan_year_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Which loan years the source offers, by the latest probe (a page of one record) per media type and year.
+
+    ``ok`` when it reports records, ``empty`` when it answers without any, ``error`` when the request
+    failed or its answer is no JSON object, so that a failed probe never reads as an empty year.
+    """
+    answer = F.try_parse_json("body")
+    total = F.try_variant_get(answer, "$.total_count", "double")
+    answered = (F.col("http_status") == 200) & F.schema_of_variant(answer).startswith("OBJECT")
+    no_total = F.try_variant_get(answer, "$.total_count", "string").isNull()
+    status = F.when(answered & (total > 0), "ok").when(answered & ((total == 0) | no_total), "empty").otherwise("error")
+    probes = read_table(spark, folder, "loan_pages").where(F.col("page_limit") == 1)
+    latest = F.max_by(F.struct(status.alias("probe_status"), F.col("fetched_at").alias("probed_at")),
+                      F.struct("fetched_at", "page_id"))
+    return probes.groupBy("media_type", "year").agg(latest.alias("_p")).select("media_type", "year", "_p.*")
+
+
 # ---------------------------------------------------------------- distributions and outliers
 
 
 def loans_box_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of loans per row, by media type (null its own group)."""
-    df = loans(spark, folder).where(F.col("nb_loans").isNotNull())
-    q = df.groupBy("media_type").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("nb_loans", 0.25).alias("q1"),
-        F.percentile("nb_loans", 0.5).alias("median"),
-        F.percentile("nb_loans", 0.75).alias("q3"),
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
-    lo = F.col("q1") - 1.5 * F.col("iqr")
-    hi = F.col("q3") + 1.5 * F.col("iqr")
-    stats_ = q.withColumnRenamed("media_type", "_mt")
-    joined = df.join(stats_, df["media_type"].eqNullSafe(stats_["_mt"]))
-    fences = joined.groupBy("_mt").agg(
-        F.min(F.when(F.col("nb_loans") >= lo, F.col("nb_loans"))).cast("long").alias("lower_whisker"),
-        F.max(F.when(F.col("nb_loans") <= hi, F.col("nb_loans"))).cast("long").alias("upper_whisker"),
-        F.count_if((F.col("nb_loans") < lo) | (F.col("nb_loans") > hi)).alias("outliers"),
-    )
-    fences = fences.withColumnRenamed("_mt", "_mt2")
-    return stats_.join(fences, F.col("_mt").eqNullSafe(F.col("_mt2"))).select(
-        F.col("_mt").alias("media_type"), "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers"
-    )
+    counted = loans(spark, folder).where(F.col("nb_loans").isNotNull()).groupBy("media_type", "nb_loans").agg(
+        F.count(F.lit(1)).alias("held"))
+    return box_summary(counted, "media_type", "nb_loans").withColumns(
+        {c: F.col(c).cast("long") for c in ("lower_whisker", "upper_whisker")})
 
 
 def loans_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,8 +431,10 @@ def loans_period_movers(spark: SparkSession, folder: str) -> DataFrame:
         F.col("change") / F.col("prev_loans"))
     sums = sums.withColumn("rel_change", rel)
     gain = global_positions(sums, [F.col("change").desc(), F.col("title").asc_nulls_last()], position_col="gain_rank")
-    both = global_positions(gain, [F.col("change").asc(), F.col("title").asc_nulls_last()], position_col="loss_rank")
-    return both.select("title", "prev_loans", "last_loans", "change", "rel_change",
+    # The same order serves for losses: titles with equal changes keep theirs, the groups of equal changes turn round.
+    tied = gain.groupBy("change").agg(F.count(F.lit(1)).alias("_tied"), (F.min("gain_rank") - 1).alias("_above"))
+    loss_rank = F.lit(gain.count()) - 2 * F.col("_above") - F.col("_tied") + F.col("gain_rank")
+    return gain.join(tied, "change").withColumn("loss_rank", loss_rank).select("title", "prev_loans", "last_loans", "change", "rel_change",
                        F.col("gain_rank").cast("long"), F.col("loss_rank").cast("long"))
 
 
@@ -472,6 +475,21 @@ def loans_top_authors_per_audience(spark: SparkSession, folder: str, k: int = 5)
     )
 
 
+def loans_top_years_per_segment(spark: SparkSession, folder: str, audience_years: int = 10,
+                                media_years: int = 8) -> DataFrame:
+    """Within each audience and each media type, the years with the most loans."""
+    scopes = F.array(
+        F.struct(F.lit("audience").alias("scope"), F.col("audience").alias("segment")),
+        F.struct(F.lit("media_type").alias("scope"), F.col("media_type").alias("segment")),
+    )
+    sums = loans(spark, folder).where(F.col("year").isNotNull()).select("year", "nb_loans", F.inline(scopes)).where(
+        F.col("segment").isNotNull()).groupBy("scope", "segment", "year").agg(F.sum("nb_loans").cast("long").alias("loans"))
+    ranked = top_k_per_group(sums, ["scope", "segment"], [F.col("loans").desc(), F.col("year").asc()],
+                             max(audience_years, media_years))
+    wanted = F.when(F.col("scope") == "audience", audience_years).otherwise(media_years)
+    return ranked.where(F.col("rank") <= wanted).select("scope", "segment", F.col("rank").cast("int"), "year", "loans")
+
+
 def loans_leaderboards(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Top-k authors and titles for each year and for all years, overall and per audience and media type.
 

@@ -327,3 +327,26 @@ SELECT title, years, total, CASE WHEN den <> 0 THEN CAST(num AS DOUBLE) / CAST(d
        row_number() OVER (ORDER BY num DESC, title) AS rising_rank
 FROM fit
 """
+
+TOP_YEARS_PER_SEGMENT = """
+WITH s AS (
+  SELECT 'audience' AS scope, audience AS segment, year, nb_loans, 10 AS k FROM library_loans
+  UNION ALL SELECT 'media_type', media_type, year, nb_loans, 8 FROM library_loans
+), t AS (
+  SELECT scope, segment, year, k, sum(nb_loans) AS loans FROM s
+  WHERE segment IS NOT NULL AND year IS NOT NULL GROUP BY ALL
+)
+SELECT scope, segment, row_number() OVER (PARTITION BY scope, segment ORDER BY loans DESC NULLS LAST, year) AS rank, year, loans
+FROM t QUALIFY rank <= k
+"""
+
+YEAR_AVAILABILITY = """
+WITH p AS (
+  SELECT *, http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS answered
+  FROM loan_pages WHERE page_limit = 1
+  QUALIFY row_number() OVER (PARTITION BY media_type, year ORDER BY fetched_at DESC NULLS LAST, page_id DESC) = 1
+), c AS (SELECT *, CASE WHEN answered THEN body ->> '$.total_count' END AS total FROM p)
+SELECT media_type, year, CASE WHEN answered AND TRY_CAST(total AS DOUBLE) > 0 THEN 'ok'
+  WHEN answered AND (total IS NULL OR TRY_CAST(total AS DOUBLE) = 0) THEN 'empty' ELSE 'error' END AS probe_status,
+  fetched_at AS probed_at FROM c
+"""

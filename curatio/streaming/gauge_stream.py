@@ -28,7 +28,8 @@ from curatio.sources.tables import table_path
 
 def _append(df: DataFrame, sink_path: str) -> None:
     # Partitioned by station so a batch's anti-join reads only the stations it touches.
-    df.write.mode("append").partitionBy("station_code").parquet(sink_path)
+    # Ranges of station and day keep a station's rows in few files.
+    df.repartitionByRange("station_code", "record_date").write.mode("append").partitionBy("station_code").parquet(sink_path)
 
 
 def export_schema(spark) -> T.StructType:

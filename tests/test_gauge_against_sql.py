@@ -43,6 +43,9 @@ CASES = [
     (gauge.gauge_station_lag, sql.STATION_LAG),
     (gauge.gauge_year_day_matrix, sql.YEAR_DAY_MATRIX),
     (gauge.gauge_append_refresh, sql.APPEND_REFRESH),
+    (gauge.gauge_site_z_outliers, sql.SITE_Z_OUTLIERS),
+    (gauge.gauge_site_flood_return_periods, sql.SITE_FLOOD_RETURN_PERIODS),
+    (gauge.gauge_seasonal_normals, sql.SEASONAL_NORMALS),
 ]
 
 

@@ -35,6 +35,8 @@ CASES = [
     (lexicon.lexicon_ngram_totals, sql.NGRAM_TOTALS),
     (lexicon.lexicon_top_ngrams, sql.TOP_NGRAMS),
     (lexicon.lexicon_lemma_frequencies, sql.LEMMA_FREQUENCIES),
+    (lexicon.lexicon_frequency_quintiles, sql.FREQUENCY_QUINTILES),
+    (lexicon.lexicon_rarest_words, sql.RAREST_WORDS),
 ]
 
 

@@ -38,6 +38,8 @@ CASES = [
     (loans.loan_fetch_repair_report, sql.FETCH_REPAIR_REPORT),
     (loans.loans_branch_profile, sql.BRANCH_PROFILE),
     (loans.loans_title_trend, sql.TITLE_TREND),
+    (loans.loans_top_years_per_segment, sql.TOP_YEARS_PER_SEGMENT),
+    (loans.loan_year_availability, sql.YEAR_AVAILABILITY),
 ]
 
 
