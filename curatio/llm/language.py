@@ -25,6 +25,11 @@ LANDMARKS_PER_LANGUAGE = 100
 MOST_NGRAMS = 16_000
 RIDGE = 1e-2
 UNDETERMINED = "und"
+# Labelled texts per language that the least score of a known language is taken from: the score that
+# all but this share of them reach, times a margin for texts that are odder than those.
+CALIBRATION_TEXTS = 1000
+BELOW_LEAST = 0.001
+LEAST_MARGIN = 0.8
 
 LENGTHS = (1, 2, 3)
 SYMBOL_BITS = 7
@@ -151,9 +156,8 @@ def fit(texts: Sequence[str], languages: Sequence[str], landmarks: int = LANDMAR
     return model
 
 
-def learn(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, key: str = "doc_id", text: str = "text",
-          language: str = "lang") -> LanguageModel:
-    """Fits a model on at most ``per_language`` texts of each language, picked by the hash of their key."""
+def labelled_texts(labelled: DataFrame, per_language: int, key: str, text: str, language: str) -> tuple[list[str], list[str]]:
+    """At most ``per_language`` texts of each language, picked by the hash of their key, and their languages."""
     order = Window.partitionBy(language).orderBy(F.xxhash64(key), key)
     picked = (
         labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
@@ -164,7 +168,26 @@ def learn(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, key: str
     )
     rows = labelled.join(picked, key, "left_semi").select(text, language, key).where(F.col(language).isNotNull()).collect()
     rows.sort(key=lambda r: (str(r[2]), r[1], r[0] or ""))
-    return fit([r[0] for r in rows], [r[1] for r in rows])
+    return [r[0] for r in rows], [r[1] for r in rows]
+
+
+def learn(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, key: str = "doc_id", text: str = "text",
+          language: str = "lang") -> LanguageModel:
+    """Fits a model on at most ``per_language`` texts of each language."""
+    return fit(*labelled_texts(labelled, per_language, key, text, language))
+
+
+def least_score(labelled: DataFrame, model: LanguageModel, per_language: int = CALIBRATION_TEXTS, key: str = "doc_id",
+                text: str = "text", language: str = "lang") -> float:
+    """The score below which a text is in none of the model's languages.
+
+    ``labelled``: texts that the model hasn't learnt from. Those judged right set the bound; without
+    any it is 0.
+    """
+    texts, truth = labelled_texts(labelled, per_language, key, text, language)
+    names, scores = model.predict(texts)
+    right = scores[np.array(names, object) == np.array(truth, object)]
+    return LEAST_MARGIN * float(np.quantile(right, BELOW_LEAST, method="lower")) if len(right) else 0.0
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

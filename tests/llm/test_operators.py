@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from curatio.llm import (
     boilerplate,
     chat,
@@ -128,6 +129,18 @@ def test_language_of_held_out_texts(spark):
     assert language.identify(df, language.learn(df.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_pipeline_keeps_known_languages(spark):
+    # Made-up languages of different syllables; the last two texts are in neither.
+    rng = np.random.default_rng(1)
+    parts = {"aa": ["ka", "mo", "ti"], "bb": ["sch", "ung", "ein"]}
+    rows = [(k, " ".join("".join(rng.choice(parts[x], 3)) for _ in range(12)), x) for k, x in enumerate(sorted(parts) * 60)]
+    others = [(900, "Το ποτάμι ανέβηκε όλη τη νύχτα", None), (901, "xyz pqr wyx zpq ryw", None)]
+    df = spark.createDataFrame([*rows, *others, (902, "12 !?", "bb"), (903, None, "bb")], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, df, "").collect()} == {r[0] for r in rows}
+    unlabelled = df.withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, unlabelled, "").collect()} == {r[0] for r in [*rows, *others]}
+
+
 def test_personal_data_against_plain_patterns(spark):
     # Made-up addresses, numbers and keys.
     rows = [(1, "mail a.b@c.example.com, @x y@z and +1 (555) 010-9999"), (2, "card 4111 1111 1111 1111 not 4111 1111 1111 1112"),
