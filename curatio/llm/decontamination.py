@@ -23,27 +23,39 @@ LEAST_SHARE = 0.5
 # Windows of questions that are sent to every executor; more of them are shuffled.
 BROADCAST_WINDOWS = 1_000_000
 
-NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"
+# Signs before a name, number or unit, and the one after it.
+NAME, NUMBER, UNIT, END = "\u0001", "\u0002", "\u0003", "\u0004"
 # A capitalised word inside a sentence.
 NAMES = r"(?<=[\p{Ll}\p{Nd},;] )\p{Lu}\p{Ll}+"
 NUMBERS = r"\p{Nd}+(?:[.,:/]\p{Nd}+)*"
+# In lower case, after a number.
 UNITS = (
-    NUMBER + r"(\s?)(?:[kcmµn]?[mgls]|km/h|mph|h|min|in|ft|yd|mi|lb|oz|°[CF]|%|[$€£]|(?:kilo|centi|milli)?(?:met(?:er|re)|gram|lit(?:er|re))s?"
+    r"(?<=\p{Nd}" + END + r")\s?([kcmµn]?[mgls]|km/h|mph|h|min|in|ft|yd|mi|lb|oz|°[cf]|%|[$€£]|(?:kilo|centi|milli)?(?:met(?:er|re)|gram|lit(?:er|re))s?"
     r"|seconds?|minutes?|hours?|days?|weeks?|months?|years?|miles?|feet|foot|inch(?:es)?|pounds?|ounces?|dollars?|euros?|cents?|degrees?|percent)"
     r"(?![\p{L}\p{N}])"
 )
-PUNCTUATION = r"[^\p{L}\p{N}\s" + NAME + NUMBER + UNIT + "]+"
+# All but the sign of a unit.
+PUNCTUATION = f"(?<!{UNIT})" + r"[^\p{L}\p{N}\s" + NAME + NUMBER + UNIT + END + "]+"
 
 
-def words(text: Column) -> Column:
-    """Lower-cased words without punctuation; one empty word for a text without any, null for null."""
-    return F.split(F.trim(F.regexp_replace(F.lower(text), PUNCTUATION, "")), r"\s+")
+def marked(text: Column) -> Column:
+    """Lower-cased words without punctuation, parted by one space, with names, numbers and units marked.
+
+    :func:`words` and :func:`template` both split this, so that each place holds the same word in either.
+    """
+    named = F.lower(F.regexp_replace(text, NAMES, f"{NAME}$0{END}"))
+    valued = F.regexp_replace(F.regexp_replace(named, NUMBERS, f"{NUMBER}$0{END}"), UNITS, f" {UNIT}$1{END}")
+    return F.trim(F.regexp_replace(F.regexp_replace(valued, PUNCTUATION, ""), r"\s{2,}|[^\S ]", " "))
+
+
+def words(marked_text: Column) -> Column:
+    """The words themselves; one empty word for a text without any, null for null."""
+    return F.split(F.regexp_replace(marked_text, f"[{NAME}{NUMBER}{UNIT}{END}]", ""), " ")
 
 
-def template(text: Column) -> Column:
-    """The text with a placeholder for each name, number and unit, each in its word's place."""
-    slots = F.regexp_replace(F.regexp_replace(text, NAMES, NAME), NUMBERS, NUMBER)
-    return F.regexp_replace(slots, UNITS, f"{NUMBER}$1{UNIT}")
+def template(marked_text: Column) -> Column:
+    """The words with a placeholder for each name, number and unit."""
+    return F.split(F.regexp_replace(marked_text, f"([{NAME}{NUMBER}{UNIT}])[^{END} ]*{END}", "$1"), " ")
 
 
 def windows(template_words: Column, step: int) -> Column:
@@ -69,8 +81,9 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, least_share: float = L
     phrases. Repeated rows of either side count once.
     """
     questions = written(
-        benchmark.select(F.col(item).alias("item"), words(F.col(text)).alias("item_words"), words(template(F.col(text))).alias("item_template"))
-        .where((F.size("item_words") >= WINDOW + STEP - 1) & (F.size("item_words") == F.size("item_template")))
+        benchmark.select(F.col(item).alias("item"), marked(F.col(text)).alias("marked"))
+        .select("item", words(F.col("marked")).alias("item_words"), template(F.col("marked")).alias("item_template"))
+        .where(F.size("item_words") >= WINDOW + STEP - 1)
         .dropDuplicates(["item", "item_words"]),
         "questions",
     )
@@ -78,7 +91,7 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, least_share: float = L
     if asked.count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("body"))
-    seen = texts.select("doc", words(template(F.col("body"))).alias("doc_template")).select("doc", F.inline(windows(F.col("doc_template"), STEP)))
+    seen = texts.select("doc", template(marked(F.col("body"))).alias("doc_template")).select("doc", F.inline(windows(F.col("doc_template"), STEP)))
     # Where the question would start in the document.
     places = written(
         seen.join(asked, "hash").select("doc", "item", (F.col("start") - F.col("item_start")).alias("shift")).distinct(), "places"
@@ -87,12 +100,12 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, least_share: float = L
     beside = F.arrays_zip(
         F.sequence(F.lit(0), F.col("n") - 1).alias("place"),
         F.col("item_template").alias("expected"),
-        from_place(words(template(F.col("body")))).alias("there"),
+        from_place(template(F.col("marked"))).alias("there"),
         F.col("item_words").alias("asked"),
-        from_place(words(F.col("body"))).alias("given"),
+        from_place(words(F.col("marked"))).alias("given"),
     )
     compared = (
-        texts.join(places, "doc")
+        texts.select("doc", marked(F.col("body")).alias("marked")).join(places, "doc")
         .join(questions.withColumn("n", F.size("item_words")), "item")
         .select("doc", "item", "shift", "n", F.filter(beside, lambda w: w["expected"] == w["there"]).alias("found"))
     )

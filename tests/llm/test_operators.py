@@ -224,6 +224,15 @@ def test_questions_with_other_values(spark):
     assert 4 in {r["doc_id"] for r in decontamination.without_questions(docs, benchmark).collect()}
 
 
+def test_questions_with_spaced_signs(spark):
+    # Made-up question; before its second copy stands such a sign too.
+    question = "the bank pays Anna 5 % on 200 € each year, so what does the bank owe Anna after 5 years?"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    rows = [(1, question), (2, f"it costs 7 $ or 9 % more. {question}"), (3, question.replace("5 %", "5%").replace("200", "300"))]
+    got = decontamination.find_questions(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {r["doc_id"]: (r["share"], r["reworded"]) for r in got} == {1: (1, False), 2: (1, False), 3: (1, True)}
+
+
 def test_repeated_strings_against_counting(docs, texts):
     length, seen = 200, {}
     raw = {k: (t or "").encode() for k, t in texts.items()}
