@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from curatio.llm.shared import written
 
-# Sites from which on a line is boilerplate.
-MIN_SITES = 12
+# Sites from which on a line is boilerplate. On two sites it may be one page quoting or copying the
+# other; a third site with the same line shows that it's passed on as a form, not written for a page.
+MIN_SITES = 3
 # Sketch size as a power of two, and the relative distance from the threshold that it can't tell:
 # over three standard errors of 1.04 / sqrt(2 ** SKETCH_BITS).
 SKETCH_BITS = 11

@@ -213,6 +213,12 @@ def test_boilerplate_goes_by_sites(spark):
     assert got[25]["text"] == "often" and got[99]["text"] is None and got[99]["lines_removed"] == 0
 
 
+def test_boilerplate_of_few_sites(spark):
+    rows = [(k, f"own {k}\nAll rights reserved" + "\nquoted" * (k < 2), f"s{k}") for k in range(4)]
+    got = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {0: rows[0][1], 1: "own 1\nquoted", 2: "own 2", 3: "own 3"}
+
+
 def test_questions_with_other_values(spark):
     # Made-up questions.
     items = [(7, "If Tom buys 3 apples and 5 pears for 2 euros each, how much must Tom pay then?"), (8, None), (9, "short one")]
