@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from curatio.llm.shared import written
 
-# Words per window; documents are cut into one window per STEP words, questions into all of theirs,
-# so that any shared run of WINDOW + STEP - 1 = 9 words is found.
-WINDOW, STEP = 6, 4
-# Share of a question's words that a document must hold.
+# Words per window; one starts at every word, so any shared run of so many words is found.
+WINDOW = 6
+# Questions of fewer words must stand in a document as a whole: part of them is an ordinary phrase.
+WHOLE_BELOW = 9
+# Share of a longer question's words that a document must hold.
 LEAST_SHARE = 0.5
 # Windows of questions that are sent to every executor; more of them are shuffled.
 BROADCAST_WINDOWS = 1_000_000
@@ -58,10 +59,17 @@ def template(marked_text: Column) -> Column:
     return F.split(F.regexp_replace(marked_text, f"([{NAME}{NUMBER}{UNIT}])[^{END} ]*{END}", "$1"), " ")
 
 
-def windows(template_words: Column, step: int) -> Column:
-    """Array of (start, hash) of the windows that start at every ``step``-th word."""
-    starts = F.when(F.size(template_words) >= WINDOW, F.sequence(F.lit(0), F.size(template_words) - WINDOW, F.lit(step)))
-    return F.transform(starts, lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice(template_words, i + 1, F.lit(WINDOW))).alias("hash")))
+def windows(hashed_words: Column, length: int = WINDOW) -> Column:
+    """Hash of the ``length`` words from each word on, or of as many as are left."""
+    return F.transform(hashed_words, lambda word, place: F.xxhash64(word, *[F.get(hashed_words, place + k) for k in range(1, length)]))
+
+
+def hashed(some_words: Column) -> Column:
+    return F.transform(some_words, lambda word: F.xxhash64(word))
+
+
+def is_slot(template_word: Column) -> Column:
+    return F.regexp_like(template_word, F.lit(f"[{NAME}{NUMBER}{UNIT}]"))
 
 
 def from_place(doc_words: Column) -> Column:
@@ -77,24 +85,41 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, least_share: float = L
 
     Returns ``key``, ``item``, share (of the question's words found in place, at least
     ``least_share``) and reworded (whether some value differs from the question's). Null and empty
-    texts match nothing; questions of fewer than nine words are too short to tell from ordinary
-    phrases. Repeated rows of either side count once.
+    texts match nothing. Questions of fewer than nine words must be held as a whole, and with their
+    own values if fewer than six of their words are no values. Repeated rows of either side count once.
     """
-    questions = written(
+    asked_words = (
         benchmark.select(F.col(item).alias("item"), marked(F.col(text)).alias("marked"))
         .select("item", words(F.col("marked")).alias("item_words"), template(F.col("marked")).alias("item_template"))
-        .where(F.size("item_words") >= WINDOW + STEP - 1)
-        .dropDuplicates(["item", "item_words"]),
+        .where(F.col("item_words")[0] != "")
+    )
+    n = F.size("item_words")
+    fixed = F.size(F.filter("item_template", lambda w: ~is_slot(w)))
+    questions = written(
+        asked_words.select("*", n.alias("n"), ((n >= WHOLE_BELOW) | (fixed >= WINDOW)).alias("any_values")).dropDuplicates(["item", "item_words"]),
         "questions",
     )
-    asked = questions.select("item", F.inline(windows(F.col("item_template"), 1))).select("item", F.col("start").alias("item_start"), "hash")
+    # Shorter questions than a window are looked up by windows of their own length.
+    short = sorted(r["n"] for r in questions.where(F.col("n") < WINDOW).select("n").distinct().collect())
+    asked = (
+        questions.select("item", "n", hashed(F.when(F.col("any_values"), F.col("item_template")).otherwise(F.col("item_words"))).alias("hashes"))
+        .select("item", "n", F.posexplode(windows(F.col("hashes"))).alias("item_start", "hash"))
+        .where(F.col("item_start") <= F.greatest(F.col("n") - WINDOW, F.lit(0)))
+        .select("item", "item_start", "hash")
+    )
     if asked.count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("body"))
-    seen = texts.select("doc", template(marked(F.col("body"))).alias("doc_template")).select("doc", F.inline(windows(F.col("doc_template"), STEP)))
+    texts = docs.select(F.col(key).alias("doc"), marked(F.col(text)).alias("marked"))
+    # All windows of a document in one array, those of each kind as long as its words.
+    kinds = F.concat(windows(F.col("template_hashes")), windows(F.col("word_hashes")), *[windows(F.col("word_hashes"), length) for length in short])
+    seen = (
+        texts.select("doc", hashed(template(F.col("marked"))).alias("template_hashes"), hashed(words(F.col("marked"))).alias("word_hashes"))
+        .select("doc", F.size("word_hashes").alias("n_words"), kinds.alias("hashes"))
+        .select("doc", "n_words", F.posexplode("hashes").alias("at", "hash"))
+    )
     # Where the question would start in the document.
     places = written(
-        seen.join(asked, "hash").select("doc", "item", (F.col("start") - F.col("item_start")).alias("shift")).distinct(), "places"
+        seen.join(asked, "hash").select("doc", "item", (F.col("at") % F.col("n_words") - F.col("item_start")).alias("shift")).distinct(), "places"
     )
     # A question's words beside those in the document from where it would start.
     beside = F.arrays_zip(
@@ -105,11 +130,12 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, least_share: float = L
         from_place(words(F.col("marked"))).alias("given"),
     )
     compared = (
-        texts.select("doc", marked(F.col("body")).alias("marked")).join(places, "doc")
-        .join(questions.withColumn("n", F.size("item_words")), "item")
-        .select("doc", "item", "shift", "n", F.filter(beside, lambda w: w["expected"] == w["there"]).alias("found"))
+        texts.join(places, "doc")
+        .join(questions, "item")
+        .select("doc", "item", "shift", "n", F.filter(beside, lambda w: (w["expected"] == w["there"]) & (F.col("any_values") | (w["asked"] == w["given"]))).alias("found"))
+        .where((F.col("n") >= WHOLE_BELOW) | (F.size("found") == F.col("n")))
     )
-    slots = F.filter("found", lambda w: F.regexp_like(w["expected"], F.lit(f"[{NAME}{NUMBER}{UNIT}]")))
+    slots = F.filter("found", lambda w: is_slot(w["expected"]))
     pairs = F.array_distinct(F.transform(slots, lambda w: F.struct(w["asked"], w["given"])))
     values = F.array_distinct(F.transform(slots, lambda w: w["asked"]))
     changed = F.exists(slots, lambda w: w["asked"] != w["given"])

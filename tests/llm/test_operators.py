@@ -226,7 +226,7 @@ def test_questions_with_other_values(spark):
             (2, "If Anna buys 17 apples and 4 pears for 9 dollars each, how much must Bob pay then?"), (3, items[0][1].upper()), (4, None), (5, "short one")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {r["doc_id"]: r["reworded"] for r in decontamination.find_questions(docs, benchmark).collect() if r["doc_id"] != 3} == {1: True}
+    assert {r["doc_id"]: r["reworded"] for r in decontamination.find_questions(docs, benchmark).collect() if r["doc_id"] != 3} == {1: True, 5: False}
     assert 4 in {r["doc_id"] for r in decontamination.without_questions(docs, benchmark).collect()}
 
 
@@ -239,6 +239,16 @@ def test_questions_with_spaced_signs(spark):
     assert {r["doc_id"]: (r["share"], r["reworded"]) for r in got} == {1: (1, False), 2: (1, False), 3: (1, True)}
 
 
+def test_short_questions_and_short_runs(spark):
+    # Made-up questions.
+    items = [(1, "What is 12 times 7?"), (2, "Why does the river rise at night in 3 towns?"), (3, "how many boats does the old harbour hold"), (4, "...")]
+    long = items[1][1].replace("Why does the", "Why did that").replace("towns", "places")
+    rows = [(1, f"Now. {items[0][1]} Yes"), (2, "What is 13 times 7?"), (3, long), (4, f"x {items[2][1]}"), (5, "how many boats does the old harbour"), (6, "...")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = decontamination.find_questions(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(1, 1), (3, 2), (4, 3)}
+
+
 def test_repeated_strings_against_counting(docs, texts):
     length, seen = 200, {}
     raw = {k: (t or "").encode() for k, t in texts.items()}
