@@ -1,9 +1,9 @@
 """Benchmark questions inside documents, also with other numbers, names and units filled in.
 
 Texts become templates: numbers, names and units turn into typed placeholders, case and punctuation
-go. Windows of template words are joined by hash, which gives for each match where the question
-would start in the document. There the two templates are compared word by word, and the values in
-the placeholders must correspond: where the question repeats a value, the document does too.
+go. Windows of template words, and of the words themselves, are joined by hash, which gives for each
+match where the question would start in the document. There the two are compared word by word, and
+the values in the placeholders must correspond: where the question repeats a value, the document does too.
 
 Everything is built from DataFrame functions.
 """
@@ -101,11 +101,14 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, least_share: float = L
     )
     # Shorter questions than a window are looked up by windows of their own length.
     short = sorted(r["n"] for r in questions.where(F.col("n") < WINDOW).select("n").distinct().collect())
+    # By the words too: in other case than the question's, names aren't seen as such.
     asked = (
-        questions.select("item", "n", hashed(F.when(F.col("any_values"), F.col("item_template")).otherwise(F.col("item_words"))).alias("hashes"))
+        questions.where("any_values").select("item", "n", hashed(F.col("item_template")).alias("hashes"))
+        .union(questions.select("item", "n", hashed(F.col("item_words"))))
         .select("item", "n", F.posexplode(windows(F.col("hashes"))).alias("item_start", "hash"))
         .where(F.col("item_start") <= F.greatest(F.col("n") - WINDOW, F.lit(0)))
         .select("item", "item_start", "hash")
+        .distinct()
     )
     if asked.count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
@@ -129,10 +132,11 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, least_share: float = L
         F.col("item_words").alias("asked"),
         from_place(words(F.col("marked"))).alias("given"),
     )
+    same = F.filter(beside, lambda w: (w["asked"] == w["given"]) | (F.col("any_values") & (w["expected"] == w["there"])))
     compared = (
         texts.join(places, "doc")
         .join(questions, "item")
-        .select("doc", "item", "shift", "n", F.filter(beside, lambda w: (w["expected"] == w["there"]) & (F.col("any_values") | (w["asked"] == w["given"]))).alias("found"))
+        .select("doc", "item", "shift", "n", same.alias("found"))
         .where((F.col("n") >= WHOLE_BELOW) | (F.size("found") == F.col("n")))
     )
     slots = F.filter("found", lambda w: is_slot(w["expected"]))

@@ -223,10 +223,11 @@ def test_questions_with_other_values(spark):
     # Made-up questions.
     items = [(7, "If Tom buys 3 apples and 5 pears for 2 euros each, how much must Tom pay then?"), (8, None), (9, "short one")]
     rows = [(1, "Intro. If Anna buys 17 apples and 4 pears for 3.50 dollars each, how much must Anna pay then? Yes."),
-            (2, "If Anna buys 17 apples and 4 pears for 9 dollars each, how much must Bob pay then?"), (3, items[0][1].upper()), (4, None), (5, "short one")]
+            (2, "If Anna buys 17 apples and 4 pears for 9 dollars each, how much must Bob pay then?"), (3, items[0][1].upper()), (4, None), (5, "short one"),
+            (6, items[0][1].lower())]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {r["doc_id"]: r["reworded"] for r in decontamination.find_questions(docs, benchmark).collect() if r["doc_id"] != 3} == {1: True, 5: False}
+    assert {r["doc_id"]: r["reworded"] for r in decontamination.find_questions(docs, benchmark).collect()} == {1: True, 3: False, 5: False, 6: False}
     assert 4 in {r["doc_id"] for r in decontamination.without_questions(docs, benchmark).collect()}
 
 
@@ -239,6 +240,14 @@ def test_questions_with_spaced_signs(spark):
     assert {r["doc_id"]: (r["share"], r["reworded"]) for r in got} == {1: (1, False), 2: (1, False), 3: (1, True)}
 
 
+def test_question_full_of_names_in_lower_case(spark):
+    # Made-up question; German writes nouns with a capital.
+    question = "Wenn der Bauer im Herbst seine Birnen und Trauben zum Markt bringt, wer kauft dann Birnen und Trauben?"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, question.lower()), (2, question.upper())], "doc_id long, text string")
+    assert {tuple(r) for r in decontamination.find_questions(docs, benchmark).collect()} == {(1, 1, 1.0, False), (2, 1, 1.0, False)}
+
+
 def test_short_questions_and_short_runs(spark):
     # Made-up questions.
     items = [(1, "What is 12 times 7?"), (2, "Why does the river rise at night in 3 towns?"), (3, "how many boats does the old harbour hold"), (4, "...")]
