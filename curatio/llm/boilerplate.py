@@ -20,14 +20,21 @@ MIN_SITES = 3
 SKETCH_BITS = 11
 MARGIN = 0.08
 
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+
+
+def stripped(text: Column) -> Column:
+    """Without white space of any kind at its ends, such as the carriage return of a CRLF line end."""
+    return F.trim(text, F.lit(WHITE_SPACE))
+
 
 def lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
 def hashed_lines(docs: DataFrame, key: str, text: str, site: str) -> DataFrame:
-    """One row per line that isn't blank: doc, place, site and line (hash of the trimmed line)."""
-    hashes = F.transform(lines(F.col(text)), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+    """One row per line that isn't blank: doc, place, site and line (hash of the stripped line)."""
+    hashes = F.transform(lines(F.col(text)), lambda line: F.when(stripped(line) != "", F.xxhash64(stripped(line))))
     return docs.select(F.col(key).alias("doc"), F.col(site).alias("site"), F.posexplode(hashes).alias("place", "line")).where(
         F.col("line").isNotNull()
     )

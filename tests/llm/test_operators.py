@@ -219,6 +219,15 @@ def test_boilerplate_of_few_sites(spark):
     assert {r["doc_id"]: r["text"] for r in got} == {0: rows[0][1], 1: "own 1\nquoted", 2: "own 2", 3: "own 3"}
 
 
+def test_boilerplate_with_other_line_ends(spark):
+    rows = [(k, f"own {k}\r\n\r\n\tFooter\u00a0\r\nend {k}" if k % 2 else f"own {k}\n\nFooter\nend {k}", f"s{k}") for k in range(4)]
+    df = spark.createDataFrame([*rows, (9, "\r\nFooter\r\n\t", "s9")], "doc_id long, text string, source string")
+    got = {r["doc_id"]: r["text"] for r in boilerplate.remove_boilerplate(df).collect()}
+    assert got == {0: rows[0][1], 1: "own 1\r\n\r\nend 1", 2: "own 2\n\nend 2", 3: "own 3\r\n\r\nend 3", 9: "\r\n\t"}
+    docs = df.withColumn("n_chars", F.length("text").cast("long"))
+    assert {r["doc_id"] for r in corpus_pipeline.own_lines(spark, docs, "").collect()} == {0, 1, 2, 3}
+
+
 def test_questions_with_other_values(spark):
     # Made-up questions.
     items = [(7, "If Tom buys 3 apples and 5 pears for 2 euros each, how much must Tom pay then?"), (8, None), (9, "short one")]
