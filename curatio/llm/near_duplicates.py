@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curatio.llm.components import connected_components
-from curatio.llm.shared import written
+from curatio.llm.shared import numbered, written
 from curatio.llm.shingles import mixed, shingle_sets
 
 # Frequent shingles whose counts set the order; all others count as rare. Order never changes results.
@@ -63,10 +63,10 @@ def shortest(bits: np.ndarray) -> np.ndarray:
 
 
 def _digest(size: int):
-    """Per document the size, two checksums and the bitmap of its set; frequent shingles as rows without a document."""
+    """Per document the size, two checksums and the bitmap of its set; frequent shingles as rows marked so."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc", "n", "sum", "check", "bits", "short"]
+        names = ["doc", "n", "sum", "check", "bits", "short", "frequent"]
         waiting, n_waiting = [], 0
 
         def frequent() -> pa.RecordBatch:
@@ -74,7 +74,8 @@ def _digest(size: int):
             often = counts >= LEAST_COUNT
             nothing = pa.nulls(int(often.sum()), pa.int64())
             return pa.RecordBatch.from_arrays(
-                [nothing, pa.array(counts[often]), pa.array(found[often]), nothing, *2 * [pa.nulls(len(nothing), pa.list_(pa.int64()))]],
+                [nothing, pa.array(counts[often]), pa.array(found[often]), nothing, *2 * [pa.nulls(len(nothing), pa.list_(pa.int64()))],
+                 pa.array(np.ones(len(nothing), bool))],
                 names=names,
             )
 
@@ -83,7 +84,7 @@ def _digest(size: int):
             columns = (docs, [len(s) for s in sets], [a for a, _ in sums], [b for _, b in sums])
             bits = [bitmap(s) for s in sets]
             maps = [pa.array(b, pa.list_(pa.int64())) for b in (bits, [shortest(b) for b in bits])]
-            yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in columns], *maps], names=names)
+            yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in columns], *maps, pa.array(np.zeros(len(docs), bool))], names=names)
             waiting += sets
             n_waiting += sum(map(len, sets))
             if n_waiting > COUNTED_AT_ONCE:
@@ -192,16 +193,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     by ASCII white space) share ``percent`` per cent of their union. component_id is the smallest
     key that links lead to, the document's own included. Documents with fewer words have one
     shingle of all of them; without words or text they have none and link with nothing. Keys are
-    whole numbers; rows that repeat one are one document whose texts all count.
+    whole numbers; rows that repeat one are one document whose texts all count. Each row with a null
+    key is a document of its own, and component_id is null where links lead to no other key.
     """
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("body"))
-    digests = written(texts.mapInArrow(_digest(size), "doc long, n long, sum long, `check` long, bits array<long>, short array<long>"), "digests")
-    known = digests.where(F.col("doc").isNotNull())
+    texts, own_key = numbered(docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("body")))
+    digests = written(texts.mapInArrow(_digest(size), "doc long, n long, sum long, `check` long, bits array<long>, short array<long>, frequent boolean"), "digests")
+    known = digests.where(~F.col("frequent"))
     copies = known.where("n > 0").groupBy("n", "sum", "check").agg(F.min("doc").alias("first"))
 
     # The most frequent shingles, at most ORDERED of them.
     top = (
-        digests.where(F.col("doc").isNull()).groupBy(F.col("sum").alias("token")).agg(F.sum("n").alias("n"))
+        digests.where("frequent").groupBy(F.col("sum").alias("token")).agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "token").limit(ORDERED).toPandas().sort_values("token")
     )
     frequent, counts = top["token"].to_numpy("int64"), top["n"].to_numpy("int64")
@@ -260,7 +262,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     found = first.join(grouped, F.col("first") == F.col("node"), "left").select(
         F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
     )
-    return found
+    return found.select(own_key(key).alias(key), "n_shingles", own_key("component_id").alias("component_id"))
 
 
 def _similar(overlap: Column, n: Column, other: Column, percent: int) -> Column:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curatio.llm.shared import passing, written
+from curatio.llm.shared import numbered, passing, written
 from curatio.llm.shingles import BASE, INVERSE, mixed, powers
 
 GRAM = 50
@@ -208,9 +208,10 @@ def remove_repeated(docs: DataFrame, length: int = 200, key: str = "doc_id", tex
     Texts are UTF-8 bytes (null: empty) and strings never cross documents; a string counts as
     repeated within one document as well, and overlaps count. Returns ``key``, n_bytes, n_removed,
     n_spans (unbroken stretches removed) and kept (the remaining bytes, which may end inside a
-    character). ``key`` tells documents apart and is a whole number. ``length`` is more than GRAM + PARTS.
+    character). ``key`` tells documents apart and is a whole number; each row with a null key is a
+    document of its own. ``length`` is more than GRAM + PARTS.
     """
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("body"))
+    texts, own_key = numbered(docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("body")))
     samples_of_texts = texts.mapInArrow(_find_samples(length), "doc long, place long, gram long, context long, `from` long, `to` long")
     with passing(samples_of_texts, "samples") as sampled:
         settled, contexts = _settle(sampled.withColumn("single", F.lit(True)), "gram", "context", ["doc", "place", "from", "to"])
@@ -241,5 +242,5 @@ def remove_repeated(docs: DataFrame, length: int = 200, key: str = "doc_id", tex
     return (
         texts.join(stretches, "doc", "left").select("doc", "body", "stretches")
         .mapInArrow(_remove, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
-        .withColumnRenamed("doc", key)
+        .select(own_key("doc").alias(key), "n_bytes", "n_removed", "n_spans", "kept")
     )

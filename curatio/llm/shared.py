@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curatio.session import checkpoint_dir
 
@@ -47,6 +48,20 @@ def passing(df: DataFrame, name: str) -> Iterator[DataFrame]:
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def numbered(texts: DataFrame) -> tuple[DataFrame, Callable[[str], Column]]:
+    """``texts`` (doc, body) with a number of its own, above all others, for each row whose doc is null.
+
+    Also returns what turns a column of such numbers back into nulls.
+    """
+    found = texts.agg(F.max("doc").alias("most"), F.count_if(F.col("doc").isNull()).alias("n")).first()
+    if not found["n"]:
+        return texts, F.col
+    most = max(found["most"] or 0, 0)
+    # Written once: the numbers differ from run to run.
+    given = written(texts.where(F.col("doc").isNull()).select((F.monotonically_increasing_id() + most + 1).alias("doc"), "body"), "numbered")
+    return texts.where(F.col("doc").isNotNull()).unionByName(given), lambda name: F.when(F.col(name) <= most, F.col(name))
+
+
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a URI (``file:/x``, ``s3://...``, ``hdfs://...``) or a plain local path."""
     if uri.startswith("file:"):

@@ -4,6 +4,7 @@ File layout, in order:
 
 * one zstandard frame per document, holding its ids as little-endian unsigned 32-bit integers;
 * a skippable frame (``0x184D2A50``) with the documents' ids as little-endian 64-bit integers;
+  documents without an id come first in the file and have none here;
 * a skippable frame (``0x184D2A5E``) with the seek table: per document frame its compressed size,
   its size and the low 32 bits of the XXH64 of its content, then the number of frames, a
   descriptor byte and the magic number ``0x8F92EAB1``.
@@ -51,7 +52,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, output: str, end_id: int,
     Files follow each other in order of ``first_doc``; each holds one range of keys. ``output`` is
     a folder that executors can write to. Returns the manifest, one row per file, also stored as
     Parquet in ``output/manifest``: it alone says which files count, since a task that ran twice
-    leaves a file that no row names. Null texts hold the end id alone; rows with equal keys are
+    leaves a file that no row names. Rows with a null key come first. Null texts hold the end id alone; rows with equal keys are
     all written, ordered by text. No rows give an empty manifest.
     """
 
@@ -87,7 +88,7 @@ def encoded(encoder: WordEncoder, first: pa.RecordBatch, rest: Iterable[pa.Recor
 
 
 def write_frames(out, rows: Iterable[tuple[int, bytes]]) -> tuple[int, int]:
-    """Writes one file; returns its numbers of documents and of ids."""
+    """Writes one file, rows without a key first; returns its numbers of documents and of ids."""
     compress = zstandard.ZstdCompressor(level=3).compress
     docs, entries, size = [], [], 0
     for doc, content in rows:
@@ -96,7 +97,7 @@ def write_frames(out, rows: Iterable[tuple[int, bytes]]) -> tuple[int, int]:
         docs.append(doc)
         entries.append((len(packed), len(content), xxhash.xxh64_intdigest(content) & 0xFFFFFFFF))
         size += len(content)
-    keys, table = np.array(docs, "<i8").tobytes(), np.array(entries, ENTRY).tobytes()
+    keys, table = np.array([doc for doc in docs if doc is not None], "<i8").tobytes(), np.array(entries, ENTRY).tobytes()
     out.write(HEADER.pack(DOCUMENT_IDS_MAGIC, len(keys)) + keys)
     footer = FOOTER.pack(len(docs), WITH_CHECKSUMS, SEEKABLE_MAGIC)
     out.write(HEADER.pack(SEEK_TABLE_MAGIC, len(table) + len(footer)) + table + footer)
@@ -115,8 +116,10 @@ class TokenFile:
             raise ValueError("no seek table at the end of the file")
         table = end - FOOTER.size - n * ENTRY.itemsize
         self.entries = np.frombuffer(self._at(table, n * ENTRY.itemsize), ENTRY)
-        self.docs = np.frombuffer(self._at(table - HEADER.size - 8 * n, 8 * n), "<i8")
         self.starts = np.concatenate([[0], np.cumsum(self.entries["packed"], dtype="int64")])
+        _, size = HEADER.unpack(self._at(int(self.starts[-1]), HEADER.size))
+        keys = np.frombuffer(self._at(int(self.starts[-1]) + HEADER.size, size), "<i8").tolist()
+        self.docs = [None] * (n - len(keys)) + keys
 
     def _at(self, start: int, size: int) -> bytes:
         self.source.seek(start)

@@ -282,3 +282,17 @@ def test_repeated_strings_against_counting(docs, texts):
         assert bytes(row["kept"]) == bytes(np.frombuffer(r, "uint8")[~gone])
         assert (row["n_bytes"], row["n_removed"]) == (len(r), int(gone.sum()))
     assert repeated_passages.remove_repeated(docs.limit(0)).count() == 0
+
+
+def test_rows_without_a_key(spark, tokenizer, scratch_dir):
+    copied, lone = prose(8, 120), prose(9, 120)
+    rows = [(3, copied), (None, copied), (None, lone), (None, lone), (None, None), (5, "one two")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(df).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [(3, 116, 3), (None, 116, 3), *2 * [(None, 116, None)], (None, 0, None), (5, 1, 5)]))
+    kept = repeated_passages.remove_repeated(df).collect()
+    assert sorted((str(r["doc_id"]), bytes(r["kept"])) for r in kept) == [("3", b""), ("5", b"one two"), *4 * [("None", b"")]]
+    token_files.write_token_files(df, tokenizer, f"{scratch_dir}/keyless", 1)
+    read = sorted(token_files.read_token_files(spark, f"{scratch_dir}/keyless").collect(), key=lambda r: r["start"])
+    assert [r["doc_id"] for r in read] == [None] * 4 + [3, 5]
+    assert [r["doc_id"] for r in corpus_pipeline.first_of_each(spark, df, "").collect()].count(None) == 4
