@@ -113,12 +113,12 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, least_share: float = L
     if asked.count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
     texts = docs.select(F.col(key).alias("doc"), marked(F.col(text)).alias("marked"))
-    # All windows of a document in one array, those of each kind as long as its words.
+    # All windows of a document in one array, those of each kind as long as its words. It is made where
+    # it is exploded: of a column, Spark would first test the size, and hash all words anew per window.
     kinds = F.concat(windows(F.col("template_hashes")), windows(F.col("word_hashes")), *[windows(F.col("word_hashes"), length) for length in short])
     seen = (
         texts.select("doc", hashed(template(F.col("marked"))).alias("template_hashes"), hashed(words(F.col("marked"))).alias("word_hashes"))
-        .select("doc", F.size("word_hashes").alias("n_words"), kinds.alias("hashes"))
-        .select("doc", "n_words", F.posexplode("hashes").alias("at", "hash"))
+        .select("doc", F.size("word_hashes").alias("n_words"), F.posexplode(kinds).alias("at", "hash"))
     )
     # Where the question would start in the document.
     places = written(
@@ -133,12 +133,10 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, least_share: float = L
         from_place(words(F.col("marked"))).alias("given"),
     )
     same = F.filter(beside, lambda w: (w["asked"] == w["given"]) | (F.col("any_values") & (w["expected"] == w["there"])))
-    compared = (
-        texts.join(places, "doc")
-        .join(questions, "item")
-        .select("doc", "item", "shift", "n", same.alias("found"))
-        .where((F.col("n") >= WHOLE_BELOW) | (F.size("found") == F.col("n")))
-    )
+    # Written, since each condition on what was found would else compare all words again.
+    compared = written(
+        texts.join(places, "doc").join(questions, "item").select("doc", "item", "shift", "n", same.alias("found")), "compared"
+    ).where((F.col("n") >= WHOLE_BELOW) | (F.size("found") == F.col("n")))
     slots = F.filter("found", lambda w: is_slot(w["expected"]))
     pairs = F.array_distinct(F.transform(slots, lambda w: F.struct(w["asked"], w["given"])))
     values = F.array_distinct(F.transform(slots, lambda w: w["asked"]))
