@@ -17,6 +17,7 @@ from curatio.llm import (
     repeated_passages,
     token_files,
     vectors,
+    web_archives,
 )
 from curatio.llm.shared import new_folder
 from curatio.sources.tables import read_table
@@ -81,3 +82,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 200-byte strings that occur more than once in the corpus."""
     kept = repeated_passages.remove_repeated(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all web pages as an archive and returns what reads back from it, without the payloads."""
+    output = new_folder(spark, "archive")
+    # The pages don't say when they were fetched.
+    web_archives.write_archives(read_table(spark, folder, "pages"), output, date="1970-01-01T00:00:00Z")
+    pages = web_archives.read_archives(spark, output)
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
