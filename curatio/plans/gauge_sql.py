@@ -479,3 +479,18 @@ SELECT location_code, month(record_date) AS month, day(record_date) AS day, coun
        quantile_cont(v, 0.1), quantile_cont(v, 0.5), quantile_cont(v, 0.9), max(v), min(year(record_date)) FILTER (WHERE v = top)
 FROM m GROUP BY 1, 2, 3
 """
+
+LIVE_STATUS = f"""
+WITH pr AS ({PAGE_RECORDS}), r AS (
+  SELECT station_code, record_date, water_level_mm, data_production_date FROM pr
+  UNION ALL SELECT station_code, record_date, water_level_mm, data_production_date FROM gauge_readings
+), d AS (
+  SELECT station_code, record_date, water_level_mm AS level_mm FROM r
+  WHERE station_code IS NOT NULL AND record_date IS NOT NULL AND water_level_mm IS NOT NULL AND NOT isnan(water_level_mm)
+  QUALIFY row_number() OVER (PARTITION BY station_code, record_date
+    ORDER BY data_production_date DESC NULLS LAST, water_level_mm DESC) = 1
+)
+SELECT a.station_code, a.record_date AS latest_day, a.level_mm, a.level_mm - b.level_mm AS change_mm, a.level_mm > 6000 AS flood_alert
+FROM (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY station_code ORDER BY record_date DESC) = 1) a
+LEFT JOIN d b ON b.station_code = a.station_code AND b.record_date = a.record_date - 1
+"""

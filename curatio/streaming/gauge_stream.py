@@ -70,9 +70,8 @@ def append_unseen(batch: DataFrame, sink_path: str) -> int:
     return added
 
 
-def run_stream_refresh(spark: SparkSession, pages_path: str, sink_path: str, checkpoint_path: str,
-                       max_files_per_trigger: int | None = None) -> None:
-    """Consume every landed page file not yet processed, then stop (``availableNow`` trigger).
+def page_stream(spark: SparkSession, pages_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed pages as a stream.
 
     ``pages_path`` is a folder that receives page files, or one landed file (the folder holding it
     is then watched for that file name only).
@@ -84,7 +83,13 @@ def run_stream_refresh(spark: SparkSession, pages_path: str, sink_path: str, che
     if os.path.isfile(pages_path):
         reader = reader.option("pathGlobFilter", os.path.basename(pages_path))
         pages_path = os.path.dirname(pages_path)
-    pages = reader.parquet(pages_path)
+    return reader.parquet(pages_path)
+
+
+def run_stream_refresh(spark: SparkSession, pages_path: str, sink_path: str, checkpoint_path: str,
+                       max_files_per_trigger: int | None = None) -> None:
+    """Consume every landed page file not yet processed, then stop (``availableNow`` trigger)."""
+    pages = page_stream(spark, pages_path, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         append_unseen(batch, sink_path)
