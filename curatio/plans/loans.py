@@ -22,10 +22,13 @@ from curatio.functions.loans import (
     repaired_fields,
     trimmed_fields,
 )
+from curatio.functions.text import spelling_key
 from curatio.functions.values import is_blank, is_decimal_text, is_iso_date_text, parse_whole_number, trim_unicode
 from curatio.operators import profile
 from curatio.operators.ranking import global_positions, top_k, top_k_per_group
 from curatio.operators.stats import box_summary, exact_quantiles, first_row
+from curatio.session import stored as stored_once
+from curatio.sources.loan_pages import complete_records, page_outcomes, request_status
 from curatio.sources.tables import read_table
 
 FIRST_DATA_YEAR = 2011
@@ -308,6 +311,89 @@ def loan_year_availability(spark: SparkSession, folder: str) -> DataFrame:
     return probes.groupBy("media_type", "year").agg(latest.alias("_p")).select("media_type", "year", "_p.*")
 
 
+def loan_page_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw loan records from landed API pages, of those requests that were read in full."""
+    return complete_records(read_table(spark, folder, "loan_pages"))
+
+
+def loan_request_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request of landed loan pages: records expected and landed, and whether it is complete."""
+    return request_status(read_table(spark, folder, "loan_pages"))
+
+
+def loan_page_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed loan pages by outcome: read, failed or malformed."""
+    return page_outcomes(read_table(spark, folder, "loan_pages"))
+
+
+def matched_authors(names: DataFrame) -> DataFrame:
+    """Spellings of the same author in ``names`` (author, one row per use), with the preferred one.
+
+    Names match when their letters and digits do, in order, without case and accents. The preferred
+    spelling is the most used, ties to the smallest. Null names and names without a letter or digit
+    are left out. Uses are counted before spellings meet, so a common author is a few rows.
+    """
+    uses = names.groupBy("author").agg(F.count(F.lit(1)).alias("occurrences"))
+    keyed = uses.withColumn("key", spelling_key("author")).where("key != ''")
+    best = keyed.groupBy("key").agg(
+        F.min(F.struct((-F.col("occurrences")).alias("_minus"), "author")).alias("_best"), F.count(F.lit(1)).alias("spellings")
+    )
+    return keyed.join(best, "key").select("author", F.col("_best.author").alias("preferred_author"), "occurrences", "spellings")
+
+
+def loans_author_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of an author in stored and newly landed loans, with the one to use for all."""
+    fetched = loan_page_records(spark, folder).select(F.col("auteur").alias("author"))
+    return matched_authors(loans(spark, folder).select("author").unionByName(fetched))
+
+
+def release_of(stored: DataFrame, pages: DataFrame) -> DataFrame:
+    """Stored loans and the landed records of complete requests as one dataset, each author under one name.
+
+    Rows that agree in all but ``nb_loans`` are one item: a fetched row replaces a stored one, and a
+    later request an earlier one; what still ties keeps the greatest count.
+    """
+    # Names and rows both need the cleaned records.
+    fetched = stored_once(fetch_clean_of(complete_records(pages).withColumnRenamed("request_id", "record_id")), "loan-records")
+    both = stored.select(*LOANS_COLUMNS, F.lit(None).cast("long").alias("_request")).unionByName(
+        fetched.select(*LOANS_COLUMNS, F.col("record_id").alias("_request"))
+    )
+    renamed = matched_authors(both.select("author")).where("author != preferred_author").select("author", "preferred_author")
+    item = [c for c in LOANS_COLUMNS if c != "nb_loans"]
+    named = both.join(renamed, "author", "left").withColumn("author", F.coalesce("preferred_author", "author"))
+    # A stored row has no request, and null is the smallest.
+    newest = named.groupBy(*item).agg(F.max(F.struct("_request", "nb_loans")).alias("_newest"))
+    return newest.withColumn("nb_loans", F.col("_newest.nb_loans")).select(*LOANS_COLUMNS)
+
+
+def loans_dataset_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly release as a DataFrame (see :func:`run_dataset_release` for the written run)."""
+    return release_of(loans(spark, folder), read_table(spark, folder, "loan_pages"))
+
+
+def run_dataset_release(spark: SparkSession, loans_path: str, pages_path: str, out_dir: str) -> dict[str, DataFrame]:
+    """Writes a new version of the loans dataset under ``out_dir`` and returns the reports of the run.
+
+    The version holds the dataset as Parquet and as CSV, both by year, media type and title, and its
+    coverage manifest. It is computed once; the CSV and the manifest come from the written Parquet.
+    Reports: ``incomplete`` requests with expected and landed records, ``pages`` and ``repairs`` by outcome.
+    """
+    from curatio.sources.files import write_csv, write_json_row, write_parquet
+
+    if out_dir.rstrip("/") == loans_path.rstrip("/"):
+        raise ValueError("the release never writes over its input")
+    pages = spark.read.parquet(pages_path)
+    write_parquet(release_of(spark.read.parquet(loans_path), pages).orderBy("year", "media_type", "title"), f"{out_dir}/loans.parquet")
+    released = spark.read.parquet(f"{out_dir}/loans.parquet")
+    write_csv(released, f"{out_dir}/loans.csv")
+    write_json_row(coverage_manifest_of(released), f"{out_dir}/metadata.json")
+    return {
+        "incomplete": request_status(pages).where("NOT complete").drop("complete"),
+        "pages": page_outcomes(pages),
+        "repairs": fetch_repair_report(complete_records(pages)),
+    }
+
+
 # ---------------------------------------------------------------- distributions and outliers
 
 

@@ -350,3 +350,49 @@ SELECT media_type, year, CASE WHEN answered AND TRY_CAST(total AS DOUBLE) > 0 TH
   WHEN answered AND (total IS NULL OR TRY_CAST(total AS DOUBLE) = 0) THEN 'empty' ELSE 'error' END AS probe_status,
   fetched_at AS probed_at FROM c
 """
+
+_COUNTING_PAGES = """
+  SELECT *, CAST(json_extract(body, '$.results') AS JSON[]) AS recs, TRY_CAST(json_extract_string(body, '$.total_count') AS BIGINT) AS total
+  FROM loan_pages WHERE page_limit != 1 AND http_status = 200 AND json_valid(body) AND json_type(body, '$.results') = 'ARRAY'
+"""
+
+PAGE_RECORDS = f"""
+WITH p AS ({_COUNTING_PAGES}), r AS (
+  SELECT request_id, page_offset + i - 1 AS position, media_type, recs[i] AS j
+  FROM p, generate_series(1, len(recs)) t(i)
+  QUALIFY row_number() OVER (PARTITION BY request_id, page_offset + i ORDER BY fetched_at DESC, page_id DESC) = 1
+), c AS (
+  SELECT request_id FROM r JOIN (SELECT request_id, max(total) AS total FROM p GROUP BY 1) USING (request_id)
+  GROUP BY request_id, total HAVING count(*) FILTER (position < total) = total
+)
+SELECT request_id, position, media_type, json_extract_string(j, '$.annee') AS annee,
+  json_extract_string(j, '$.nbre_de_prets') AS nbre_de_prets,
+  json_extract_string(j, '$.titre') AS titre,
+  json_extract_string(j, '$.auteur') AS auteur,
+  json_extract_string(j, '$.editeur') AS editeur,
+  json_extract_string(j, '$.indice') AS indice,
+  json_extract_string(j, '$.bib') AS bib,
+  json_extract_string(j, '$.cote') AS cote,
+  json_extract_string(j, '$.cat_1') AS cat_1,
+  json_extract_string(j, '$.cat_2') AS cat_2
+FROM r WHERE request_id IN (FROM c)
+"""
+
+REQUEST_STATUS = f"""
+WITH p AS ({_COUNTING_PAGES}), r AS (
+  SELECT DISTINCT request_id, page_offset + i - 1 AS position FROM p, generate_series(1, len(recs)) t(i)
+), e AS (
+  SELECT a.request_id, any_value(a.media_type) AS media_type, any_value(a.year) AS year, any_value(a.library) AS library, max(p.total) AS expected
+  FROM loan_pages a LEFT JOIN p USING (page_id) WHERE a.page_limit != 1 GROUP BY 1
+)
+SELECT request_id, media_type, year, library, expected, count(position) AS landed,
+  coalesce(count(position) FILTER (position < expected) = expected, false) AS complete
+FROM e LEFT JOIN r USING (request_id) GROUP BY 1, 2, 3, 4, 5
+"""
+
+PAGE_REPORT = f"""
+WITH p AS ({_COUNTING_PAGES})
+SELECT CASE WHEN p.page_id IS NOT NULL THEN 'ok' WHEN a.http_status = 200 THEN 'malformed' ELSE 'error_status' END AS outcome,
+  count(*) AS pages, coalesce(sum(len(recs)), 0) AS records
+FROM loan_pages a LEFT JOIN p USING (page_id) WHERE a.page_limit != 1 GROUP BY 1
+"""

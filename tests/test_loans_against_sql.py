@@ -40,6 +40,9 @@ CASES = [
     (loans.loans_title_trend, sql.TITLE_TREND),
     (loans.loans_top_years_per_segment, sql.TOP_YEARS_PER_SEGMENT),
     (loans.loan_year_availability, sql.YEAR_AVAILABILITY),
+    (loans.loan_page_records, sql.PAGE_RECORDS),
+    (loans.loan_request_status, sql.REQUEST_STATUS),
+    (loans.loan_page_report, sql.PAGE_REPORT),
 ]
 
 
