@@ -11,7 +11,6 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curatio.operators.stats import first_row
 
 
 def schema_profile(df: DataFrame) -> DataFrame:
@@ -144,12 +143,6 @@ def text_describe(df: DataFrame, cols: list[str]) -> DataFrame:
     ).orderBy("_pos").drop("_pos")
 
 
-def scalar_counts(df: DataFrame, **conditions) -> dict:
-    """Evaluate several ``count_if`` conditions in one pass and return them as a dict."""
-    row = first_row(df.agg(*[F.count_if(c).alias(k) for k, c in conditions.items()]))
-    return row.asDict()
-
-
 def value_counts(df: DataFrame, keys: list[str], dropna: bool = False, top: int | None = None) -> DataFrame:
     """Rows and share of rows per combination of ``keys``; nulls form a group unless ``dropna``.
 
