@@ -297,3 +297,20 @@ def exact_quantiles(values: DataFrame, col: str, qs: Sequence[float | Fraction])
     holds = F.filter(F.array(*[F.lit(r).cast("long") for r in ranks]), lambda r: (r < F.col("cum_held")) & (r >= F.col("cum_held") - F.col("held")))
     at = {r: row["value"] for row in running.select("value", holds.alias("ranks")).where(F.size("ranks") > 0).collect() for r in row["ranks"]}
     return [at[math.floor(p)] + (at[math.ceil(p)] - at[math.floor(p)]) * float(p - math.floor(p)) for p in places]
+
+
+def group_density(df: DataFrame, group: str, value: str, points: int = 100) -> DataFrame:
+    """Gaussian kernel density of ``value`` per ``group``, at ``points`` places between its least and greatest value.
+
+    Each group has its own bandwidth, the sample standard deviation times n^(-1/5). Equal values are
+    counted first, so the work depends on distinct values. Groups of one row or one value have no curve.
+    """
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_held"))
+    width = F.stddev_samp(value) * F.pow(F.count(value), F.lit(-0.2))
+    groups = df.groupBy(group).agg(F.count(value).alias("_n"), width.alias("_h"), F.min(value).alias("_lo"), F.max(value).alias("_hi")).where("_n > 1 AND _h > 0")
+    at = F.col("_lo") + F.col("grid_index") * (F.col("_hi") - F.col("_lo")) / (points - 1)
+    grid = groups.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index")).withColumn("x", at.cast("double"))
+    kernel = F.exp(-F.pow((F.col("x") - F.col(value)) / F.col("_h"), F.lit(2)) / 2)
+    return grid.join(counts, group).groupBy(group, "grid_index", "x").agg(
+        (F.sum(F.col("_held") * kernel) / F.first(F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))).alias("density")
+    )

@@ -6,7 +6,7 @@ holds the line with bracketed stage directions, quotes, control characters and o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curatio.functions.text import (
@@ -19,6 +19,7 @@ from curatio.functions.text import (
     space_tokens,
     word_count,
 )
+from curatio.functions.values import is_blank
 from curatio.functions.words import senses_array
 from curatio.operators import profile
 from curatio.operators.ranking import top_k, top_k_per_group
@@ -238,3 +239,31 @@ def branches_of(df: DataFrame) -> DataFrame:
 def dialogue_branches(spark: SparkSession, folder: str) -> DataFrame:
     """Responses and menu buttons, stored joined by ``|``, as numbered branches with their quest and topic."""
     return branches_of(lines(spark, folder))
+
+
+def keyness(mine: Column, others: Column, all_mine: Column, all_others: Column) -> Column:
+    """Log-likelihood ratio of a word's use by one speaker against its use by all others."""
+    share = (mine + others) / (all_mine + all_others)
+    return 2 * (mine * F.log(mine / (all_mine * share)) + F.when(others > 0, others * F.log(others / (all_others * share))).otherwise(0.0))
+
+
+def dialogue_speaker_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each speaker's lines most apart from everyone else's, by log-likelihood.
+
+    Uses are counted per speaker and word before anything else, so long speeches and common words are
+    a row each from then on.
+    """
+    spoken = cleaned_of(lines(spark, folder).where(~is_blank("speaker"))).select("speaker", F.explode(space_tokens("clean_text")).alias("token"))
+    uses = spoken.groupBy("speaker", "token").agg(F.count(F.lit(1)).alias("uses"))
+    per_token = uses.groupBy("token").agg(F.sum("uses").alias("_token"))
+    per_speaker = uses.groupBy("speaker").agg(F.sum("uses").alias("_mine"))
+    total = per_speaker.agg(F.sum("_mine").alias("_all"))
+    rows = uses.join(per_token, "token").join(per_speaker.crossJoin(F.broadcast(total)), "speaker").select(
+        "speaker", "token", "uses", (F.col("_token") - F.col("uses")).alias("other_uses"), "_mine", (F.col("_all") - F.col("_mine")).alias("_others")
+    )
+    apart = rows.where((F.col("_others") > 0) & (F.col("uses") / F.col("_mine") > F.try_divide("other_uses", "_others"))).withColumn(
+        "keyness", keyness(*[F.col(c) for c in ("uses", "other_uses", "_mine", "_others")])
+    )
+    return top_k_per_group(apart, ["speaker"], [F.col("keyness").desc(), F.col("token").asc()], k).select(
+        "speaker", F.col("rank").cast("int"), "token", "uses", "other_uses", "keyness"
+    )

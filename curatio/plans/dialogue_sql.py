@@ -128,3 +128,20 @@ SELECT s.speaker, coalesce(count(t.token), 0) AS tokens, count(DISTINCT t.token)
        count(DISTINCT t.token) / nullif(count(t.token), 0) AS ttr
 FROM (SELECT DISTINCT speaker FROM c) s LEFT JOIN t USING (speaker) GROUP BY s.speaker
 """
+
+SPEAKER_KEYWORDS = f"""
+WITH t AS (
+  SELECT speaker, unnest(string_split(clean_text, ' ')) AS token FROM ({_CLEANED})
+  WHERE speaker IS NOT NULL AND trim(speaker) <> '' AND clean_text <> ''
+), u AS (
+  SELECT speaker, token, count(*) AS a, sum(count(*)) OVER (PARTITION BY token) - count(*) AS b,
+    sum(count(*)) OVER (PARTITION BY speaker) AS c, sum(count(*)) OVER () - sum(count(*)) OVER (PARTITION BY speaker) AS d
+  FROM t GROUP BY speaker, token
+), k AS (
+  SELECT *, 2 * (a * ln(a * (c + d) / (c * (a + b))) + CASE WHEN b > 0 THEN b * ln(b * (c + d) / (d * (a + b))) ELSE 0 END) AS keyness
+  FROM u WHERE d > 0 AND a / c > b / d
+)
+SELECT speaker, CAST(row_number() OVER (PARTITION BY speaker ORDER BY round(keyness, 9) DESC, token) AS INTEGER) AS rank,
+  token, a AS uses, CAST(b AS BIGINT) AS other_uses, keyness
+FROM k QUALIFY rank <= 10
+"""

@@ -763,3 +763,26 @@ def gauge_year_day_matrix(spark: SparkSession, folder: str, years: list[int] | N
     slots = F.transform(F.sequence(F.lit(1), F.lit(366)), lambda d: F.try_element_at(F.col("_m"), d))
     return per.select("station_code", "year", slots.alias("levels"), "min_level", "max_level").orderBy(
         F.col("station_code").asc(), F.col("year").desc())
+
+
+def gauge_station_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How well two stations of a site agree on the days that both report, to judge whether one can stand in for the other.
+
+    Each station first becomes one row per day, so repeated readings cost nothing, and days meet by
+    equality of site and day. Differences are the second station's level minus the first one's.
+    """
+    days = level(readings(spark, folder)).where("water_level_mm IS NOT NULL").groupBy("location_code", "station_code", "record_date").agg(
+        F.max("water_level_mm").alias("mm")
+    )
+    first = days.select("location_code", "record_date", F.col("station_code").alias("station_a"), F.col("mm").alias("a"))
+    second = days.select("location_code", "record_date", F.col("station_code").alias("station_b"), F.col("mm").alias("b"))
+    both = first.join(second, ["location_code", "record_date"]).where("station_a < station_b")
+    varied = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    return both.groupBy("location_code", "station_a", "station_b").agg(
+        F.count(F.lit(1)).alias("common_days"),
+        F.min("record_date").alias("first_day"),
+        F.max("record_date").alias("last_day"),
+        F.avg(F.col("b") - F.col("a")).alias("mean_difference"),
+        F.stddev_samp(F.col("b") - F.col("a")).alias("std_difference"),
+        F.when(varied, F.corr("a", "b")).alias("correlation"),
+    )

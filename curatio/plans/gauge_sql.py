@@ -494,3 +494,16 @@ SELECT a.station_code, a.record_date AS latest_day, a.level_mm, a.level_mm - b.l
 FROM (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY station_code ORDER BY record_date DESC) = 1) a
 LEFT JOIN d b ON b.station_code = a.station_code AND b.record_date = a.record_date - 1
 """
+
+STATION_AGREEMENT = """
+WITH d AS (
+  SELECT location_code, station_code, record_date, max(water_level_mm) AS mm FROM gauge_readings
+  WHERE water_level_mm IS NOT NULL AND NOT isnan(water_level_mm) GROUP BY ALL
+)
+SELECT a.location_code, a.station_code AS station_a, b.station_code AS station_b, count(*) AS common_days,
+  min(a.record_date) AS first_day, max(a.record_date) AS last_day, avg(b.mm - a.mm) AS mean_difference,
+  stddev_samp(b.mm - a.mm) AS std_difference,
+  CASE WHEN min(a.mm) < max(a.mm) AND min(b.mm) < max(b.mm) THEN corr(a.mm, b.mm) END AS correlation
+FROM d a JOIN d b ON a.location_code = b.location_code AND a.record_date = b.record_date AND a.station_code < b.station_code
+GROUP BY 1, 2, 3
+"""

@@ -10,14 +10,14 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curatio.functions import words as W
 from curatio.functions.values import finite_or_null, is_blank, trim_unicode
 from curatio.operators import profile, semantic
 from curatio.operators.ranking import top_k, top_k_per_group
-from curatio.operators.stats import box_summary, chi2_sf, exact_quantiles, first_row, student_t_two_sided
+from curatio.operators.stats import box_summary, chi2_sf, exact_quantiles, first_row, group_density, student_t_two_sided
 from curatio.session import checkpoint_dir
 from curatio.sources.tables import read_table
 
@@ -162,22 +162,41 @@ def lexicon_frequency_bins(spark: SparkSession, folder: str, bins: int = 10) ->
     )
 
 
-def lexicon_senses_by_rarity(spark: SparkSession, folder: str) -> DataFrame:
-    """Four named classes of equal width over the frequency index, with a box summary of ln(1 + senses) for each."""
-    df = entries(spark, folder).select(finite_or_null("frequency_index").alias("v"), F.log1p(W.sense_count("definitions")).alias("y"))
-    df = df.where(F.col("v").isNotNull())
+def rarity_classes(df: DataFrame) -> tuple[Column, list[tuple[int, str, float, float]], int]:
+    """Class number of a frequency ``v``, the classes with their bounds, and the number of rows in ``df``.
+
+    The four classes have equal widths between the least and the greatest ``v``; without rows there are none.
+    """
     ends = first_row(df.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n")))
     lo, hi = (ends["lo"], ends["hi"]) if ends["n"] else (0.0, 0.0)
     edges = [lo + k * (hi - lo) / 4 for k in range(4)] + [hi]
     classes = [(i, name, edges[i], edges[i + 1]) for i, name in enumerate(RARITY_CLASSES)] if ends["n"] else []
-    at = sum((F.col("v") >= e).cast("int") for e in edges[1:4])
+    return sum((F.col("v") >= e).cast("int") for e in edges[1:4]), classes, ends["n"]
+
+
+def lexicon_senses_by_rarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Four named classes of equal width over the frequency index, with a box summary of ln(1 + senses) for each."""
+    df = entries(spark, folder).select(finite_or_null("frequency_index").alias("v"), F.log1p(W.sense_count("definitions")).alias("y"))
+    df = df.where(F.col("v").isNotNull())
+    at, classes, n = rarity_classes(df)
     boxes = box_summary(df.groupBy(at.alias("class"), "y").agg(F.count(F.lit(1)).alias("held")), "class", "y", 1e-9)
     entries_ = F.coalesce("n", F.lit(0))
     return spark.createDataFrame(classes, "class int, rarity string, lower double, upper double").join(boxes, "class", "left").select(
-        "rarity", "lower", "upper", entries_.alias("entries"), (100.0 * entries_ / F.lit(ends["n"] or None)).alias("percentage"),
+        "rarity", "lower", "upper", entries_.alias("entries"), (100.0 * entries_ / F.lit(n or None)).alias("percentage"),
         "q1", "median", "q3", "lower_whisker", "upper_whisker", F.coalesce("outliers", F.lit(0)).alias("outliers"))
 
 
+def lexicon_sense_density_by_rarity(spark: SparkSession, folder: str, points: int = 100) -> DataFrame:
+    """How the number of senses spreads within each rarity class: one density curve per class."""
+    df = entries(spark, folder).select(finite_or_null("frequency_index").alias("v"), W.sense_count("definitions").alias("senses"))
+    df = df.where(F.col("v").isNotNull())
+    at, classes, _ = rarity_classes(df)
+    curves = group_density(df.select(at.alias("class"), "senses"), "class", "senses", points)
+    return curves.join(F.broadcast(spark.createDataFrame(classes, "class int, rarity string, lower double, upper double")), "class").select(
+        "rarity", "grid_index", "x", "density"
+    )
+
+
 def lexicon_frequency_quintiles(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency quintiles by gender, with each gender's share in them.
 

@@ -303,3 +303,15 @@ c AS (
 )
 SELECT word, gender, frequency_index, definitions, cutoff FROM f, c WHERE frequency_index <= cutoff
 """
+
+SENSE_DENSITY_BY_RARITY = f"""
+WITH s AS (
+  SELECT frequency_index AS f, len(list_filter(list_transform(string_split(coalesce(definitions, ''), '|'), lambda p: {_trim('p')}), lambda p: p <> '')) AS v
+  FROM lexicon_entries WHERE isfinite(frequency_index)
+), e AS (SELECT min(f) AS lo, max(f) - min(f) AS w FROM s),
+c AS (SELECT v, ['very rare', 'rare', 'scarce', 'uncommon'][1 + (f >= lo + w / 4)::INT + (f >= lo + 2 * w / 4)::INT + (f >= lo + 3 * w / 4)::INT] AS rarity FROM s, e),
+g AS (SELECT rarity, count(*) AS n, stddev_samp(v) * pow(count(*), -0.2) AS h, min(v) AS lo, max(v) AS hi FROM c GROUP BY 1 HAVING count(*) > 1 AND stddev_samp(v) > 0)
+SELECT rarity, i AS grid_index, lo + i * (hi - lo) / 99 AS x,
+  (SELECT sum(exp(-pow(lo + i * (hi - lo) / 99 - v, 2) / (2 * h * h))) FROM c WHERE c.rarity = g.rarity) / (n * h * sqrt(2 * pi())) AS density
+FROM g, range(100) t(i)
+"""

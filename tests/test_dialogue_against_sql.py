@@ -24,6 +24,7 @@ CASES = [
     (dialogue.dialogue_zipf_ranks, sql.ZIPF_RANKS),
     (dialogue.dialogue_top_mix, sql.TOP_MIX),
     (dialogue.dialogue_speaker_vocabulary, sql.SPEAKER_VOCABULARY),
+    (dialogue.dialogue_speaker_keywords, sql.SPEAKER_KEYWORDS),
 ]
 
 

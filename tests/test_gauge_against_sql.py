@@ -46,6 +46,7 @@ CASES = [
     (gauge.gauge_site_z_outliers, sql.SITE_Z_OUTLIERS),
     (gauge.gauge_site_flood_return_periods, sql.SITE_FLOOD_RETURN_PERIODS),
     (gauge.gauge_seasonal_normals, sql.SEASONAL_NORMALS),
+    (gauge.gauge_station_agreement, sql.STATION_AGREEMENT),
 ]
 
 

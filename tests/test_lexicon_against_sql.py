@@ -37,6 +37,7 @@ CASES = [
     (lexicon.lexicon_lemma_frequencies, sql.LEMMA_FREQUENCIES),
     (lexicon.lexicon_frequency_quintiles, sql.FREQUENCY_QUINTILES),
     (lexicon.lexicon_rarest_words, sql.RAREST_WORDS),
+    (lexicon.lexicon_sense_density_by_rarity, sql.SENSE_DENSITY_BY_RARITY),
 ]
 
 
