@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from curatio.functions import words as W
 from curatio.functions.values import finite_or_null, is_blank, trim_unicode
 from curatio.operators import profile, semantic
+from curatio.operators.neighbour_map import neighbour_map
 from curatio.operators.ranking import top_k, top_k_per_group
 from curatio.operators.stats import box_summary, chi2_sf, exact_quantiles, first_row, group_density, student_t_two_sided
 from curatio.session import checkpoint_dir
@@ -811,6 +812,13 @@ def lexicon_definition_map_2d(spark: SparkSession, folder: str) -> DataFrame:
     return df.join(coords, "definitions", "inner").select("word", "gender", "frequency_index", "x", "y")
 
 
+def lexicon_definition_neighbour_map(spark: SparkSession, folder: str) -> DataFrame:
+    """A map of definitions on which those with like words lie together, joined to entry attributes."""
+    df = entries(spark, folder).where(semantic.has_text("definitions"))
+    places = neighbour_map(semantic.hashed_encoder(df.select("definitions").distinct(), "definitions")).select("definitions", "x", "y")
+    return df.join(places, "definitions").select("word", "gender", "frequency_index", "x", "y")
+
+
 # ---------------------------------------------------------------- export
 
 
