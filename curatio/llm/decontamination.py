@@ -84,7 +84,8 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, least_share: float = L
     """Pairs of a document and a question that it holds.
 
     Returns ``key``, ``item``, share (of the question's words found in place, at least
-    ``least_share``) and reworded (whether some value differs from the question's). Null and empty
+    ``least_share``, also of those that are no values) and reworded (whether some value differs from
+    the question's where most of it stands). Null and empty
     texts match nothing. Questions of fewer than nine words must be held as a whole, and with their
     own values if fewer than six of their words are no values. Repeated rows of either side count once.
     """
@@ -96,16 +97,19 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, least_share: float = L
     n = F.size("item_words")
     fixed = F.size(F.filter("item_template", lambda w: ~is_slot(w)))
     questions = written(
-        asked_words.select("*", n.alias("n"), ((n >= WHOLE_BELOW) | (fixed >= WINDOW)).alias("any_values")).dropDuplicates(["item", "item_words"]),
+        asked_words.select("*", n.alias("n"), fixed.alias("n_fixed"), ((n >= WHOLE_BELOW) | (fixed >= WINDOW)).alias("any_values"))
+        .dropDuplicates(["item", "item_words"]),
         "questions",
     )
     # Shorter questions than a window are looked up by windows of their own length.
     short = sorted(r["n"] for r in questions.where(F.col("n") < WINDOW).select("n").distinct().collect())
     # By the words too: in other case than the question's, names aren't seen as such.
+    # A template of placeholders alone would fit any table of numbers.
+    wordy = F.exists(F.slice("item_template", F.col("item_start") + 1, F.lit(WINDOW)), lambda w: ~is_slot(w))
     asked = (
-        questions.where("any_values").select("item", "n", hashed(F.col("item_template")).alias("hashes"))
-        .union(questions.select("item", "n", hashed(F.col("item_words"))))
-        .select("item", "n", F.posexplode(windows(F.col("hashes"))).alias("item_start", "hash"))
+        questions.where("any_values").select("item", "n", "item_template", F.posexplode(windows(hashed(F.col("item_template")))).alias("item_start", "hash"))
+        .where(wordy).drop("item_template")
+        .union(questions.select("item", "n", F.posexplode(windows(hashed(F.col("item_words"))))))
         .where(F.col("item_start") <= F.greatest(F.col("n") - WINDOW, F.lit(0)))
         .select("item", "item_start", "hash")
         .distinct()
@@ -135,23 +139,30 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, least_share: float = L
     same = F.filter(beside, lambda w: (w["asked"] == w["given"]) | (F.col("any_values") & (w["expected"] == w["there"])))
     # Written, since each condition on what was found would else compare all words again.
     compared = written(
-        texts.join(places, "doc").join(questions, "item").select("doc", "item", "shift", "n", same.alias("found")), "compared"
+        texts.join(places, "doc").join(questions, "item").select("doc", "item", "shift", "n", "n_fixed", same.alias("found")), "compared"
     ).where((F.col("n") >= WHOLE_BELOW) | (F.size("found") == F.col("n")))
     slots = F.filter("found", lambda w: is_slot(w["expected"]))
     pairs = F.array_distinct(F.transform(slots, lambda w: F.struct(w["asked"], w["given"])))
     values = F.array_distinct(F.transform(slots, lambda w: w["asked"]))
     changed = F.exists(slots, lambda w: w["asked"] != w["given"])
-    return (
+    word = F.when(~is_slot(F.col("word.expected")), F.col("word.place"))
+    held = (
         compared.where(F.size(pairs) == F.size(values))
-        .select("doc", "item", "n", changed.alias("changed"), F.explode("found.place").alias("place"))
+        .select("doc", "item", "n", "n_fixed", changed.alias("changed"), F.size("found").alias("n_found"), F.explode("found").alias("word"))
         .groupBy("doc", "item")
-        .agg((F.count_distinct("place") / F.max("n")).alias("share"), F.max("changed").alias("reworded"))
-        .where(F.col("share") >= least_share)
-        .select(F.col("doc").alias(key), F.col("item").alias(item), "share", "reworded")
+        .agg(
+            (F.count_distinct("word.place") / F.max("n")).alias("share"),
+            F.try_divide(F.count_distinct(word), F.max("n_fixed")).alias("words_share"),
+            # As at the place that holds most of the question.
+            F.max_by("changed", F.struct("n_found", ~F.col("changed"))).alias("reworded"),
+        )
     )
+    # Values alone are no question, unless it has nothing else.
+    as_asked = F.when(F.col("words_share").isNull(), ~F.col("reworded")).otherwise(F.col("words_share") >= least_share)
+    return held.where((F.col("share") >= least_share) & as_asked).select(F.col("doc").alias(key), F.col("item").alias(item), "share", "reworded")
 
 
 def without_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents that hold no benchmark question."""
+    """The documents that hold no benchmark question. Those without a key can't be told apart and stay."""
     leaking = written(find_questions(docs, benchmark, key=key).select(key).distinct(), "leaking")
     return docs.join(leaking, key, "left_anti")
