@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cache
+from hashlib import blake2b
 
 import numpy as np
 
 from curatio.llm.shingles import word_hashes
 
-# Words that a worker keeps; beyond it the memory starts anew. It changes speed, never results.
+# Words that a worker keeps; beyond it only those just used stay. It changes speed, never results.
 MAX_WORDS = 400_000
 # Texts whose words are looked up together.
 TEXTS_AT_ONCE = 1000
 # How a BPE with word ends marks the last token of a word.
 END_OF_WORD = "</w>"
+# Bytes from which a word gets a hash that can't be made to collide.
+LONG_WORD = 200
 
 
 class WordEncoder:
@@ -57,12 +60,15 @@ class WordEncoder:
         raw = [text.encode("utf-8", "replace") for text in texts]
         data = b" ".join(raw)
         starts, ends, hashes = word_hashes(np.frombuffer(data, "uint8"), stops=True)
+        for k in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+            hashes[k] = np.frombuffer(blake2b(data[starts[k] : ends[k]].lower(), digest_size=8).digest(), hashes.dtype)[0]
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         keys = distinct.tolist()
         parts = list(map(self.known.get, keys))
         missing = [k for k, part in enumerate(parts) if part is None]
         if len(self.known) + len(missing) > self.max_words:
-            self.known, missing = {}, range(len(keys))
+            # The words of this batch stay, and with them the commonest.
+            self.known = {key: part for key, part in zip(keys, parts) if part is not None}
         if missing:
             spans = zip(starts[first[missing]].tolist(), ends[first[missing]].tolist())
             for k, ids in zip(missing, self._learn([data[a:b].decode() for a, b in spans])):

@@ -43,6 +43,7 @@ HEADER = struct.Struct("<II")
 MANIFEST = "file string, first_doc long, n_docs long, n_tokens long"
 # Documents that one reading task decompresses.
 DOCS_PER_READ = 20_000
+MOST_READ_TASKS = 100_000
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, output: str, end_id: int, key: str = "doc_id",
@@ -163,4 +164,6 @@ def read_token_files(spark: SparkSession, output: str) -> DataFrame:
     parts = manifest.select("file", "n_docs", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("before")).select(
         "file", "before", F.explode(F.sequence(F.lit(0), F.col("n_docs") - 1, F.lit(DOCS_PER_READ))).alias("from")
     )
-    return parts.repartition("file", "from").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # A fixed number of partitions, since the few rows here stand for much to read.
+    tasks = min(max(parts.count(), 1), MOST_READ_TASKS)
+    return parts.repartition(tasks).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
