@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Labelled texts per language that the model learns from, and those of them that are landmarks.
 TEXTS_PER_LANGUAGE = 500
@@ -166,7 +167,8 @@ def labelled_texts(labelled: DataFrame, per_language: int, key: str, text: str,
         .where(F.col("_place") <= per_language)
         .select(key)
     )
-    rows = labelled.join(picked, key, "left_semi").select(text, language, key).where(F.col(language).isNotNull()).collect()
+    # The limit per language bounds what is broadcast.
+    rows = labelled.join(F.broadcast(picked), key, "left_semi").select(text, language, key).where(F.col(language).isNotNull()).collect()
     rows.sort(key=lambda r: (str(r[2]), r[1], r[0] or ""))
     return [r[0] for r in rows], [r[1] for r in rows]
 
@@ -196,20 +198,18 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     A text that is null or has no letter gets ``und`` and 0. Columns of these names are replaced.
     """
     kept = docs.drop("lang_pred", "score")
-    schema = kept.schema
+    at_text = kept.columns.index(text)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                names, scores = model.predict(part.column(0).to_pylist())
-                columns = [*part.columns[1:], pa.array(names, pa.string()), pa.array(scores, pa.float64())]
-                yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names[1:], "lang_pred", "score"])
+                names, scores = model.predict(part.column(at_text).to_pylist())
+                columns = [*part.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())]
+                yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, "lang_pred", "score"])
 
-    outgoing = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-    return kept.select(F.col(text).alias("_judged"), *kept.columns).mapInArrow(
-        predict, f"{outgoing}, lang_pred string, score double"
-    )
+    schema = T.StructType([*kept.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return kept.mapInArrow(predict, schema)
 
 
 def held_out(key: Column) -> Column:

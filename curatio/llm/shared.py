@@ -18,6 +18,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def small_batches(spark: SparkSession, most: str = "8m") -> None:
+    """Has the session hand texts to Python in batches of at most ``most`` bytes.
+
+    Spark's default allows 64 MB, of which each running task holds several copies outside the heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read again.
 
