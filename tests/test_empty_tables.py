@@ -8,15 +8,15 @@ import os
 
 import pytest
 
-from curatio.plans import dialogue, gauge, lexicon, loans
-from curatio.streaming import gauge_stream
+from curatio.plans import dialogue, gauge, gauge_forecast, lexicon, loans, word_models
+from curatio.streaming import gauge_stream, gauge_watch
 
 PREFIXES = ("gauge_", "loans_", "loan_", "dialogue_", "lexicon_")
 
 
 def jobs():
     found = []
-    for module in (gauge, loans, dialogue, lexicon, gauge_stream):
+    for module in (gauge, gauge_forecast, loans, dialogue, lexicon, word_models, gauge_stream, gauge_watch):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or not name.startswith(PREFIXES):
                 continue
