@@ -32,6 +32,14 @@ def lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def without_places(text: Column, gone: Column) -> Column:
+    """Text without the lines at the places in ``gone``, in time linear in the number of lines."""
+    places = F.array_except(F.sequence(F.lit(0), F.size(lines(text)) - 1), gone)
+    # As an array's only item, lines are split once and not anew for each place.
+    split = F.array(F.struct(lines(text).alias("lines"), places.alias("places")))
+    return F.transform(split, lambda s: F.array_join(F.transform(s["places"], lambda place: s["lines"][place]), "\n"))[0]
+
+
 def hashed_lines(docs: DataFrame, key: str, text: str, site: str) -> DataFrame:
     """One row per line that isn't blank: doc, place, site and line (hash of the stripped line)."""
     hashes = F.transform(lines(F.col(text)), lambda line: F.when(stripped(line) != "", F.xxhash64(stripped(line))))
@@ -83,12 +91,11 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, key: str = "
         .groupBy(F.col("doc").alias("_doc"))
         .agg(F.collect_set("place").alias("_gone"))
     )
-    kept = F.filter(lines(F.col(text)), lambda line, place: ~F.array_contains("_gone", place))
     return (
         docs.drop("lines_removed")
         .join(gone, docs[key] == F.col("_doc"), "left")
         .select(
-            *[F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else F.col(c) for c in docs.columns if c != "lines_removed"],
+            *[F.when(F.col("_gone").isNull(), F.col(text)).otherwise(without_places(F.col(text), F.col("_gone"))).alias(c) if c == text else F.col(c) for c in docs.columns if c != "lines_removed"],
             F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_removed"),
         )
     )
