@@ -133,11 +133,13 @@ def candidates(text: str | None) -> list[dict]:
     if not text or not re.search(r"[0-9@]|[(\[]at[)\]]", text):
         return []
     found = sorted(fixed_spans(text))
-    taken = [(start, end) for start, _, end in found]
+    taken = bytearray(len(text))
+    for start, _, end in found:
+        taken[start:end] = b"\1" * (end - start)
     for start, kind, end in other_spans(text):
-        if not any(a < end and start < b for a, b in taken):
+        if taken.find(1, start, end) < 0:
             found.append((start, kind, end))
-            taken.append((start, end))
+            taken[start:end] = b"\1" * (end - start)
     return [
         {"start": s, "kind": k, "end": e, "pattern": ",".join(map(str, (k, *votes(text, s, k, e), *features(text[s:e]))))}
         for s, k, e in sorted(found)
