@@ -1,8 +1,9 @@
 """Chat records of any known layout as canonical turns and as training text with a loss mask.
 
 A record is one JSON document: a single message, a prompt with its response, an instruction, or a
-whole list of messages. Its nested field names, without values and types, are its field tree; the
-hash of that tree selects the declared mapping that says where roles and texts are.
+whole list of messages. The hash of its nested field paths selects the declared mapping that says
+where roles and texts are. Only paths that some mapping uses count, so an id, a source or scores
+beside the texts change nothing.
 """
 
 from __future__ import annotations
@@ -36,28 +37,43 @@ class Listed:
 
 @dataclass(frozen=True)
 class Layout:
-    """Where the turns of records with one field tree are; ``fields`` names objects' fields in order of name."""
+    """What the turns of a record are; ``repeated`` names fields that say the same once more."""
 
-    fields: str
     turns: tuple[Said | Listed, ...]
-
-
+    repeated: tuple[str, ...] = ()
+
+    def paths(self) -> set[str]:
+        """Nested field paths that records of this layout have, those of list items after ``[*]``."""
+        found = set(self.repeated)
+        for rule in self.turns:
+            if isinstance(rule, Listed):
+                found |= {f"{rule.path}[*].{rule.role}", f"{rule.path}[*].{rule.text}"}
+            else:
+                found |= {path for path in (rule.role, *rule.paths) if path.startswith("$")}
+        return found
+
+
+SYSTEM, MESSAGES, CONVERSATIONS = Said("system", ("$.system",)), Listed("$.messages", "role", "content"), Listed("$.conversations", "from", "value")
+INSTRUCTION, WITH_INPUT = Said("user", ("$.instruction",)), Said("user", ("$.instruction", "$.input"))
+PROMPT, OUTPUT = Said("user", ("$.prompt",)), Said("assistant", ("$.output",))
 LAYOUTS = (
-    Layout("OBJECT<content, role>", (Said("$.role", ("$.content",)),)),
-    Layout("OBJECT<role, text>", (Said("$.role", ("$.text",)),)),
-    Layout("OBJECT<message: OBJECT<content, role>>", (Said("$.message.role", ("$.message.content",)),)),
-    Layout("OBJECT<messages: ARRAY<OBJECT<content, role>>>", (Listed("$.messages", "role", "content"),)),
-    Layout("OBJECT<conversations: ARRAY<OBJECT<from, value>>>", (Listed("$.conversations", "from", "value"),)),
-    Layout("OBJECT<system>", (Said("system", ("$.system",)),)),
-    Layout("OBJECT<prompt>", (Said("user", ("$.prompt",)),)),
-    Layout("OBJECT<response>", (Said("assistant", ("$.response",)),)),
-    Layout("OBJECT<prompt, response>", (Said("user", ("$.prompt",)), Said("assistant", ("$.response",)))),
-    Layout("OBJECT<completion, prompt>", (Said("user", ("$.prompt",)), Said("assistant", ("$.completion",)))),
-    Layout("OBJECT<instruction, output>", (Said("user", ("$.instruction",)), Said("assistant", ("$.output",)))),
-    Layout(
-        "OBJECT<input, instruction, output>",
-        (Said("user", ("$.instruction", "$.input")), Said("assistant", ("$.output",))),
-    ),
+    Layout((Said("$.role", ("$.content",)),)),
+    Layout((Said("$.role", ("$.text",)),)),
+    Layout((Said("$.message.role", ("$.message.content",)),)),
+    Layout((MESSAGES,)),
+    Layout((SYSTEM, MESSAGES)),
+    Layout((CONVERSATIONS,)),
+    Layout((SYSTEM, CONVERSATIONS)),
+    Layout((SYSTEM,)),
+    Layout((PROMPT,)),
+    Layout((Said("assistant", ("$.response",)),)),
+    Layout((PROMPT, Said("assistant", ("$.response",)))),
+    Layout((PROMPT, Said("assistant", ("$.completion",)))),
+    Layout((INSTRUCTION, OUTPUT)),
+    Layout((WITH_INPUT, OUTPUT)),
+    # Instruction sets often add the whole exchange as one text.
+    Layout((INSTRUCTION, OUTPUT), repeated=("$.text",)),
+    Layout((WITH_INPUT, OUTPUT), repeated=("$.text",)),
 )
 # Other names that sources give to roles.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
@@ -66,13 +82,30 @@ START, END = "<|im_start|>", "<|im_end|>"
 TURN = "struct<role: string, text: string>"
 
 
-def field_tree(record: Column) -> Column:
-    """Nested field names of a variant, without the types of its values."""
-    return F.regexp_replace(F.schema_of_variant(record), r"(: |(?<=<))(?!OBJECT<|ARRAY<)[A-Z]+(\(\d+,\d+\))?(?=[,>])", "")
+def _at_path(record: Column, path: str) -> Column:
+    """The path if the record has it, marked where its value is no single one; else null."""
+
+    def nested(value: Column) -> Column:
+        return F.regexp_like(F.schema_of_variant(value), F.lit("^(OBJECT|ARRAY)<"))
+
+    above, _, field = path.partition("[*]")
+    if field:
+        values = F.transform(F.try_variant_get(record, above, "array<variant>"), lambda item: F.variant_get(item, f"${field}", "variant"))
+        has, is_nested = F.exists(values, lambda v: v.isNotNull()), F.exists(values, lambda v: v.isNotNull() & nested(v))
+    else:
+        value = F.variant_get(record, path, "variant")
+        has, is_nested = value.isNotNull(), nested(value)
+    return F.when(has & is_nested, path + "{}").when(has, path)
+
+
+def field_paths(record: Column, layouts: tuple[Layout, ...]) -> Column:
+    """Nested field paths of a variant that any of the layouts uses, in order; other fields don't count."""
+    known = sorted(set().union(*[layout.paths() for layout in layouts]))
+    return F.concat_ws(", ", *[_at_path(record, path) for path in known])
 
 
-def fingerprint(tree: Column) -> Column:
-    return F.xxhash64(tree)
+def fingerprint(paths: Column) -> Column:
+    return F.xxhash64(paths)
 
 
 def _named(rule: Listed):
@@ -94,17 +127,17 @@ def _turns(record: Column, layout: Layout) -> Column:
 
 
 def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
-    """One row per turn, with ``layout`` (field tree), ``position`` (from 0), ``role`` and ``text``.
+    """One row per turn, with ``layout`` (its known field paths), ``position`` (from 0), ``role`` and ``text``.
 
     The other columns are kept. Null roles and texts are empty. A record that is null, no JSON, has
-    no turns or a field tree without a mapping gives one row with a null position, so nothing
+    no turns or field paths without a mapping gives one row with a null position, so nothing
     vanishes unseen.
     """
-    parsed = records.withColumn("_record", F.try_parse_json(record)).withColumn("layout", field_tree(F.col("_record")))
+    parsed = records.withColumn("_record", F.try_parse_json(record)).withColumn("layout", field_paths(F.col("_record"), layouts))
     print_ = fingerprint(F.col("layout"))
     turns = F.lit(None).cast(f"array<{TURN}>")
     for layout in layouts:
-        turns = F.when(print_ == fingerprint(F.lit(layout.fields)), _turns(F.col("_record"), layout)).otherwise(turns)
+        turns = F.when(print_ == fingerprint(F.lit(", ".join(sorted(layout.paths())))), _turns(F.col("_record"), layout)).otherwise(turns)
     kept = [c for c in records.columns if c not in (record, "layout", "position", "role", "text")]
     names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
     role = F.coalesce(names[F.col("_turn.role")], F.col("_turn.role"))

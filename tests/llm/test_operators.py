@@ -7,6 +7,7 @@ import io
 import json
 import os
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -91,6 +92,27 @@ def test_chat_layouts_round_trip(spark):
     assert chat.digest_chats(turns.limit(0)).count() == 0
 
 
+def test_chat_records_with_further_fields(spark):
+    # Made-up chats with fields that say nothing about turns, and some that no mapping can place.
+    message = {"role": "user", "content": "a", "name": "x", "tags": [1]}
+    records = [
+        {"id": 7, "source": {"name": "s"}, "messages": [message, {"role": "assistant", "content": "b"}], "name": None},
+        {"system": "s", "messages": [message], "score": 0.5},
+        {"instruction": "do", "input": "it", "output": "done", "text": "do it done", "id": "x"},
+        {"prompt": "p", "output": "o"},
+        {"role": "user", "content": [{"type": "text"}]},
+        {"messages": []},
+        {"messages": "none"},
+    ]
+    df = spark.createDataFrame([(k, json.dumps(r)) for k, r in enumerate(records)], "id long, record string")
+    got: dict[int, list] = {}
+    for r in chat.canonical_turns(df).orderBy("id", "position").collect():
+        got.setdefault(r["id"], []).append(None if r["position"] is None else (r["role"], r["text"]))
+    assert got[0] == [("user", "a"), ("assistant", "b")] and got[1] == [("system", "s"), ("user", "a")]
+    assert got[2] == [("user", "do\n\nit"), ("assistant", "done")]
+    assert [got[k] for k in range(3, 7)] == [[None]] * 4
+
+
 def test_encoder_equals_tokenizer(texts, tokenizer):
     encoder = WordEncoder(tokenizer, max_words=100)
     for text, ids in zip(texts.values(), encoder.encode(list(texts.values()))):
@@ -151,6 +173,14 @@ def test_personal_data_against_plain_patterns(spark):
     assert got[5]["base_sha256"] == hashlib.sha256(b"").hexdigest()
 
 
+def test_personal_data_in_a_long_text():
+    # Made-up addresses and keys, tens of thousands in one text.
+    text = "a1@b.example.com key0123456789abcd " * 100_000
+    start = time.monotonic()
+    assert len(personal_data.candidates(text)) == 200_000
+    assert time.monotonic() - start < 60
+
+
 def test_nearest_vectors_against_all_products(spark):
     rng = np.random.default_rng(5)
     rows = [(k, [float(x) for x in rng.normal(size=6)]) for k in range(300)] + [(k, [1.0] * 6) for k in range(300, 320)]
@@ -219,6 +249,15 @@ def test_boilerplate_of_few_sites(spark):
     assert {r["doc_id"]: r["text"] for r in got} == {0: rows[0][1], 1: "own 1\nquoted", 2: "own 2", 3: "own 3"}
 
 
+def test_boilerplate_in_texts_of_many_lines(spark):
+    shared = [f"line {k}" for k in range(100_000)]
+    rows = [(k, "\n".join(x for line in shared for x in (line, f"{k} {line}")), f"s{k}") for k in range(3)]
+    start = time.monotonic()
+    got = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert time.monotonic() - start < 60
+    assert {r["doc_id"]: r["text"] for r in got} == {0: rows[0][1], **{k: "\n".join(f"{k} {line}" for line in shared) for k in (1, 2)}}
+
+
 def test_boilerplate_with_other_line_ends(spark):
     rows = [(k, f"own {k}\r\n\r\n\tFooter\u00a0\r\nend {k}" if k % 2 else f"own {k}\n\nFooter\nend {k}", f"s{k}") for k in range(4)]
     df = spark.createDataFrame([*rows, (9, "\r\nFooter\r\n\t", "s9")], "doc_id long, text string, source string")
