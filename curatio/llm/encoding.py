@@ -8,12 +8,13 @@ from hashlib import blake2b
 
 import numpy as np
 
+from curatio.llm.shared import lots
 from curatio.llm.shingles import word_hashes
 
 # Words that a worker keeps; beyond it only those just used stay. It changes speed, never results.
 MAX_WORDS = 400_000
-# Texts whose words are looked up together.
-TEXTS_AT_ONCE = 1000
+# Characters of texts whose words are looked up together.
+CHARS_AT_ONCE = 1 << 19
 # How a BPE with word ends marks the last token of a word.
 END_OF_WORD = "</w>"
 # Bytes from which a word gets a hash that can't be made to collide.
@@ -44,8 +45,8 @@ class WordEncoder:
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null gives none."""
         found: list[bytes] = []
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            some = [text or "" for text in texts[at : at + TEXTS_AT_ONCE]]
+        for lot in lots(texts, CHARS_AT_ONCE):
+            some = [text or "" for text in texts[lot]]
             whole = [k for k, text in enumerate(some) if any(s in text for s in self.special)]
             encoded = self.tokenizer.encode_batch_fast([some[k] for k in whole], add_special_tokens=False)
             for k in whole:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curatio.llm.components import connected_components
-from curatio.llm.shared import numbered, written
+from curatio.llm.shared import lots, numbered, release_memory, written
 from curatio.llm.shingles import mixed, shingle_sets
 
 # Frequent shingles whose counts set the order; all others count as rare. Order never changes results.
@@ -32,7 +32,8 @@ LEAST_COUNT = 3
 MOST_MATCHES = 6
 VERIFY_COST = 30
 
-TEXTS_AT_ONCE = 500
+# Characters of texts whose shingles are hashed together.
+CHARS_AT_ONCE = 1 << 20
 # Size of a set's bitmap: sets that differ in more bits than they may differ in shingles aren't similar.
 BITS = 1024
 # Holders of one shingle that are compared in one block.
@@ -41,9 +42,10 @@ HOLDERS_PER_BLOCK = 1000
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
     for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            part = batch.slice(at, TEXTS_AT_ONCE)
-            yield part.column(0).to_pylist(), list(shingle_sets(part.column(1).to_pylist(), size))
+        docs, texts = (c.to_pylist() for c in batch.columns)
+        for lot in lots(texts, CHARS_AT_ONCE):
+            yield docs[lot], list(shingle_sets(texts[lot], size))
+    release_memory()
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curatio.llm.encoding import word_encoder
-from curatio.llm.shared import written
+from curatio.llm.shared import release_memory, written
 
 BUCKETS = 16
 # Padded tokens that a batch may hold; a longer document is a batch of its own.
@@ -32,6 +32,7 @@ def token_lengths(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: st
                 part = batch.slice(at, 1000)
                 lengths = [len(ids) // 4 for ids in encoder.encode(part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(lengths, pa.int64())], names=[key, "n_tokens"])
+        release_memory()
 
     return docs.select(F.col(key).cast("long"), text).mapInArrow(count, f"{key} long, n_tokens long")
 

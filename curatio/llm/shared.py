@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,30 @@ def small_batches(spark: SparkSession, most: str = "8m") -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most)
 
 
+def lots(texts: Sequence[str | None], most_chars: int) -> Iterator[slice]:
+    """Slices of neighbouring texts that hold at most ``most_chars`` characters together; a longer text is alone."""
+    start = held = 0
+    for at, text in enumerate(texts):
+        size = len(text or "")
+        if held and held + size > most_chars:
+            yield slice(start, at)
+            start, held = at, 0
+        held += size
+    if start < len(texts):
+        yield slice(start, len(texts))
+
+
+def release_memory() -> None:
+    """Gives memory that this Python worker has freed back to the system.
+
+    Workers wait for further tasks beside the JVM, and allocators would keep the most they ever held.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read again.
 

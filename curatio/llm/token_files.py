@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curatio.llm.encoding import WordEncoder, word_encoder
-from curatio.llm.shared import open_store
+from curatio.llm.shared import open_store, release_memory
 
 DOCUMENT_IDS_MAGIC = 0x184D2A50
 SEEK_TABLE_MAGIC = 0x184D2A5E
@@ -67,6 +67,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, output: str, end_id: int,
         store.create_dir(folder, recursive=True)
         with store.open_output_stream(f"{folder}/{name}", compression=None) as out:
             n_docs, n_tokens = write_frames(out, encoded(encoder, first, batches, end_id))
+        release_memory()
         yield pa.RecordBatch.from_pylist(
             [{"file": name, "first_doc": first.column(0)[0].as_py(), "n_docs": n_docs, "n_tokens": n_tokens}],
             schema=pa.schema([("file", pa.string()), *((c, pa.int64()) for c in ("first_doc", "n_docs", "n_tokens"))]),
