@@ -11,7 +11,7 @@ import numpy as np
 from curatio.llm.shared import lots
 from curatio.llm.shingles import word_hashes
 
-# Words that a worker keeps; beyond it only those just used stay. It changes speed, never results.
+# Words that a worker keeps; beyond it those long unused go. It changes speed, never results.
 MAX_WORDS = 400_000
 # Characters of texts whose words are looked up together.
 CHARS_AT_ONCE = 1 << 19
@@ -36,6 +36,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
         self.known: dict[int, bytes] = {}
+        self.older: dict[int, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(END_OF_WORD)]] = True
@@ -67,9 +68,13 @@ class WordEncoder:
         keys = distinct.tolist()
         parts = list(map(self.known.get, keys))
         missing = [k for k, part in enumerate(parts) if part is None]
-        if len(self.known) + len(missing) > self.max_words:
-            # The words of this batch stay, and with them the commonest.
-            self.known = {key: part for key, part in zip(keys, parts) if part is not None}
+        for k in missing:
+            if (part := self.older.get(keys[k])) is not None:
+                parts[k] = self.known[keys[k]] = part
+        missing = [k for k in missing if parts[k] is None]
+        if len(self.known) + len(missing) > self.max_words // 2:
+            # Words in use come back from the older half, so only those long unused are forgotten.
+            self.older, self.known = self.known, {}
         if missing:
             spans = zip(starts[first[missing]].tolist(), ends[first[missing]].tolist())
             for k, ids in zip(missing, self._learn([data[a:b].decode() for a, b in spans])):
