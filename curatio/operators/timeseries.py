@@ -77,15 +77,16 @@ def dense_daily_max(df: DataFrame, key: str, day_col: str, value_col: str) -> Da
     clean = df.where(F.col(day_col).isNotNull()).select(
         key, F.col(day_col).alias("day"), F.when(~F.isnan(value_col), F.col(value_col)).alias("_v")
     )
-    daily = clean.groupBy(key, "day").agg(F.max("_v").alias("level"))
-    bounds = clean.groupBy(key).agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
-    calendar = bounds.select(
-        key,
-        F.explode(
-            F.sequence(F.make_date(F.year("_first"), F.lit(1), F.lit(1)), F.make_date(F.year("_last"), F.lit(12), F.lit(31)))
-        ).alias("day"),
+    daily = clean.groupBy(key, "day").agg(F.max("_v").alias("_level")).withColumnRenamed("day", "_day")
+    # Each stored day brings the empty ones up to the next, so the calendar grows where its series
+    # lies. Joined, it would count as small as the bounds it comes from and go whole to every executor.
+    w = Window.partitionBy(key).orderBy("_day")
+    first = F.when(F.lag("_day").over(w).isNull(), F.make_date(F.year("_day"), F.lit(1), F.lit(1))).otherwise(F.col("_day"))
+    last = F.coalesce(F.date_sub(F.lead("_day").over(w), 1), F.make_date(F.year("_day"), F.lit(12), F.lit(31)))
+    spans = daily.select(key, "_day", "_level", first.alias("_first"), last.alias("_last"))
+    dense = spans.select(key, "_day", "_level", F.explode(F.sequence("_first", "_last")).alias("day")).select(
+        key, "day", F.when((F.col("day") == F.col("_day")) & F.col(key).isNotNull(), F.col("_level")).alias("level")
     )
-    dense = calendar.join(daily, [key, "day"], "left")
     return dense.select(
         key,
         "day",

@@ -104,6 +104,16 @@ def test_interpolation_example(spark):
     assert timeseries.interpolate_within(empty, ["station_code", "year"], "day", "level").first()["level"] is None
 
 
+@pytest.mark.parametrize("job", [gauge.gauge_stable_years])
+def test_yearly_spread_sends_no_calendar_to_executors(spark, scratch_dir, job):
+    days = [D(1990, 1, 1), D(1990, 1, 3), D(2020, 6, 1), D(2020, 6, 2)]
+    rows = [reading(f"S{k}", day, float(at)) for k in range(3) for at, day in enumerate(days)]
+    write_table(spark, scratch_dir, "gauge_readings", rows, READINGS_SCHEMA)
+    found = job(spark, scratch_dir)
+    assert sorted((r["station_code"], r["year"]) for r in found.collect()) == [(f"S{k}", y) for k in range(3) for y in (1990, 2020)]
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_moments_example(spark):
     df = spark.createDataFrame([(float(v),) for v in (1, 2, 4, 9, 20)], "v double")
     row = df.agg(*stats.moment_aggs(F.col("v"))).first()
