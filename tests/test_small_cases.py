@@ -104,7 +104,7 @@ def test_interpolation_example(spark):
     assert timeseries.interpolate_within(empty, ["station_code", "year"], "day", "level").first()["level"] is None
 
 
-@pytest.mark.parametrize("job", [gauge.gauge_stable_years])
+@pytest.mark.parametrize("job", [gauge.gauge_stable_years, gauge.gauge_yearly_variability])
 def test_yearly_spread_sends_no_calendar_to_executors(spark, scratch_dir, job):
     days = [D(1990, 1, 1), D(1990, 1, 3), D(2020, 6, 1), D(2020, 6, 2)]
     rows = [reading(f"S{k}", day, float(at)) for k in range(3) for at, day in enumerate(days)]
