@@ -19,6 +19,7 @@ from curatio.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones teach; texts without a letter go.
 
+    Three quarters of the labelled ones teach, all others set the least score.
     Without labels no language is known, so every text with a letter stays.
     """
     small_batches(spark)

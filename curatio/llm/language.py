@@ -3,13 +3,15 @@
 Two texts are alike by the n-grams (1 to 3 bytes of lower-cased UTF-8, everything but letters being
 one separator) that both contain, whatever their counts: per n, the number of shared ones over the
 geometric mean of the numbers that each text has, and over all n the mean. Landmark texts span the
-kernel's feature space (Nyström), and ridge regression in it, one language against the rest, gives
-a score per language. As the kernel is a product of presence vectors, landmarks and regression fold
+kernel's feature space (Nyström), and ridge regression in it over all labelled texts, one language
+against the rest, gives a score per language. Tasks only add up counts and products of their texts,
+whose size doesn't depend on how many there are. As the kernel is a product of presence vectors, landmarks and regression fold
 into one matrix: a batch of texts is scored by one matrix product per n.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -19,16 +21,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Labelled texts per language that the model learns from, and those of them that are landmarks.
-TEXTS_PER_LANGUAGE = 500
+from curatio.llm.shared import release_memory, written
+
+# Texts per language that span the feature space; the regression in it takes all labelled texts.
 LANDMARKS_PER_LANGUAGE = 100
-# n-grams of each length that the kernel compares: the most widespread in the sample.
+# n-grams of each length that the kernel compares: the most widespread in the labelled texts.
 MOST_NGRAMS = 16_000
 RIDGE = 1e-2
 UNDETERMINED = "und"
-# Labelled texts per language that the least score of a known language is taken from: the score that
-# all but this share of them reach, times a margin for texts that are odder than those.
-CALIBRATION_TEXTS = 1000
+# The least score of a known language: the one that all but this share of labelled texts reach, times
+# a margin for texts that are odder than those.
 BELOW_LEAST = 0.001
 LEAST_MARGIN = 0.8
 
@@ -96,6 +98,13 @@ class LanguageModel:
             rows[:, 0] = 0
         return found
 
+    def features(self, texts: Sequence[str]) -> np.ndarray:
+        """A row per text; the product of two rows is the kernel of their texts."""
+        blocks = self.presence(texts)
+        for rows in blocks:
+            rows /= np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1) * len(LENGTHS))
+        return np.hstack(blocks)
+
     def scores(self, texts: Sequence[str]) -> np.ndarray:
         total = np.zeros((len(texts), len(self.languages)), "float32")
         for rows, weights in zip(self.presence(texts), self.weights):
@@ -116,45 +125,59 @@ class LanguageModel:
         return names, best
 
 
-def fit(texts: Sequence[str], languages: Sequence[str], landmarks: int = LANDMARKS_PER_LANGUAGE,
-        ridge: float = RIDGE) -> LanguageModel:
-    """Learns from labelled texts; texts without a letter teach nothing."""
-    pairs = [(t, x) for t, x in zip(texts, languages) if has_letter(t)]
-    names = sorted({x for _, x in pairs})
-    if not names:
-        return LanguageModel([], [], [])
-    texts, truth = [t for t, _ in pairs], np.array([names.index(x) for _, x in pairs])
-    places = []
-    for n in LENGTHS:
-        spread = np.zeros(1 << (SYMBOL_BITS * n), "int32")
-        for text in texts:
-            seen = [np.unique(codes[n - 1]) for _, codes in ngram_codes([text])]
-            spread[np.unique(np.concatenate(seen))] += 1
-        spread[spaced(np.arange(len(spread)), n)] = 0
-        kept = np.argsort(-spread, kind="stable")[: min(MOST_NGRAMS, int((spread > 0).sum()))]
-        place = np.zeros(len(spread), "uint16")
-        place[kept] = np.arange(1, len(kept) + 1)
-        places.append(place)
-    model = LanguageModel(names, places, [])
-    features = []
-    for start in range(0, len(texts), TEXTS_AT_ONCE):
-        blocks = model.presence(texts[start : start + TEXTS_AT_ONCE])
-        features.append(np.hstack([b / np.sqrt(np.maximum(b.sum(axis=1, keepdims=True), 1) * len(LENGTHS)) for b in blocks]))
-    mapped = np.vstack(features).astype("float64")
-    marks = mapped[np.concatenate([np.flatnonzero(truth == k)[:landmarks] for k in range(len(names))])]
-    values, vectors = np.linalg.eigh(marks @ marks.T)
-    good = values > 1e-8 * values.max()
-    root = vectors[:, good] / np.sqrt(values[good])
-    nystroem = mapped @ marks.T @ root
-    # Languages count alike, however many texts each has.
-    weight = (1 / np.bincount(truth))[truth][:, None]
-    wanted = (truth[:, None] == np.arange(len(names))).astype("float64")
-    gram = nystroem.T @ (weight * nystroem) + ridge * np.eye(nystroem.shape[1])
-    folded = marks.T @ root @ np.linalg.solve(gram, nystroem.T @ (weight * wanted)) / np.sqrt(len(LENGTHS))
-    widths = [int(p.max()) + 1 for p in places]
-    for part in np.split(folded, np.cumsum(widths)[:-1]):
-        model.weights.append(np.hstack([part, np.ones((len(part), 1))]).astype("float32"))
-    return model
+def _widespread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of texts that hold each n-gram, and as n = 0 the number of texts of each language."""
+    spread, languages = [np.zeros(1 << (SYMBOL_BITS * n), "int64") for n in LENGTHS], Counter()
+    noted = np.zeros(len(spread[-1]), "int64")
+    for batch in batches:
+        languages.update(batch.column(1).to_pylist())
+        for text in batch.column(0):
+            slices = [codes for _, codes in ngram_codes([text.as_py()])]
+            for k, counts in enumerate(spread):
+                codes = np.concatenate([part[k] for part in slices])
+                # Of equal codes only the one at the place noted last counts.
+                places = np.arange(len(codes))
+                noted[codes] = places
+                counts[codes[noted[codes] == places]] += 1
+    names = ["n", "code", "language", "texts"]
+    for n, counts in zip(LENGTHS, spread):
+        codes = np.flatnonzero(counts)
+        codes = codes[~spaced(codes, n)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(codes), n, "int32")), pa.array(codes), pa.nulls(len(codes), pa.string()), pa.array(counts[codes])], names=names
+        )
+    nothing = np.zeros(len(languages), "int64")
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(nothing.astype("int32")), pa.array(nothing), pa.array(list(languages), pa.string()), pa.array(list(languages.values()), pa.int64())],
+        names=names,
+    )
+    release_memory()
+
+
+def _products(model: LanguageModel, landmarks: Sequence[str], texts_of: dict[str, int]):
+    """Sums over texts of the products of their kernels with each two landmarks, and with each landmark and language."""
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = model.features(landmarks).T
+        # Languages count alike, however many texts each has.
+        wanted = {name: row / texts_of[name] for name, row in zip(model.languages, np.eye(len(model.languages)))}
+        total = np.zeros((len(landmarks), len(landmarks) + len(wanted)))
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                texts, languages = (c.to_pylist() for c in batch.slice(at, TEXTS_AT_ONCE).columns)
+                kernel = (model.features(texts) @ marks).astype("float64")
+                target = np.stack([wanted[x] for x in languages])
+                total += kernel.T @ np.hstack([target.sum(axis=1, keepdims=True) * kernel, target])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(list(total), pa.list_(pa.float64()))], names=["landmark", "sums"])
+        release_memory()
+
+    return products
+
+
+def _added(rows: pa.Table) -> pa.Table:
+    parts = np.array(rows.column("sums").to_pylist())
+    # Sorted, as sums of fractions depend on their order.
+    return pa.table({"landmark": rows.column("landmark")[:1], "sums": pa.array([np.sort(parts, axis=0).sum(axis=0)], pa.list_(pa.float64()))})
 
 
 def labelled_texts(labelled: DataFrame, per_language: int, key: str, text: str, language: str) -> tuple[list[str], list[str]]:
@@ -173,23 +196,58 @@ def labelled_texts(labelled: DataFrame, per_language: int, key: str, text: str,
     return [r[0] for r in rows], [r[1] for r in rows]
 
 
-def learn(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, key: str = "doc_id", text: str = "text",
-          language: str = "lang") -> LanguageModel:
-    """Fits a model on at most ``per_language`` texts of each language."""
-    return fit(*labelled_texts(labelled, per_language, key, text, language))
+def learn(labelled: DataFrame, landmarks: int = LANDMARKS_PER_LANGUAGE, ridge: float = RIDGE, key: str = "doc_id",
+          text: str = "text", language: str = "lang") -> LanguageModel:
+    """Fits a model on all labelled texts; those without a letter teach nothing."""
+    known = labelled.where(F.col(language).isNotNull() & F.regexp_like(text, F.lit(r"\p{L}")))
+    marks, of = labelled_texts(known, landmarks, key, text, language)
+    names = sorted(set(of))
+    if not names:
+        return LanguageModel([], [], [])
+    taught = known.where(F.col(language).isin(names)).select(text, language)
+    order = Window.partitionBy("n").orderBy(F.desc("texts"), "code")
+    counts = (
+        taught.mapInArrow(_widespread, "n int, code long, language string, texts long")
+        .groupBy("n", "code", "language").agg(F.sum("texts").alias("texts"))
+        .withColumn("place", F.row_number().over(order))
+        .where((F.col("n") == 0) | (F.col("place") <= MOST_NGRAMS))
+        .toPandas()
+    )
+    model = LanguageModel(names, [], [])
+    for n in LENGTHS:
+        kept = counts[counts["n"] == n]
+        place = np.zeros(1 << (SYMBOL_BITS * n), "uint16")
+        place[kept["code"].to_numpy()] = kept["place"].to_numpy()
+        model.places.append(place)
+    few = counts[counts["n"] == 0]
+    sums = (
+        taught.mapInArrow(_products(model, marks, dict(zip(few["language"], few["texts"]))), "landmark long, sums array<double>")
+        .groupBy("landmark").applyInArrow(_added, "landmark long, sums array<double>").collect()
+    )
+    total = np.array([r["sums"] for r in sorted(sums, key=lambda r: r["landmark"])])
+    spanning = model.features(marks).astype("float64")
+    values, vectors = np.linalg.eigh(spanning @ spanning.T)
+    good = values > 1e-8 * values.max()
+    root = vectors[:, good] / np.sqrt(values[good])
+    gram = root.T @ total[:, : len(marks)] @ root + ridge * np.eye(root.shape[1])
+    folded = spanning.T @ (root @ np.linalg.solve(gram, root.T @ total[:, len(marks) :])) / np.sqrt(len(LENGTHS))
+    widths = [int(p.max()) + 1 for p in model.places]
+    for part in np.split(folded, np.cumsum(widths)[:-1]):
+        model.weights.append(np.hstack([part, np.ones((len(part), 1))]).astype("float32"))
+    return model
 
 
-def least_score(labelled: DataFrame, model: LanguageModel, per_language: int = CALIBRATION_TEXTS, key: str = "doc_id",
-                text: str = "text", language: str = "lang") -> float:
+def least_score(labelled: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang") -> float:
     """The score below which a text is in none of the model's languages.
 
-    ``labelled``: texts that the model hasn't learnt from. Those judged right set the bound; without
-    any it is 0.
+    ``labelled``: texts that the model hasn't learnt from. All that are judged right set the bound;
+    without any it is 0.
     """
-    texts, truth = labelled_texts(labelled, per_language, key, text, language)
-    names, scores = model.predict(texts)
-    right = scores[np.array(names, object) == np.array(truth, object)]
-    return LEAST_MARGIN * float(np.quantile(right, BELOW_LEAST, method="lower")) if len(right) else 0.0
+    judged = identify(labelled.where(F.col(language).isNotNull()).select(text, language), model, text)
+    right = written(judged.where(F.col("lang_pred") == F.col(language)).select("score"), "scores")
+    n = right.count()
+    # Only the lowest scores, up to the one asked for, are put in order.
+    return LEAST_MARGIN * right.orderBy("score").offset(int(BELOW_LEAST * (n - 1))).first()["score"] if n else 0.0
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

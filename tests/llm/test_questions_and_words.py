@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from curatio.llm import decontamination, language, token_files
@@ -57,3 +58,17 @@ def test_languages_of_held_out_texts(spark):
     assert found.columns == [*docs.columns, "lang_pred", "score"]
     assert found.where((F.col("doc_id") < 500) & (F.col("lang") != F.col("lang_pred"))).count() == 0
     assert {r.lang_pred for r in found.where("doc_id >= 500").collect()} == {"und"}
+
+
+def test_languages_are_learnt_from_every_labelled_text(spark):
+    """Made-up words, each in one text only: all count in the model, and all scores in the least one."""
+    rng = np.random.default_rng(5)
+    texts = ["kamo " + " ".join("".join(rng.choice(list("abcdefghijklm"), 3)) for _ in range(4)) for _ in range(2600)]
+    docs = spark.createDataFrame([(k, t, "xa") for k, t in enumerate(texts)] + [(9000, "schrunf echeit", "xb")], "doc_id long, text string, lang string")
+    model = language.learn(docs.where("doc_id < 1300 or doc_id = 9000"))
+    codes = np.unique(np.concatenate([c[2] for _, c in language.ngram_codes(texts[:1300])]))
+    assert (model.places[2][codes[~language.spaced(codes, 3)]] > 0).all()
+    names, scores = model.predict(texts[1300:])
+    right = scores[np.array(names) == "xa"]
+    found = language.least_score(docs.where("doc_id >= 1300 and doc_id < 9000"), model)
+    assert found == pytest.approx(language.LEAST_MARGIN * np.quantile(right, language.BELOW_LEAST, method="lower"), rel=1e-6)
