@@ -13,6 +13,7 @@ in different components are paired with each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curatio.llm.components import connected_components
-from curatio.llm.shared import lots, numbered, release_memory, written
+from curatio.llm.shared import lots, numbered, passing, release_memory, written
 from curatio.llm.shingles import mixed, shingle_sets
 
 # Frequent shingles whose counts set the order; all others count as rare. Order never changes results.
@@ -32,6 +33,9 @@ LEAST_COUNT = 3
 MOST_MATCHES = 6
 VERIFY_COST = 30
 
+# Parts of all shingles that look for their holders one after the other: the disk holds the shuffles of one part.
+SHINGLE_PARTS = 4
+
 # Characters of texts whose shingles are hashed together.
 CHARS_AT_ONCE = 1 << 20
 # Size of a set's bitmap: sets that differ in more bits than they may differ in shingles aren't similar.
@@ -211,22 +215,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     frequent, counts = top["token"].to_numpy("int64"), top["n"].to_numpy("int64")
 
     firsts = copies.select(F.col("first").alias("doc"), "n").distinct()
-    postings = written(
+    prefixes = (
         texts.mapInArrow(_prefixes(size, percent, frequent, counts), "doc long, matches int, tokens array<long>")
         .join(firsts, "doc")
-        .select("doc", "n", "matches", F.explode("tokens").alias("token")),
-        "postings",
+        .select("doc", "n", "matches", F.explode("tokens").alias("token"))
     )
-    leaders = postings.groupBy("token").agg(F.min(F.struct("doc", "n")).alias("leader"), F.count(F.lit(1)).alias("held")).where("held > 1")
-    shared = written(postings.join(leaders.select("token", "leader"), "token"), "shared")
+    with passing(prefixes, "postings") as postings:
+        parts = [_shared(postings.where(F.pmod("token", F.lit(SHINGLE_PARTS)) == part)) for part in range(SHINGLE_PARTS)]
+    shared = reduce(DataFrame.unionByName, parts)
 
     def fits(n: Column, other: Column) -> Column:
         """Sets whose sizes alone allow the similarity."""
         return F.least(n, other) * 100 >= F.greatest(n, other) * percent
 
     stars = (
-        shared.where((F.col("doc") != F.col("leader.doc")) & fits(F.col("n"), F.col("leader.n")))
-        .select(F.col("leader.doc").alias("a"), F.col("doc").alias("b"))
+        shared.where((F.col("doc") != F.col("leader")) & fits(F.col("n"), F.col("leader_n")))
+        .select(F.col("leader").alias("a"), F.col("doc").alias("b"))
         .distinct()
     )
     links = _verified(texts, known, stars, size, percent)
@@ -267,6 +271,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     return found.select(own_key(key).alias(key), "n_shingles", own_key("component_id").alias("component_id"))
 
 
+def _shared(postings: DataFrame) -> DataFrame:
+    """The postings whose token has several, with its smallest document as ``leader`` and that one's size."""
+    leaders = postings.groupBy("token").agg(F.min("doc").alias("leader"), F.min_by("n", "doc").alias("leader_n"), F.count(F.lit(1)).alias("held"))
+    return written(postings.join(leaders.where("held > 1").drop("held"), "token"), "shared")
+
+
 def _similar(overlap: Column, n: Column, other: Column, percent: int) -> Column:
     return overlap * 100 >= (n + other - overlap) * percent
 

@@ -9,6 +9,7 @@ import os
 import re
 import time
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -29,6 +30,8 @@ from curatio.llm import (
 )
 from curatio.llm.components import connected_components
 from curatio.llm.encoding import WordEncoder
+from curatio.llm.shared import open_store
+from curatio.session import checkpoint_dir
 
 WORDS = ("river level rose over night while gauge readings kept coming from every station along "
          "the valley and nobody slept until morning brought calm water again").split()
@@ -231,6 +234,18 @@ def test_near_duplicates_against_all_pairs(docs, texts):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_take_shingles_in_parts_and_drop_their_postings(spark):
+    folder = Path(open_store(checkpoint_dir(spark))[1])
+    before = set(folder.glob("*"))
+    rows = [(k, f"{prose(1, 80)} end{k}") for k in range(6)] + [(9, prose(2, 80))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(k, 0) for k in range(6)] + [(9, 9)]
+    made = set(folder.glob("*")) - before
+    assert not [p for p in made if p.name.startswith("postings")]
+    parts = [{r["token"] for r in spark.read.parquet(str(p)).collect()} for p in made if p.name.startswith("shared")]
+    assert len(parts) > 1 and sum(map(len, parts)) == len(set().union(*parts)) > 0
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(1, 60).selectExpr("id AS a", "id + 1 AS b")
     assert {r["component"] for r in connected_components(links).collect()} == {1}
